@@ -1,0 +1,8 @@
+SELECT *
+FROM outlet_features
+JOIN (
+    SELECT outlet_id,
+           CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
+                ELSE 'kept' END AS change_type
+    FROM delivered_lines GROUP BY outlet_id
+) USING (outlet_id)

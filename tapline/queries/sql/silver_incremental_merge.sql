@@ -1,0 +1,5 @@
+SELECT year, month, count(*) FILTER (NOT is_new) AS lines_before,
+       count(*) FILTER (is_new) AS lines_added, count(*) AS lines_after,
+       sum(volume_liters) AS total_liters
+FROM delivered_lines
+GROUP BY ALL

@@ -43,6 +43,10 @@ PROVINCES = {
 }
 
 
+def _table(default: dict) -> Any:
+    return field(default_factory=default.copy, hash=False)
+
+
 @dataclass(frozen=True)
 class CleaningSettings:
     """What a raw row must satisfy to reach Silver. Ranges include both limits."""
@@ -55,9 +59,9 @@ class CleaningSettings:
     outlet_id_pattern: str = "OUT_[0-9]{5}"
     distributor_id_pattern: str = "DIST_(W|C|NW|S)_0[0-9]"
     max_monthly_orders: int = 5
-    type_aliases: Mapping[str, str] = field(default_factory=OUTLET_TYPE_ALIASES.copy)
-    season_scores: Mapping[str, float] = field(default_factory=SEASON_SCORES.copy)
-    season_aliases: Mapping[str, str] = field(default_factory=SEASON_ALIASES.copy)
+    type_aliases: Mapping[str, str] = _table(OUTLET_TYPE_ALIASES)
+    season_scores: Mapping[str, float] = _table(SEASON_SCORES)
+    season_aliases: Mapping[str, str] = _table(SEASON_ALIASES)
 
     def __post_init__(self) -> None:
         first, last = self.year_range
@@ -75,10 +79,10 @@ class FeatureSettings:
 
     target_month: int = 1
     recent_years: tuple[int, ...] = (2025, 2024)
-    year_weights: Mapping[int, float] = field(default_factory=YEAR_WEIGHTS.copy)
+    year_weights: Mapping[int, float] = _table(YEAR_WEIGHTS)
     other_year_weight: float = 0.2
     focus_sku: str = "SKU_06"
-    size_multipliers: Mapping[str, float] = field(default_factory=SIZE_MULTIPLIERS.copy)
+    size_multipliers: Mapping[str, float] = _table(SIZE_MULTIPLIERS)
     gain_per_cooler: float = 0.06
     max_coolers: int = 5
     gain_per_holiday: float = 0.02
@@ -126,12 +130,17 @@ class Settings:
         unknown = set(overrides) - {"cleaning", "features", "model"}
         if unknown:
             raise ValueError(f"unknown settings sections: {sorted(unknown)}")
-        features = FeatureSettings(**overrides.get("features", {}))
+
+        def section(name: str) -> dict[str, Any]:
+            given = overrides.get(name, {}).items()
+            return {key: tuple(value) if isinstance(value, list) else value for key, value in given}
+
+        features = FeatureSettings(**section("features"))
         weights = {int(year): weight for year, weight in features.year_weights.items()}
         return cls(
-            CleaningSettings(**overrides.get("cleaning", {})),
+            CleaningSettings(**section("cleaning")),
             replace(features, year_weights=weights),
-            ModelSettings(**overrides.get("model", {})),
+            ModelSettings(**section("model")),
         )
 
 

@@ -36,7 +36,8 @@ _CORRECTED_OUTLETS = schemas.schema_of(
 def unstored_lines(lines: DataFrame, lake: Lakehouse) -> DataFrame:
     """Those of the distinct clean lines that the Silver sales lack, fixed in a stored table.
 
-    Only the stored months in which the lines fall are read and compared.
+    Only the stored months in which the lines fall are read. These are first cut down to the lines
+    in question, for which Spark needs no shuffle of them if it finds the delivery small.
     """
     lines = materialize(lines)
     if not lake.exists(*SALES):
@@ -45,8 +46,8 @@ def unstored_lines(lines: DataFrame, lake: Lakehouse) -> DataFrame:
     is_touched = F.lit(False)
     for year, months in months_by_year:
         is_touched |= (F.col("year") == year) & F.col("month").isin(months)
-    stored = lake.read(*SALES).where(is_touched)
-    return materialize(lines.join(stored, list(LINE_COLUMNS), "left_anti"))
+    known = lake.read(*SALES).where(is_touched).join(lines, list(LINE_COLUMNS), "left_semi")
+    return materialize(lines.join(known, list(LINE_COLUMNS), "left_anti"))
 
 
 def merge_sales(

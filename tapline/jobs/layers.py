@@ -110,7 +110,7 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the Gold feature table from the stored Bronze and Silver tables."""
     lines, outlets, locations, seasons = (lake.read("silver", name) for name in QUARANTINED_DATASETS)
     transactions = lake.read("bronze", "transactions")
-    table = features.all_features(lines, transactions, outlets, locations, settings.features)
+    table = features.own_features(lines, transactions, outlets, locations, settings.features)
     return lake.write(features.gold_table(table, locations, seasons, settings.features), "gold", GOLD)
 
 

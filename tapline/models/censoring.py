@@ -20,7 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.lookups import lookup
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
@@ -35,8 +34,6 @@ _PRIOR_MONTHS = 6
 _FALLBACK_VARIANCE, _MIN_VARIANCE = 0.25, 1e-4
 _MAX_STEPS, _TOLERANCE = 500, 1e-7
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
 
 def mark_limited_months(months: DataFrame) -> DataFrame:
     """The rows of `profiles.outlet_months` with the outlet's `supply_limit` and `is_limited`.
@@ -65,31 +62,32 @@ def fit_demand(months: DataFrame) -> DataFrame:
     month at its expected demand, and `unmet_share` is the part of that demand that went unserved.
     An outlet that was limited in every month has no best fit; it gets a cautious one.
     """
-    marked = materialize(mark_limited_months(months))
-    month_effects, usual_variance = _shared_effects(marked.where(F.col("supply_limit").isNull()))
+    series = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
+    outlets = materialize(
+        mark_limited_months(months)
+        .groupBy(*OUTLET)
+        .agg(
+            F.count("*").alias("n_months"),
+            F.count_if("is_limited").alias("n_limited_months"),
+            F.max("supply_limit").alias("supply_limit"),
+            F.avg("total_liters").alias("mean_sold_liters"),
+            F.avg(F.log("total_liters")).alias("mean_log"),
+            series.alias("series"),
+        )
+    )
+    month_effects, usual_variance = _shared_effects(outlets.where(F.col("supply_limit").isNull()))
 
     @F.pandas_udf("log_level double, log_sigma double, unmet_liters double")
-    def fit(liters: pd.Series, effects: pd.Series, is_limited: pd.Series) -> pd.DataFrame:
+    def fit(liters: pd.Series, month: pd.Series, is_limited: pd.Series) -> pd.DataFrame:
         outlet = np.repeat(np.arange(len(liters)), liters.map(len))
-        flat = (np.concatenate(column.to_numpy()) for column in (liters, effects, is_limited))
-        return _fit_outlets(outlet, *flat, usual_variance)
-
-    effect = lookup(F.col("month"), month_effects, 0.0).alias("effect")
-    series = F.sort_array(F.collect_list(F.struct("total_liters", effect, "is_limited")))
-    outlets = marked.groupBy(*OUTLET).agg(
-        F.count("*").alias("n_months"),
-        F.count_if("is_limited").alias("n_limited_months"),
-        F.max("supply_limit").alias("supply_limit"),
-        F.avg("total_liters").alias("mean_sold_liters"),
-        series.alias("series"),
-    )
-    fitted = outlets.withColumn(
-        "fit", fit("series.total_liters", "series.effect", "series.is_limited")
-    )
+        liters, month, is_limited = (np.concatenate(c.to_numpy()) for c in (liters, month, is_limited))
+        return _fit_outlets(outlet, liters, month_effects[month - 1], is_limited, usual_variance)
+
+    fitted = outlets.withColumn("fit", fit("series.total_liters", "series.month", "series.is_limited"))
     unmet = F.col("fit.unmet_liters") / F.col("n_months")
     demand = F.col("mean_sold_liters") + unmet
     return fitted.select(
-        *outlets.drop("series").columns,
+        *outlets.drop("mean_log", "series").columns,
         "fit.log_level",
         "fit.log_sigma",
         demand.alias("mean_demand_liters"),
@@ -97,27 +95,24 @@ def fit_demand(months: DataFrame) -> DataFrame:
     )
 
 
-def _shared_effects(unlimited: DataFrame) -> tuple[dict[int, float], float]:
+def _shared_effects(unlimited: DataFrame) -> tuple[np.ndarray, float]:
     """The effect of each month of the year, and the variance that these leave unexplained."""
-    outlet, log_liters = Window.partitionBy(*OUTLET), F.log("total_liters")
-    deviations = unlimited.select(
-        "month",
-        (log_liters - F.avg(log_liters).over(outlet)).alias("deviation"),
-        (1 - 1 / F.count("*").over(outlet)).alias("freedom"),
-    )
-    by_month = deviations.groupBy("month").agg(
-        F.avg("deviation").alias("effect"),
-        (F.var_pop("deviation") * F.count("*")).alias("squares"),
-        F.sum("freedom").alias("freedom"),
+    deviation = F.log("total_liters") - F.col("mean_log")
+    twelve_rows = (
+        unlimited.select("mean_log", "n_months", F.inline("series"))
+        .groupBy("month")
+        .agg(F.avg(deviation), F.var_pop(deviation) * F.count("*"), F.sum(1 - 1 / F.col("n_months")))
+        .collect()
     )
-    twelve = by_month.collect()
-    freedom = sum(row["freedom"] for row in twelve) - len(twelve)
-    variance = sum(row["squares"] for row in twelve) / freedom if freedom > 0 else _FALLBACK_VARIANCE
-    return {row["month"]: row["effect"] for row in twelve}, max(variance, _MIN_VARIANCE)
+    effects, squares, freedom = np.zeros(12), 0.0, 0.0
+    for month, effect, own_squares, own_freedom in twelve_rows:
+        effects[month - 1] = effect
+        squares, freedom = squares + own_squares, freedom + own_freedom - 1
+    return effects, max(squares / freedom, _MIN_VARIANCE) if freedom >= 1 else _FALLBACK_VARIANCE
 
 
 def _upper_tail(z: np.ndarray) -> np.ndarray:
-    return 0.5 * _erfc(z / math.sqrt(2)).astype(float)
+    return 0.5 * np.fromiter(map(math.erfc, (z / math.sqrt(2)).tolist()), float, len(z))
 
 
 def _fit_outlets(

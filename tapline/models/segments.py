@@ -14,7 +14,7 @@ _OUTLETS_PER_TASK = 50_000
 
 
 def assign_segments(
-    stats: DataFrame, n_segments: int = 6, n_starts: int = 4, seed: int = 42
+    stats: DataFrame, n_segments: int = 6, n_starts: int = 3, seed: int = 42
 ) -> DataFrame:
     """Each outlet's pattern and its k-means `segment`, numbered from 1 by rising mean volume.
 
@@ -31,7 +31,7 @@ def assign_segments(
     with cached(laid_out.sortWithinPartitions("outlet_id").select("features")) as training:
 
         def fit(start: int) -> KMeansModel:
-            return KMeans(k=n_segments, seed=seed + start, maxIter=100, tol=0.005).fit(training)
+            return KMeans(k=n_segments, seed=seed + start, maxIter=100, tol=0.02).fit(training)
 
         runs = map_concurrently(stats.sparkSession, fit, range(n_starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapline.functions.numbers import nan_to_null
 from tapline.functions.text import starts_like
 from tapline.operators.ordering import repeat_rows
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import lookup_join, with_key_size
 from tapline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,22 +31,23 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
-    return reduce(operator.or_, [F.col(name).isNull() for name in columns], F.lit(False))
+    return reduce(operator.or_, map(F.isnull, columns), F.lit(False))
 
 
 def outside(column: str, low: float, high: float) -> Column:
     """Whether the value lies strictly outside [low, high]. A null does not."""
-    return F.col(column).isNotNull() & ~F.col(column).between(low, high)
+    value = F.col(column)
+    return F.isnotnull(value) & ~value.between(low, high)
 
 
 def malformed(column: str, pattern: str) -> Column:
     """Whether the value is null or its text does not start with a match of the pattern."""
-    return F.col(column).isNull() | ~starts_like(F.col(column).cast("string"), pattern)
+    return F.isnull(column) | ~starts_like(F.col(column).cast("string"), pattern)
 
 
 def not_among(column: str, allowed: Collection[Any]) -> Column:
     """Whether the value is null or not exactly one of the allowed ones."""
-    return F.col(column).isNull() | ~F.col(column).isin(list(allowed))
+    return F.isnull(column) | ~F.col(column).isin(list(allowed))
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,8 +107,8 @@ def check_allowed_values(rows: DataFrame, column: str, allowed: Collection[Any])
 
 def check_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, the first included. Nulls equal each other."""
-    rows = without_nan(rows)
-    return lookup_join(rows, repeated_keys(rows, keys), keys, "left_semi", null_safe=True)
+    sized = with_key_size(without_nan(rows), keys, "_key_rows")
+    return sized.where(F.col("_key_rows") > 1).drop("_key_rows")
 
 
 def check_exact_copies(rows: DataFrame) -> DataFrame:
@@ -127,12 +128,6 @@ def check_foreign_key(
     return lookup_join(without_nan(rows), known, keys, "left_anti", null_safe=True)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur in more than one row, each once."""
-    repeated = (F.count("*") > 1).alias("_repeated")
-    return rows.groupBy(*keys).agg(repeated).where(F.col("_repeated")).drop("_repeated")
-
-
 def reported(findings: DataFrame, description: str) -> DataFrame:
     """Compute the findings once, log how many there are, and return them."""
     stored = materialize(findings)

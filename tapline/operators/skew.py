@@ -8,9 +8,11 @@ exactly one part, so the split decides only how the work is shared, never what c
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapline.sources.scratch import materialize
+
 HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
 MAX_HOT_KEYS = 10_000
@@ -52,6 +54,10 @@ class KeySplit:
         """Bring each regular key's rows together, so that steps by key share this one shuffle."""
         return replace(self, regular=self.regular.repartition(*self.keys)) if self.keys else self
 
+    def with_hot_part_stored(self) -> "KeySplit":
+        """Compute the hot part once, ahead of steps that pass over it several times."""
+        return self if self.hot is None else replace(self, hot=materialize(self.hot))
+
     def join(self, lookup: DataFrame, how: str, null_safe: bool = False) -> "KeySplit":
         """Inner, left, semi or anti join with a table that has at most one row per key.
 
@@ -61,8 +67,8 @@ class KeySplit:
         if self.hot is None:
             return replace(self, regular=regular)
         alike = [F.col(key).try_cast(self.hot.schema[key].dataType) for key in self.keys]
-        partners = F.broadcast(lookup.where(_is_among(alike, self.hot_hashes)))
-        hot = join_on_keys(self.hot, partners, self.keys, how, null_safe)
+        _, partners = _divided(lookup, alike, self.hot_hashes)
+        hot = join_on_keys(self.hot, F.broadcast(partners), self.keys, how, null_safe)
         return replace(self, regular=regular, hot=hot)
 
 
@@ -83,8 +89,7 @@ def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str]) -> KeySplit:
     if not found:
         return KeySplit(keys, rows)
     hashes = tuple(found[:MAX_HOT_KEYS])
-    is_hot = _is_among(keys, hashes)
-    return KeySplit(keys, rows.where(~is_hot), rows.where(is_hot), hashes, len(found) == len(hashes))
+    return KeySplit(keys, *_divided(rows, keys, hashes), hashes, len(found) == len(hashes))
 
 
 def lookup_join(
@@ -98,13 +103,24 @@ def lookup_join(
     return split_hot(rows, keys).join(lookup, how, null_safe).rows()
 
 
+def with_key_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share each row's key. Nulls equal each other."""
+    split = split_hot(rows, keys)
+    regular = split.regular.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
+    if split.hot is None:
+        return regular
+    # One row per hot key, so `MAX_HOT_KEYS` at most.
+    sizes = F.broadcast(split.hot.groupBy(*keys).agg(F.count("*").alias(name)))
+    return regular.unionByName(join_on_keys(split.hot, sizes, keys, "inner", null_safe=True))
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left table's key columns and column order."""
     twins = {key: f"{key}__right" for key in keys}
     matches = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
+        F.equal_null(key, twin) if null_safe else F.col(key) == F.col(twin)
         for key, twin in twins.items()
     ]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
@@ -114,5 +130,10 @@ def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _is_among(keys: Sequence[str | Column], hashes: Sequence[int]) -> Column:
-    return _key_hash(keys).isin(*hashes)
+def _divided(
+    rows: DataFrame, keys: Sequence[str | Column], hot_hashes: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the regular keys, and those of the hot ones."""
+    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{number}L' for number in hot_hashes)})")
+    hashed = rows.withColumn("_key_hash", _key_hash(keys))
+    return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")

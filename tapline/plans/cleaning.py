@@ -4,6 +4,9 @@ Every rule sees all raw rows, so a row that breaks several is logged under each.
 their raw values, as these are the evidence that the sender needs.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tapline.functions.text import tidy_label
 from tapline.operators import checks
 from tapline.operators.checks import Rule, any_null, malformed, not_among, outside
 from tapline.operators.ordering import latest_per_key, repeat_rows
-from tapline.operators.skew import KeySplit, lookup_join, split_hot
+from tapline.operators.skew import KeySplit, split_hot, with_key_size
 from tapline.sources import schemas
 from tapline.sources.schemas import LINE_COLUMNS
 
@@ -29,9 +32,10 @@ ORPHAN = "outlet_id_not_in_master"
 UNKNOWN_DISTRIBUTOR = "distributor_not_in_seasonality"
 
 
-def line_rules(settings: CleaningSettings = DEFAULTS.cleaning) -> list[Rule]:
+@cache
+def line_rules(settings: CleaningSettings = DEFAULTS.cleaning) -> Sequence[Rule]:
     """The rules that a sales line is judged by on its own."""
-    return [
+    return (
         Rule(NULL_FIELD, any_null(LINE_COLUMNS)),
         Rule("non_positive_volume", outside("volume_liters", *settings.volume_range)),
         Rule("non_positive_bill_value", outside("total_bill_value", *settings.bill_range)),
@@ -42,7 +46,7 @@ def line_rules(settings: CleaningSettings = DEFAULTS.cleaning) -> list[Rule]:
             "bad_distributor_id_format",
             malformed("distributor_id", settings.distributor_id_pattern),
         ),
-    ]
+    )
 
 
 def raw_lines(transactions: DataFrame) -> DataFrame:
@@ -166,9 +170,8 @@ def clean_outlets(master: DataFrame, settings: CleaningSettings = DEFAULTS.clean
 
 def outlet_rejects(master: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning) -> DataFrame:
     """The quarantine records of the outlet master."""
-    repeated = checks.repeated_keys(master, OUTLET).withColumn("repeated", F.lit(True))
-    marked = lookup_join(master, repeated, OUTLET, null_safe=True)
-    rules = [*_outlet_rules(settings), Rule(DUPLICATE_OUTLET, F.col("repeated").isNotNull())]
+    marked = with_key_size(master, OUTLET, "id_rows")
+    rules = [*_outlet_rules(settings), Rule(DUPLICATE_OUTLET, F.col("id_rows") > 1)]
     return checks.reject_log(marked, rules, "outlet_master", master.columns)
 
 
@@ -271,7 +274,7 @@ def reject_reasons() -> dict[str, list[str]]:
     """Every reason under which each dataset's rows can be quarantined."""
     settings = DEFAULTS.cleaning
 
-    def reasons(rules: list[Rule], *more: str) -> list[str]:
+    def reasons(rules: Sequence[Rule], *more: str) -> list[str]:
         return [*(rule.reason for rule in rules), *more]
 
     return {

@@ -23,7 +23,7 @@ from tapline.operators.aggregates import (
     summarize,
 )
 from tapline.operators.ordering import latest_per_key
-from tapline.operators.skew import KeySplit, lookup_join
+from tapline.operators.skew import KeySplit, lookup_join, split_hot
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
@@ -99,7 +99,11 @@ def focus_sku_measures(settings: FeatureSettings) -> list[Measure]:
 def volume_features(sales: Sales, *more: Measure) -> DataFrame:
     """The volume features of every outlet with a line, and any further measures."""
     per_sku = epsilon_ratio(F.col("total_volume"), F.col("n_distinct_skus"))
-    return summarize(sales, OUTLET, *volume_measures(), *more).withColumn("volume_per_sku", per_sku)
+    return _per_outlet(sales, *volume_measures(), *more).withColumn("volume_per_sku", per_sku)
+
+
+def _per_outlet(sales: Sales, *measures: Measure) -> DataFrame:
+    return summarize(split_hot(sales, OUTLET).with_hot_part_stored(), OUTLET, *measures)
 
 
 def target_month_features(
@@ -141,7 +145,7 @@ def outlet_seasonality(
     sales: Sales, seasons: DataFrame, settings: FeatureSettings = DEFAULTS.features
 ) -> DataFrame:
     """Each outlet's main distributor, and that distributor's score for the target month."""
-    main = summarize(sales, OUTLET, MAIN_DISTRIBUTOR)
+    main = _per_outlet(sales, MAIN_DISTRIBUTOR)
     return with_season_score(main, seasons, F.lit(settings.target_month))
 
 
@@ -177,10 +181,12 @@ def with_capacity(outlets: DataFrame, settings: FeatureSettings = DEFAULTS.featu
 def with_peer_gap(outlets: DataFrame) -> DataFrame:
     """Add how far an outlet's mean line of the leading product lies from its peers' median.
 
-    An outlet that does not buy the product gets the worst gap among its peers.
+    An outlet that does not buy the product gets the worst gap among its peers. The outlets are
+    stored first, so that this and later passes over them do not aggregate the sales again.
     """
     median = Quantiles("sku06_mean_vol", {"sku06_peer_median": 0.5}, weight="peer_weight")
-    compared = attach_summary(outlets, PEERS, median, F.min("sku06_mean_vol").alias("peer_lowest"))
+    lowest = F.min("sku06_mean_vol").alias("peer_lowest")
+    compared = attach_summary(materialize(outlets), PEERS, median, lowest)
     gap = F.coalesce("sku06_mean_vol", "peer_lowest") - F.col("sku06_peer_median")
     return compared.withColumn("sku06_peer_gap", gap).drop("peer_lowest")
 
@@ -206,11 +212,11 @@ def focus_sku_peer_gap(
     history = summarize(sales, OUTLET, *focus_sku_measures(settings))
     described = with_outlet_attributes(history, outlets, locations)
     shown = [*OUTLET, *PEERS, "sku06_mean_vol"]
-    compared = with_peer_gap(materialize(described.select(*shown, "peer_weight")))
+    compared = with_peer_gap(described.select(*shown, "peer_weight"))
     return compared.select(*shown, F.col("sku06_peer_median").alias("peer_median"), "sku06_peer_gap")
 
 
-def all_features(
+def own_features(
     sales: Sales,
     transactions: DataFrame,
     outlets: DataFrame,
@@ -218,9 +224,9 @@ def all_features(
     settings: FeatureSettings = DEFAULTS.features,
     more: Sequence[Measure] = (),
 ) -> DataFrame:
-    """Every feature but the season score, one row per outlet with a clean line.
+    """The features that need neither peers nor seasons, one row per clean outlet with sales.
 
-    The sales are aggregated once, and the much smaller result is stored for the passes over peers.
+    The sales are aggregated once. They may still hold orphans, which drop out afterwards.
     """
     history = volume_features(
         sales,
@@ -231,7 +237,7 @@ def all_features(
     )
     described = with_outlet_attributes(history, with_capacity(outlets, settings), locations)
     complete = described.join(monthly_reorders(transactions), "outlet_id", "left")
-    return with_peer_gap(materialize(complete.fillna(1.0, "avg_monthly_reorders")))
+    return complete.fillna(1.0, "avg_monthly_reorders")
 
 
 def gold_table(
@@ -240,8 +246,8 @@ def gold_table(
     seasons: DataFrame,
     settings: FeatureSettings = DEFAULTS.features,
 ) -> DataFrame:
-    """The features in Gold's layout: a row per clean location, and one for an outlet with none."""
-    scored = with_season_score(features, seasons, F.lit(settings.target_month))
+    """Gold from `own_features`: a row per clean location, and one for an outlet with none."""
+    scored = with_peer_gap(with_season_score(features, seasons, F.lit(settings.target_month)))
     located = lookup_join(locations, scored, OUTLET, "inner")
     unlocated = scored.where(F.col("n_locations") == 0)
     return located.unionByName(unlocated, allowMissingColumns=True).select(

@@ -66,13 +66,13 @@ class Views:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The features of each outlet with a clean line."""
+        """The features that each outlet with a clean line has of its own."""
         return self.features_with([])
 
     def features_with(self, more: Sequence[Measure]) -> DataFrame:
         """The features and further measures of the lines, all from one aggregation."""
-        tables = self.sales, self.raw("transactions"), self.outlets, self.locations
-        return features.all_features(*tables, self.settings.features, more)
+        tables = self.valid_sales, self.raw("transactions"), self.outlets, self.locations
+        return features.own_features(*tables, self.settings.features, more)
 
     @cached_property
     def gold(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Views:
         month = F.lit(self.settings.features.target_month)
         seasonal = features.with_season_score(self.features, self.seasons, month)
         complete = potential.with_holiday_uplift(seasonal, self.holidays, self.settings)
-        return potential.with_own_potential(complete, self.settings.model)
+        return potential.with_own_potential(features.with_peer_gap(complete), self.settings.model)
 
     @cached_property
     def potentials(self) -> DataFrame:

@@ -47,7 +47,7 @@ def focus_sku_features(spark: SparkSession, folder: str) -> DataFrame:
 def focus_sku_peer_gap(spark: SparkSession, folder: str) -> DataFrame:
     """How far each outlet's lines of the leading product lie from its peers' median."""
     views = Views.of(spark, folder)
-    return features.focus_sku_peer_gap(views.sales, views.outlets, views.locations)
+    return features.focus_sku_peer_gap(views.valid_sales, views.outlets, views.locations)
 
 
 def gold_feature_store(spark: SparkSession, folder: str) -> DataFrame:

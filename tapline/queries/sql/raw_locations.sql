@@ -1,5 +1,5 @@
--- The raw coordinates with null for NaN.
+-- The raw coordinates with null for NaN, found as in raw_rows.sql.
 SELECT outlet_id,
-       CASE WHEN NOT isnan(latitude) THEN latitude END AS latitude,
-       CASE WHEN NOT isnan(longitude) THEN longitude END AS longitude
+       nullif(latitude::VARCHAR, 'nan')::DOUBLE AS latitude,
+       nullif(longitude::VARCHAR, 'nan')::DOUBLE AS longitude
 FROM outlet_coordinates

@@ -1,6 +1,7 @@
--- The raw sales with null for NaN.
+-- The raw sales with null for NaN. NaN is looked for as text: Parquet statistics leave it out,
+-- from which DuckDB would conclude that isnan() is never true.
 SELECT outlet_id, year, month, distributor_id, sku_id,
-       CASE WHEN NOT isnan(volume_liters) THEN volume_liters END AS volume_liters,
-       CASE WHEN NOT isnan(total_bill_value) THEN total_bill_value END AS total_bill_value,
+       nullif(volume_liters::VARCHAR, 'nan')::DOUBLE AS volume_liters,
+       nullif(total_bill_value::VARCHAR, 'nan')::DOUBLE AS total_bill_value,
        received_at
 FROM transaction_history

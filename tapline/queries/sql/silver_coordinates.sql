@@ -1,4 +1,5 @@
-SELECT outlet_id, latitude, longitude
-FROM outlet_coordinates
-WHERE outlet_id IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
-  AND latitude BETWEEN 5.9e0 AND 9.9e0 AND longitude BETWEEN 79.5e0 AND 82e0
+SELECT *
+FROM raw_locations
+WHERE outlet_id IS NOT NULL
+  AND latitude BETWEEN 5.9e0 AND 9.9e0
+  AND longitude BETWEEN 79.5e0 AND 82e0

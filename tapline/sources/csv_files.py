@@ -41,7 +41,7 @@ def scan_deliveries(
     as_text = schema_of(**dict.fromkeys([*schema.names, SET_ASIDE], TEXT))
     lines = reader.options(**DIALECT).csv(path, as_text, columnNameOfCorruptRecord=SET_ASIDE)
     return lines.select(
-        *[_typed(_quoted(c.name), c.dataType, keep_infinities).alias(c.name) for c in schema],
+        *[_typed(column_named(c.name), c.dataType, keep_infinities).alias(c.name) for c in schema],
         F.when(_has_surplus_fields(schema), F.col(SET_ASIDE)).alias(SET_ASIDE),
         F.col("_metadata.file_path"),
     )
@@ -85,7 +85,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.csv(path, schema, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER)
 
 
-def _quoted(name: str) -> Column:
+def column_named(name: str) -> Column:
+    """The column under a heading, which may contain dots or any other character."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
@@ -107,5 +108,5 @@ def _has_surplus_fields(schema: StructType) -> Column:
     always holds; it makes each query need them all, whatever it selects later.
     """
     separators = F.regexp_count(F.regexp_replace(SET_ASIDE, _QUOTED_FIELD, ""), F.lit(","))
-    fields = F.concat_ws("", *map(_quoted, schema.names))
+    fields = F.concat_ws("", *map(column_named, schema.names))
     return (separators >= len(schema)) & (F.length(fields) < F.length(SET_ASIDE))

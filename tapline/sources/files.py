@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, join(path, "_SUCCESS"))

@@ -20,10 +20,8 @@ CSV_HEADINGS = {
     "output": {"outlet_id": "Outlet_ID", "maximum_monthly_liters": "Maximum_Monthly_Liters"},
 }
 
-PARTITIONING = {
-    ("silver", "transactions"): ("year",),
-    ("gold", "outlet_months"): ("year", "month"),
-}
+# The tables that grow with the sales are laid out by year, so that updates touch only recent ones.
+PARTITIONING = {("silver", "transactions"): "year", ("gold", "outlet_months"): "year"}
 
 _SCHEMAS = {
     "bronze": schemas.RAW,

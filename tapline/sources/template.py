@@ -28,6 +28,6 @@ def read_template(spark: SparkSession, path: str) -> DataFrame:
     folder of files is taken in the order of their names.
     """
     rows = csv_files.read_untyped(spark, path)
-    named = [index for index, name in enumerate(rows.columns) if "outlet" in name.lower()]
+    heading = max(rows.columns, key=lambda name: "outlet" in name.lower())
     position = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("row"))
-    return rows.select(rows[min(named, default=0)].alias("outlet_id"), position.alias("position"))
+    return rows.select(csv_files.column_named(heading), position).toDF("outlet_id", "position")

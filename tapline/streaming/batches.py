@@ -1,9 +1,7 @@
 """What the streams share: how they start, count across batches, and write each batch once."""
 
-import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,25 +99,15 @@ def add_to_totals(
     """
     amounts = deltas.drop(*keys).columns
     with cached(deltas.withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
-        layout = PARTITIONING.get(table, ())
-        touched = new.groupBy(*layout).count().where(F.col("count") > 0).collect()
-        if not touched:
-            return
-        is_touched = reduce(
-            operator.or_,
-            (
-                reduce(operator.and_, (F.col(name) == part[name] for name in layout), F.lit(True))
-                for part in touched
-            ),
-        )
-        old = lake.read_for_update(*table, new.schema).where(is_touched)
-        is_replay = F.max(F.when(F.col("is_stored"), F.col("batch_id"))) >= batch_id
-        both = old.withColumn("is_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
+        stored = lake.read_for_update(*table, new.schema)
+        if partition := PARTITIONING.get(table):
+            touched = new.agg(F.collect_set(partition)).first()[0]
+            stored = stored.where(F.col(partition).isin(touched))
+        is_stored = F.col("is_stored")
+        was_added = F.max(F.when(is_stored, F.col("batch_id"))) >= batch_id
         totals = [
-            F.when(is_replay, F.sum(F.when(F.col("is_stored"), F.col(name))))
-            .otherwise(F.sum(name))
-            .alias(name)
+            F.when(was_added, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
             for name in amounts
         ]
-        merged = both.groupBy(*keys).agg(*totals, F.max("batch_id").alias("batch_id"))
-        lake.rewrite(merged.hint("rebalance", *layout), *table)
+        both = stored.withColumn("is_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
+        lake.rewrite(both.groupBy(*keys).agg(*totals, F.max("batch_id").alias("batch_id")), *table)

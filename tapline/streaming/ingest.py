@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapline.operators.checks import any_null
 from tapline.session import map_concurrently
-from tapline.sources import csv_files
+from tapline.sources import csv_files, files
 from tapline.sources.csv_files import SET_ASIDE
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.schemas import LINE_COLUMNS, SALES_LINE, TEXT, schema_of
@@ -38,14 +38,15 @@ def ingest_deliveries(
     receipts = lister.load(folder, "binaryFile", _FILE_LISTING).select(
         F.col("_metadata.file_path"), F.lit("receipts").alias("layer")
     )
-    stream = lines.unionByName(receipts, allowMissingColumns=True)
+    name = _delivery_name(F.col("file_path"), files.depth(lake.spark, folder))
+    stream = lines.unionByName(receipts, allowMissingColumns=True).withColumn("file_name", name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_layer(layer: str) -> None:
             own = rows.where(F.col("layer") == layer).select(*_LAYERS[layer].names)
             lake.write(own, layer, batches.batch_part(_DATASET, batch_id))
 
-        with cached(batch.withColumn("file_name", _delivery_name(F.col("file_path")))) as rows:
+        with cached(batch.drop("file_path")) as rows:
             map_concurrently(batch.sparkSession, store_layer, _LAYERS)
 
     return batches.start(stream, store, lake, "ingest_deliveries", interval, "append")
@@ -68,7 +69,8 @@ def delivery_report(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _delivery_name(uri: Column) -> Column:
-    """A file's name; for the parts of a folder that is named like a CSV file, that folder's."""
-    name = F.regexp_extract(uri, r"/([^/]+\.csv(?=/[^/]+\z)|[^/]+\z)", 1)
+def _delivery_name(uri: Column, landing_depth: int) -> Column:
+    """A file's path below the landing folder. A folder named like a CSV file is one delivery."""
+    landing = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{landing_depth}}}/"
+    name = F.regexp_extract(uri, landing + r"(.*?\.csv(?=/)|.*)", 1)
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -88,8 +88,13 @@ def track_reporting_lag(
     lag = month_number(F.year(day), F.month(day)) - month_number(F.col("year"), F.col("month"))
     sighting = F.struct(lag.alias("lag"), F.current_timestamp().alias("batch_time"))
     valid = checks.accepted_rows(arrivals, line_rules(settings)).dropna(subset="received_at")
-    lines = valid.groupBy(*LINE_COLUMNS).agg(F.collect_set(sighting).alias("sightings"))
-    earlier = F.filter("sightings", lambda seen: seen.batch_time != F.current_timestamp())
+    lines = (
+        valid.withColumn("sighting", sighting)
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.collect_set("sighting").alias("sightings"))
+        .withColumn("now", F.current_timestamp())
+    )
+    earlier = F.filter("sightings", lambda seen: seen.batch_time != F.col("now"))
     stream = lines.select(
         "distributor_id",
         "volume_liters",

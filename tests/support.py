@@ -3,18 +3,23 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapline.operators.skew import HOT_ROWS_SETTING
 from tapline.session import build_session
 from tapline.sources import schemas
+from tapline.sources.inputs import FILE_STEMS
 
 GOOD_LINE = {
     "outlet_id": "OUT_00001",
@@ -54,9 +59,43 @@ def sale(**changes: Any) -> tuple:
     return tuple({**GOOD_LINE, **changes}.values())
 
 
+def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows, made without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def sales_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Raw sales from rows made by `sale`."""
-    return spark.createDataFrame(list(rows), schemas.TRANSACTIONS)
+    return table(spark, schemas.TRANSACTIONS, rows)
+
+
+def outlets_table(spark: SparkSession, *outlet_ids: str) -> DataFrame:
+    """Clean outlets with the given IDs."""
+    rows = [(outlet_id, "Small", 1, "Kiosk") for outlet_id in outlet_ids]
+    return table(spark, schemas.SILVER["outlet_master"], rows)
+
+
+def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence]) -> None:
+    """Write the rows as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+
+
+def write_inputs(folder: Path, **datasets: Iterable[Sequence]) -> str:
+    """Write a folder of all the inputs; those that are not given are empty."""
+    for dataset, stem in FILE_STEMS.items():
+        write_parquet(folder / f"{stem}.parquet", schemas.RAW[dataset], datasets.get(dataset, []))
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan with which Spark would start to compute the rows."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
 
 
 @contextmanager
@@ -75,7 +114,7 @@ def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, hot_rows: int):
+def as_if_huge(spark: SparkSession, hot_rows: int) -> AbstractContextManager[None]:
     """Make small data take the paths of huge data: hot keys, and no broadcast by size."""
     settings = {HOT_ROWS_SETTING: hot_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
     return session_settings(spark, settings)
@@ -87,12 +126,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(source)).create_view(path.stem)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in the table's order."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    arrow = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
@@ -114,8 +153,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(got), rows_of(wanted))
 
 
-def _columns(table: pa.Table) -> list[tuple[str, int]]:
-    return [(column.name, column.type.id) for column in table.schema]
+def _columns(rows: pa.Table) -> list[tuple[str, int]]:
+    return [(column.name, column.type.id) for column in rows.schema]
 
 
 def _sort_key(row: tuple) -> tuple:

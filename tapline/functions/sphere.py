@@ -21,8 +21,8 @@ def _per_axis(part: Callable[[str], Column]) -> Column:
 
 
 def _sum_of_squares(part: Callable[[str], Column]) -> Column:
-    x, y, z = (part(axis) for axis in AXES)
-    return x * x + y * y + z * z
+    x, y, z = (F.pow(part(axis), 2) for axis in AXES)
+    return x + y + z
 
 
 def is_on_earth(latitude: Column, longitude: Column) -> Column:
@@ -80,9 +80,5 @@ def cell_of(point: Column, side: float) -> Column:
 def cells_around(point: Column, side: float) -> Column:
     """An array of the eight cubes that hold everything less than half a side from the point."""
     first = {axis: F.floor(point[axis] / side - 0.5) for axis in AXES}
-    return F.array(
-        *[
-            F.struct(*[(first[axis] + step).alias(axis) for axis, step in zip(AXES, steps)])
-            for steps in product((0, 1), repeat=len(AXES))
-        ]
-    )
+    choices = [(index.alias(axis), (index + 1).alias(axis)) for axis, index in first.items()]
+    return F.array(*[F.struct(*cell) for cell in product(*choices)])

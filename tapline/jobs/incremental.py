@@ -57,7 +57,8 @@ def merge_sales(
     lines = cleaning.clean_sales(delivery, outlets, settings.cleaning).rows()
     if lake.exists(*SALES):
         lines = unstored_lines(lines, lake)
-    return lake.write(lines, *SALES, "append")
+    lake.append(lines, *SALES)
+    return lake.read(*SALES)
 
 
 def merge_sales_and_features(
@@ -78,7 +79,7 @@ def merge_sales_and_features(
 
     fresh = features.volume_features(earlier.unionByName(added))
     refreshed = lake.rewrite(_upserted(stored, fresh, F.lit(True)), *FEATURES)
-    lake.write(added, *SALES, "append")
+    lake.append(added, *SALES)
     return refreshed
 
 
@@ -91,7 +92,7 @@ def apply_corrections(
     outlet already has changes nothing, so corrections may arrive in any order.
     """
     lake.quarantine(cleaning.correction_rejects(corrections, settings.cleaning), "corrections")
-    new, old = (F.struct(f"{side}.corrected_at", f"{side}.correction_id") for side in ("new", "old"))
+    new, old = (F.struct(f"{row}.corrected_at", f"{row}.correction_id") for row in ("new", "old"))
     stored = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
     winners = cleaning.winning_corrections(corrections, settings.cleaning)
     return lake.rewrite(_upserted(stored, winners, new >= old), *OUTLETS)
@@ -108,7 +109,7 @@ def replay_orphans(lake: Lakehouse) -> DataFrame:
     is_freed = (F.col("reject_reason") == cleaning.ORPHAN) & F.col("listed")
     freed = marked.where(is_freed).select(*LINE_COLUMNS).distinct()
     if not freed.isEmpty():
-        lake.write(unstored_lines(freed, lake), *SALES, "append")
+        lake.append(unstored_lines(freed, lake), *SALES)
         lake.rewrite(marked.where(~is_freed).drop("listed"), *QUARANTINE)
     return freed
 

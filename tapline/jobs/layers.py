@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tapline.config import DEFAULTS, Settings
-from tapline.plans import audits, cleaning, features, places, potential
+from tapline.operators.radius import PLACE
+from tapline.plans import audits, cleaning, features, potential
+from tapline.plans.places import WALKING_RADIUS_M, with_poi_counts
 from tapline.session import map_concurrently, run_concurrently
 from tapline.sources import csv_files
 from tapline.sources.inputs import CORE_DATASETS, Inputs
@@ -41,7 +43,8 @@ def build_bronze(inputs: Inputs, lake: Lakehouse, datasets: Sequence[str] = CORE
 def load_sales_files(folder: str, lake: Lakehouse) -> DataFrame:
     """Load all the CSV files below the folder, each of the seven line columns, as Bronze sales."""
     reader = lake.spark.read.option("recursiveFileLookup", "true")
-    return _load_scanned(csv_files.scan_deliveries(reader, folder, SALES_LINE), lake, "transactions")
+    scanned = csv_files.scan_deliveries(reader, folder, SALES_LINE)
+    return _load_scanned(scanned, lake, "transactions")
 
 
 def _load_scanned(scanned: DataFrame, lake: Lakehouse, dataset: str) -> DataFrame:
@@ -74,6 +77,7 @@ def build_silver(
         write_sales(transactions, outlets, seasons, lake, settings, append_rejects)
 
     seasons = cleaning.clean_seasons(seasonality, rules)
+    for_review = cleaning.high_frequency_orders(transactions, rules)
     run_concurrently(
         lake.spark,
         outlets_and_sales,
@@ -83,7 +87,7 @@ def build_silver(
         lambda: reject(cleaning.outlet_rejects(master, rules), "outlet_master"),
         lambda: reject(cleaning.location_rejects(coordinates, rules), "coordinates"),
         lambda: reject(cleaning.season_rejects(seasonality, rules), "seasonality"),
-        lambda: lake.quarantine(cleaning.high_frequency_orders(transactions, rules), HIGH_FREQUENCY),
+        lambda: lake.quarantine(for_review, HIGH_FREQUENCY),
     )
     unlocated = audits.outlets_without_location(
         lake.read("silver", "outlet_master"), lake.read("silver", "coordinates")
@@ -108,10 +112,11 @@ def write_sales(
 
 def build_gold(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the Gold feature table from the stored Bronze and Silver tables."""
-    lines, outlets, locations, seasons = (lake.read("silver", name) for name in QUARANTINED_DATASETS)
+    lines, outlets = lake.read("silver", "transactions"), lake.read("silver", "outlet_master")
+    locations, seasons = lake.read("silver", "coordinates"), lake.read("silver", "seasonality")
     transactions = lake.read("bronze", "transactions")
-    table = features.own_features(lines, transactions, outlets, locations, settings.features)
-    return lake.write(features.gold_table(table, locations, seasons, settings.features), "gold", GOLD)
+    own = features.own_features(lines, transactions, outlets, locations, settings.features)
+    return lake.write(features.gold_table(own, locations, seasons, settings.features), "gold", GOLD)
 
 
 def build_predictions(
@@ -124,17 +129,17 @@ def build_predictions(
 
 
 def write_poi_counts(
-    locations: DataFrame, pois: DataFrame, lake: Lakehouse, radius_m: float = places.WALKING_RADIUS_M
+    locations: DataFrame, pois: DataFrame, lake: Lakehouse, radius_m: float = WALKING_RADIUS_M
 ) -> DataFrame:
     """Write each location's counts of nearby points of interest as CSV in the Gold folder."""
-    counts = places.with_poi_counts(locations, pois, radius_m).drop(*places.PLACE)
+    counts = with_poi_counts(locations, pois, radius_m).drop(*PLACE)
     path = lake.path("gold", "poi_features.csv")
     csv_files.write_csv(counts, path)
     return csv_files.read_export(lake.spark, path, counts.schema)
 
 
 def write_gold_with_poi(
-    gold: DataFrame, pois: DataFrame, lake: Lakehouse, radius_m: float = places.WALKING_RADIUS_M
+    gold: DataFrame, pois: DataFrame, lake: Lakehouse, radius_m: float = WALKING_RADIUS_M
 ) -> DataFrame:
     """Write the Gold table followed by the counts of points of interest near each row."""
-    return lake.write(places.with_poi_counts(gold, pois, radius_m), "gold", "outlet_gold_with_poi")
+    return lake.write(with_poi_counts(gold, pois, radius_m), "gold", "outlet_gold_with_poi")

@@ -62,7 +62,7 @@ def fit_demand(months: DataFrame) -> DataFrame:
     month at its expected demand, and `unmet_share` is the part of that demand that went unserved.
     An outlet that was limited in every month has no best fit; it gets a cautious one.
     """
-    series = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
+    by_volume = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
     outlets = materialize(
         mark_limited_months(months)
         .groupBy(*OUTLET)
@@ -72,7 +72,7 @@ def fit_demand(months: DataFrame) -> DataFrame:
             F.max("supply_limit").alias("supply_limit"),
             F.avg("total_liters").alias("mean_sold_liters"),
             F.avg(F.log("total_liters")).alias("mean_log"),
-            series.alias("series"),
+            by_volume.alias("series"),
         )
     )
     month_effects, usual_variance = _shared_effects(outlets.where(F.col("supply_limit").isNull()))
@@ -80,10 +80,11 @@ def fit_demand(months: DataFrame) -> DataFrame:
     @F.pandas_udf("log_level double, log_sigma double, unmet_liters double")
     def fit(liters: pd.Series, month: pd.Series, is_limited: pd.Series) -> pd.DataFrame:
         outlet = np.repeat(np.arange(len(liters)), liters.map(len))
-        liters, month, is_limited = (np.concatenate(c.to_numpy()) for c in (liters, month, is_limited))
+        liters, month, is_limited = (np.concatenate(list(c)) for c in (liters, month, is_limited))
         return _fit_outlets(outlet, liters, month_effects[month - 1], is_limited, usual_variance)
 
-    fitted = outlets.withColumn("fit", fit("series.total_liters", "series.month", "series.is_limited"))
+    series = F.col("series")
+    fitted = outlets.withColumn("fit", fit(series.total_liters, series.month, series.is_limited))
     unmet = F.col("fit.unmet_liters") / F.col("n_months")
     demand = F.col("mean_sold_liters") + unmet
     return fitted.select(
@@ -98,10 +99,11 @@ def fit_demand(months: DataFrame) -> DataFrame:
 def _shared_effects(unlimited: DataFrame) -> tuple[np.ndarray, float]:
     """The effect of each month of the year, and the variance that these leave unexplained."""
     deviation = F.log("total_liters") - F.col("mean_log")
+    month_freedom = 1 - 1 / F.col("n_months")
     twelve_rows = (
         unlimited.select("mean_log", "n_months", F.inline("series"))
         .groupBy("month")
-        .agg(F.avg(deviation), F.var_pop(deviation) * F.count("*"), F.sum(1 - 1 / F.col("n_months")))
+        .agg(F.avg(deviation), F.var_pop(deviation) * F.count("*"), F.sum(month_freedom))
         .collect()
     )
     effects, squares, freedom = np.zeros(12), 0.0, 0.0

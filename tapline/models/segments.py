@@ -29,19 +29,26 @@ def assign_segments(
     # The random start follows the layout of the rows, so that is made to follow their values.
     laid_out = points.repartition(1 + n_outlets // _OUTLETS_PER_TASK, "outlet_id")
     with cached(laid_out.sortWithinPartitions("outlet_id").select("features")) as training:
-
-        def fit(start: int) -> KMeansModel:
-            return KMeans(k=n_segments, seed=seed + start, maxIter=100, tol=0.02).fit(training)
-
-        runs = map_concurrently(stats.sparkSession, fit, range(n_starts))
-    best = min(runs, key=lambda run: run.summary.trainingCost)
+        best = _best_run(training, n_segments, range(seed, seed + n_starts))
 
     assigned = materialize(best.transform(points).drop("features"))
-    by_volume = assigned.groupBy("prediction").avg("mean_vol").orderBy("avg(mean_vol)", "prediction")
-    numbers = {row["prediction"]: n for n, row in enumerate(by_volume.take(n_segments), start=1)}
+    volumes = assigned.groupBy("prediction").agg(F.avg("mean_vol").alias("volume"))
+    in_order = volumes.orderBy("volume", "prediction").take(n_segments)
+    numbers = {row["prediction"]: number for number, row in enumerate(in_order, start=1)}
     return assigned.select(*patterns.columns, lookup(F.col("prediction"), numbers).alias("segment"))
 
 
+def _best_run(training: DataFrame, k: int, seeds: range) -> KMeansModel:
+    """The cheapest of the runs. If it leaves a centre unused, the starts are searched longer."""
+    for init_steps in (2, 2 * k):
+        learners = [KMeans(k=k, seed=s, initSteps=init_steps, maxIter=100, tol=0.02) for s in seeds]
+        runs = map_concurrently(training.sparkSession, lambda one: one.fit(training), learners)
+        best = min(runs, key=lambda run: run.summary.trainingCost)
+        if sum(map(bool, best.summary.clusterSizes)) == k or best.summary.trainingCost < 1e-9:
+            break
+    return best
+
+
 def _standardised(patterns: DataFrame) -> tuple[DataFrame, int]:
     """The patterns with `features` of mean 0 and deviation 1 on each axis, and their number."""
     axes = [F.log1p("mean_vol"), F.log1p("max_vol"), F.col("cv"), F.col("n_months")]

@@ -75,11 +75,11 @@ def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def reject_log(
-    rows: DataFrame, rules: Sequence[Rule], dataset: str, columns: Sequence[str]
+    rows: DataFrame, rules: Sequence[Rule], dataset: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """One record per row and broken rule: the columns, `reject_reason` and `source_dataset`."""
     return rejected_rows(rows, rules).select(
-        *columns,
+        *(columns or rows.columns),
         F.explode_outer("reasons").alias("reject_reason"),
         F.lit(dataset).alias("source_dataset"),
     )

@@ -1,19 +1,32 @@
 """Connected components by randomised contraction.
 
-Every node merges into the neighbour, or itself, that a hash ranks first. Whatever the graph, a
-step is expected to remove at least a quarter of the linked nodes, so even one long chain takes a
-logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+A hash ranks the nodes. Each task finds the components among its own edges, and every node then
+merges into the first-ranked node that any task connected it with. Even from single edges, such a
+step is expected to remove a quarter of the linked nodes (Boegeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020), so one long chain takes a logarithmic number of steps.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.sources.scratch import materialize
 
+# The tasks get this module's functions with the job, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task takes this many Arrow batches at a time: a million edges with Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` linked to another by an edge (`a`, `b`), and a node that names its `component`."""
+    """Each `node` that an edge of longs (`a`, `b`) links to another, with its `component`."""
     merges = []
     edges = materialize(_proper(edges))
     while not edges.isEmpty():
@@ -38,7 +51,29 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    a, b, seed = F.col("a"), F.col("b"), F.lit(step)
-    first_end = F.when(F.xxhash64(seed, a) < F.xxhash64(seed, b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(seed, "offer")).alias("target"))
+    rank_a, rank_b, offer_rank = (F.xxhash64(F.lit(step), name) for name in ("a", "b", "offer"))
+    ranked = edges.withColumns({"rank_a": rank_a, "rank_b": rank_b})
+    offers = ranked.mapInPandas(_local_offers, "node long, offer long")
+    return offers.groupBy("node").agg(F.min_by("offer", offer_rank).alias("target"))
+
+
+def _local_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a task's edges, the first-ranked node that these connect it with."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pd.concat(some)
+        ends = np.concatenate([edges["a"], edges["b"]])
+        by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]))
+        nodes = pd.Index(ends[by_rank]).unique()
+        first = _lowest_connected(*np.split(nodes.get_indexer(ends), 2), len(nodes))
+        yield pd.DataFrame({"node": nodes, "offer": nodes[first]})
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The lowest index in each node's component, by hooking roots and shortening paths."""
+    root = np.arange(n_nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

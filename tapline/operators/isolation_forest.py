@@ -47,7 +47,8 @@ def isolation_scores(
     def grow(candidates: pd.DataFrame) -> pd.DataFrame:
         tree = int(candidates["tree"].iloc[0])
         sample = candidates.nsmallest(drawn, "ticket")[list(features)].to_numpy(float)
-        return pd.DataFrame([(tree, *_grow_tree(sample, depth, np.random.default_rng([seed, tree])))])
+        random = np.random.default_rng([seed, tree])
+        return pd.DataFrame([(tree, *_grow_tree(sample, depth, random))])
 
     candidates = _candidates(rows.select(key, point.alias("point")), n_rows, drawn, n_trees, seed)
     trees = sorted(candidates.groupBy("tree").applyInPandas(grow, _TREE).collect())

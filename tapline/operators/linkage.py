@@ -58,11 +58,11 @@ def _cubes(places: DataFrame, side: float) -> DataFrame:
 def _nearby_pairs(nodes: DataFrame, side: float, reach: float) -> DataFrame:
     """Pairs of nodes in adjoining blocks of a coarser grid, whose size bounds their number."""
     block_side, anchor = 2.001 * (reach + side), F.col("cube.low")
-    seekers = nodes.select(
-        F.explode(sphere.cells_around(anchor, block_side)).alias("block"), "node", "cube"
+    seekers = nodes.withColumn("block", F.explode(sphere.cells_around(anchor, block_side)))
+    residents = nodes.withColumn("block", sphere.cell_of(anchor, block_side))
+    pairs = seekers.withColumnsRenamed({"node": "a", "cube": "cube_a"}).join(
+        residents.withColumnsRenamed({"node": "b", "cube": "cube_b"}), "block"
     )
-    residents = nodes.select(sphere.cell_of(anchor, block_side).alias("block"), "node", "cube")
-    pairs = seekers.toDF("block", "a", "cube_a").join(residents.toDF("block", "b", "cube_b"), "block")
     return pairs.where(F.col("a") < F.col("b")).drop("block")
 
 

@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
 
 
 def first_n(rows: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
-    """The first `n` rows in the order, with their `position` from 1. No task keeps more than `n`."""
+    """The first `n` rows in the order, with their `position` from 1."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias("position"), *rows.columns)
 

@@ -45,11 +45,12 @@ def sum_within_radius(
     on_earth, in_space = sphere.is_on_earth(*degrees), sphere.to_point(*degrees)
 
     places = materialize(points.where(on_earth).groupBy(in_space.alias("point")).agg(*sums))
+    # A site is a few bytes but much work, so Spark must not merge these partitions by their size.
     probes = (
         sites.where(on_earth)
         .select(*PLACE)
         .distinct()
-        .repartition(shuffle_width(sites.sparkSession), *PLACE)
+        .repartition(shuffle_width(sites.sparkSession))
         .withColumn("site", in_space)
         .withColumn("cell", F.explode(sphere.cells_around(site, side)))
     )

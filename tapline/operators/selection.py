@@ -3,8 +3,8 @@
 A quantile needs the values at two ranks. Each pass counts a group's values per slot, which every
 task does for its own rows, and keeps the one slot in which a wanted rank falls. That slot is the
 rank's bracket, and the next pass cuts it into finer slots. Once a bracket is small, each distinct
-value is its own slot and the rank is found. A few billion rows per group take two passes, and each
-further pass allows for 4,096 times as many.
+value is its own slot and the rank is found. Some hundred million rows per group take two passes,
+and each further pass allows for 4,096 times as many.
 """
 
 from collections.abc import Mapping, Sequence
@@ -77,10 +77,13 @@ def _first_brackets(values: DataFrame, levels: Sequence[float]) -> DataFrame:
 def _narrowed(values: DataFrame, brackets: DataFrame, is_small: Column) -> DataFrame:
     value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     wanted = F.struct("group", "total", "rank", F.col("before").alias("before_bracket"))
-    inside = values.join(brackets.withColumn("wanted", wanted), "group").where(value.between(lo, hi))
+    paired = values.join(brackets.withColumn("wanted", wanted), "group")
     slot = F.when(is_small, value).otherwise(F.floor((value - lo) / (hi - lo) * _SLOTS_PER_BRACKET))
-    slots = _count_slots(inside, "wanted", slot).select("wanted.*", "*")
-    return _slots_holding_rank(slots.withColumn("before", F.col("before") + F.col("before_bracket")))
+    slots = _count_slots(
+        paired.where(value.between(lo, hi)), "wanted", slot
+    ).select("wanted.*", "*")
+    before = F.col("before_bracket") + F.col("before")
+    return _slots_holding_rank(slots.withColumn("before", before))
 
 
 def _count_slots(values: DataFrame, owner: str, slot: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapline.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
-DEFAULT_HOT_ROWS = 500_000
+DEFAULT_HOT_ROWS = 150_000
 MAX_HOT_KEYS = 10_000
 
 # A key at the limit is expected this often in the probe. One of twice the limit then goes

@@ -17,6 +17,14 @@ def outlets_without_location(outlets: DataFrame, locations: DataFrame) -> DataFr
     return outlets.join(locations.select(*OUTLET).distinct(), "outlet_id", "left_anti")
 
 
+def unrated_distributors(lines: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The distributors that sell but have no clean season label, with their lines and litres."""
+    sold = lines.groupBy("distributor_id").agg(
+        F.count("*").alias("n_lines"), F.sum("volume_liters").alias("total_liters")
+    )
+    return sold.join(seasons, "distributor_id", "left_anti")
+
+
 def prediction_coverage(
     master: DataFrame, outlets: DataFrame, valid_sales: DataFrame | KeySplit
 ) -> DataFrame:

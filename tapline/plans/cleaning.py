@@ -114,7 +114,8 @@ def sales_rejects(
         tally, is_unrated = tally.join(rated, "distributor_id", "left"), F.col("rated").isNull()
         is_suspect |= is_unrated
         rules.append(Rule(UNKNOWN_DISTRIBUTOR, is_valid & F.col("listed") & is_unrated))
-    return checks.reject_log(_raw_rows(tally.where(is_suspect)), rules, "transactions", LINE_COLUMNS)
+    suspects = _raw_rows(tally.where(is_suspect))
+    return checks.reject_log(suspects, rules, "transactions", LINE_COLUMNS)
 
 
 def rejected_lines(
@@ -187,7 +188,7 @@ def correction_rejects(
     corrections: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning
 ) -> DataFrame:
     """The quarantine records of the corrections."""
-    return checks.reject_log(corrections, _outlet_rules(settings), "corrections", corrections.columns)
+    return checks.reject_log(corrections, _outlet_rules(settings), "corrections")
 
 
 def _outlet_rules(settings: CleaningSettings) -> list[Rule]:
@@ -230,7 +231,7 @@ def location_rejects(
 ) -> DataFrame:
     """The quarantine records of the coordinates."""
     rows = checks.without_nan(coordinates)
-    return checks.reject_log(rows, location_rules(settings), "coordinates", rows.columns)
+    return checks.reject_log(rows, location_rules(settings), "coordinates")
 
 
 def clean_seasons(
@@ -247,7 +248,7 @@ def season_rejects(
     seasonality: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning
 ) -> DataFrame:
     """The quarantine records of the season labels."""
-    return checks.reject_log(seasonality, _season_rules(settings), "seasonality", seasonality.columns)
+    return checks.reject_log(seasonality, _season_rules(settings), "seasonality")
 
 
 def season_labels(settings: CleaningSettings = DEFAULTS.cleaning) -> list[str]:

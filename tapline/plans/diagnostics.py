@@ -105,7 +105,7 @@ def territory_rollup(potentials: DataFrame) -> DataFrame:
 def backtest(
     potentials: DataFrame, held_out_lines: DataFrame, model: ModelSettings = DEFAULTS.model
 ) -> DataFrame:
-    """Per peer group, how the potentials compare with what outlets sold in a month they never saw."""
+    """Per peer group, how the potentials compare with the sales of a held-out month."""
     actuals = held_out_lines.groupBy(*OUTLET).agg(F.sum("volume_liters").alias("actual"))
     compared = potentials.join(actuals, "outlet_id", "left").fillna(0, "actual")
     excess = F.col("actual") - F.col(POTENTIAL)

@@ -67,15 +67,15 @@ def recency_weighted_mean(liters: Column, settings: FeatureSettings) -> Column:
 def target_month_measures(settings: FeatureSettings) -> list[Measure]:
     """An outlet's history in the target month. All are null if it has none, the counts too."""
     in_month = F.col("month") == settings.target_month
-    liters = F.when(in_month, F.col("volume_liters"))
+    liters, year = F.when(in_month, F.col("volume_liters")), F.when(in_month, F.col("year"))
     return [
         F.max(liters).alias("jan_max_vol"),
         F.nullifzero(F.count(liters)).alias("jan_count"),
-        F.nullifzero(count_distinct_small(F.when(in_month, F.col("year")))).alias("jan_years_present"),
+        F.nullifzero(count_distinct_small(year)).alias("jan_years_present"),
         recency_weighted_mean(liters, settings).alias("jan_weighted_mean"),
         *[
-            F.avg(F.when(F.col("year") == year, liters)).alias(f"jan_{year}_vol")
-            for year in settings.recent_years
+            F.avg(F.when(year == recent, liters)).alias(f"jan_{recent}_vol")
+            for recent in settings.recent_years
         ],
     ]
 
@@ -191,7 +191,9 @@ def with_peer_gap(outlets: DataFrame) -> DataFrame:
     return compared.withColumn("sku06_peer_gap", gap).drop("peer_lowest")
 
 
-def with_outlet_attributes(history: DataFrame, outlets: DataFrame, locations: DataFrame) -> DataFrame:
+def with_outlet_attributes(
+    history: DataFrame, outlets: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Add the master's attributes, `n_locations`, and the `peer_weight` in peer medians.
 
     An outlet weighs as much as it has rows in Gold: one per location, and at least one.
@@ -213,7 +215,7 @@ def focus_sku_peer_gap(
     described = with_outlet_attributes(history, outlets, locations)
     shown = [*OUTLET, *PEERS, "sku06_mean_vol"]
     compared = with_peer_gap(described.select(*shown, "peer_weight"))
-    return compared.select(*shown, F.col("sku06_peer_median").alias("peer_median"), "sku06_peer_gap")
+    return compared.drop("peer_weight").withColumnRenamed("sku06_peer_median", "peer_median")
 
 
 def own_features(

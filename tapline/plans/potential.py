@@ -156,7 +156,7 @@ def history_by_month(settings: Settings = DEFAULTS) -> Column:
 def year_plan(
     features: DataFrame, seasons: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every outlet's potential for every `target_month`, from own features and `history_by_month`."""
+    """Each outlet's potential per `target_month`, from its own features and `history_by_month`."""
     others = feature_plans.with_peer_gap(features.drop("jan_weighted_mean", "jan_max_vol"))
     monthly = others.select("*", F.inline("history_by_month")).drop("history_by_month")
     counts = feature_plans.holidays_by_month(holidays).withColumnRenamed("month", "target_month")

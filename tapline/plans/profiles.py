@@ -150,11 +150,12 @@ def outlet_map(locations: DataFrame, outlets: DataFrame, sales: Sales) -> DataFr
 def season_cells(seasons: DataFrame) -> DataFrame:
     """The mean season score of each month and distributor, over the years."""
     keys = ["month", "distributor_id"]
-    return seasons.dropna(subset=keys).groupBy(keys).agg(F.avg("seasonality_score").alias("mean_score"))
+    cells = seasons.dropna(subset=keys).groupBy(keys)
+    return cells.agg(F.avg("seasonality_score").alias("mean_score"))
 
 
 def seasons_against_sales(lines: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Each distributor's month relative to its mean month of that year, and the score it declared."""
+    """Each distributor's month against its mean month of that year, and the score it declared."""
     keys = ["distributor_id", "year", "month"]
     # A window partition holds at most twelve months.
     mean_month = F.avg("total_liters").over(Window.partitionBy("distributor_id", "year"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline.jobs import layers
+from tapline.operators.radius import PLACE
 from tapline.plans import places, profiles
 from tapline.plans.features import PEERS
 from tapline.plans.views import Views
@@ -20,9 +21,7 @@ def gold_with_poi(spark: SparkSession, folder: str) -> DataFrame:
     views, lake = Views.of(spark, folder), Lakehouse.fresh(spark)
     gold = lake.write(views.gold, "gold", layers.GOLD)
     enriched = layers.write_gold_with_poi(gold, views.raw("pois"), lake)
-    return enriched.select(
-        "outlet_id", *PEERS, "total_volume", *places.PLACE, *places.POI_CATEGORIES
-    )
+    return enriched.select("outlet_id", *PEERS, "total_volume", *PLACE, *places.POI_CATEGORIES)
 
 
 def neighbour_benchmark(spark: SparkSession, folder: str) -> DataFrame:

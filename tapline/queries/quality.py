@@ -1,7 +1,6 @@
 """Checks of the raw inputs, and reports on what cleaning removes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS
 from tapline.operators import checks
@@ -66,10 +65,7 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_distributors(spark: SparkSession, folder: str) -> DataFrame:
     """Distributors that have clean sales but no season label, and the sales at stake."""
     views = Views.of(spark, folder)
-    sold = views.lines.groupBy("distributor_id").agg(
-        F.count("*").alias("n_lines"), F.sum("volume_liters").alias("total_liters")
-    )
-    return sold.join(views.seasons.select("distributor_id").distinct(), "distributor_id", "left_anti")
+    return audits.unrated_distributors(views.lines, views.seasons)
 
 
 def rejected_lines_with_reasons(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """Whole jobs, each run into a fresh lakehouse or report folder."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapline.jobs import incremental, layers, potential_run, profile_report, run_reports
 from tapline.plans.views import Views
@@ -11,9 +8,6 @@ from tapline.sources.inputs import Inputs
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.scratch import new_folder
 
-# The rows received from this moment on make up the latest delivery.
-LATEST_DELIVERY_FROM = datetime(2025, 12, 1, tzinfo=UTC)
-
 
 def potential_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's January potential, as delivered by a run through Bronze, Silver and Gold."""
@@ -51,26 +45,6 @@ def diagnostic_tables(spark: SparkSession, folder: str) -> DataFrame:
     return profile_report.write_model_diagnostics(views, new_folder(spark, "report"))
 
 
-def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """What the latest delivery adds to each month of the Silver sales, even if it is sent twice."""
-    views, lake = Views.of(spark, folder), Lakehouse.fresh(spark)
-    outlets = lake.write(views.outlets, *incremental.OUTLETS)
-    earlier, latest = _deliveries(views.raw("transactions"))
-    before = run_reports.monthly_lines(incremental.merge_sales(earlier, outlets, lake))
-    incremental.merge_sales(latest, outlets, lake)
-    after = run_reports.monthly_lines(incremental.merge_sales(latest, outlets, lake))
-    return run_reports.monthly_growth(before, after)
-
-
-def outlet_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored outlet features after the latest delivery, and what it did to each outlet."""
-    views, lake = Views.of(spark, folder), Lakehouse.fresh(spark)
-    outlets = lake.write(views.outlets, *incremental.OUTLETS)
-    earlier, latest = _deliveries(views.raw("transactions"))
-    incremental.merge_sales_and_features(earlier, outlets, lake)
-    return incremental.merge_sales_and_features(latest, outlets, lake)
-
-
 def outlet_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored Silver outlets after the corrections, and what these did to each."""
     views, lake = Views.of(spark, folder), Lakehouse.fresh(spark)
@@ -92,10 +66,3 @@ def _completed_run(spark: SparkSession, folder: str) -> Lakehouse:
     lake = Lakehouse.fresh(spark)
     potential_run.run(Inputs(spark, folder), lake)
     return lake
-
-
-def _deliveries(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows received before the latest delivery or at an unknown time, and that delivery."""
-    received = F.col("received_at")
-    is_latest = received >= LATEST_DELIVERY_FROM
-    return transactions.where(received.isNull() | ~is_latest), transactions.where(is_latest)

@@ -1,7 +1,5 @@
 """The Silver tables and quarantines one at a time. Each is written, and returned as stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline.jobs.layers import HIGH_FREQUENCY
@@ -40,33 +38,34 @@ def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw sales row that breaks a rule, once per rule."""
     views = Views.of(spark, folder)
     tally = cleaning.tally_sales(views.raw("transactions"), views.outlets)
-    rejects = cleaning.sales_rejects(tally, views.seasons)
-    return Lakehouse.fresh(spark).quarantine(rejects, "transactions")
+    return _quarantined(cleaning.sales_rejects(tally, views.seasons), "transactions")
 
 
 def quarantine_outlets(spark: SparkSession, folder: str) -> DataFrame:
     """Every outlet master row that breaks a rule, once per rule."""
-    return _quarantined(spark, folder, "outlet_master", cleaning.outlet_rejects)
+    master = Inputs(spark, folder).read("outlet_master")
+    return _quarantined(cleaning.outlet_rejects(master), "outlet_master")
 
 
 def quarantine_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Every incomplete or out-of-country location, once per rule."""
-    return _quarantined(spark, folder, "coordinates", cleaning.location_rejects)
+    coordinates = Inputs(spark, folder).read("coordinates")
+    return _quarantined(cleaning.location_rejects(coordinates), "coordinates")
 
 
 def quarantine_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Every seasonality row whose label is not an allowed one."""
-    return _quarantined(spark, folder, "seasonality", cleaning.season_rejects)
+    seasonality = Inputs(spark, folder).read("seasonality")
+    return _quarantined(cleaning.season_rejects(seasonality), "seasonality")
 
 
 def high_frequency_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The review list of outlets that ordered one product more than five times in a month."""
-    orders = cleaning.high_frequency_orders(Inputs(spark, folder).read("transactions"))
-    return Lakehouse.fresh(spark).quarantine(orders, HIGH_FREQUENCY)
+    transactions = Inputs(spark, folder).read("transactions")
+    return _quarantined(cleaning.high_frequency_orders(transactions), HIGH_FREQUENCY)
 
 
-def _quarantined(
-    spark: SparkSession, folder: str, dataset: str, rejects_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    rejects = rejects_of(Inputs(spark, folder).read(dataset))
-    return Lakehouse.fresh(spark).quarantine(rejects, dataset)
+def _quarantined(rejects: DataFrame, name: str) -> DataFrame:
+    lake = Lakehouse.fresh(rejects.sparkSession)
+    lake.quarantine(rejects, name)
+    return lake.read("rejected", name)

@@ -1,5 +1,6 @@
 SELECT f.*, j.* EXCLUDE (outlet_id), r.avg_monthly_reorders, o.outlet_size, o.cooler_count,
-       o.outlet_type, latitude, longitude, distributor_id, seasonality_score, size_mult, cooler_mult,
+       o.outlet_type, latitude, longitude, distributor_id, seasonality_score, size_mult,
+           cooler_mult,
        k.sku06_mean_vol, sku06_max_vol, sku06_share, sku06_jan_weighted_mean, sku06_peer_gap
 FROM outlet_features f
 JOIN avg_monthly_reorders r USING (outlet_id)

@@ -8,7 +8,8 @@ WITH measured(measure, bins, value) AS (
            max(value) + if(min(value) = max(value), 0.5e0, 0) AS high
     FROM measured GROUP BY ALL
 ), counts AS (
-    SELECT measure, least(floor((value - low) * bins / (high - low)) + 1, bins) AS bin, count(*) AS n
+    SELECT measure, least(floor((value - low) * bins / (high - low)) + 1, bins) AS bin, count(*)
+        AS n
     FROM measured JOIN spans USING (measure, bins) GROUP BY ALL
 )
 SELECT measure, bin::INTEGER AS bin, low + (high - low) * (bin - 1) / bins AS lo,

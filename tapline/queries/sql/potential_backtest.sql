@@ -14,14 +14,16 @@ WITH known AS (
     SELECT outlet_id, distributor_id FROM known GROUP BY outlet_id, distributor_id
     QUALIFY row_number() OVER (PARTITION BY outlet_id ORDER BY count(*) DESC, distributor_id) = 1
 ), scores AS (
-    SELECT distributor_id, first(seasonality_score ORDER BY year DESC, seasonality_score DESC) AS score
+    SELECT distributor_id, first(seasonality_score ORDER BY year DESC, seasonality_score DESC)
+        AS score
     FROM silver_seasonality WHERE month = 1 AND year <= 2024 GROUP BY ALL
 ), reorders AS (
     SELECT outlet_id, count(*) / count(DISTINCT (year, month)) AS per_month
     FROM transaction_history WHERE year <= 2024 AND month IS NOT NULL GROUP BY ALL
 ), gaps AS (
     SELECT *, coalesce(focus, min(focus) OVER peers) - median(focus) OVER peers AS gap
-    FROM history JOIN silver_outlets USING (outlet_id) LEFT JOIN silver_coordinates USING (outlet_id)
+    FROM history JOIN silver_outlets USING (outlet_id)
+        LEFT JOIN silver_coordinates USING (outlet_id)
     WINDOW peers AS (PARTITION BY outlet_type, outlet_size)
 ), own AS (
     SELECT outlet_id, outlet_type, gaps.outlet_size, trust,

@@ -1,6 +1,7 @@
 SELECT (SELECT count(*) FROM transaction_history) AS raw_lines,
        (SELECT count(*) FROM rejected_lines_with_reasons) AS quarantined_lines,
-       (SELECT count(*) FROM valid_lines ANTI JOIN silver_outlets USING (outlet_id)) AS orphan_lines,
+       (SELECT count(*)
+           FROM valid_lines ANTI JOIN silver_outlets USING (outlet_id)) AS orphan_lines,
        (SELECT count(*) FROM silver_transactions) AS clean_lines,
        (SELECT count(*) FROM silver_outlets) AS clean_outlets,
        (SELECT count(*) FROM silver_coordinates) AS clean_locations,

@@ -1,4 +1,5 @@
-SELECT *, total_liters / avg(total_liters) OVER (PARTITION BY distributor_id, year) AS observed_index,
+SELECT *, total_liters / avg(total_liters) OVER (PARTITION BY distributor_id, year)
+    AS observed_index,
        (SELECT max(seasonality_score) FROM silver_seasonality s
         WHERE s.distributor_id = t.distributor_id AND s.year = t.year AND s.month = t.month
        ) AS declared_score

@@ -19,8 +19,10 @@ WITH datasets(source_dataset, raw_rows, clean_rows, reasons) AS (
 ), failures AS (
     SELECT source_dataset, reject_reason, count(*) AS n FROM quarantine_transactions GROUP BY ALL
     UNION ALL SELECT source_dataset, reject_reason, count(*) FROM quarantine_outlets GROUP BY ALL
-    UNION ALL SELECT source_dataset, reject_reason, count(*) FROM quarantine_coordinates GROUP BY ALL
-    UNION ALL SELECT source_dataset, reject_reason, count(*) FROM quarantine_seasonality GROUP BY ALL
+    UNION ALL SELECT source_dataset, reject_reason, count(*)
+        FROM quarantine_coordinates GROUP BY ALL
+    UNION ALL SELECT source_dataset, reject_reason, count(*)
+        FROM quarantine_seasonality GROUP BY ALL
 )
 SELECT source_dataset, reject_reason, coalesce(n, 0) AS failed_rows, raw_rows, clean_rows
 FROM (SELECT *, unnest(reasons) AS reject_reason FROM datasets)

@@ -68,20 +68,18 @@ def read_untyped(spark: SparkSession, path: str, infer_types: bool = False) -> D
     return spark.read.options(**DIALECT).csv(path, multiLine=True, inferSchema=infer_types)
 
 
-def write_csv(
-    rows: DataFrame, path: str, headings: Mapping[str, str] | None = None, append: bool = False
-) -> None:
+def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
     """Write a folder of headed part files, whose names follow the order of sorted rows.
 
     Values are written as they are, padding included. `headings` renames columns in the header.
     """
     writer = rows.withColumnsRenamed(dict(headings or {})).write.options(**DIALECT)
-    writer.csv(path, mode="append" if append else "overwrite")
+    writer.csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The very rows that `write_csv` wrote: here `NA` and empty text are values, not nulls."""
-    reader = spark.read.options(**DIALECT)
+    reader = spark.read.options(**DIALECT, recursiveFileLookup="true")
     return reader.csv(path, schema, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER)
 
 

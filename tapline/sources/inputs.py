@@ -1,6 +1,6 @@
 """Finding and reading the delivered inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,14 @@ class Inputs:
     """A folder of delivered datasets, each a Parquet or CSV file or a folder of such files.
 
     `file_names` gives the name, with its extension, of any dataset that is not under its usual one.
+    `splittable` lists those whose CSV has no line breaks inside fields, so that several tasks can
+    read one file. Any other CSV file is read by a single task.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    splittable: Collection[str] = ("transactions", "coordinates")
 
     def path(self, dataset: str) -> str:
         """Where the dataset lies. Raises FileNotFoundError if it was not delivered."""
@@ -62,7 +65,8 @@ class Inputs:
         """A CSV dataset as `csv_files.scan_deliveries` gives it, matched up by its headings."""
         path, declared = self.path(dataset), schemas.RAW[dataset]
         layout = self._layout(path, declared)
-        scanned = csv_files.scan_deliveries(self.spark.read, path, layout, keep_infinities=True)
+        reader = self.spark.read.option("multiLine", dataset not in self.splittable)
+        scanned = csv_files.scan_deliveries(reader, path, layout, keep_infinities=True)
         extras = dict.fromkeys((csv_files.SET_ASIDE, "file_path"), schemas.TEXT)
         return scanned.to(schemas.schema_of(declared, **extras))
 

@@ -1,8 +1,9 @@
 """The stored layers of a run: `bronze`, `silver`, `rejected`, `gold` and `output`."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from tapline.sources import csv_files, files, schemas, scratch
 
 log = logging.getLogger(__name__)
 
-WriteMode = Literal["overwrite", "append", "overwrite_partitions"]
-
 # The layers that are kept as CSV for people and other systems, and how their columns are headed.
 CSV_HEADINGS = {
     "rejected": {"reject_reason": "__reject_reason__", "source_dataset": "__source_dataset__"},
@@ -21,7 +20,7 @@ CSV_HEADINGS = {
 }
 
 # The tables that grow with the sales are laid out by year, so that updates touch only recent ones.
-PARTITIONING = {("silver", "transactions"): "year", ("gold", "outlet_months"): "year"}
+PARTITIONING = {("silver", "transactions"): ("year",), ("gold", "outlet_months"): ("year",)}
 
 _SCHEMAS = {
     "bronze": schemas.RAW,
@@ -31,6 +30,10 @@ _SCHEMAS = {
 }
 _PENDING = "pending"
 
+# Each appended batch has its own folder. Tables that are first written whole need the same layout.
+_BATCH = "batch_id"
+_WRITTEN_THEN_APPENDED = {("silver", "transactions")}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -63,7 +66,7 @@ class Lakehouse:
         if layer == "rejected" and not self.exists(layer, name):
             return _no_rows(self.spark, schema)
         if layer in CSV_HEADINGS:
-            return csv_files.read_export(self.spark, path, schema).select(*schema.names)
+            return csv_files.read_export(self.spark, path, schema)
         if schema is None:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -74,35 +77,40 @@ class Lakehouse:
             return _no_rows(self.spark, schema)
         return self.read(layer, name, schema)
 
-    def write(
-        self, rows: DataFrame, layer: str, name: str, mode: WriteMode = "overwrite"
-    ) -> DataFrame:
-        """Write the rows, log how many they were, and return the table as stored."""
-        path, written = self.path(layer, name), Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        if layer in CSV_HEADINGS:
-            csv_files.write_csv(counted, path, CSV_HEADINGS[layer], append=mode == "append")
-        else:
-            extent = "dynamic" if mode == "overwrite_partitions" else "static"
-            counted.write.option("partitionOverwriteMode", extent).parquet(
-                path,
-                mode="append" if mode == "append" else "overwrite",
-                partitionBy=PARTITIONING.get((layer, name)),
-            )
-        if mode != "append" and self._is_pending(layer, name):
+    def write(self, rows: DataFrame, layer: str, name: str, whole: bool = True) -> DataFrame:
+        """Replace the whole table, or only the partitions that have rows, and return it."""
+        laid_out, partitions = rows, []
+        if (layer, name) in _WRITTEN_THEN_APPENDED:
+            laid_out, partitions = rows.withColumn(_BATCH, F.lit("first")), [_BATCH]
+        n_rows = self._save(laid_out, layer, name, self.path(layer, name), partitions, whole)
+        log.info("%s/%s: wrote %d rows of %d columns", layer, name, n_rows, len(rows.columns))
+        if self._is_pending(layer, name):
             files.write_note(self.spark, self._staging(layer, name, "state"), "written")
-        log.info("%s/%s: %d rows, %d columns", layer, name, written.get["rows"], len(rows.columns))
         return self.read(layer, name, rows.schema)
 
-    def quarantine(self, rejects: DataFrame, name: str, append: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, layer: str, name: str, batch_id: int | None = None) -> None:
+        """Add the rows as one batch. A batch of the same number, from a replay, is replaced.
+
+        As no two batches share a folder, what a killed writer leaves behind is never committed
+        along with a later batch.
+        """
+        folder = f"{_BATCH}={uuid4() if batch_id is None else batch_id}"
+        n_rows = self._save(rows, layer, name, files.join(self.path(layer, name), folder))
+        log.info("%s/%s: added %d rows", layer, name, n_rows)
+
+    def quarantine(
+        self, rejects: DataFrame, name: str, append: bool = False, batch_id: int | None = None
+    ) -> None:
         """Store a dataset's rejects in place of the last run's, or after them on request.
 
         Without rejects nothing is written, unless those of an earlier run have to be replaced.
         """
         with scratch.cached(rejects):
-            if not rejects.isEmpty() or (not append and self.exists("rejected", name)):
-                self.write(rejects, "rejected", name, "append" if append else "overwrite")
-        return self.read("rejected", name, rejects.schema)
+            has_rejects = not rejects.isEmpty()
+            if append and has_rejects:
+                self.append(rejects, "rejected", name, batch_id)
+            elif not append and (has_rejects or self.exists("rejected", name)):
+                self.write(rejects, "rejected", name)
 
     def read_for_update(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The rows to base a `rewrite` on, after completing one that a stop cut short."""
@@ -120,10 +128,31 @@ class Lakehouse:
         files.write_note(self.spark, self._staging(layer, name, "state"), _PENDING)
         return self.read_for_update(layer, name, rows.schema)
 
+    def _save(
+        self,
+        rows: DataFrame,
+        layer: str,
+        name: str,
+        path: str,
+        outer_partitions: Sequence[str] = (),
+        whole: bool = True,
+    ) -> int:
+        """Write the rows to the path in the table's format and layout, and count them."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if layer in CSV_HEADINGS:
+            csv_files.write_csv(counted, path, CSV_HEADINGS[layer])
+        else:
+            partitions = [*outer_partitions, *PARTITIONING.get((layer, name), ())]
+            extent = "static" if whole else "dynamic"
+            writer = counted.write.option("partitionOverwriteMode", extent)
+            writer.parquet(path, mode="overwrite", partitionBy=partitions)
+        return written.get["rows"]
+
     def _finish_rewrite(self, layer: str, name: str, schema: StructType) -> None:
         if self._is_pending(layer, name):
             staged = self.spark.read.schema(schema).parquet(self._staging(layer, name, "rows"))
-            self.write(staged, layer, name, "overwrite_partitions")
+            self.write(staged, layer, name, whole=False)
 
     def _is_pending(self, layer: str, name: str) -> bool:
         return files.read_note(self.spark, self._staging(layer, name, "state")) == _PENDING

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -47,10 +47,11 @@ def start(
     It looks for new files at every `interval`, such as "5 minutes". Without one, it works off
     what has landed and then ends.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    checkpoint = lake.path("checkpoints", name)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     with _unless_set(stream.sparkSession, STATE_OPTIONS):
-        return writer.start(checkpointLocation=lake.path("checkpoints", name))
+        return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
 @contextmanager
@@ -84,11 +85,6 @@ def split_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def batch_part(name: str, batch_id: int) -> str:
-    """The part of an append-only table that a batch owns, and overwrites if it is replayed."""
-    return f"{name}/batch_id={batch_id}"
-
-
 def add_to_totals(
     lake: Lakehouse, table: tuple[str, str], deltas: DataFrame, keys: Sequence[str], batch_id: int
 ) -> None:
@@ -97,17 +93,19 @@ def add_to_totals(
     Each stored row remembers the last batch added to it, so a replay adds nothing. Of a
     partitioned table, only the partitions that have a delta are read and rewritten.
     """
-    amounts = deltas.drop(*keys).columns
+
+    def if_old(name: str) -> Column:
+        return F.when(F.col("is_old"), F.col(name))
+
     with cached(deltas.withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
         stored = lake.read_for_update(*table, new.schema)
-        if partition := PARTITIONING.get(table):
+        for partition in PARTITIONING.get(table, ()):
             touched = new.agg(F.collect_set(partition)).first()[0]
             stored = stored.where(F.col(partition).isin(touched))
-        is_stored = F.col("is_stored")
-        was_added = F.max(F.when(is_stored, F.col("batch_id"))) >= batch_id
+        both = stored.withColumn("is_old", F.lit(True)).unionByName(new, allowMissingColumns=True)
+        was_added = F.max(if_old("batch_id")) >= batch_id
         totals = [
-            F.when(was_added, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in amounts
+            F.when(was_added, F.sum(if_old(name))).otherwise(F.sum(name)).alias(name)
+            for name in deltas.drop(*keys).columns
         ]
-        both = stored.withColumn("is_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
         lake.rewrite(both.groupBy(*keys).agg(*totals, F.max("batch_id").alias("batch_id")), *table)

@@ -13,7 +13,8 @@ from tapline.sources.schemas import LINE_COLUMNS, SALES_LINE, TEXT, schema_of
 from tapline.sources.scratch import cached
 from tapline.streaming import batches
 
-_DATASET = "transactions"
+DELIVERED_SALES = "delivered_sales"
+
 _LAYERS = {
     "bronze": schema_of(SALES_LINE, file_name=TEXT),
     "set_aside": schema_of(file_name=TEXT, **{SET_ASIDE: TEXT}),
@@ -44,7 +45,7 @@ def ingest_deliveries(
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_layer(layer: str) -> None:
             own = rows.where(F.col("layer") == layer).select(*_LAYERS[layer].names)
-            lake.write(own, layer, batches.batch_part(_DATASET, batch_id))
+            lake.append(own, layer, DELIVERED_SALES, batch_id)
 
         with cached(batch.drop("file_path")) as rows:
             map_concurrently(batch.sparkSession, store_layer, _LAYERS)
@@ -55,7 +56,7 @@ def ingest_deliveries(
 def delivery_report(lake: Lakehouse) -> DataFrame:
     """Per delivered file: its stored rows, those with a missing field, and its lines set aside."""
     stored, set_aside, receipts = (
-        lake.read_or_empty(layer, _DATASET, schema) for layer, schema in _LAYERS.items()
+        lake.read_or_empty(layer, DELIVERED_SALES, schema) for layer, schema in _LAYERS.items()
     )
     records = (
         stored.select("file_name", any_null(LINE_COLUMNS).alias("is_incomplete"))

@@ -54,14 +54,13 @@ def raise_frequency_alerts(
     settings: CleaningSettings = DEFAULTS.cleaning,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Log an alert in the one batch in which an outlet's monthly orders of a product pass the limit."""
+    """Log one alert when an outlet's orders of a product in a month first pass the limit."""
     before, limit = F.col("earlier_copies"), settings.max_monthly_orders
     crosses_limit = (before <= limit) & (before + F.col("copies") > limit)
-    layer, name = ALERTS
 
     def store(batch: DataFrame, batch_id: int) -> None:
         alerts = batches.split_counts(batch).where(crosses_limit).select(*ORDER_KEYS)
-        lake.write(alerts, layer, batches.batch_part(name, batch_id))
+        lake.append(alerts, *ALERTS, batch_id)
 
     stream = batches.with_running_counts(arrivals.select(*ORDER_KEYS).dropna())
     return batches.start(stream, store, lake, "raise_frequency_alerts", interval)

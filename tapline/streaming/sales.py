@@ -1,7 +1,8 @@
 """Cleaning sales as they arrive, and keeping each outlet's monthly totals current.
 
 A copy may arrive at any later time, so the state has one count per distinct line. A batch looks up
-only its own lines there, and never rereads the sales stored before it.
+only its own lines there, and never rereads the sales stored before it. A stream therefore knows
+only the lines that it has seen itself; to add to a batch run's Silver, use `jobs.incremental`.
 """
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ def feed_silver(
     """Append each arriving clean line to Silver once, and every rejected row to the quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        part = batches.batch_part("transactions", batch_id)
         with cached(batches.split_counts(batch)) as counts:
             tally = cleaning.mark_listed(counts, outlets)
-            lake.write(cleaning.kept_sales(tally, settings), "silver", part)
-            lake.quarantine(cleaning.sales_rejects(tally, None, settings), part)
+            lake.append(cleaning.kept_sales(tally, settings), "silver", "transactions", batch_id)
+            rejects = cleaning.sales_rejects(tally, None, settings)
+            lake.quarantine(rejects, "transactions", append=True, batch_id=batch_id)
 
     stream = batches.with_running_counts(cleaning.raw_lines(arrivals))
     return batches.start(stream, store, lake, "feed_silver", interval)

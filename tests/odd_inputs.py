@@ -43,7 +43,9 @@ def _transactions(chance: random.Random) -> list[tuple]:
         )
 
     others = [*SHOPS, "OUT_00090", "OUT_00091", "OUT_00092", "OUT_99999"]
-    rows = [line(WHOLESALER) for _ in range(200)] + [line(chance.choice(others)) for _ in range(200)]
+    rows = [line(WHOLESALER) for _ in range(200)] + [
+        line(chance.choice(others)) for _ in range(200)
+    ]
     rows += [line("OUT_100000x"), line("OUT_00095")]
     rows += [sale(outlet_id=SHOPS[0])] * 170
     rows += [sale(**{column: None}) for column in GOOD_LINE] * 2 + [(None,) * len(GOOD_LINE)]
@@ -81,7 +83,9 @@ def _near_town(chance: random.Random) -> tuple[float, float]:
 
 
 def _coordinates(chance: random.Random) -> list[tuple]:
-    rows = [(outlet_id, *_near_town(chance)) for outlet_id in (*SHOPS[3:], *SHOPS[5:8], "OUT_77777")]
+    rows = [
+        (outlet_id, *_near_town(chance)) for outlet_id in (*SHOPS[3:], *SHOPS[5:8], "OUT_77777")
+    ]
     return [
         *rows,
         *[(WHOLESALER, 7.003, 80.003)] * 30,

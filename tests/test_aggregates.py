@@ -45,7 +45,9 @@ def brute_force(rows, weighted):
     for key, members in groups.items():
         present = [(v, w if weighted else 1) for v, _, w in members if v is not None and v == v]
         values = [value for value, times in present for _ in range(times)]
-        found = np.quantile(values, list(LEVELS.values())).tolist() if values else [None] * len(LEVELS)
+        found = np.quantile(
+            values, list(LEVELS.values())
+        ).tolist() if values else [None] * len(LEVELS)
         labels = Counter(label for _, label, _ in members if label)
         commonest = min(labels, key=lambda label: (-labels[label], label), default=None)
         yield (key, *found, len(members), len(labels), commonest)
@@ -69,7 +71,9 @@ def test_selection_tells_apart_values_that_differ_in_their_last_digits(spark, gr
         assert median.first()[0] == sorted(row[1] for row in crowded)[30]
 
 
-def test_more_hot_keys_than_can_be_listed_still_give_exact_results(spark, grouped_rows, monkeypatch):
+def test_more_hot_keys_than_can_be_listed_still_give_exact_results(
+    spark, grouped_rows, monkeypatch
+):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     with as_if_huge(spark, hot_rows=50):
         result = summarize(table(spark, SCHEMA, grouped_rows), ["key"], *all_measures())
@@ -79,7 +83,9 @@ def test_more_hot_keys_than_can_be_listed_still_give_exact_results(spark, groupe
 
 def test_quantiles_interpolate_and_reach_infinities(spark, any_scale):
     rows = table(spark, "key int, value double", [(1, v) for v in (1, 2, 4, 10)] + [(2, inf)] * 4)
-    assert_same_rows(summarize(rows, ["key"], Quantiles("value", {"p90": 0.9})), [(1, 8.2), (2, inf)])
+    assert_same_rows(
+        summarize(rows, ["key"], Quantiles("value", {"p90": 0.9})), [(1, 8.2), (2, inf)]
+    )
 
 
 def test_a_summary_of_no_rows_is_one_row(spark):
@@ -89,7 +95,9 @@ def test_a_summary_of_no_rows_is_one_row(spark):
 
 def test_attached_summaries_keep_every_row(spark, any_scale):
     rows = [(None, n) for n in range(5)] + [("a", 7), ("a", 9)]
-    result = attach_summary(table(spark, "key string, n int", rows), ["key"], F.max("n").alias("top"))
+    result = attach_summary(
+        table(spark, "key string, n int", rows), ["key"], F.max("n").alias("top")
+    )
     assert_same_rows(result, [(key, n, 9 if key else 4) for key, n in rows])
 
 
@@ -105,6 +113,8 @@ def test_a_thin_probe_finds_the_key_with_a_third_of_the_rows(spark):
 def test_split_joins_equal_plain_joins(spark, how):
     keys = ["hot"] * 9 + ["unlisted"] * 9 + [None] * 9 + ["a", "b"]
     rows = table(spark, "key string, n int", [(key, n) for n, key in enumerate(keys)])
-    names = table(spark, "key string, name string", [("hot", "H"), ("a", "A"), (None, "N"), ("z", "Z")])
+    names = table(
+        spark, "key string, name string", [("hot", "H"), ("a", "A"), (None, "N"), ("z", "Z")]
+    )
     with as_if_huge(spark, hot_rows=3):
         assert_same_rows(skew.lookup_join(rows, names, ["key"], how), rows.join(names, "key", how))

@@ -17,7 +17,9 @@ def as_rows(values):
 
 
 def test_nan_is_missing_but_blank_text_and_infinity_are_not(spark):
-    rows = table(spark, "a string, b double, c int", [("", inf, None), (None, 1, 1), ("NA", nan, 1)])
+    rows = table(
+        spark, "a string, b double, c int", [("", inf, None), (None, 1, 1), ("NA", nan, 1)]
+    )
     assert_same_rows(checks.check_nulls(rows, ["a", "b"]), [(None, 1.0, 1), ("NA", None, 1)])
 
 
@@ -27,7 +29,9 @@ def test_range_limits_and_missing_values_pass(spark):
 
 
 def test_format_is_anchored_at_the_start_of_every_alternative(spark):
-    passing, failing = ["OUT_00001", "OUT_123456x", "X"], ["xOUT_12345", "OUT_12", "aX", "\nX", None]
+    passing, failing = ["OUT_00001", "OUT_123456x", "X"], [
+        "xOUT_12345", "OUT_12", "aX", "\nX", None
+    ]
     rows = column_of(spark, "string", passing + failing)
     assert_same_rows(checks.check_format(rows, "value", "OUT_[0-9]{5}|X"), as_rows(failing))
 
@@ -52,7 +56,9 @@ def test_a_null_key_is_an_orphan_unless_the_parent_has_one(spark, any_scale):
     children = column_of(spark, "int", [1] * 5 + [2] * 5 + [3, 4] + [None] * 4)
     parent = table(spark, "id long", as_rows([1, 1, 3, None]))
     orphans = [2] * 5 + [4]
-    assert_same_rows(checks.check_foreign_key(children, ["value"], parent, ["id"]), as_rows(orphans))
+    assert_same_rows(
+        checks.check_foreign_key(children, ["value"], parent, ["id"]), as_rows(orphans)
+    )
     without_null = checks.check_foreign_key(children, ["value"], parent.dropna(), ["id"])
     assert_same_rows(without_null, as_rows(orphans + [None] * 4))
 

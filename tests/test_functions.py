@@ -41,7 +41,9 @@ def test_tidy_labels_agree_with_python(spark, labels):
 
 
 def test_typed_in_counts_are_truncated_and_junk_is_zero(spark):
-    cases = {"2.7": 2, "-1.5": -1, " 3 ": 3, "+2": 2, "1e1": 10, ".5": 0, "2147483647.9": 2147483647}
+    cases = {
+        "2.7": 2, "-1.5": -1, " 3 ": 3, "+2": 2, "1e1": 10, ".5": 0, "2147483647.9": 2147483647
+    }
     junk = ["1d", "two", "", "0x10", "1,5", "NaN", "inf", "1e999", "2147483648", "3\n", None]
     assert_maps(spark, parsing.coerce_int, "string", cases | dict.fromkeys(junk, 0))
 
@@ -92,7 +94,9 @@ def test_lookups_fall_back_and_aliases_pass_others_through(spark):
     scores = {"a": 1.5, "b": 1.0, None: 1.0}
     assert_maps(spark, lambda key: lookups.lookup(key, {"a": 1.5}, 1.0), "string", scores)
     spellings = {"Eat": "Eatery", "Eats": "Eats", None: None}
-    assert_maps(spark, lambda key: lookups.replace_aliases(key, {"Eat": "Eatery"}), "string", spellings)
+    assert_maps(
+        spark, lambda key: lookups.replace_aliases(key, {"Eat": "Eatery"}), "string", spellings
+    )
 
 
 def test_weighted_mean_and_small_distinct_count(spark):

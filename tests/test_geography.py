@@ -64,7 +64,9 @@ def test_radius_sums_equal_brute_force(spark, max_points_per_cell):
 
 def test_the_radius_is_exact_to_the_millimetre(spark):
     degrees_per_metre = 180 / math.pi / 6_371_000
-    points = [(7 + metres * degrees_per_metre, 80.0, n) for metres, n in ((499.999, 1), (500.001, 2))]
+    points = [
+        (7 + metres * degrees_per_metre, 80.0, n) for metres, n in ((499.999, 1), (500.001, 2))
+    ]
     site = table(spark, "latitude double, longitude double", [(7, 80)])
     assert sum_within_radius(site, table(spark, PLACES, points), 500, ["n"]).first()["n"] == 1
 

@@ -65,7 +65,9 @@ class TestResuming:
 
     def test_other_settings_start_afresh(self, run):
         run(stop_after="gold")
-        assert run(resume=True, settings=Settings(features=FeatureSettings(target_month=2))) == STAGES
+        assert run(
+            resume=True, settings=Settings(features=FeatureSettings(target_month=2))
+        ) == STAGES
 
 
 def test_the_command_line_runs_corrects_merges_and_enriches(spark, lake, odd_folder, tmp_path):
@@ -96,27 +98,37 @@ def test_the_command_line_runs_corrects_merges_and_enriches(spark, lake, odd_fol
     still_rejected = """SELECT * FROM quarantine_transactions
         WHERE reject_reason <> 'outlet_id_not_in_master'
            OR outlet_id NOT IN (SELECT outlet_id FROM outlet_master_upsert)"""
-    assert_matches_sql(lake.read(*incremental.QUARANTINE), sql.standalone(still_rejected), odd_folder)
+    assert_matches_sql(
+        lake.read(*incremental.QUARANTINE), sql.standalone(still_rejected), odd_folder
+    )
     lines_per_outlet = lake.read(*incremental.SALES).groupBy("outlet_id").count()
-    assert_same_rows(lake.read(*incremental.FEATURES)["outlet_id", "n_transactions"], lines_per_outlet)
+    assert_same_rows(
+        lake.read(*incremental.FEATURES)["outlet_id", "n_transactions"], lines_per_outlet
+    )
 
     cli.main(["poi", *places, "--radius", "300"])
     assert len(lake.read("gold", "outlet_gold_with_poi").columns) == 43
 
 
+def test_a_merge_adds_only_new_lines_even_after_a_killed_writer(spark, lake):
+    outlets, late = outlets_table(spark, "OUT_00001"), sale(year=2021)
+    incremental.merge_sales(sales_table(spark, [sale()]), outlets, lake)
+    (batch,) = Path(lake.path(*incremental.SALES)).glob("batch_id=*")
+    shutil.copytree(batch, batch.with_name("batch_id=killed") / "_temporary" / "0" / "task_0")
+
+    delivery = sales_table(spark, [sale(received_at=None), late, late, sale(month=13)])
+    for _ in range(2):
+        assert_same_rows(incremental.merge_sales(delivery, outlets, lake), [sale()[:7], late[:7]])
+
+
 def test_a_refresh_that_stops_before_adding_its_lines_can_be_repeated(spark, lake, monkeypatch):
     outlets = outlets_table(spark, "OUT_00001", "OUT_00002")
     first = [sale(), sale(outlet_id="OUT_00002")]
     second = [sale(outlet_id="OUT_00002"), sale(year=2021, volume_liters=30.0)]
     incremental.merge_sales_and_features(sales_table(spark, first), outlets, lake)
 
-    write = Lakehouse.write
-
-    def stop_at_the_lines(self, rows, layer, name, mode):
-        return (stop if layer == "silver" else write)(self, rows, layer, name, mode)
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lakehouse, "write", stop_at_the_lines)
+        patch.setattr(Lakehouse, "append", stop)
         incremental.merge_sales_and_features(sales_table(spark, second), outlets, lake)
     assert lake.read(*incremental.SALES).count() == 2
 

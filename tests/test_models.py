@@ -85,7 +85,9 @@ def test_segments_are_compact_ordered_and_repeatable(stats):
     result = assigned.toPandas()
     axes = np.column_stack([np.log1p(result[["mean_vol", "max_vol"]]), result[["cv", "n_months"]]])
     points, own = (axes - axes.mean(axis=0)) / axes.std(axis=0), result["segment"].to_numpy() - 1
-    distances = squared_distances(points, np.array([points[own == n].mean(axis=0) for n in range(6)]))
+    distances = squared_distances(
+        points, np.array([points[own == n].mean(axis=0) for n in range(6)])
+    )
     random = np.random.default_rng(0)
     best = min(plain_k_means_cost(points, random) for _ in range(10))
     assert distances[np.arange(len(own)), own].sum() < 1.15 * best
@@ -124,7 +126,9 @@ def test_the_censored_fit_recovers_the_demand_behind_supply_limits(spark):
     random, rows, truth = np.random.default_rng(5), [], []
     for outlet in range(200):
         level, is_limited = random.uniform(3, 7), outlet < 60
-        demand = np.exp(level + 0.2 * np.sin(np.arange(36) * math.pi / 6) + random.normal(0, 0.4, 36))
+        demand = np.exp(
+            level + 0.2 * np.sin(np.arange(36) * math.pi / 6) + random.normal(0, 0.4, 36)
+        )
         limit = math.exp(level) * random.uniform(0.99, 1, 36) if is_limited else math.inf
         sold = np.minimum(demand, limit)
         rows += [(str(outlet), 2023 + n // 12, n % 12 + 1, liters) for n, liters in enumerate(sold)]

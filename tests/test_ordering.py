@@ -9,7 +9,9 @@ def test_numbers_are_gapless_across_many_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordering.number_rows(texts, [F.desc("text")], "row_id")
     assert len(numbered.inputFiles()) > 1
-    assert_same_rows(numbered, list(enumerate(sorted(map(str, range(3000)), reverse=True), start=1)))
+    assert_same_rows(
+        numbered, list(enumerate(sorted(map(str, range(3000)), reverse=True), start=1))
+    )
 
 
 def test_numbering_no_rows(spark):
@@ -33,12 +35,18 @@ def test_a_sample_has_the_exact_size_and_ignores_the_layout(spark):
 
 def test_the_latest_row_ranks_null_lowest_and_breaks_ties_in_order(spark):
     rows = [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), ("b", None, 1, "z")]
-    latest = ordering.latest_per_key(table(spark, "k string, t int, id int, v string", rows), ["k"], ["t", "id"])
+    latest = ordering.latest_per_key(
+        table(spark, "k string, t int, id int, v string", rows), ["k"], ["t", "id"]
+    )
     assert_same_rows(latest, [("a", 1, 2, None), ("b", None, 1, "z")])
 
 
 def test_a_huge_count_is_repeated_by_several_tasks(spark):
     counts = table(spark, "key string, times long", [("many", 1_000_001), ("one", 1)])
-    copies = ordering.repeat_rows(counts, "times", "copy").withColumn("task", F.spark_partition_id())
+    copies = ordering.repeat_rows(counts, "times", "copy").withColumn(
+        "task", F.spark_partition_id()
+    )
     summary = copies.groupBy("key").agg(F.count("*"), F.sum("copy"), F.max("task") > F.min("task"))
-    assert_same_rows(summary, [("many", 1_000_001, sum(range(1_000_002)), True), ("one", 1, 1, False)])
+    assert_same_rows(
+        summary, [("many", 1_000_001, sum(range(1_000_002)), True), ("one", 1, 1, False)]
+    )

@@ -24,7 +24,9 @@ PEER_COLUMNS = "outlet_type string, outlet_size string, peer_weight long"
 )
 def test_worked_examples(spark, inputs, base, estimate):
     row = table(spark, ", ".join(f"{name} double" for name in MODEL_INPUTS), [inputs])
-    scored = potential.with_own_potential(row.withColumn("holiday_uplift", F.lit(1 + 0.02 * 34 / 3)))
+    scored = potential.with_own_potential(
+        row.withColumn("holiday_uplift", F.lit(1 + 0.02 * 34 / 3))
+    )
     assert_same_rows(scored.select("base_demand", potential.OWN_POTENTIAL), [(base, estimate)])
 
 
@@ -38,11 +40,15 @@ def test_peers_lift_short_histories_most_and_never_lower(spark, any_scale):
     schema = f"{PEER_COLUMNS}, potential_before_peer double, n_distinct_months long, wanted double"
     rows = [("Kiosk", "Small", *case) for case in cases] + [("Kiosk", "Large", 1, 5, 1, 5.0)]
     lifted = potential.with_peer_lift(table(spark, schema, rows))
-    assert all(got == wanted for got, wanted in rows_of(lifted.select(potential.POTENTIAL, "wanted")))
+    assert all(
+        got == wanted for got, wanted in rows_of(lifted.select(potential.POTENTIAL, "wanted"))
+    )
 
 
 def test_an_outlet_without_the_leading_product_gets_its_peers_worst_gap(spark):
-    rows = [("Kiosk", "Small", 1, mean) for mean in (10, 20, 60, None)] + [("Hotel", "Small", 1, None)]
+    rows = [
+        ("Kiosk", "Small", 1, mean) for mean in (10, 20, 60, None)
+    ] + [("Hotel", "Small", 1, None)]
     compared = features.with_peer_gap(table(spark, f"{PEER_COLUMNS}, sku06_mean_vol double", rows))
     assert_same_rows(
         compared.select("sku06_mean_vol", "sku06_peer_gap"),
@@ -64,7 +70,9 @@ def test_the_main_distributor_and_its_latest_score(spark):
 def test_holiday_uplift_follows_the_target_month(spark):
     holidays = table(spark, schemas.SILVER["holidays"], [(2023, 1, 4), (2024, 1, 6), (2025, 1, 11)])
     assert_same_rows(features.holiday_uplift(holidays), [(7.0, 1.14)])
-    assert_same_rows(features.holiday_uplift(holidays, FeatureSettings(target_month=2)), [(None, 1.0)])
+    assert_same_rows(
+        features.holiday_uplift(holidays, FeatureSettings(target_month=2)), [(None, 1.0)]
+    )
 
 
 def test_a_template_gives_a_repeated_outlet_its_last_place(spark):

@@ -40,7 +40,6 @@ EMPTY_SENSITIVE = [
     places.poi_radius_counts,
     runs.run_summary,
     runs.profile_tables,
-    runs.outlet_features_refresh,
     runs.orphan_replay,
 ]
 

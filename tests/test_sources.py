@@ -35,7 +35,8 @@ MESSY_ROWS = [
 
 
 def csv_lines(folder):
-    return [line for part in sorted(Path(folder).glob("*.csv")) for line in part.read_text().splitlines()]
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -51,11 +52,15 @@ def test_overlong_lines_are_found_whichever_columns_are_selected(spark, tmp_path
     (tmp_path / "a.csv").write_text("\n".join(MESSY_LINES))
     scanned = csv_files.scan_deliveries(spark.read, str(tmp_path), schemas.SALES_LINE)
     assert csv_files.parsed_rows(scanned).count() == len(MESSY_ROWS)
-    assert_same_rows(csv_files.parsed_rows(scanned).select("year"), [row[1:2] for row in MESSY_ROWS])
+    assert_same_rows(
+        csv_files.parsed_rows(scanned).select("year"), [row[1:2] for row in MESSY_ROWS]
+    )
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " a ", "NA", "a\nb", "a\r\nb", "\r", '"', '",', "\\", "#x", "\x00", "é😀"]
+    texts = [
+        None, "", " ", " a ", "NA", "a\nb", "a\r\nb", "\r", '"', '",', "\\", "#x", "\x00", "é😀"
+    ]
     amounts = [None, inf, 0.1 + 0.2, 1e-300]
     moment = datetime(2025, 1, 1, 1, 2, 3, 456_789, tzinfo=UTC)
     rows = [(text, amount, moment, text) for text in texts for amount in amounts]
@@ -90,7 +95,9 @@ def test_bronze_keeps_everything_but_null_tokens(spark, lake, tmp_path):
     layers.build_bronze(Inputs(spark, str(tmp_path)), lake, ["transactions"])
     expected = [*kept, sale(sku_id=None, total_bill_value=None)]
     assert_same_rows(lake.read("bronze", "transactions"), expected)
-    report = {row[1]: row[2:] for row in rows_of(run_reports.bronze_columns(lake, ["transactions"]))}
+    report = {
+        row[1]: row[2:] for row in rows_of(run_reports.bronze_columns(lake, ["transactions"]))
+    }
     assert (report["sku_id"], report["year"]) == ((5, 8, 2, 18), (5, 8, 1, None))
 
 
@@ -100,7 +107,9 @@ def test_the_first_template_and_its_first_outlet_column_are_used(spark, tmp_path
         return [row["outlet_id"] for row in template.orderBy("position").collect()]
 
     assert find_template(spark, str(tmp_path)) is None
-    (tmp_path / "submission_template.csv").write_text('n,My.OUTLET,outlet_note\n1,B,"x\ny"\n2, A,\n')
+    (tmp_path / "submission_template.csv").write_text(
+        'n,My.OUTLET,outlet_note\n1,B,"x\ny"\n2, A,\n'
+    )
     assert listed() == ["B", " A"]
     (tmp_path / "test.csv").write_text("shop,n\nZ,1\nY,2\n")
     assert listed() == ["Z", "Y"]
@@ -111,22 +120,25 @@ def test_a_quarantine_is_replaced_appended_or_not_written(spark, lake):
     some = table(spark, schemas.REJECTED["outlet_master"], [record])
     none = some.where(F.col("outlet_id") == "")
 
-    assert lake.quarantine(none, "outlet_master").count() == 0
+    def quarantined(rejects, append=False):
+        lake.quarantine(rejects, "outlet_master", append)
+        return rows_of(lake.read("rejected", "outlet_master"))
+
+    assert quarantined(none) == quarantined(none, append=True) == []
     assert not lake.exists("rejected", "outlet_master")
-    lake.quarantine(some, "outlet_master")
-    assert rows_of(lake.quarantine(some, "outlet_master")) == [record]
+    assert quarantined(some) == quarantined(some) == [record]
     assert csv_lines(lake.path("rejected", "outlet_master")) == [
         "outlet_id,outlet_size,cooler_count,outlet_type,__reject_reason__,__source_dataset__",
         'OUT_1,,"", Grocry ,null_mandatory_field,outlet_master',
     ]
-    assert rows_of(lake.quarantine(some, "outlet_master", append=True)) == [record] * 2
-    assert lake.quarantine(none, "outlet_master").count() == 0
+    assert quarantined(some, append=True) == [record] * 2
+    assert quarantined(none) == []
 
 
 def test_a_rewrite_that_stops_while_copying_loses_nothing(spark, lake, monkeypatch):
     stored = lake.write(spark.range(3), "gold", "numbers")
 
-    def stop_half_way(self, rows, layer, name, mode):
+    def stop_half_way(self, rows, layer, name, whole):
         rows.limit(1).write.parquet(self.path(layer, name), mode="overwrite")
         raise InterruptedError
 

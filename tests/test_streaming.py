@@ -104,7 +104,9 @@ def test_daily_counts_go_by_the_utc_day(lake, arrivals, run_with_a_stop):
     )
 
 
-def test_an_alert_is_raised_once_in_the_batch_that_crosses_the_limit(lake, arrivals, run_with_a_stop):
+def test_an_alert_is_raised_once_in_the_batch_that_crosses_the_limit(
+    lake, arrivals, run_with_a_stop
+):
     five_each = [sale(), sale(sku_id="B"), sale(sku_id=None)] * 5
     stream = arrivals(five_each, [sale(volume_liters=-1.0), sale(sku_id=None)], [sale()] * 7)
     run_with_a_stop(lambda: monitors.raise_frequency_alerts(stream, lake))

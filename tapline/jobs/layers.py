@@ -72,16 +72,22 @@ def build_silver(
     def reject(rows: DataFrame, name: str) -> None:
         lake.quarantine(rows, name, append_rejects)
 
-    def outlets_and_sales() -> None:
+    def from_master() -> None:
         outlets = keep(cleaning.clean_outlets(master, rules), "outlet_master")
-        write_sales(transactions, outlets, seasons, lake, settings, append_rejects)
-
+        unlocated = audits.outlets_without_location(outlets, locations)
+        run_concurrently(
+            lake.spark,
+            lambda: write_sales(transactions, outlets, seasons, lake, settings, append_rejects),
+            lambda: log.info("clean outlets without a location: %d", unlocated.count()),
+        )
+
+    locations = cleaning.clean_locations(coordinates, rules)
     seasons = cleaning.clean_seasons(seasonality, rules)
     for_review = cleaning.high_frequency_orders(transactions, rules)
     run_concurrently(
         lake.spark,
-        outlets_and_sales,
-        lambda: keep(cleaning.clean_locations(coordinates, rules), "coordinates"),
+        from_master,
+        lambda: keep(locations, "coordinates"),
         lambda: keep(seasons, "seasonality"),
         lambda: keep(cleaning.holiday_counts(calendar), "holidays"),
         lambda: reject(cleaning.outlet_rejects(master, rules), "outlet_master"),
@@ -89,10 +95,6 @@ def build_silver(
         lambda: reject(cleaning.season_rejects(seasonality, rules), "seasonality"),
         lambda: lake.quarantine(for_review, HIGH_FREQUENCY),
     )
-    unlocated = audits.outlets_without_location(
-        lake.read("silver", "outlet_master"), lake.read("silver", "coordinates")
-    )
-    log.info("clean outlets without a location: %d", unlocated.count())
 
 
 def write_sales(
@@ -104,11 +106,17 @@ def write_sales(
     append_rejects: bool = False,
 ) -> None:
     """Write the Silver sales and their quarantine, both from one shuffle of the raw rows."""
-    with cached(cleaning.tally_sales(transactions, outlets)) as tally:
+
+    def keep() -> None:
         lake.write(cleaning.kept_sales(tally, settings.cleaning), "silver", "transactions")
+
+    def reject() -> None:
         rejects = cleaning.sales_rejects(tally, seasons, settings.cleaning)
         lake.quarantine(rejects, "transactions", append_rejects)
 
+    with cached(cleaning.tally_sales(transactions, outlets)) as tally:
+        run_concurrently(lake.spark, keep, reject)
+
 
 def build_gold(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the Gold feature table from the stored Bronze and Silver tables."""

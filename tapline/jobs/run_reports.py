@@ -11,7 +11,7 @@ from tapline.jobs.potential_run import STAGE_OUTPUTS
 from tapline.operators.aggregates import Quantiles, summarize
 from tapline.plans import cleaning
 from tapline.plans.potential import POTENTIAL
-from tapline.sources.inputs import CORE_DATASETS
+from tapline.sources.inputs import CORE_DATASETS, FILE_STEMS
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def stored_outputs(lake: Lakehouse) -> DataFrame:
 
 
 def bronze_columns(lake: Lakehouse, datasets: Sequence[str] = CORE_DATASETS) -> DataFrame:
-    """What arrived: per Bronze table and column, its rows, nulls and total length of text."""
+    """What arrived in Bronze: the rows, nulls and length of text of each input and column."""
 
     def describe(dataset: str) -> DataFrame:
         rows = lake.read("bronze", dataset)
@@ -48,7 +48,7 @@ def bronze_columns(lake: Lakehouse, datasets: Sequence[str] = CORE_DATASETS) ->
             characters = F.zeroifnull(F.sum(F.length(name))) if kind == "string" else F.lit(None)
             entries.append(
                 F.struct(
-                    F.lit(dataset).alias("dataset"),
+                    F.lit(FILE_STEMS[dataset]).alias("dataset"),
                     F.lit(name).alias("column_name"),
                     F.count("*").alias("row_count"),
                     F.lit(len(rows.columns)).alias("column_count"),

@@ -40,7 +40,17 @@ FEATURE_DEFAULTS = {
 }
 
 
-def _inputs(features: DataFrame) -> Mapping[str, Column]:
+def model_inputs(features: DataFrame, *more: str) -> DataFrame:
+    """The own features that the model and its reports use, and the gap to the peers.
+
+    The other features are dropped before the table is stored, so they are never computed.
+    """
+    used = {*OUTLET, *PEERS, *FEATURE_DEFAULTS, *more}
+    used |= {"distributor_id", "n_distinct_months", "peer_weight", "sku06_mean_vol"}
+    return feature_plans.with_peer_gap(features.drop(*set(features.columns) - used))
+
+
+def _or_defaults(features: DataFrame) -> Mapping[str, Column]:
     present = set(features.columns)
     return {
         name: F.coalesce(name, F.lit(default)) if name in present else F.lit(default)
@@ -62,7 +72,7 @@ def with_factors(features: DataFrame, model: ModelSettings = DEFAULTS.model) ->
     - `sku_mult`: it buys less of the leading product than its peers.
     - `reorder_mult`: it runs out and reorders within the month.
     """
-    given = _inputs(features)
+    given = _or_defaults(features)
     usual, best, upper = given["jan_weighted_mean"], given["jan_max_vol"], given["p90_vol"]
     mean = given["mean_monthly_vol"]
 
@@ -85,7 +95,7 @@ def with_factors(features: DataFrame, model: ModelSettings = DEFAULTS.model) ->
 
 def with_own_potential(features: DataFrame, model: ModelSettings = DEFAULTS.model) -> DataFrame:
     """Add `potential_before_peer`: base demand times all factors, at least the outlet's mean."""
-    given = _inputs(features)
+    given = _or_defaults(features)
     factors = [*map(F.col, DERIVED_FACTORS), *(given[name] for name in GIVEN_FACTORS)]
     estimate = reduce(operator.mul, factors, F.col("base_demand"))
     own = round_half_up(F.greatest(estimate, given["mean_monthly_vol"]), model.decimals)
@@ -157,7 +167,7 @@ def year_plan(
     features: DataFrame, seasons: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each outlet's potential per `target_month`, from its own features and `history_by_month`."""
-    others = feature_plans.with_peer_gap(features.drop("jan_weighted_mean", "jan_max_vol"))
+    others = model_inputs(features.drop("jan_weighted_mean", "jan_max_vol"), "history_by_month")
     monthly = others.select("*", F.inline("history_by_month")).drop("history_by_month")
     counts = feature_plans.holidays_by_month(holidays).withColumnRenamed("month", "target_month")
     uplift = feature_plans.uplift_for(F.col("mean_holiday_count"), settings.features)

@@ -86,7 +86,7 @@ class Views:
         month = F.lit(self.settings.features.target_month)
         seasonal = features.with_season_score(self.features, self.seasons, month)
         complete = potential.with_holiday_uplift(seasonal, self.holidays, self.settings)
-        return potential.with_own_potential(features.with_peer_gap(complete), self.settings.model)
+        return potential.with_own_potential(potential.model_inputs(complete), self.settings.model)
 
     @cached_property
     def potentials(self) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tapline.operators.checks import reported
 from tapline.plans import diagnostics, potential
-from tapline.plans.features import PEERS, with_peer_gap
+from tapline.plans.features import PEERS
 from tapline.plans.potential import DERIVED_FACTORS, OWN_POTENTIAL, POTENTIAL
 from tapline.plans.views import Views
 
 
 def potential_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's base demand and the four derived factors behind its potential."""
-    factors = potential.with_factors(with_peer_gap(Views.of(spark, folder).features))
+    factors = potential.with_factors(potential.model_inputs(Views.of(spark, folder).features))
     return factors.select("outlet_id", "base_demand", *DERIVED_FACTORS)
 
 

@@ -69,7 +69,8 @@ class Lakehouse:
             return csv_files.read_export(self.spark, path, schema)
         if schema is None:
             return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(path)
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
 
     def read_or_empty(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The table as stored, or no rows if it has not been written yet."""

@@ -4,13 +4,11 @@ Every job here can be repeated after a stop. Sales are only ever appended, and o
 are not stored yet; the other tables are replaced by `Lakehouse.rewrite`.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, Settings
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import split_hot
 from tapline.plans import cleaning, features
 from tapline.plans.cleaning import OUTLET
 from tapline.sources import schemas
@@ -18,8 +16,6 @@ from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.schemas import LINE_COLUMNS, LONG, TEXT, TIMESTAMP
 from tapline.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 SALES = ("silver", "transactions")
 OUTLETS = ("silver", "outlet_master")
 QUARANTINE = ("rejected", "transactions")
@@ -70,14 +66,14 @@ def merge_sales_and_features(
     lines are added last: until then a repeat finds them new and refreshes their outlets again.
     """
     added = unstored_lines(cleaning.clean_sales(delivery, outlets, settings.cleaning).rows(), lake)
-    schema = schemas.schema_of(features.volume_features(added.limit(0)).schema, change_type=TEXT)
-    stored = lake.read_for_update(*FEATURES, schema)
     earlier = lake.read_or_empty(*SALES, schemas.SALES_LINE)
+    history = split_hot(earlier.unionByName(added), OUTLET)
+    lake.finish_rewrite(*FEATURES)
     if lake.exists(*FEATURES):
-        touched = materialize(added.select(*OUTLET).distinct())
-        earlier = lookup_join(earlier, touched, OUTLET, "left_semi")
+        history = history.join(materialize(added.select(*OUTLET).distinct()), "left_semi")
 
-    fresh = features.volume_features(earlier.unionByName(added))
+    fresh = features.volume_features(history)
+    stored = lake.read_or_empty(*FEATURES, fresh.schema)
     refreshed = lake.rewrite(_upserted(stored, fresh, F.lit(True)), *FEATURES)
     lake.append(added, *SALES)
     return refreshed

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tapline.functions.numbers import nan_to_null
 from tapline.operators.selection import interpolate, select_quantiles
-from tapline.operators.skew import KeySplit, split_hot
+from tapline.operators.skew import KeySplit, join_on_keys, split_hot
 from tapline.sources.scratch import materialize
 
+MAX_BROADCAST_GROUPS = 10_000
+
 
 class WholeGroupMeasure(ABC):
     """A statistic that depends on all of a group's values at once."""
@@ -116,6 +118,8 @@ def attach_summary(rows: DataFrame, keys: Sequence[str], *measures: Measure) ->
     """Every row with the measures of its group: a whole-group window, without its skew."""
     split = split_hot(rows, keys)
     per_group = materialize(summarize(split, keys, *measures))
+    if split.hot is not None and per_group.count() <= MAX_BROADCAST_GROUPS:
+        return join_on_keys(rows, F.broadcast(per_group), keys, "left", null_safe=True)
     return split.join(per_group, "left", null_safe=True).rows()
 
 

@@ -25,6 +25,8 @@ HEADING_ALIASES = {"date": "holiday_date"}
 # The datasets that the potential is estimated from.
 CORE_DATASETS = ("transactions", "outlet_master", "coordinates", "seasonality", "holidays")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -74,7 +76,7 @@ class Inputs:
         """The declared columns in the file's order, with a placeholder for any other column."""
         layout = StructType()
         for position, heading in enumerate(csv_files.read_untyped(self.spark, path).columns):
-            name = heading.strip().lower()
+            name = heading.removeprefix(_BYTE_ORDER_MARK).strip().lower()
             name = HEADING_ALIASES.get(name, name)
             if name in declared.names and name not in layout.names:
                 layout.add(declared[name])

@@ -115,7 +115,7 @@ class Lakehouse:
 
     def read_for_update(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The rows to base a `rewrite` on, after completing one that a stop cut short."""
-        self._finish_rewrite(layer, name, schema)
+        self.finish_rewrite(layer, name)
         return self.read_or_empty(layer, name, schema)
 
     def rewrite(self, rows: DataFrame, layer: str, name: str) -> DataFrame:
@@ -124,11 +124,17 @@ class Lakehouse:
         An overwrite first drops the old files, so a stop in the middle would lose rows for good.
         The new rows are therefore staged, and noted as pending until they have been copied in.
         """
-        self._finish_rewrite(layer, name, rows.schema)
+        self.finish_rewrite(layer, name)
         rows.write.parquet(self._staging(layer, name, "rows"), mode="overwrite")
         files.write_note(self.spark, self._staging(layer, name, "state"), _PENDING)
         return self.read_for_update(layer, name, rows.schema)
 
+    def finish_rewrite(self, layer: str, name: str) -> None:
+        """Copy in the staged rows of a rewrite, if one is pending."""
+        if self._is_pending(layer, name):
+            staged = self.spark.read.parquet(self._staging(layer, name, "rows"))
+            self.write(staged, layer, name, whole=False)
+
     def _save(
         self,
         rows: DataFrame,
@@ -150,11 +156,6 @@ class Lakehouse:
             writer.parquet(path, mode="overwrite", partitionBy=partitions)
         return written.get["rows"]
 
-    def _finish_rewrite(self, layer: str, name: str, schema: StructType) -> None:
-        if self._is_pending(layer, name):
-            staged = self.spark.read.schema(schema).parquet(self._staging(layer, name, "rows"))
-            self.write(staged, layer, name, whole=False)
-
     def _is_pending(self, layer: str, name: str) -> bool:
         return files.read_note(self.spark, self._staging(layer, name, "state")) == _PENDING
 

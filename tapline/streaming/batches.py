@@ -67,11 +67,22 @@ def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that brings it.
+
+    Unlike `dropDuplicates`, an aggregate merges equal rows on the map side, so that a flood of
+    them does not reach one task. Batches are told apart by their time, which a replay preserves.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_first = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
+    return timed.groupBy(*stream.columns).agg(is_first).where("is_first").drop("is_first")
+
+
 def with_running_counts(stream: DataFrame) -> DataFrame:
     """The arriving rows, and for each distinct one of them a row with its `total` so far.
 
-    Spark's state holds the totals, and counts on the map side first, so a flood of equal rows is
-    no burden. `split_counts` turns a batch of this stream into counts before and within it.
+    Spark's state holds the totals. `split_counts` turns a batch of this stream into the counts
+    before and within it.
     """
     totals = stream.groupBy(*stream.columns).agg(F.count("*").alias("total"))
     return totals.unionByName(stream, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Cleaning sales as they arrive, and keeping each outlet's monthly totals current.
 
-A copy may arrive at any later time, so the state has one count per distinct line. A batch looks up
+A copy may arrive at any later time, so the state has an entry per distinct line. A batch looks up
 only its own lines there, and never rereads the sales stored before it. A stream therefore knows
 only the lines that it has seen itself; to add to a batch run's Silver, use `jobs.incremental`.
 """
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapline.config import DEFAULTS, CleaningSettings
 from tapline.operators.checks import accepted_rows
 from tapline.plans import cleaning
+from tapline.session import run_concurrently
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tapline.sources.scratch import cached
@@ -33,12 +34,17 @@ def feed_silver(
     """Append each arriving clean line to Silver once, and every rejected row to the quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batches.split_counts(batch)) as counts:
-            tally = cleaning.mark_listed(counts, outlets)
+        def keep() -> None:
             lake.append(cleaning.kept_sales(tally, settings), "silver", "transactions", batch_id)
+
+        def reject() -> None:
             rejects = cleaning.sales_rejects(tally, None, settings)
             lake.quarantine(rejects, "transactions", append=True, batch_id=batch_id)
 
+        with cached(batches.split_counts(batch)) as counts:
+            tally = cleaning.mark_listed(counts, outlets)
+            run_concurrently(batch.sparkSession, keep, reject)
+
     stream = batches.with_running_counts(cleaning.raw_lines(arrivals))
     return batches.start(stream, store, lake, "feed_silver", interval)
 
@@ -52,9 +58,8 @@ def track_outlet_months(
 ) -> StreamingQuery:
     """Add each arriving clean line, once, to the totals of the month in which it was sold."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        first_seen = batches.split_counts(batch).where(F.col("earlier_copies") == 0)
-        deltas = first_seen.groupBy(*_MONTH_KEYS.names).agg(
+    def store(new_lines: DataFrame, batch_id: int) -> None:
+        deltas = new_lines.groupBy(*_MONTH_KEYS.names).agg(
             F.count("*").alias("n_lines"),
             F.sum("volume_liters").alias("total_liters"),
             F.sum("total_bill_value").alias("total_bill"),
@@ -64,7 +69,7 @@ def track_outlet_months(
         batches.add_to_totals(lake, OUTLET_MONTHS, listed, _MONTH_KEYS.names, batch_id)
 
     valid = accepted_rows(cleaning.raw_lines(arrivals), cleaning.line_rules(settings))
-    stream = batches.with_running_counts(valid)
+    stream = batches.first_sightings(valid)
     return batches.start(stream, store, lake, "track_outlet_months", interval)
 
 

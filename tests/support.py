@@ -32,6 +32,9 @@ GOOD_LINE = {
     "received_at": datetime(2025, 1, 15, tzinfo=UTC),
 }
 
+# Tiny tables never repay the time of the optimising compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def start_session(scratch: Path) -> SparkSession:
     """A small local session. Its time zone is not UTC, as no result may depend on that."""
@@ -39,6 +42,7 @@ def start_session(scratch: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Colombo",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),

@@ -78,6 +78,17 @@ def test_csv_inputs_are_matched_by_heading(spark, tmp_path):
     assert rows_of(inputs.read("transactions")) == [(*MESSY_ROWS[0], None)]
 
 
+def test_a_spreadsheet_export_with_a_line_break_inside_a_field(spark, lake, tmp_path):
+    lines = [
+        "Outlet_ID,Outlet_Size,Cooler_Count,Outlet_Type", 'a,,1,"x\ny"', "", "b,S,1,K,extra", "c"
+    ]
+    (tmp_path / "outlet_master.csv").write_text("\r\n".join(lines), "utf-8-sig", newline="")
+    layers.build_bronze(Inputs(spark, str(tmp_path)), lake, ["outlet_master"])
+    expected = [("a", None, "1", "x\ny"), ("c", None, None, None)]
+    assert_same_rows(lake.read("bronze", "outlet_master"), expected)
+    assert lake.read("set_aside", "outlet_master").count() == 1
+
+
 def test_absent_inputs_and_columns_are_named_before_anything_is_written(spark, lake, tmp_path):
     (tmp_path / "transaction_history.csv").write_text("Outlet_ID,Year\nOUT_00001,2024\n")
     inputs = Inputs(spark, str(tmp_path))

@@ -21,7 +21,8 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     Gives `measure`, `bin` (from 1), the edges `lo` and `hi`, and `n_values`. Bins span a column's
     finite values, the last one includes the maximum, and empty ones are listed too. A column
-    with a single value is widened by 0.5 each way; one with none gives no rows.
+    with a single value is widened by 0.5 each way; one with none gives no rows. The rows are
+    read twice.
     """
     index, value, low, high = map(F.col, ("index", "value", "low", "high"))
     n_bins = lookup(index, dict(enumerate(bins.values())))

@@ -10,7 +10,8 @@ from tapline.sources.scratch import materialize, new_folder
 
 def volume_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of line volume, on a plain and on a logarithmic scale."""
-    return profiles.volume_histograms(Views.of(spark, folder).lines)
+    volumes = Views.of(spark, folder).lines.select("volume_liters")
+    return profiles.volume_histograms(materialize(volumes))
 
 
 def volume_bill_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tapline.operators.skew import hot_row_limit
 from tapline.sources.scratch import materialize
 
 # The first slots are logarithmic, as nothing is known yet about the range of the values.
-_SLOTS_PER_LOG_UNIT = 2048
+_SLOTS_PER_LOG_UNIT = 512
 _SLOTS_PER_BRACKET = 4096
 
 

@@ -1,7 +1,9 @@
 """Creating a Spark session for the jobs, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,8 @@ SESSION_OPTIONS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_options_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -34,6 +38,20 @@ def build_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one short call that takes a copy of them, the options that the user left open."""
+    with _options_lock:
+        left_open = [key for key in options if spark.conf.get(key, None) is None]
+        for key in left_open:
+            spark.conf.set(key, options[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

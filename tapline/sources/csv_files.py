@@ -77,10 +77,14 @@ def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = N
     writer.csv(path, mode="overwrite")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, headings: Mapping[str, str] | None = None
+) -> DataFrame:
     """The very rows that `write_csv` wrote: here `NA` and empty text are values, not nulls."""
     reader = spark.read.options(**DIALECT, recursiveFileLookup="true")
-    return reader.csv(path, schema, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER)
+    headed = schema_of(**{(headings or {}).get(c.name, c.name): c.dataType for c in schema})
+    rows = reader.csv(path, headed, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER)
+    return rows.toDF(*schema.names)
 
 
 def column_named(name: str) -> Column:

@@ -66,7 +66,7 @@ class Lakehouse:
         if layer == "rejected" and not self.exists(layer, name):
             return _no_rows(self.spark, schema)
         if layer in CSV_HEADINGS:
-            return csv_files.read_export(self.spark, path, schema)
+            return csv_files.read_export(self.spark, path, schema, CSV_HEADINGS[layer])
         if schema is None:
             return self.spark.read.parquet(path)
         stored = self.spark.read.schema(schema).parquet(path)

@@ -11,10 +11,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline.session import preferring
 from tapline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark merges no small partitions of cached rows, and each becomes a file.
+_CACHE_OPTIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _INTERMEDIATE_FOLDER = f"tapline-intermediate-{uuid4().hex}"
 _setup_lock = threading.Lock()
 
@@ -61,7 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions read them; lost parts are recomputed."""
-    rows.persist()
+    with preferring(rows.sparkSession, _CACHE_OPTIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,12 +1,12 @@
 """What the streams share: how they start, count across batches, and write each batch once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tapline.session import preferring
 from tapline.sources import schemas
 from tapline.sources.lakehouse import PARTITIONING, Lakehouse
 from tapline.sources.scratch import cached
@@ -50,23 +50,10 @@ def start(
     checkpoint = lake.path("checkpoints", name)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_OPTIONS):
+    with preferring(stream.sparkSession, STATE_OPTIONS):
         return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply the options that the session leaves open. A stream copies them when it starts."""
-    left_open = [key for key in options if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the first batch that brings it.
 

@@ -7,6 +7,7 @@ import pytest
 from tapline import cli
 from tapline.config import FeatureSettings, Settings
 from tapline.jobs import incremental, layers, potential_run
+from tapline.plans.views import Views
 from tapline.queries import sql
 from tapline.sources import schemas
 from tapline.sources.inputs import Inputs
@@ -18,6 +19,7 @@ from tests.support import (
     rows_of,
     sale,
     sales_table,
+    session_settings,
     table,
 )
 
@@ -110,6 +112,15 @@ def test_the_command_line_runs_corrects_merges_and_enriches(spark, lake, odd_fol
     assert len(lake.read("gold", "outlet_gold_with_poi").columns) == 43
 
 
+def test_many_shuffle_partitions_do_not_become_many_files(spark, lake, odd_folder):
+    views = Views.of(spark, odd_folder)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        layers.write_sales(views.raw("transactions"), views.outlets, views.seasons, lake)
+    lines = lake.read(*incremental.SALES)
+    assert len(lines.inputFiles()) == lines.select("year").distinct().count()
+    assert len(lake.read(*incremental.QUARANTINE).inputFiles()) <= 2
+
+
 def test_a_merge_adds_only_new_lines_even_after_a_killed_writer(spark, lake):
     outlets, late = outlets_table(spark, "OUT_00001"), sale(year=2021)
     incremental.merge_sales(sales_table(spark, [sale()]), outlets, lake)

@@ -1,6 +1,7 @@
 """Every query whose result is exactly determined, against its statement in plain SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -44,10 +45,19 @@ EMPTY_SENSITIVE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started_on_samples(spark, request):
+    """The selected queries, started a few at a time, as one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if "started_on_samples" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    queries = [test.callspec.params["query"] for test in tests]
+    yield {query: pool.submit(query, spark, sample_folder("sf0.001")) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_the_sample_tables(spark, query):
-    folder = sample_folder("sf0.001")
-    result = query(spark, folder)
+def test_on_the_sample_tables(started_on_samples, query):
+    folder, result = sample_folder("sf0.001"), started_on_samples[query].result()
     plan = physical_plan(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "EvalPython"))
     assert_matches_sql(result, sql.statement(query.__name__), folder)

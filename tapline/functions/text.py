@@ -19,8 +19,9 @@ def title_case(text: Column) -> Column:
 
 
 def tidy_label(text: Column) -> Column:
-    """One spelling for all the ways a label can be padded and cased."""
-    return title_case(strip_space(text))
+    """One spelling for all the ways a label can be padded and cased. Plain ones skip the work."""
+    is_tidy_already = matches_whole(text, "[A-Z][a-z]*(?: [A-Z][a-z]*)?")
+    return F.when(is_tidy_already, text).otherwise(title_case(strip_space(text)))
 
 
 def starts_like(text: Column, pattern: str) -> Column:

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tapline.functions.numbers import nan_to_null
 from tapline.operators.selection import interpolate, select_quantiles
-from tapline.operators.skew import KeySplit, join_on_keys, split_hot
+from tapline.operators.skew import KeySplit, join_on_keys, small_lookup_join, split_hot
 from tapline.sources.scratch import materialize
 
-MAX_BROADCAST_GROUPS = 10_000
-
 
 class WholeGroupMeasure(ABC):
     """A statistic that depends on all of a group's values at once."""
@@ -48,6 +46,7 @@ class Quantiles(WholeGroupMeasure):
         if self.weight:
             found = F.percentile(self._value(), list(self.levels.values()), F.col(self.weight))
             return [found[index].alias(name) for index, name in enumerate(self.levels)]
+        # For many small groups, a sorted list is much cheaper than `percentile`'s hash map.
         ordered = F.sort_array(F.collect_list(self._value()))
         quantiles = []
         for name, level in self.levels.items():
@@ -98,12 +97,8 @@ Measure = Column | WholeGroupMeasure
 
 def summarize(rows: DataFrame | KeySplit, keys: Sequence[str], *measures: Measure) -> DataFrame:
     """Like `groupBy(keys).agg(measures)`, but no task ever holds the values of a hot group."""
-    if not any(isinstance(measure, WholeGroupMeasure) for measure in measures):
-        if isinstance(rows, KeySplit):
-            if set(rows.keys) <= set(keys):
-                return rows.map(lambda part: part.groupBy(*keys).agg(*measures)).rows()
-            rows = rows.rows()
-        return rows.groupBy(*keys).agg(*measures)
+    if all(isinstance(measure, Column) for measure in measures):
+        return _plain_summary(rows, keys, measures)
 
     split = split_hot(rows, keys)
     regular = split.clustered().regular.groupBy(*keys).agg(*_in_one_task(measures))
@@ -118,9 +113,20 @@ def attach_summary(rows: DataFrame, keys: Sequence[str], *measures: Measure) ->
     """Every row with the measures of its group: a whole-group window, without its skew."""
     split = split_hot(rows, keys)
     per_group = materialize(summarize(split, keys, *measures))
-    if split.hot is not None and per_group.count() <= MAX_BROADCAST_GROUPS:
-        return join_on_keys(rows, F.broadcast(per_group), keys, "left", null_safe=True)
-    return split.join(per_group, "left", null_safe=True).rows()
+    if split.hot is None:
+        return join_on_keys(rows, per_group, keys, "left", null_safe=True)
+    return small_lookup_join(rows, per_group, keys, null_safe=True)
+
+
+def _plain_summary(
+    rows: DataFrame | KeySplit, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """An ordinary aggregation. The parts of a split go separately, to keep their partitioning."""
+    if isinstance(rows, DataFrame):
+        return rows.groupBy(*keys).agg(*aggregates)
+    if set(rows.keys) <= set(keys):
+        return rows.map(lambda part: _plain_summary(part, keys, aggregates)).rows()
+    return _plain_summary(rows.rows(), keys, aggregates)
 
 
 def _in_one_task(measures: Sequence[Measure]) -> list[Column]:
@@ -131,6 +137,7 @@ def _in_one_task(measures: Sequence[Measure]) -> list[Column]:
 
 
 def _across_tasks(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Each whole-group measure by its own passes and the others by one, merged into a row each."""
     parts = [m.across_tasks(rows, keys) for m in measures if isinstance(m, WholeGroupMeasure)]
     plain = [m for m in measures if isinstance(m, Column)]
     parts.append(rows.groupBy(*keys).agg(*plain) if plain else rows.select(*keys).distinct())

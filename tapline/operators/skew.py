@@ -16,6 +16,7 @@ from tapline.sources.scratch import materialize
 HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
 DEFAULT_HOT_ROWS = 150_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 10_000
 
 # A key at the limit is expected this often in the probe. One of twice the limit then goes
 # unnoticed with a probability below 1e-14.
@@ -103,6 +104,15 @@ def lookup_join(
     return split_hot(rows, keys).join(lookup, how, null_safe).rows()
 
 
+def small_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """A left `lookup_join` with a table that should be small, and is broadcast if it counts so."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_on_keys(rows, F.broadcast(lookup), keys, "left", null_safe)
+    return lookup_join(rows, lookup, keys, "left", null_safe)
+
+
 def with_key_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key. Nulls equal each other."""
     split = split_hot(rows, keys)

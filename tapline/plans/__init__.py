@@ -1 +1,5 @@
-"""The retail logic, as functions from DataFrames to DataFrames. They write no output tables."""
+"""The retail logic, as functions from DataFrames to DataFrames.
+
+They write no output tables, but some run Spark jobs when called: to find hot keys, or to store a
+result that is read several times.
+"""

@@ -18,7 +18,7 @@ from tapline.functions.text import tidy_label
 from tapline.operators import checks
 from tapline.operators.checks import Rule, any_null, malformed, not_among, outside
 from tapline.operators.ordering import latest_per_key, repeat_rows
-from tapline.operators.skew import KeySplit, split_hot, with_key_size
+from tapline.operators.skew import KeySplit, small_lookup_join, split_hot, with_key_size
 from tapline.sources import schemas
 from tapline.sources.schemas import LINE_COLUMNS
 
@@ -111,7 +111,8 @@ def sales_rejects(
     rules.append(Rule(ORPHAN, is_valid & ~F.col("listed")))
     if seasons is not None:
         rated = seasons.select("distributor_id", F.lit(True).alias("rated")).distinct()
-        tally, is_unrated = tally.join(rated, "distributor_id", "left"), F.col("rated").isNull()
+        tally = small_lookup_join(tally, rated, ["distributor_id"])
+        is_unrated = F.col("rated").isNull()
         is_suspect |= is_unrated
         rules.append(Rule(UNKNOWN_DISTRIBUTOR, is_valid & F.col("listed") & is_unrated))
     suspects = _raw_rows(tally.where(is_suspect))

@@ -23,7 +23,7 @@ from tapline.operators.aggregates import (
     summarize,
 )
 from tapline.operators.ordering import latest_per_key
-from tapline.operators.skew import KeySplit, lookup_join, split_hot
+from tapline.operators.skew import KeySplit, lookup_join, small_lookup_join, split_hot
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
@@ -32,12 +32,6 @@ Sales = DataFrame | KeySplit
 PEERS = ("outlet_type", "outlet_size")
 MAIN_DISTRIBUTOR = MostFrequent("distributor_id")
 
-_VOLUME_COLUMNS = (
-    "total_volume", "mean_monthly_vol", "max_monthly_vol", "p90_vol", "p95_vol", "std_vol",
-    "n_transactions", "n_distinct_months", "n_distinct_skus", "mean_bill_value", "max_bill_value",
-    "cv", "ceiling_ratio", "volume_per_sku",
-)
-
 
 def volume_measures() -> list[Measure]:
     """Level, spread and range of an outlet's sales lines."""
@@ -137,8 +131,9 @@ def latest_season_scores(seasons: DataFrame) -> DataFrame:
 def with_season_score(outlets: DataFrame, seasons: DataFrame, month: Column) -> DataFrame:
     """Add the latest score of each row's distributor for the month; 1.0 if it has none."""
     scores = latest_season_scores(seasons).drop("year")
-    scored = outlets.withColumn("month", month).join(scores, ["distributor_id", "month"], "left")
-    return scored.select(*outlets.columns, "seasonality_score").fillna(1.0, "seasonality_score")
+    dated = outlets.withColumn("month", month)
+    scored = small_lookup_join(dated, scores, ["distributor_id", "month"])
+    return scored.drop("month").fillna(1.0, "seasonality_score")
 
 
 def outlet_seasonality(
@@ -252,13 +247,18 @@ def gold_table(
     scored = with_peer_gap(with_season_score(features, seasons, F.lit(settings.target_month)))
     located = lookup_join(locations, scored, OUTLET, "inner")
     unlocated = scored.where(F.col("n_locations") == 0)
-    return located.unionByName(unlocated, allowMissingColumns=True).select(
-        "outlet_id",
-        *_VOLUME_COLUMNS,
-        *("jan_max_vol", "jan_count", "jan_years_present", "jan_weighted_mean"),
-        *[f"jan_{year}_vol" for year in settings.recent_years],
-        *("avg_monthly_reorders", "outlet_size", "cooler_count", "outlet_type"),
-        *("latitude", "longitude", "distributor_id", "seasonality_score"),
-        *("size_mult", "cooler_mult", "sku06_mean_vol", "sku06_max_vol", "sku06_share"),
-        *("sku06_jan_weighted_mean", "sku06_peer_gap"),
-    )
+    return located.unionByName(unlocated, allowMissingColumns=True).select(gold_columns(settings))
+
+
+def gold_columns(settings: FeatureSettings = DEFAULTS.features) -> list[str]:
+    """The columns of the Gold table, in order."""
+    recent_means = " ".join(f"jan_{year}_vol" for year in settings.recent_years)
+    return f"""
+        outlet_id total_volume mean_monthly_vol max_monthly_vol p90_vol p95_vol std_vol
+        n_transactions n_distinct_months n_distinct_skus mean_bill_value max_bill_value
+        cv ceiling_ratio volume_per_sku
+        jan_max_vol jan_count jan_years_present jan_weighted_mean {recent_means}
+        avg_monthly_reorders outlet_size cooler_count outlet_type latitude longitude
+        distributor_id seasonality_score size_mult cooler_mult
+        sku06_mean_vol sku06_max_vol sku06_share sku06_jan_weighted_mean sku06_peer_gap
+    """.split()

@@ -169,11 +169,11 @@ def year_plan(
     """Each outlet's potential per `target_month`, from its own features and `history_by_month`."""
     others = model_inputs(features.drop("jan_weighted_mean", "jan_max_vol"), "history_by_month")
     monthly = others.select("*", F.inline("history_by_month")).drop("history_by_month")
-    counts = feature_plans.holidays_by_month(holidays).withColumnRenamed("month", "target_month")
+    twelve_counts = F.broadcast(feature_plans.holidays_by_month(holidays))
     uplift = feature_plans.uplift_for(F.col("mean_holiday_count"), settings.features)
     complete = (
         feature_plans.with_season_score(monthly, seasons, F.col("target_month"))
-        .join(counts, "target_month", "left")
+        .join(twelve_counts.withColumnRenamed("month", "target_month"), "target_month", "left")
         .withColumn("holiday_uplift", uplift)
     )
     own = with_own_potential(complete, settings.model)

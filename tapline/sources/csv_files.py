@@ -63,9 +63,19 @@ def counting_set_aside(scanned: DataFrame) -> tuple[DataFrame, Callable[[], int]
     return scanned.observe(seen, F.count(SET_ASIDE).alias("lines")), lambda: seen.get["lines"]
 
 
-def read_untyped(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """An ad hoc file under the names in its header, as text or with inferred types."""
-    return spark.read.options(**DIALECT).csv(path, multiLine=True, inferSchema=infer_types)
+def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """A file's fields as text, under the names in its header."""
+    return spark.read.options(**DIALECT).csv(path, multiLine=True)
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """An ad hoc file, in which a column is numeric if all its values other than null tokens are."""
+    rows = read_untyped(spark, path)
+    texts = [parsing.null_if_token(column_named(name)) for name in rows.columns]
+    readings = [(parsing.parse_integer(t, "long"), parsing.parse_double(t), t) for t in texts]
+    readable = rows.agg(*[F.array(*map(F.count, options)) for options in readings]).first()
+    narrowest = [options[counts.index(counts[-1])] for options, counts in zip(readings, readable)]
+    return rows.select(*narrowest).toDF(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:

@@ -58,7 +58,7 @@ class Inputs:
         return not self.path(dataset).endswith(".parquet")
 
     def read(self, dataset: str) -> DataFrame:
-        """The dataset's rows, uncleaned, with its declared columns."""
+        """The dataset's uncleaned rows, without any CSV lines that have too many fields."""
         if self.is_csv(dataset):
             return csv_files.parsed_rows(self.scan_csv(dataset))
         return self.spark.read.schema(schemas.RAW[dataset]).parquet(self.path(dataset))

@@ -64,9 +64,12 @@ def track_outlet_months(
             F.sum("volume_liters").alias("total_liters"),
             F.sum("total_bill_value").alias("total_bill"),
         )
-        # Checked after summing, when even the largest outlet has one row per month.
-        listed = deltas.join(outlets.select("outlet_id"), "outlet_id")
-        batches.add_to_totals(lake, OUTLET_MONTHS, listed, _MONTH_KEYS.names, batch_id)
+        # Outlets are checked after summing, when even the largest has one row per month. The sums
+        # come first in any case: a join that ended early would leave the state unwritten.
+        with cached(deltas):
+            if deltas.count():
+                listed = deltas.join(outlets, "outlet_id", "left_semi")
+                batches.add_to_totals(lake, OUTLET_MONTHS, listed, _MONTH_KEYS.names, batch_id)
 
     valid = accepted_rows(cleaning.raw_lines(arrivals), cleaning.line_rules(settings))
     stream = batches.first_sightings(valid)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapline.operators import aggregates, skew
+from tapline.operators import skew
 from tapline.operators.aggregates import (
     DistinctCount,
     MostFrequent,
@@ -93,9 +93,9 @@ def test_a_summary_of_no_rows_is_one_row(spark):
     assert_same_rows(result, [(*[None] * len(LEVELS), 0, 0, None)])
 
 
-@pytest.mark.parametrize("max_broadcast_groups", [10, 1])
-def test_attached_summaries_keep_every_row(spark, any_scale, monkeypatch, max_broadcast_groups):
-    monkeypatch.setattr(aggregates, "MAX_BROADCAST_GROUPS", max_broadcast_groups)
+@pytest.mark.parametrize("max_broadcast_rows", [10, 1])
+def test_attached_summaries_keep_every_row(spark, any_scale, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     rows = [(None, n) for n in range(5)] + [("a", 7), ("a", 9)]
     result = attach_summary(
         table(spark, "key string, n int", rows), ["key"], F.max("n").alias("top")

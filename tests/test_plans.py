@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tapline.plans import features, profiles
+from tapline.plans import cleaning, features, profiles
 from tapline.plans.views import Views
 from tests.support import as_if_huge, physical_plan, sample_folder, session_settings
 
@@ -36,6 +36,13 @@ def test_a_hot_outlets_lines_are_never_shuffled_by_outlet_alone(spark, views):
     assert "total_bill_value" in keys
 
 
+def test_the_few_distributors_are_never_a_shuffle_key_of_the_sales(spark, views):
+    with as_if_huge(spark, NO_HOT_KEYS):
+        tally = cleaning.tally_sales(views.raw("transactions"), views.outlets)
+        plan = physical_plan(cleaning.sales_rejects(tally, views.seasons))
+    assert "BroadcastHashJoin [distributor_id" in plan
+
+
 def test_rules_and_the_target_month_reach_the_scan(views):
     plan = physical_plan(features.target_month_features(views.lines))
     assert "EqualTo(month,1)" in plan and "GreaterThanOrEqual(year,2020)" in plan

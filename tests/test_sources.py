@@ -70,6 +70,13 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert sorted(rows_of(read_back), key=repr) == sorted(rows_of(original), key=repr)
 
 
+def test_null_tokens_do_not_spoil_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,size.l,name\n1,2,3\nNA,2.5, x \n3,NULL,\n")
+    rows = csv_files.read_inferred(spark, str(tmp_path / "a.csv"))
+    assert rows.dtypes == [("n", "bigint"), ("size.l", "double"), ("name", "string")]
+    assert rows_of(rows) == [(1, 2.0, "3"), (None, 2.5, " x "), (3, None, None)]
+
+
 def test_csv_inputs_are_matched_by_heading(spark, tmp_path):
     (tmp_path / "days.csv").write_text("Holiday_Type,Note,Date,Holiday_Name\nTrade,x,2024,N/A\n")
     (tmp_path / "transaction_history.csv").write_text("\n".join(MESSY_LINES[:2]))

@@ -91,6 +91,12 @@ def test_late_lines_update_their_own_month_once(spark, lake, arrivals, run_with_
     )
 
 
+def test_sales_without_any_clean_outlet_leave_no_totals(spark, lake, arrivals, run_with_a_stop):
+    stream = arrivals([sale()], [sale(), sale(sku_id="B")])
+    run_with_a_stop(lambda: sales.track_outlet_months(stream, outlets_table(spark), lake))
+    assert sales.outlet_months(lake).count() == 0
+
+
 def test_daily_counts_go_by_the_utc_day(lake, arrivals, run_with_a_stop):
     evening = received(3, 1, hour=23)
     stream = arrivals(

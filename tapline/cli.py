@@ -15,6 +15,7 @@ from tapline.plans.views import Views
 from tapline.session import build_session
 from tapline.sources.inputs import FILE_STEMS, Inputs
 from tapline.sources.lakehouse import Lakehouse
+from tapline.sources.template import find_template
 
 Options = argparse.Namespace
 
@@ -54,6 +55,12 @@ def _correct(inputs: Inputs, lake: Lakehouse, options: Options) -> DataFrame:
     return outlets.groupBy("change_type").count()
 
 
+def _rescore(inputs: Inputs, lake: Lakehouse, options: Options) -> None:
+    """After merges or corrections, rebuild Gold and the predictions from the stored Silver."""
+    layers.build_gold(lake, options.settings)
+    layers.build_predictions(lake, options.settings, find_template(lake.spark, inputs.folder))
+
+
 def _settings_file(path: str) -> Settings:
     return Settings.from_dict(json.loads(Path(path).read_text("utf-8")))
 
@@ -84,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapline")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for action in (_run, _profile, _poi, _merge, _correct):
+    for action in (_run, _profile, _poi, _merge, _correct, _rescore):
         name = action.__name__.lstrip("_")
         commands[name] = choices.add_parser(name, parents=[common], help=action.__doc__)
         commands[name].set_defaults(action=action)

@@ -72,7 +72,7 @@ class TestResuming:
         ) == STAGES
 
 
-def test_the_command_line_runs_corrects_merges_and_enriches(spark, lake, odd_folder, tmp_path):
+def test_the_command_line_runs_updates_and_enriches(spark, lake, odd_folder, tmp_path):
     folder = shutil.copytree(odd_folder, tmp_path / "in")
     (folder / "test.csv").write_text("Outlet\nOUT_00003\nOUT_00091\nOUT_00001\n")
     places = ["--input", str(folder), "--output", lake.root]
@@ -108,6 +108,12 @@ def test_the_command_line_runs_corrects_merges_and_enriches(spark, lake, odd_fol
         lake.read(*incremental.FEATURES)["outlet_id", "n_transactions"], lines_per_outlet
     )
 
+    cli.main(["rescore", *places])
+    assert_same_rows(
+        lake.read("output", layers.PREDICTIONS).select("row_id", "outlet_id"),
+        [(1, "OUT_00003"), (2, "OUT_00091"), (3, "OUT_00001")],
+    )
+
     cli.main(["poi", *places, "--radius", "300"])
     assert len(lake.read("gold", "outlet_gold_with_poi").columns) == 43
 

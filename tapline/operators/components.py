@@ -9,6 +9,7 @@ connected component analysis", ICDE 2020), so one long chain takes a logarithmic
 import sys
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task takes this many Arrow batches at a time: a million edges with Spark's default batch size.
 _BATCHES_AT_ONCE = 100
 
+# The more edges a task sees, the further one step contracts them.
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` that an edge of longs (`a`, `b`) links to another, with its `component`."""
     merges = []
     edges = materialize(_proper(edges))
-    while not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, step=len(merges)))
+    while n_edges := edges.count():
+        gathered = edges.coalesce(ceil(n_edges / edges_per_task))
+        merged = materialize(_merge_targets(gathered, step=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged, F.col(end) == F.col("node"))
@@ -64,11 +69,11 @@ def _local_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.concatenate([edges["a"], edges["b"]])
         by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]))
         nodes = pd.Index(ends[by_rank]).unique()
-        first = _lowest_connected(*np.split(nodes.get_indexer(ends), 2), len(nodes))
+        first = lowest_connected(*np.split(nodes.get_indexer(ends), 2), len(nodes))
         yield pd.DataFrame({"node": nodes, "offer": nodes[first]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """The lowest index in each node's component, by hooking roots and shortening paths."""
     root = np.arange(n_nodes)
     while (apart := root[a] != root[b]).any():

@@ -1,9 +1,11 @@
 """Creating a Spark session for the jobs, and running independent Spark actions side by side."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,7 @@ SESSION_OPTIONS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 _options_lock = threading.Lock()
+_option_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -40,16 +43,21 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for one short call that takes a copy of them, the options that the user left open."""
+    """Apply the options that the user left open, until the last block that wants them ends."""
     with _options_lock:
-        left_open = [key for key in options if spark.conf.get(key, None) is None]
-        for key in left_open:
+        held = [k for k in options if _option_users[spark, k] or spark.conf.get(k, None) is None]
+        for key in held:
             spark.conf.set(key, options[key])
-        try:
-            yield
-        finally:
-            for key in left_open:
-                spark.conf.unset(key)
+            _option_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _options_lock:
+            for key in held:
+                _option_users[spark, key] -= 1
+                if not _option_users[spark, key]:
+                    del _option_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -63,10 +71,13 @@ def map_concurrently(
     """Apply `action` to the items at once, so that small tables do not queue behind large ones.
 
     All actions have ended when this returns or raises. They inherit the caller's job group, so
-    cancelling the caller cancels them too.
+    cancelling the caller cancels them too, and its scope of intermediate tables.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

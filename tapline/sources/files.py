@@ -4,7 +4,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -16,13 +17,13 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).depth()
 
 
@@ -33,7 +34,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -45,7 +46,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -55,6 +56,6 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create the folder, to be removed when the application ends. One that exists is left be."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location) and file_system.mkdirs(location):
         file_system.deleteOnExit(location)

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -19,8 +20,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this, Spark merges no small partitions of cached rows, and each becomes a file.
 _CACHE_OPTIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a table is stored, nothing reads the shuffle files behind it again.
+_STORE_OPTIONS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _INTERMEDIATE_FOLDER = f"tapline-intermediate-{uuid4().hex}"
 _setup_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,18 +53,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table that lasts until the application ends.
+    """Compute the rows once into a Parquet table that lasts as long as the `scope` around it.
 
     This cuts the lineage, fixes any values that a recomputation could change, lets later passes
     read single columns, and tells Spark the true size on which it decides about broadcasts.
+    Outside any scope, the table lasts until the application ends.
     """
-    spark = rows.sparkSession
-    folder = files.join(shared_folder(spark), _INTERMEDIATE_FOLDER)
-    with _setup_lock:
-        files.make_temporary_folder(spark, folder)
-    path = files.join(folder, uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _made_in_scope.get())
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` made inside it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and remove the tables that it made on the way."""
+    outer = _made_in_scope.get()
+    with scope(spark):
+        return _store(compute(), outer)
 
 
 @contextmanager
@@ -71,3 +92,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = files.join(shared_folder(spark), _INTERMEDIATE_FOLDER)
+    with _setup_lock:
+        files.make_temporary_folder(spark, folder)
+    path = files.join(folder, uuid4().hex)
+    if made is not None:
+        made.append(path)
+    with preferring(spark, _STORE_OPTIONS):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -23,6 +23,7 @@ from tapline.sources import files
 from tapline.sources.scratch import materialize
 
 _CHUNK_BYTES = 12 << 20
+_RELIEF_SWEEPS = 3
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -96,8 +97,9 @@ def padded_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """A window for each piece, numbered from 0, so that no window exceeds the capacity.
 
-    The pieces are balanced over the least count that could hold them. Windows that fit are final;
-    the pieces of those that overflow are balanced again, over more windows than they had.
+    The pieces are balanced over the least count that could hold them, and overflowing windows again
+    with the emptiest ones. Those that then fit are final; the pieces of the others start over with
+    more windows than they had.
     """
     windows = np.cumsum(lengths == capacity) - 1
     waiting = np.flatnonzero(lengths < capacity)
@@ -106,6 +108,8 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
         sizes = lengths[waiting]
         least = max(ceil(sizes.sum() / capacity), np.count_nonzero(2 * sizes > capacity))
         parts = balanced_parts(sizes.tolist(), max(least, n_overflowing + 1))
+        for _ in range(_RELIEF_SWEEPS):
+            _relieve(parts, sizes, capacity)
         fits = np.bincount(parts, sizes) <= capacity
         windows[waiting] = n_final + (np.cumsum(fits) - 1)[parts]
         n_final, n_overflowing = n_final + fits.sum(), np.count_nonzero(~fits)
@@ -141,6 +145,16 @@ def balanced_parts(sizes: list[int], n_parts: int) -> np.ndarray:
     return np.unique(leader, return_inverse=True)[1]
 
 
+def _relieve(parts: np.ndarray, sizes: np.ndarray, capacity: int) -> None:
+    """Pair the overflowing parts with the lightest, and divide each pair anew, in place."""
+    loads = np.bincount(parts, sizes)
+    members = np.split(np.argsort(parts, kind="stable"), np.cumsum(np.bincount(parts)))
+    order = np.argsort(loads, kind="stable")
+    for light, heavy in zip(order[: len(order) // 2], order[loads[order] > capacity][::-1]):
+        both = np.concatenate([members[light], members[heavy]])
+        parts[both] = np.where(balanced_parts(sizes[both].tolist(), 2), light, heavy)
+
+
 def _cut_documents(
     doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
 ) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ feature and bin, and each node takes the split of the highest second-order gain
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -45,8 +46,13 @@ def fit_forest(
     depth: int = 4,
     learning_rate: float = 0.2,
     n_bins: int = 64,
+    feature_share: float = 0.5,
+    seed: int = 0,
 ) -> Forest:
-    """Boost trees on the logistic loss. Without rows, every probability is one half."""
+    """Boost trees on the logistic loss. Without rows, every probability is one half.
+
+    Each tree sees a random share of the features, so that the forest leans on no single one.
+    """
     edges = np.full((rows.shape[1], n_bins), np.inf)
     for feature, values in enumerate(rows.T):
         own = _bin_edges(values, n_bins)
@@ -55,14 +61,16 @@ def fit_forest(
 
     base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     logits, trees = np.full(len(labels), base), []
+    random, n_offered = np.random.default_rng(seed), ceil(feature_share * len(bins))
     for _ in range(n_trees):
         chances = sigmoid(logits)
         gradients, curvatures = chances - labels, chances * (1 - chances)
-        features, cuts, leaf = _grow_tree(bins, gradients, curvatures, depth, n_bins)
+        offered = random.permutation(len(bins))[:n_offered]
+        chosen, cuts, leaf = _grow_tree(bins[offered], gradients, curvatures, depth, n_bins)
         sums = [np.bincount(leaf, values, minlength=2**depth) for values in (gradients, curvatures)]
         leaves = -learning_rate * sums[0] / (sums[1] + _RIDGE)
         logits += leaves[leaf]
-        trees.append((features, edges[features, cuts], leaves))
+        trees.append((offered[chosen], edges[offered[chosen], cuts], leaves))
     return Forest(base, *map(np.stack, zip(*trees)))
 
 

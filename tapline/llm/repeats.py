@@ -64,7 +64,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = _with_spans(docs, min_bytes, SHARD_SUFFIXES, others)
     text = _text_without(F.transform("spans", _whole_characters))
-    return rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+    columns = [text if name == "text" else F.col("row")[name] for name in docs.columns]
+    return rows.select(*columns).toDF(*docs.columns)
 
 
 def repeat_groups(

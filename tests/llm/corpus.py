@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "Two WORDS",
-    "  padded with odd \x1c spaces \x85 ",
+    "  padded\u00a0with\u2003odd \x1c spaces \x85 ",
     "ÄÖÜ İstanbul ß 東京 🙂 \x00 nul",
 ]
 

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, rows_of, table
 # All chat turns in this file are made up.
 TEMPLATE = chat.INSTRUCTION_TEMPLATE
 CODEC = chat.ChatCodec(TEMPLATE)
-tricky = st.lists(st.sampled_from([*sorted(TEMPLATE.controls), *"<[&#;6 \na", "&#60;"])).map("".join)
+PARTS = [*sorted(TEMPLATE.controls), *"<[&#;6 \na", "&#60;"]
+tricky = st.lists(st.sampled_from(PARTS)).map("".join)
 
 
 def turns_table(spark, rows):

@@ -58,7 +58,7 @@ def test_sentence_scores_combine_by_noisy_or(spark):
 
 def test_sentences_end_at_marks_before_spaces_and_at_line_ends():
     cut = split_sentences(pa.array(["v1.2 «é»! ...b\nc".encode(), b"", b"\xff\xfe d\xe2"]))
-    assert cut.words.to_pylist() == ["v1", "2", "é", "b", "c", "��", "d"]
+    assert cut.words.to_pylist() == ["v1", "2", "é", "b", "c", "\ufffd\ufffd", "d"]
     assert (cut.sentence.tolist(), cut.owner.tolist()) == ([0, 0, 0, 1, 2, 3, 3], [0, 0, 0, 2])
 
 

@@ -36,15 +36,16 @@ def test_top_products_equal_brute_force(spark, magnitude):
         scores = [(-math.sumprod(whole[query], whole[i]), i) for i in range(300) if i != query]
         expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:5], 1)]
 
-    rows = [*enumerate(vectors.tolist()), *zip(range(400, 500, 20), UNUSABLE)]
+    rows = embeddings(spark, [*enumerate(vectors.tolist()), *zip(range(400, 500, 20), UNUSABLE)])
     is_query = F.col("vec_id") % 20 == 0
-    found = nearest.top_inner_products(embeddings(spark, rows), is_query, shard_rows=120, block_rows=8)
+    found = nearest.top_inner_products(rows, is_query, shard_rows=120, block_rows=8)
     assert_same_rows(found, expected)
 
 
 def test_top_products_of_few_odd_and_repeated_rows(spark):
     rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [2.0]), (1, [1.0]), (2, []), (3, [1e30])]
-    found = nearest.top_inner_products(embeddings(spark, [*rows, (None, [9.0])]), F.expr("vec_id = 0"))
+    rows.append((None, [9.0]))
+    found = nearest.top_inner_products(embeddings(spark, rows), F.col("vec_id") == 0)
     assert_same_rows(found, [(0, 1, 1, 2 * 256 * 256), (0, 2, 2, 0)])
     assert rows_of(nearest.top_inner_products(embeddings(spark, []), F.lit(True))) == []
 

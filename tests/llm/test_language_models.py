@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tapline.llm.language_models import ppm_model, unigram_model
 from tapline.llm.scoring import score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 TEXTS = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, 40) for seed in range(30))]
 ROWS = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "Q? baba")]
@@ -27,7 +27,8 @@ def plain_ppm(text, trie, order):
         for start in range(order + 1):
             counts = {s: n for s, n in trie[context[start:]].items() if s not in excluded}
             if counts:
-                total += log10(counts.get(symbol, len(counts)) / (sum(counts.values()) + len(counts)))
+                escapes = len(counts)
+                total += log10(counts.get(symbol, escapes) / (sum(counts.values()) + escapes))
             if symbol in counts:
                 break
             excluded |= set(counts)

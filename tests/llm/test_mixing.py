@@ -27,7 +27,7 @@ def mix_of(docs):
 
 
 def test_sources_reach_their_targets_in_whole_epochs_and_a_rest(spark, any_scale):
-    counts = {"hot": 300, "Z": 2, "é": 40, "": 25, None: 30, "\U0001f642": 9, "￮": 12}
+    counts = {"hot": 300, "Z": 2, "é": 40, "": 25, None: 30, "\U0001f642": 9, "\uffee": 12}
     texts = [(prose(i, 5 + i % 40), source) for source, n in counts.items() for i in range(n)]
     texts += [(text, "odd") for text in ODD_TEXTS] + [(None, "mute"), (prose(0, 20_000), "hot")]
     rows = [(i, *text) for i, text in enumerate(texts)]
@@ -40,7 +40,8 @@ def test_sources_reach_their_targets_in_whole_epochs_and_a_rest(spark, any_scale
     sizes = {source: sum(row[1] for row in sized if row[2] == source) for _, _, source in sized}
     for source, target in plain_targets(sizes).items():
         own = [row for row in found if row[6] == source]
-        assert all(row[2:5] == (sizes[source], pytest.approx(target), row[1] * row[5]) for row in own)
+        assert all(row[2:4] == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(row[4] == row[1] * row[5] for row in own)
         assert abs(sum(row[4] for row in own) - target) <= max(row[1] for row in own) / 2
         epochs = target // max(sizes[source], 1)
         assert {row[5] for row in own if row[1]} <= {epochs, min(epochs + 1, 3)}

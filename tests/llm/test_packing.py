@@ -14,7 +14,7 @@ from tapline.llm.tokens import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, table
 
-PARTS = [*" \n\t  \x85aé1.東🙂", "  ", "'s", "word", "<|endoftext|>", "<|end"]
+PARTS = [*" \n\t\u00a0\u2003\x85aé1.東🙂", "  ", "'s", "word", "<|endoftext|>", "<|end"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -81,8 +81,9 @@ def test_sequences_hold_every_token_once(spark):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        parts = {start: ids[start : start + 128] for start in range(0, len(ids), 128)}
-        expected += [(doc_id, at, len(part), part.tobytes(), len(ids)) for at, part in parts.items()]
+        for start in range(0, len(ids), 128):
+            part = ids[start : start + 128]
+            expected.append((doc_id, start, len(part), part.tobytes(), len(ids)))
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     assert_same_rows(packing.pack_pieces(pieces.repartition(5), 128, batch_pieces=400), packed)
 

@@ -74,7 +74,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts += [*ODD_TEXTS, texts[1], f"{prose(200, 300)}|{texts[2]}", prose(201, 20_000)]
     rows = [(i, text, ["web", "books", None][i % 3], None) for i, text in enumerate(texts)]
     rows += [rows[3], (None, "no id", "web", 5)]
-    write_table(tmp_path, "labels", "doc_id long, toxic int", [(i, int(i % 5 == 0)) for i in range(80)])
+    labels = [(i, int(i % 5 == 0)) for i in range(80)]
+    write_table(tmp_path, "labels", "doc_id long, toxic int", labels)
     docs = documents(spark, rows, "source string, n_chars long")
 
     results = [docs]
@@ -89,7 +90,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert ids(rows) - ids(harmless) == Counter(range(0, 100, 5))
     assert ids(harmless) - ids(distinct) == Counter([3, 101, 102, 107, None])
     expected = {row[0]: row[1] or "" for row in distinct} | {108: f"{prose(200, 300)}|"}
-    assert {row[0]: (row[1], row[3]) for row in trimmed} == {i: (t, len(t)) for i, t in expected.items()}
+    assert {row[0]: row[1] for row in trimmed} == expected
+    assert all(row[3] == len(row[1]) for row in trimmed)
     assert set(mixed) <= set(trimmed) and max(ids(mixed).values()) == 3
     assert ids(piece for piece in packed if piece[1] == 0) == ids(mixed)
 

@@ -104,7 +104,7 @@ def summarize(rows: DataFrame | KeySplit, keys: Sequence[str], *measures: Measur
     regular = split.clustered().regular.groupBy(*keys).agg(*_in_one_task(measures))
     if split.hot is None:
         return regular
-    if keys and split.regular_is_bounded:
+    if keys:
         return regular.unionByName(_across_tasks(split.hot, keys, measures))
     return _across_tasks(split.rows(), keys, measures).select(*regular.columns)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions import sphere
 from tapline.operators.components import connected_components
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import lookup_join, split_hot
 from tapline.sources.scratch import materialize
 
 MAX_COMPARISONS_PER_PAIR = 1024
@@ -34,7 +34,7 @@ def link_clusters(
     side = 0.999 * reach / math.sqrt(3)
     point = sphere.to_point(F.col("latitude"), F.col("longitude"))
 
-    places = sites.select(point.alias("point")).distinct()
+    places = materialize(sites.select(point.alias("point")).distinct())
     nodes = materialize(_cubes(places, side).withColumn("node", F.monotonically_increasing_id()))
     pairs = _nearby_pairs(nodes, side, reach)
     components = connected_components(_links(pairs, places, side, reach, max_comparisons))
@@ -93,7 +93,9 @@ def _links(
 def _opened(pairs: DataFrame, contents: DataFrame, side: float) -> DataFrame:
     """The pairs with each cube replaced by the smaller cubes or single places inside it."""
     inside = contents.select(sphere.cell_of(F.col("cube.point"), side).alias("outer"), "cube")
+    by_outer = split_hot(inside, ["outer"])
     for cube in ("cube_a", "cube_b"):
-        pairs = pairs.join(inside, F.col(cube).cell == F.col("outer"))
-        pairs = pairs.drop(cube, "outer").withColumnRenamed("cube", cube)
+        closed = pairs.withColumn("outer", F.col(cube).cell).drop(cube)
+        opened = by_outer.join(closed, "inner", is_lookup=False).rows()
+        pairs = opened.drop("outer").withColumnRenamed("cube", cube)
     return pairs

@@ -53,12 +53,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Each row as often as its column `times` says, at least once, numbered from 1 in `name`.
 
-    A huge count is dealt out in chunks, so that many tasks write its copies. The other rows of a
-    partition stay together, so that a few rows do not become many files.
+    Only the rows of a huge count are shuffled, in chunks, so that many tasks write their copies.
     """
-    chunk = F.lit(_COPIES_PER_CHUNK)
-    chunks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(times), chunk)))
-    hand = F.when(F.col(times) > chunk, F.hash(*chunks.columns)).otherwise(F.spark_partition_id())
-    dealt = chunks.withColumn("_hand", hand).repartition(shuffle_width(rows.sparkSession), "_hand")
-    last = F.least(F.col(name) + chunk - 1, F.col(times))
-    return dealt.withColumn(name, F.explode(F.sequence(F.col(name), last))).drop(times, "_hand")
+    chunk, count = F.lit(_COPIES_PER_CHUNK), F.col(times)
+    chunks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), count, chunk)))
+    dealt = chunks.where(count > chunk).repartition(shuffle_width(rows.sparkSession))
+    copies = F.explode(F.sequence(F.col(name), F.least(F.col(name) + chunk - 1, count)))
+    return chunks.where(count <= chunk).union(dealt).withColumn(name, copies).drop(times)

@@ -4,7 +4,8 @@ Sites meet points through an equi-join on grid cells. Only the points of sparse
 one by one. A crowded cell is cut into smaller cells instead: those wholly inside a site's circle
 contribute their ready-made totals, those wholly outside nothing, and only those on the rim are
 looked into further. The result is exact, and a site's work grows with the points near its rim
-rather than with the points in its circle.
+rather than with the points in its circle. The sites of a busy cell stay spread over the tasks, and
+that cell's few points or parts are brought to them.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions import sphere
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import lookup_join, split_hot
 from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize
 
@@ -24,6 +25,9 @@ MAX_POINTS_PER_CELL = 256
 # A crowded cell is cut in four along each axis, so it has at most 64 parts.
 _CUTS = 4
 
+# A site is tested against all of a cell's points, so it is the work of many ordinary rows.
+_SITE_COST = 16
+
 
 def sum_within_radius(
     sites: DataFrame,
@@ -45,31 +49,33 @@ def sum_within_radius(
     on_earth, in_space = sphere.is_on_earth(*degrees), sphere.to_point(*degrees)
 
     places = materialize(points.where(on_earth).groupBy(in_space.alias("point")).agg(*sums))
+    sought = materialize(sites.where(on_earth).select(*PLACE).distinct())
     # A site is a few bytes but much work, so Spark must not merge these partitions by their size.
     probes = (
-        sites.where(on_earth)
-        .select(*PLACE)
-        .distinct()
-        .repartition(shuffle_width(sites.sparkSession))
+        sought.repartition(shuffle_width(sites.sparkSession), *PLACE)
         .withColumn("site", in_space)
         .withColumn("cell", F.explode(sphere.cells_around(site, side)))
     )
+    is_near = sphere.squared_distance(site, point) <= reach**2
+    is_touched = sphere.squared_gap(site, site, low, high) <= reach**2
+    is_covered = sphere.squared_span(site, low, high) <= reach**2
 
     found = []
     while True:
         places = places.withColumn("cell", sphere.cell_of(point, side))
         crowded = materialize(_crowded_cells(places, side, measures, max_points_per_cell))
-        sparse = places.join(crowded, "cell", "left_anti")
-        is_near = sphere.squared_distance(site, point) <= reach**2
-        found.append(probes.join(sparse, "cell").where(is_near))
+        by_cell = split_hot(probes, ["cell"], _SITE_COST)
         if crowded.isEmpty():
+            found.append(by_cell.join(places, "inner", is_lookup=False).rows().where(is_near))
             break
-        parts = probes.join(crowded, "cell").select(*PLACE, site, F.inline("parts"))
-        is_touched = sphere.squared_gap(site, site, low, high) <= reach**2
-        is_covered = sphere.squared_span(site, low, high) <= reach**2
+        placed, cells = split_hot(places, ["cell"]), crowded.select("cell")
+        sparse, dense = (placed.join(cells, how).rows() for how in ("anti", "semi"))
+        found.append(by_cell.join(sparse, "inner", is_lookup=False).rows().where(is_near))
+        cell_parts = crowded.select("cell", F.inline("parts"))
+        parts = by_cell.join(cell_parts, "inner", is_lookup=False).rows()
         found.append(parts.where(is_covered))
-        probes = parts.where(is_touched & ~is_covered).select(*probes.columns)
-        places = materialize(places.join(crowded, "cell", "left_semi"))
+        on_rim = parts.where(is_touched & ~is_covered).withColumn("cell", F.col("part"))
+        probes, places = materialize(on_rim.select(*probes.columns)), materialize(dense)
         side /= _CUTS
 
     contributions = reduce(DataFrame.union, [part.select(*PLACE, *measures) for part in found])
@@ -87,7 +93,7 @@ def _crowded_cells(
         *sphere.bounding_box(F.col("point")),
         *[F.sum(name).alias(name) for name in measures],
     )
-    summary = F.struct(F.col("part").alias("cell"), "low", "high", *measures)
+    summary = F.struct("part", "low", "high", *measures)
     cells = parts.groupBy("cell").agg(
         F.sum("n_points").alias("n_points"), F.collect_list(summary).alias("parts")
     )

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.operators.skew import hot_row_limit
+from tapline.operators.skew import hot_row_limit, spread_join
 from tapline.sources.scratch import materialize
 
 # The first slots are logarithmic, as nothing is known yet about the range of the values.
@@ -77,7 +77,7 @@ def _first_brackets(values: DataFrame, levels: Sequence[float]) -> DataFrame:
 def _narrowed(values: DataFrame, brackets: DataFrame, is_small: Column) -> DataFrame:
     value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     wanted = F.struct("group", "total", "rank", F.col("before").alias("before_bracket"))
-    paired = values.join(brackets.withColumn("wanted", wanted), "group")
+    paired = spread_join(values, brackets.withColumn("wanted", wanted), ["group"], "inner")
     slot = F.when(is_small, value).otherwise(F.floor((value - lo) / (hi - lo) * _SLOTS_PER_BRACKET))
     slots = _count_slots(
         paired.where(value.between(lo, hi)), "wanted", slot

@@ -1,16 +1,20 @@
 """Keeping keys that hold a large share of a table out of single tasks.
 
-A table is split in two by key. The many regular keys are shuffled by key, as usual. The few hot
-keys stay spread over all tasks: they are pre-aggregated, and joined by broadcast. Every row is in
-exactly one part, so the split decides only how the work is shared, never what comes out.
+A table is split in two by key. The many regular keys are shuffled by key, as usual. The hot keys
+stay spread over all tasks: they are pre-aggregated, and joined by broadcast or, if they are very
+many, under a salt. Every row is in exactly one part, so the split decides only how the work is
+shared, never what comes out.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
+from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
@@ -29,18 +33,36 @@ def hot_row_limit(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class KeySplit:
-    """A table in two parts: the rows of regular keys and, if there are any, those of hot keys.
+class HotKeys:
+    """The hashes of the keys above the limit, and the number of tasks that the heaviest needs.
 
-    `hot_hashes` identifies the heaviest keys, at most `MAX_HOT_KEYS` of them. If still more keys
-    exceed the limit, they stay in the regular part and `regular_is_bounded` is false.
+    Up to `MAX_HOT_KEYS` hashes are `listed`. More are `stored` in a table instead.
     """
 
+    n_salts: int
+    listed: tuple[int, ...] = ()
+    stored: DataFrame | None = None
+
+    def divide(self, rows: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the regular keys, and those of the hot ones."""
+        hashed = rows.withColumn("_key_hash", _key_hash(keys))
+        if self.stored is None:
+            is_hot = F.expr(f"_key_hash IN ({', '.join(f'{number}L' for number in self.listed)})")
+        else:
+            flags, is_hot = self.stored.withColumn("_hot", F.lit(True)), F.isnotnull("_hot")
+            hashed = materialize(salted_join(hashed, flags, ["_key_hash"], "left", self.n_salts))
+        return tuple(hashed.where(test).drop("_key_hash", "_hot") for test in (~is_hot, is_hot))
+
+
+@dataclass(frozen=True)
+class KeySplit:
+    """A table in two parts: the rows of regular keys and, if there are any, those of hot keys."""
+
     keys: tuple[str, ...]
     regular: DataFrame
     hot: DataFrame | None = None
-    hot_hashes: tuple[int, ...] = ()
-    regular_is_bounded: bool = True
+    hot_keys: HotKeys | None = None
+    is_clustered: bool = False
 
     def rows(self) -> DataFrame:
         """Both parts as one table."""
@@ -53,44 +75,58 @@ class KeySplit:
 
     def clustered(self) -> "KeySplit":
         """Bring each regular key's rows together, so that steps by key share this one shuffle."""
-        return replace(self, regular=self.regular.repartition(*self.keys)) if self.keys else self
+        if self.is_clustered or not self.keys:
+            return self
+        return replace(self, regular=self.regular.repartition(*self.keys), is_clustered=True)
 
     def with_hot_part_stored(self) -> "KeySplit":
         """Compute the hot part once, ahead of steps that pass over it several times."""
         return self if self.hot is None else replace(self, hot=materialize(self.hot))
 
-    def join(self, lookup: DataFrame, how: str, null_safe: bool = False) -> "KeySplit":
-        """Inner, left, semi or anti join with a table that has at most one row per key.
-
-        Only the lookup rows of the hot keys are broadcast, which are `MAX_HOT_KEYS` at most.
-        """
-        regular = join_on_keys(self.regular, lookup, self.keys, how, null_safe)
+    def join(
+        self, other: DataFrame, how: str, null_safe: bool = False, is_lookup: bool = True
+    ) -> "KeySplit":
+        """Inner, left, semi or anti join. A lookup has at most one row per key."""
+        regular = join_on_keys(self.regular, other, self.keys, how, null_safe)
         if self.hot is None:
             return replace(self, regular=regular)
         alike = [F.col(key).try_cast(self.hot.schema[key].dataType) for key in self.keys]
-        _, partners = _divided(lookup, alike, self.hot_hashes)
-        hot = join_on_keys(self.hot, F.broadcast(partners), self.keys, how, null_safe)
+        _, partners = self.hot_keys.divide(other, alike)
+        hot = self.join_hot(partners, how, null_safe, is_lookup)
         return replace(self, regular=regular, hot=hot)
 
+    def join_hot(
+        self, partners: DataFrame, how: str, null_safe: bool, is_lookup: bool = True
+    ) -> DataFrame:
+        """The hot part joined with a table that has no other keys than the hot ones."""
+        if is_lookup and self.hot_keys.stored is None:
+            return join_on_keys(self.hot, F.broadcast(partners), self.keys, how, null_safe)
+        n_salts = self.hot_keys.n_salts
+        return spread_join(self.hot, materialize(partners), self.keys, how, null_safe, n_salts)
+
 
-def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str]) -> KeySplit:
+def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1) -> KeySplit:
     """Split a table by key, unless it already is. This runs one light job on the key columns.
 
     Key sizes are estimated from a thin random probe, so next to nothing is shuffled. Without keys,
-    the whole table counts as one group.
+    the whole table counts as one group. A row that is much work counts as `row_cost` rows.
     """
     keys = tuple(keys)
     if isinstance(rows, KeySplit):
-        return rows if rows.keys == keys else split_hot(rows.rows(), keys)
-    limit = hot_row_limit(rows.sparkSession)
+        return rows if rows.keys == keys else split_hot(rows.rows(), keys, row_cost)
+    limit = ceil(hot_row_limit(rows.sparkSession) / row_cost)
     fraction = min(1.0, _PROBES_AT_LIMIT / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(_key_hash(keys).alias("key")).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    found = [row["key"] for row in heaviest.take(MAX_HOT_KEYS + 1)]
+    sizes = rows.sample(fraction, seed=0).groupBy(_key_hash(keys).alias("_key_hash")).count()
+    heavy = sizes.where(F.col("count") > limit * fraction)
+    found = heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     if not found:
         return KeySplit(keys, rows)
-    hashes = tuple(found[:MAX_HOT_KEYS])
-    return KeySplit(keys, *_divided(rows, keys, hashes), hashes, len(found) == len(hashes))
+    n_salts = min(ceil(found[0]["count"] / (limit * fraction)), shuffle_width(rows.sparkSession))
+    if len(found) <= MAX_HOT_KEYS:
+        hot_keys = HotKeys(n_salts, listed=tuple(row["_key_hash"] for row in found))
+    else:
+        hot_keys = HotKeys(n_salts, stored=materialize(heavy.select("_key_hash")))
+    return KeySplit(keys, *hot_keys.divide(rows, keys), hot_keys)
 
 
 def lookup_join(
@@ -113,15 +149,50 @@ def small_lookup_join(
     return lookup_join(rows, lookup, keys, "left", null_safe)
 
 
+def spread_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    n_salts: int | None = None,
+) -> DataFrame:
+    """Join rows of hot keys with a stored table: by broadcast if it counts small, else salted."""
+    if other.count() <= MAX_BROADCAST_ROWS:
+        return join_on_keys(rows, F.broadcast(other), keys, how, null_safe)
+    n_salts = n_salts or shuffle_width(rows.sparkSession)
+    return salted_join(rows, other, keys, how, n_salts, null_safe)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    n_salts: int,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Deal each key's rows to `n_salts` tasks, and give each of them the other table's rows.
+
+    A retried task must deal its rows as before. So the salt comes from their partition and their
+    exact columns, and not from chance, their order, or sums that may differ in the last digit.
+    """
+    kinds, row = (BinaryType, IntegralType, StringType), F.struct("*")
+    exact = [row[column.name] for column in rows.schema if isinstance(column.dataType, kinds)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(n_salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    joined = join_on_keys(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, null_safe)
+    return joined.drop("_salt")
+
+
 def with_key_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key. Nulls equal each other."""
     split = split_hot(rows, keys)
     regular = split.regular.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
     if split.hot is None:
         return regular
-    # One row per hot key, so `MAX_HOT_KEYS` at most.
-    sizes = F.broadcast(split.hot.groupBy(*keys).agg(F.count("*").alias(name)))
-    return regular.unionByName(join_on_keys(split.hot, sizes, keys, "inner", null_safe=True))
+    sizes = split.hot.groupBy(*keys).agg(F.count("*").alias(name))
+    return regular.unionByName(split.join_hot(sizes, "inner", null_safe=True))
 
 
 def join_on_keys(
@@ -138,12 +209,3 @@ def join_on_keys(
 
 def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
-
-
-def _divided(
-    rows: DataFrame, keys: Sequence[str | Column], hot_hashes: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the regular keys, and those of the hot ones."""
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{number}L' for number in hot_hashes)})")
-    hashed = rows.withColumn("_key_hash", _key_hash(keys))
-    return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")

@@ -1,5 +1,6 @@
 """Helpers that the tests share: the sample tables, DuckDB over them, and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -55,6 +56,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables of one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -124,6 +127,27 @@ def as_if_huge(spark: SparkSession, hot_rows: int) -> AbstractContextManager[Non
     return session_settings(spark, settings)
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the metrics of the block's tasks, from an event log, when the block ends."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    options = context.getConf().set("spark.eventLog.compress", "false")
+    options.set("spark.eventLog.rolling.enabled", "false")
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, options)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks += filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the folder's Parquet tables, each a view of its name."""
     with duckdb.connect() as database:

@@ -84,7 +84,7 @@ def test_clusters_equal_brute_force(spark, max_comparisons):
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain, star = [(n, n + 1) for n in range(60)], [(n, 100) for n in range(101, 150)]
     edges = table(spark, "a long, b long", [*chain, *star, *star, (200, 200)])
-    found = partition(rows_of(connected_components(edges)))
+    found = partition(rows_of(connected_components(edges, edges_per_task=50)))
     assert found == {frozenset(range(61)), frozenset(range(100, 150))}
 
 

@@ -17,7 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapline.plans.cleaning import OUTLET
@@ -29,10 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PLATEAU_WIDTH = 0.015
 MIN_PLATEAU_MONTHS = 3
 
+# The log-likelihood ratio by which a band must be fuller than chance would make it.
+MIN_PLATEAU_EVIDENCE = 4.0
+
 # The usual noise counts as this many months of an outlet's own, which steadies short histories.
 _PRIOR_MONTHS = 6
 _FALLBACK_VARIANCE, _MIN_VARIANCE = 0.25, 1e-4
-_MAX_STEPS, _TOLERANCE = 500, 1e-7
+_MAX_STEPS, _TOLERANCE = 20_000, 1e-7
+
+# The logarithm of the normal distribution's upper tail, on a grid fine enough to interpolate.
+_TAIL_GRID = np.linspace(-9, 31, 20_001)
+_LOG_TAIL = np.log([math.erfc(z / math.sqrt(2)) / 2 for z in _TAIL_GRID])
 
 
 def mark_limited_months(months: DataFrame) -> DataFrame:
@@ -40,6 +47,8 @@ def mark_limited_months(months: DataFrame) -> DataFrame:
 
     A plateau is a narrow band that holds at least three months, and four times as many as lie
     above it. A stray month above the limit, such as one with a mistyped line, is thus tolerated.
+    The band must also be much fuller than the outlet's own spread explains, so that a steady outlet
+    is not taken for a limited one.
     """
     outlet = Window.partitionBy(*OUTLET)
     by_volume = outlet.orderBy(F.floor(F.log("total_liters") * 1e4))
@@ -47,6 +56,7 @@ def mark_limited_months(months: DataFrame) -> DataFrame:
     in_band = F.count("*").over(by_volume.rangeBetween(-width, 0))
     above = F.count("*").over(outlet) - F.count("*").over(by_volume)
     is_plateau = (in_band >= MIN_PLATEAU_MONTHS) & (in_band >= 4 * above)
+    is_plateau &= _crowding(in_band, outlet) >= MIN_PLATEAU_EVIDENCE
     bands = months.withColumn("band", F.when(is_plateau, F.struct(in_band, "total_liters")))
 
     limit, liters = F.col("supply_limit"), F.col("total_liters")
@@ -60,7 +70,8 @@ def fit_demand(months: DataFrame) -> DataFrame:
 
     `log_level` and `log_sigma` are the fitted parameters. `mean_demand_liters` takes each limited
     month at its expected demand, and `unmet_share` is the part of that demand that went unserved.
-    An outlet that was limited in every month has no best fit; it gets a cautious one.
+    An outlet that sells the same in every month cannot be told from a steady one. `converged` says
+    whether an outlet's fit came to rest.
     """
     by_volume = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
     outlets = materialize(
@@ -77,7 +88,7 @@ def fit_demand(months: DataFrame) -> DataFrame:
     )
     month_effects, usual_variance = _shared_effects(outlets.where(F.col("supply_limit").isNull()))
 
-    @F.pandas_udf("log_level double, log_sigma double, unmet_liters double")
+    @F.pandas_udf("log_level double, log_sigma double, unmet_liters double, converged boolean")
     def fit(liters: pd.Series, month: pd.Series, is_limited: pd.Series) -> pd.DataFrame:
         outlet = np.repeat(np.arange(len(liters)), liters.map(len))
         liters, month, is_limited = (np.concatenate(list(c)) for c in (liters, month, is_limited))
@@ -93,9 +104,24 @@ def fit_demand(months: DataFrame) -> DataFrame:
         "fit.log_sigma",
         demand.alias("mean_demand_liters"),
         (unmet / demand).alias("unmet_share"),
+        "fit.converged",
     )
 
 
+def _crowding(in_band: Column, outlet: WindowSpec) -> Column:
+    """The evidence that the band below a month holds more other months than chance would put there.
+
+    Chance is a normal distribution with the outlet's mean and spread, at the band's densest point.
+    """
+    value = F.log("total_liters")
+    spread = F.greatest(F.stddev(value).over(outlet), F.lit(PLATEAU_WIDTH / 2))
+    off_centre = F.abs(value - PLATEAU_WIDTH / 2 - F.avg(value).over(outlet))
+    z = F.greatest(off_centre - PLATEAU_WIDTH / 2, F.lit(0.0)) / spread
+    chance = PLATEAU_WIDTH / spread * F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    seen, expected = in_band - 1, (F.count("*").over(outlet) - 1) * chance
+    return F.when(seen > expected, seen * F.log(F.try_divide(seen, expected)) - seen + expected)
+
+
 def _shared_effects(unlimited: DataFrame) -> tuple[np.ndarray, float]:
     """The effect of each month of the year, and the variance that these leave unexplained."""
     deviation = F.log("total_liters") - F.col("mean_log")
@@ -114,7 +140,7 @@ def _shared_effects(unlimited: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def _upper_tail(z: np.ndarray) -> np.ndarray:
-    return 0.5 * np.fromiter(map(math.erfc, (z / math.sqrt(2)).tolist()), float, len(z))
+    return np.exp(np.interp(z, _TAIL_GRID, _LOG_TAIL))
 
 
 def _fit_outlets(
@@ -162,4 +188,5 @@ def _fit_outlets(
     mean_demand = np.exp(level[owners] + effects[is_open] + sigma[owners] ** 2 / 2)
     demand = mean_demand * _upper_tail(z - sigma[owners]) / _upper_tail(z)
     unmet = totals(owners, (demand - liters[is_open]).clip(0))
-    return pd.DataFrame({"log_level": level, "log_sigma": sigma, "unmet_liters": unmet})
+    fit = {"log_level": level, "log_sigma": sigma, "unmet_liters": unmet, "converged": ~is_moving}
+    return pd.DataFrame(fit)

@@ -1,45 +1,45 @@
 """A learned forecast of January's litres, as a yardstick for the rule-based potential.
 
-Each earlier January is a training example: what was known of an outlet on the eve of that year,
-and what it then sold. The same features on the eve of the held-out year give the forecast.
+Every earlier month of an outlet's life is a training example: what was known on its eve, and what
+the outlet then sold. Januaries weigh most, and recent years more than old ones. The same features
+on the eve of the held-out January give the forecast.
 """
 
 import logging
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.dates import month_number
-from tapline.functions.numbers import clamp
+from tapline.models.regression import normal_equations
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A month counts this much less than the one after it in an outlet's sales level.
+# A month counts this much less than the one after it, in an outlet's level and as an example.
 _MONTHLY_DECAY = 0.9
-_MIN_EXAMPLES = 30
+_JANUARY_WEIGHT = 12
 
+# The fit starts from "the usual level, as often as usual", which counts as this many examples.
+_PRIOR_WEIGHT = 5.0
 
-def forecast_january(months: DataFrame, year: int, training_years: int = 1) -> DataFrame:
+
+def forecast_january(months: DataFrame, year: int) -> DataFrame:
     """Per outlet with earlier sales: January's previous, actual and forecast litres in `year`.
 
-    `months` is `profiles.outlet_months`. Nothing from `year` on affects a forecast. The errors
-    of the forecast and of repeating the previous January are logged.
+    `months` is `profiles.outlet_months`. One ridge regression serves any number of examples, and
+    nothing from `year` on affects it. Its error and that of the previous January are logged.
     """
-    examples = materialize(_examples(months, range(year - training_years, year + 1)))
-    featured = examples.withColumns({"features": _features(), "label": F.log1p("actual_liters")})
-    past, held_out = (featured.where(test) for test in (F.col("eve") < year, F.col("eve") == year))
-    if past.count() >= _MIN_EXAMPLES:
-        predicted = LinearRegression(solver="normal", regParam=0.001).fit(past).transform(held_out)
-    else:
-        predicted = held_out.withColumn("prediction", F.col("level") * _activity_rate())
-
-    # Half as much again as the outlet's best month bounds what a straight line may extrapolate.
-    liters = clamp(F.expm1("prediction"), 0.0, 1.5 * F.col("best_month"))
-    forecasts = predicted.select(
+    examples, age = materialize(_examples(months, year)), F.col("age")
+    weight = F.pow(_MONTHLY_DECAY, age) * F.when(age % 12 == 0, _JANUARY_WEIGHT).otherwise(1)
+    terms = _terms()
+    fit = normal_equations(examples.where(age > 0), terms, F.log1p("actual_liters"), weight)
+    coefficients = fit.solve(np.eye(len(terms))[0], _PRIOR_WEIGHT).round(8).tolist()
+
+    liters = F.greatest(F.expm1(sum(c * term for c, term in zip(coefficients, terms))), F.lit(0.0))
+    forecasts = examples.where(age == 0).select(
         *OUTLET, "previous_liters", "actual_liters", liters.alias("forecast_liters")
     )
     log.info("log error of the forecast: %s, of the previous January: %s", *log_errors(forecasts))
@@ -55,36 +55,40 @@ def log_errors(forecasts: DataFrame) -> tuple[float | None, float | None]:
     return tuple(forecasts.agg(*errors).first())
 
 
-def _examples(months: DataFrame, years: range) -> DataFrame:
-    """Each outlet's history on the `eve` of each of the years, and that January's litres."""
-    age = month_number(F.col("eve"), F.lit(1)) - month_number(F.col("year"), F.col("month"))
-    liters, is_past = F.col("total_liters"), age > 0
-    weight = F.when(is_past, F.pow(_MONTHLY_DECAY, age))
-    histories = (
-        months.withColumn("eve", F.explode(F.lit(list(years))))
-        .groupBy(*OUTLET, "eve")
-        .agg(
-            F.sum(F.when(age == 0, liters).otherwise(0.0)).alias("actual_liters"),
-            F.sum(F.when(age == 12, liters).otherwise(0.0)).alias("previous_liters"),
-            (F.sum(weight * F.log1p(liters)) / F.sum(weight)).alias("level"),
-            F.max(F.when(is_past, liters)).alias("best_month"),
-            F.min(F.when(is_past, age)).alias("months_since_last"),
-            F.max(age).alias("months_since_first"),
-            F.count_if(age.between(1, 12)).alias("active_in_last_year"),
-        )
+def _examples(months: DataFrame, year: int) -> DataFrame:
+    """Each month after an outlet's first, by its `age` before the January: its litres and past."""
+    age, liters = F.col("age"), F.col("liters")
+    january = month_number(F.lit(year), F.lit(1))
+    sold = months.withColumn("sold", january - month_number(F.col("year"), F.col("month")))
+    following = F.lead("sold", 1, -1).over(Window.partitionBy(*OUTLET).orderBy(F.desc("sold")))
+    every_month = (
+        sold.where(F.col("sold") >= 0)
+        .withColumn("following", following)
+        .withColumn("age", F.explode(F.sequence("sold", F.col("following") + 1)))
+        .select(*OUTLET, age, F.when(age == F.col("sold"), F.col("total_liters")).alias("liters"))
     )
-    return histories.where(F.col("months_since_first") > 0)
-
 
-def _activity_rate() -> Column:
-    """The share of the last twelve months, or of a younger outlet's life, with sales."""
-    return F.col("active_in_last_year") / F.least("months_since_first", F.lit(12))
+    in_time = Window.partitionBy(*OUTLET).orderBy(age.desc())
+    past = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.when(liters.isNotNull(), F.pow(_MONTHLY_DECAY, age))
+    histories = every_month.select(
+        *OUTLET,
+        age,
+        F.zeroifnull(liters).alias("actual_liters"),
+        F.coalesce(F.lag(liters, 12).over(in_time), F.lit(0.0)).alias("previous_liters"),
+        (F.sum(weight * F.log1p(liters)).over(past) / F.sum(weight).over(past)).alias("level"),
+        (F.min(F.when(liters.isNotNull(), age)).over(past) - age).alias("months_since_last"),
+        F.count("*").over(past).alias("months_since_first"),
+        F.count(liters).over(in_time.rowsBetween(-12, -1)).alias("active_in_last_year"),
+    )
+    return histories.where(F.col("months_since_first") > 0)
 
 
-def _features() -> Column:
+def _terms() -> list[Column]:
     """The expected log volume is the outlet's level times its chance of ordering at all."""
-    idle = F.col("months_since_last")
-    chances = [_activity_rate(), *((idle <= months).cast("double") for months in (1, 3, 6))]
-    level = F.col("level")
-    parts = [level, F.log1p("previous_liters"), *chances, *(level * chance for chance in chances)]
-    return array_to_vector(F.array(*parts))
+    activity = F.col("active_in_last_year") / F.least("months_since_first", F.lit(12))
+    idle, level = F.col("months_since_last"), F.col("level")
+    chances = [activity, *((idle <= months).cast("double") for months in (1, 3, 6))]
+    in_january = F.when(F.col("age") % 12 == 0, activity).otherwise(0.0)
+    others = [level, F.log1p("previous_liters"), in_january, F.lit(1.0)]
+    return [*(level * chance for chance in chances), *chances, *others]

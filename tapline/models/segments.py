@@ -1,5 +1,7 @@
 """Peer groups by sales pattern, which do not depend on typed-in types and sizes."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,10 @@ from tapline.plans.profiles import sales_patterns
 from tapline.session import map_concurrently
 from tapline.sources.scratch import cached, materialize
 
+log = logging.getLogger(__name__)
+
 _OUTLETS_PER_TASK = 50_000
+_MAX_ITERATIONS = 1000
 
 
 def assign_segments(
@@ -41,11 +46,14 @@ def assign_segments(
 def _best_run(training: DataFrame, k: int, seeds: range) -> KMeansModel:
     """The cheapest of the runs. If it leaves a centre unused, the starts are searched longer."""
     for init_steps in (2, 2 * k):
-        learners = [KMeans(k=k, seed=s, initSteps=init_steps, maxIter=100, tol=0.02) for s in seeds]
+        options = {"k": k, "initSteps": init_steps, "maxIter": _MAX_ITERATIONS, "tol": 0.02}
+        learners = [KMeans(seed=seed, **options) for seed in seeds]
         runs = map_concurrently(training.sparkSession, lambda one: one.fit(training), learners)
         best = min(runs, key=lambda run: run.summary.trainingCost)
         if sum(map(bool, best.summary.clusterSizes)) == k or best.summary.trainingCost < 1e-9:
             break
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("the segments did not converge in %d iterations", _MAX_ITERATIONS)
     return best
 
 

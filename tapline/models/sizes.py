@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from tapline.config import DEFAULTS, Settings
 from tapline.functions.lookups import lookup
 from tapline.functions.numbers import clamp, count_distinct_small
 from tapline.operators.aggregates import summarize
+from tapline.operators.skew import small_lookup_join
 from tapline.plans.cleaning import OUTLET, clean_outlets
 from tapline.plans.features import Sales
 from tapline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Types are free text, so only the commonest get an indicator; the rest share the baseline.
-_INDICATED_TYPES = 20
+# A type's mix of sizes is blended with this many outlets of the overall mix.
+_PRIOR_OUTLETS = 20
+_MAX_ITERATIONS = 1000
 _HELD_OUT_ID = r"[05]\z"
 
 
@@ -35,17 +37,17 @@ def propose_sizes(
     activity = _activity(valid_sales)
     signals = activity.drop(*OUTLET).columns
     outlets = _subsets(master, sizes, settings).join(activity, "outlet_id", "left")
-    outlets = materialize(outlets.fillna(0, signals))
-
-    train = outlets.where(F.col("subset") == "train")
-    types = train.groupBy("outlet_type").count().orderBy(F.desc("count"), "outlet_type")
-    common_types = [row["outlet_type"] for row in types.take(_INDICATED_TYPES)]
-    if common_types:
-        features = _features(signals, common_types).alias("features")
-        label = lookup(F.col("outlet_size"), {size: n for n, size in enumerate(sizes)})
-        learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=25, tol=1e-4)
-        model = learner.fit(train.select(features, label.alias("label")))
-        predicted = model.transform(outlets.select("*", features))
+    outlets = materialize(outlets)
+
+    is_train = F.col("subset") == "train"
+    label = lookup(F.col("outlet_size"), {size: n for n, size in enumerate(sizes)})
+    labelled = outlets.withColumn("label", label)
+    size_counts = dict(labelled.where(is_train).groupBy("label").count().collect())
+    if size_counts:
+        leanings = materialize(_type_leanings(labelled.where(is_train), size_counts))
+        described = small_lookup_join(labelled, leanings, ["outlet_type"])
+        examples = described.withColumn("features", _features([*signals, *leanings.columns[1:]]))
+        predicted = _fit(examples.where(is_train)).transform(examples)
     else:
         predicted = outlets.withColumn("prediction", F.lit(0))
 
@@ -97,8 +99,26 @@ def _activity(sales: Sales) -> DataFrame:
     )
 
 
-def _features(signals: list[str], common_types: list[str]) -> Column:
-    coolers = clamp(F.col("cooler_count"), 0, 10)
-    indicators = [coolers == 0, *(F.col("outlet_type") == name for name in common_types)]
-    parts = [coolers, F.log1p(coolers), *map(F.col, signals), *indicators]
+def _type_leanings(train: DataFrame, size_counts: dict[int, int]) -> DataFrame:
+    """For every type, the logarithm of how much commoner each size is there than overall."""
+    leanings = []
+    for label, count in sorted(size_counts.items()):
+        overall = count / sum(size_counts.values())
+        seen = F.count_if(F.col("label") == label) + _PRIOR_OUTLETS * overall
+        share = seen / (F.count("*") + _PRIOR_OUTLETS)
+        leanings.append(F.log(share / overall).alias(f"leaning_{label}"))
+    return train.groupBy("outlet_type").agg(*leanings)
+
+
+def _features(signals: list[str]) -> Column:
+    coolers = clamp(F.col("cooler_count"), low=0).cast("double")
+    parts = [F.log1p(coolers), coolers / (coolers + 3), coolers == 0, *map(F.zeroifnull, signals)]
     return array_to_vector(F.array(*[part.cast("double") for part in parts]))
+
+
+def _fit(train: DataFrame) -> LogisticRegressionModel:
+    learner = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-4)
+    model = learner.setMaxIter(_MAX_ITERATIONS).fit(train.select("features", "label"))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the size model did not converge in %d iterations", _MAX_ITERATIONS)
+    return model

@@ -68,19 +68,16 @@ def isolation_scores(
 def _candidates(points: DataFrame, n_rows: int, drawn: int, n_trees: int, seed: int) -> DataFrame:
     """For each tree, the rows with the lowest tickets in its lottery: a few more than it needs.
 
-    The margin of ten standard deviations makes a shortfall practically impossible, and keeps the
-    shuffle at some hundred rows per tree however large the table is.
+    Rows lie on a circle by their hash, and each tree takes an arc from its own starting point, so
+    a row finds its few trees directly. The margin of ten standard deviations makes a shortfall
+    practically impossible, and keeps the shuffle at some hundred rows per tree.
     """
-    key = points.columns[0]
-    chance = (drawn + 10 * math.sqrt(drawn) + 50) / n_rows
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
-    ticket = F.xxhash64("row_hash", "tree") / 2.0**64 + 0.5
-    return (
-        points.select(F.xxhash64(F.lit(seed), key).alias("row_hash"), "point")
-        .withColumn("tree", trees)
-        .select("tree", ticket.alias("ticket"), "point.*")
-        .where(F.col("ticket") <= chance)
-    )
+    arc = n_trees * min((drawn + 10 * math.sqrt(drawn) + 50) / n_rows, 1.0)
+    place = (F.xxhash64(F.lit(seed), points.columns[0]) / 2.0**64 + 0.5) * n_trees
+    first, last = F.floor(place - arc) + 1, F.floor(place)
+    chosen = points.where(first <= last).withColumn("start", F.explode(F.sequence(first, last)))
+    tree = F.pmod("start", F.lit(n_trees)).cast("int")
+    return chosen.select(tree.alias("tree"), (place - F.col("start")).alias("ticket"), "point.*")
 
 
 def _expected_path_length(n: int) -> float:

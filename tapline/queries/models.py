@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline.models.anomalies import flag_anomalies
+from tapline.models.calibration import calibrate_multipliers
 from tapline.models.censoring import fit_demand
 from tapline.models.forecast import forecast_january
 from tapline.models.segments import assign_segments
@@ -38,3 +39,9 @@ def january_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def censored_demand_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's true monthly demand, where a supply limit cuts its sales off."""
     return fit_demand(profiles.outlet_months(Views.of(spark, folder).sales))
+
+
+def multiplier_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand-set size, cooler, season and holiday multipliers beside those the sales show."""
+    views = Views.of(spark, folder)
+    return calibrate_multipliers(views.sales, views.outlets, views.seasons, views.holidays)

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,18 @@ from tapline.plans import profiles
 from tapline.plans.profiles import PATTERN_FEATURES
 from tapline.plans.views import Views
 from tapline.queries import models as queries
+from tapline.queries import sql
+from tapline.sources.schemas import OUTLET_MASTER
 from tapline.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of, sample_folder, table, write_inputs
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    sales_table,
+    sample_folder,
+    table,
+    write_inputs,
+)
 
 STATS = "outlet_id string, mean_vol double, max_vol double, cv double, n_months long"
 MONTHS = "outlet_id string, year int, month int, total_liters double"
@@ -122,6 +133,69 @@ def test_the_forecast_beats_the_previous_january_and_never_sees_its_year(views):
     assert_same_rows(blind.drop("actual_liters"), forecasts.drop("actual_liters"))
 
 
+def test_every_type_counts_however_many_there_are(spark):
+    kinds = ["Small", "Medium", "Large", "Extra Large"]
+    master = [(f"OUT_{n:05}", kinds[n % 61 % 4], "1", f"Type {n % 61}") for n in range(1220)]
+    proposals = sizes.propose_sizes(table(spark, OUTLET_MASTER, master), sales_table(spark, []))
+    assert sizes.held_out_accuracy(proposals) == 1
+
+
+def forecasts_of(spark, n_outlets, years, liters):
+    rows = [
+        (f"OUT_{outlet}", year, month, float(liters(outlet, year, month)))
+        for outlet, year, month in product(range(n_outlets), years, range(1, 13))
+    ]
+    result = forecast.forecast_january(table(spark, MONTHS, rows), 2025)
+    return dict(rows_of(result.select("outlet_id", "forecast_liters")))
+
+
+def test_one_more_outlet_hardly_moves_a_forecast(spark):
+    def liters(outlet, year, month):
+        return (80 + outlet) * (2 if month == 1 else 1)
+
+    fewer, more = (forecasts_of(spark, n, [2023, 2024], liters)["OUT_0"] for n in (29, 30))
+    assert fewer == pytest.approx(more, rel=0.005) and more == pytest.approx(160, rel=0.1)
+
+
+def test_a_history_without_an_earlier_january_is_learned_from_and_not_capped(spark):
+    found = forecasts_of(spark, 200, [2024], lambda outlet, _, month: (1 + outlet % 2) * 2**month)
+    assert 1.5 * 2**12 < found["OUT_0"] < 1.25 * 2**13
+
+
+def test_every_earlier_january_is_an_example(spark):
+    def forecast_with(peak):
+        def liters(outlet, year, month):
+            return peak if outlet > 0 and (year, month) == (2023, 1) else 100
+
+        return forecasts_of(spark, 40, range(2021, 2025), liters)["OUT_0"]
+
+    assert forecast_with(peak=400) > 1.1 * forecast_with(peak=100)
+
+
+@pytest.mark.parametrize("sigma", [0.05, 0.1, 0.2, 0.4])
+def test_steady_outlets_are_rarely_given_a_supply_limit(spark, sigma):
+    liters = np.exp(np.random.default_rng(1).normal(5, sigma, (600, 36)))
+    rows = [(str(i), 2023 + n // 12, n % 12 + 1, value) for (i, n), value in np.ndenumerate(liters)]
+    limited = censoring.mark_limited_months(table(spark, MONTHS, rows)).where("is_limited")
+    assert limited.select("outlet_id").distinct().count() < 0.05 * 600
+
+
+def test_fitted_multipliers_equal_least_squares_over_the_lines(spark):
+    folder = sample_folder("sf0.01")
+    lines = run_sql(sql.statement("calibration_lines"), folder).to_pandas()
+    root_weights, targets = np.sqrt(lines.pop("weight").to_numpy()), lines.pop("log_liters")
+    design = lines.assign(constant=1).to_numpy(float) * root_weights[:, None]
+    fitted = np.exp(np.linalg.lstsq(design, targets * root_weights)[0]).tolist()
+    assumed = [0.8, 1.35, 1.65, 1.06, 0.8, 1.15, 1.3, 1.02]
+    expected = list(zip(lines.columns, (lines != 0).sum().tolist(), assumed, fitted))
+    assert_same_rows(queries.multiplier_calibration(spark, folder), expected)
+
+
+def test_terms_without_lines_are_not_fitted(spark, tmp_path):
+    fitted = queries.multiplier_calibration(spark, write_inputs(tmp_path))
+    assert rows_of(fitted.select("n_lines", "fitted_mult")) == [(0, None)] * 8
+
+
 def test_the_censored_fit_recovers_the_demand_behind_supply_limits(spark):
     random, rows, truth = np.random.default_rng(5), [], []
     for outlet in range(200):
@@ -143,6 +217,7 @@ def test_the_censored_fit_recovers_the_demand_behind_supply_limits(spark):
     assert (limited["mean_demand_liters"] / limited["demand"] - 1).abs().mean() < 0.07
     assert fit["log_sigma"].mean() == pytest.approx(0.4, abs=0.03)
     assert free["unmet_share"].mean() < 0.005
+    assert fit["converged"].all()
 
 
 MODEL_QUERIES = [

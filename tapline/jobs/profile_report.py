@@ -1,6 +1,7 @@
 """The exploration job: one stored table behind each chart of sales, outlets and seasons."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +10,11 @@ from tapline.models.anomalies import flag_anomalies
 from tapline.operators.distributions import pivot_matrix
 from tapline.plans import diagnostics, features, profiles
 from tapline.plans.views import Views
-from tapline.session import map_concurrently, run_concurrently
+from tapline.session import map_concurrently
 from tapline.sources import files
-from tapline.sources.scratch import materialize
+from tapline.sources.scratch import materialize, scope
+
+Tables = dict[str, Callable[[], DataFrame]]
 
 
 def write_profiles(views: Views, report_folder: str) -> DataFrame:
@@ -19,12 +22,19 @@ def write_profiles(views: Views, report_folder: str) -> DataFrame:
 
     The inputs are cleaned once, so all tables describe the same data.
     """
-    spark = views.outlets.sparkSession
-    lines, outlets = run_concurrently(
-        spark, lambda: materialize(views.lines), lambda: materialize(views.outlets)
-    )
+    prepare = partial(_profile_tables, views, views.lines, report_folder)
+    return _write_all(views, prepare, report_folder)
+
+
+def write_model_diagnostics(views: Views, report_folder: str) -> DataFrame:
+    """Replace the tables behind the charts of the potential, and return their row counts."""
+    return _write_all(views, partial(_diagnostic_tables, views, views.potentials), report_folder)
+
+
+def _profile_tables(views: Views, sales: DataFrame, report_folder: str) -> Tables:
+    lines, outlets = map_concurrently(sales.sparkSession, materialize, [sales, views.outlets])
     stats = materialize(profiles.monthly_stats(lines))
-    tables = {
+    return {
         "outlet_anomalies": lambda: flag_anomalies(stats),
         "volume_box_by_distributor": lambda: profiles.volume_box_by_distributor(lines),
         "volume_histograms": lambda: profiles.volume_histograms(lines),
@@ -42,13 +52,11 @@ def write_profiles(views: Views, report_folder: str) -> DataFrame:
         "seasonality_pivot": lambda: write_season_matrix(views.seasons, report_folder),
         "holidays_by_month": lambda: features.holidays_by_month(views.holidays),
     }
-    return _write_all(views, tables, report_folder)
 
 
-def write_model_diagnostics(views: Views, report_folder: str) -> DataFrame:
-    """Replace the tables behind the charts of the potential, and return their row counts."""
-    potentials, model = materialize(views.potentials), views.settings.model
-    tables = {
+def _diagnostic_tables(views: Views, scored: DataFrame) -> Tables:
+    potentials, model = materialize(scored), views.settings.model
+    return {
         "potential_summary": lambda: diagnostics.summary(potentials),
         "potential_histograms": lambda: diagnostics.potential_histograms(potentials, model),
         "peer_uplift_effect": lambda: diagnostics.lifted_outlets(potentials, model),
@@ -56,7 +64,6 @@ def write_model_diagnostics(views: Views, report_folder: str) -> DataFrame:
         "potential_box_by_type": lambda: diagnostics.box_by_type(potentials),
         "potential_geo": lambda: diagnostics.map_points(potentials, views.locations),
     }
-    return _write_all(views, tables, report_folder)
 
 
 def write_season_matrix(seasons: DataFrame, report_folder: str) -> DataFrame:
@@ -72,7 +79,14 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _write_all(views: Views, tables: dict[str, Callable[[], DataFrame]], folder: str) -> DataFrame:
+def _write_all(views: Views, prepare: Callable[[], Tables], folder: str) -> DataFrame:
+    """Write the tables, and release what was stored to prepare them."""
     spark = views.outlets.sparkSession
-    stored = map_concurrently(spark, lambda n: _write(tables[n](), files.join(folder, n)), tables)
+
+    def write(name: str) -> DataFrame:
+        return _write(tables[name](), files.join(folder, name))
+
+    with scope(spark):
+        tables = prepare()
+        stored = map_concurrently(spark, write, tables)
     return row_counts({(name,): rows for name, rows in zip(tables, stored)}, ["table_name"])

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, ModelSettings, Settings
 from tapline.functions.numbers import clamp, epsilon_ratio, round_half_up
-from tapline.operators.aggregates import Quantiles, attach_summary
+from tapline.operators.aggregates import Quantiles, attach_summary, summarize
 from tapline.operators.ordering import number_rows
+from tapline.operators.skew import small_lookup_join
 from tapline.plans import features as feature_plans
 from tapline.plans.cleaning import OUTLET
 from tapline.plans.features import PEERS
+from tapline.sources.scratch import materialize
 
 POTENTIAL = "maximum_monthly_liters"
 OWN_POTENTIAL = "potential_before_peer"
@@ -120,6 +122,24 @@ def with_peer_lift(
     )
 
 
+def cold_start(
+    outlets: DataFrame, estimates: DataFrame, model: ModelSettings = DEFAULTS.model
+) -> DataFrame:
+    """A potential for each clean outlet without an estimate: the median of its `n_peers`, if any.
+
+    With no history of its own, such an outlet is lifted all the way, and moves no median itself.
+    """
+    median = Quantiles(OWN_POTENTIAL, {"peer_median": 0.5}, "peer_weight")
+    peers = materialize(summarize(estimates, PEERS, F.count("*").alias("n_peers"), median))
+    unsold = outlets.join(estimates.select(*OUTLET), "outlet_id", "left_anti")
+    return small_lookup_join(unsold, peers, PEERS, null_safe=True).select(
+        *OUTLET,
+        *PEERS,
+        F.zeroifnull("n_peers").alias("n_peers"),
+        round_half_up(F.col("peer_median"), model.decimals).alias(POTENTIAL),
+    )
+
+
 def with_holiday_uplift(
     features: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

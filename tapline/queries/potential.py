@@ -29,6 +29,12 @@ def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cold_start_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """A potential, wholly from their peers, for the clean outlets that have no sales yet."""
+    views = Views.of(spark, folder)
+    return potential.cold_start(views.outlets, views.estimates)
+
+
 def potential_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Range and median of the potential, and how many outlets their peers lifted."""
     return diagnostics.summary(Views.of(spark, folder).potentials)

@@ -8,7 +8,7 @@ from tapline.plans import audits, cleaning
 from tapline.plans.views import Views
 from tapline.sources.inputs import Inputs
 from tapline.sources.schemas import LINE_COLUMNS
-from tapline.sources.scratch import materialize
+from tapline.sources.scratch import materialize, materialize_only
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,4 +98,5 @@ def outlet_label_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines whose bill does not fit their volume, by the box-plot rule on price per litre."""
-    return audits.unit_price_outliers(materialize(Views.of(spark, folder).lines))
+    lines = Views.of(spark, folder).lines
+    return materialize_only(spark, lambda: audits.unit_price_outliers(materialize(lines)))

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 from tapline.config import DEFAULTS, Settings
 from tapline.jobs import incremental, layers, potential_run, profile_report, run_reports
+from tapline.jobs.feature_store import read_features
 from tapline.plans.places import WALKING_RADIUS_M
 from tapline.plans.views import Views
 from tapline.session import build_session
+from tapline.sources import files
+from tapline.sources.csv_records import Export
 from tapline.sources.inputs import FILE_STEMS, Inputs
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.template import find_template
@@ -22,7 +25,8 @@ Options = argparse.Namespace
 
 def _run(inputs: Inputs, lake: Lakehouse, options: Options) -> DataFrame:
     """Build Bronze, Silver and Gold and deliver the predictions, by a template if there is one."""
-    potential_run.run(inputs, lake, options.settings, inputs.folder, options.resume)
+    how = {"resume": options.resume, "append_rejects": options.append_rejects}
+    potential_run.run(inputs, lake, options.settings, inputs.folder, **how)
     return run_reports.run_summary(lake)
 
 
@@ -42,25 +46,31 @@ def _poi(inputs: Inputs, lake: Lakehouse, options: Options) -> None:
 
 
 def _merge(inputs: Inputs, lake: Lakehouse, options: Options) -> DataFrame:
-    """After a run, add a new sales delivery to Silver and refresh its outlets' features."""
-    delivery, outlets = inputs.read("transactions"), lake.read(*incremental.OUTLETS)
-    features = incremental.merge_sales_and_features(delivery, outlets, lake, options.settings)
-    return features.groupBy("change_type").count()
+    """After a run, add a new sales delivery to all layers and refresh its outlets' features."""
+    incremental.merge_delivery(inputs.read_as_delivered("transactions"), lake, options.settings)
+    return read_features(lake, options.settings.features).groupBy("change_type").count()
 
 
 def _correct(inputs: Inputs, lake: Lakehouse, options: Options) -> DataFrame:
     """After a run, apply corrections to the Silver outlets and recover their quarantined sales."""
-    outlets = incremental.apply_corrections(inputs.read("corrections"), lake, options.settings)
-    incremental.replay_orphans(lake)
+    corrections = inputs.read_as_delivered("corrections")
+    outlets = incremental.apply_corrections(corrections, lake, options.settings)
+    incremental.replay_orphans(lake, options.settings)
     return outlets.groupBy("change_type").count()
 
 
 def _rescore(inputs: Inputs, lake: Lakehouse, options: Options) -> None:
-    """After merges or corrections, rebuild Gold and the predictions from the stored Silver."""
+    """After merges or corrections, rebuild Gold and the predictions from the stored layers."""
     layers.build_gold(lake, options.settings)
     layers.build_predictions(lake, options.settings, find_template(lake.spark, inputs.folder))
 
 
+def _ingest(inputs: Inputs, lake: Lakehouse, options: Options) -> DataFrame:
+    """Load the headed CSV at --input, whatever its columns, as the Bronze table of its name."""
+    stored = layers.load_any_csv(Export(inputs.folder, options.separator, options.encoding), lake)
+    return run_reports.column_report(stored, inputs.folder)
+
+
 def _settings_file(path: str) -> Settings:
     return Settings.from_dict(json.loads(Path(path).read_text("utf-8")))
 
@@ -87,26 +97,45 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATASET=NAME",
         help="the file of a dataset that is not delivered under its usual name",
     )
+    common.add_argument(
+        "--export",
+        nargs=4,
+        action="append",
+        default=[],
+        metavar=("DATASET", "NAME", "SEPARATOR", "ENCODING"),
+        help="CSV files of a dataset and their dialect; may be repeated for one dataset",
+    )
 
     parser = argparse.ArgumentParser(prog="tapline")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for action in (_run, _profile, _poi, _merge, _correct, _rescore):
+    for action in (_run, _profile, _poi, _merge, _correct, _rescore, _ingest):
         name = action.__name__.lstrip("_")
         commands[name] = choices.add_parser(name, parents=[common], help=action.__doc__)
         commands[name].set_defaults(action=action)
     commands["run"].add_argument("--resume", action="store_true", help="go on after a stop")
+    commands["run"].add_argument(
+        "--append-rejects", action="store_true", help="keep the rejects of earlier runs"
+    )
+    commands["ingest"].add_argument("--separator", default=",")
+    commands["ingest"].add_argument("--encoding", default="utf-8")
     commands["poi"].add_argument("--radius", type=float, default=WALKING_RADIUS_M, help="metres")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options, exports = parser.parse_args(arguments), {}
+    for dataset, *export in options.export:
+        if dataset not in FILE_STEMS:
+            parser.error(f"--export expects one of {list(FILE_STEMS)}, not {dataset!r}")
+        exports.setdefault(dataset, []).append(Export(*export))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tapline").setLevel(logging.INFO)
-    spark = build_session()
-    inputs = Inputs(spark, options.input, dict(options.file))
-    report = options.action(inputs, Lakehouse(spark, options.output), options)
+    lake = Lakehouse(build_session(), options.output)
+    set_aside = files.join(lake.root, "set_aside")
+    inputs = Inputs(lake.spark, options.input, dict(options.file), exports, set_aside)
+    report = options.action(inputs, lake, options)
     if report is not None:
         report.show(100, truncate=False, vertical=len(report.columns) > 5)

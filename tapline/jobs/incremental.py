@@ -1,82 +1,79 @@
 """Keeping a lakehouse current between whole runs: new sales, corrected outlets, freed orphans.
 
-Every job here can be repeated after a stop. Sales are only ever appended, and only those that
-are not stored yet; the other tables are replaced by `Lakehouse.rewrite`.
+Nothing that arrives is lost, and the result is that of one run over all rows with the corrected
+master. Every job can be repeated, after a stop or by mistake: a delivery is known by its content
+and has its own batch in each table, and the other tables are replaced by `Lakehouse.rewrite`.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+from functools import reduce
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, Settings
-from tapline.operators.skew import split_hot
+from tapline.jobs.feature_store import INSERTED, KEPT, SALES, UPDATED, refresh_features
+from tapline.jobs.layers import ORDERS
+from tapline.jobs.ledger import Ledger, content_id
+from tapline.operators.skew import join_on_keys
 from tapline.plans import cleaning, features
 from tapline.plans.cleaning import OUTLET
+from tapline.session import run_concurrently
 from tapline.sources import schemas
-from tapline.sources.lakehouse import Lakehouse
+from tapline.sources.lakehouse import BATCH, Lakehouse, batch_of
 from tapline.sources.schemas import LINE_COLUMNS, LONG, TEXT, TIMESTAMP
-from tapline.sources.scratch import materialize
+from tapline.sources.scratch import materialize, materialize_only, scope
+
+log = logging.getLogger(__name__)
 
-SALES = ("silver", "transactions")
 OUTLETS = ("silver", "outlet_master")
+SEASONS = ("silver", "seasonality")
 QUARANTINE = ("rejected", "transactions")
-FEATURES = ("gold", "outlet_features")
-
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # The Silver outlets with the correction that last set each. Other readers see the usual columns.
 _CORRECTED_OUTLETS = schemas.schema_of(
     schemas.SILVER["outlet_master"], correction_id=LONG, corrected_at=TIMESTAMP, change_type=TEXT
 )
+_BATCHED_LINES = schemas.schema_of(schemas.SALES_LINE, **{BATCH: TEXT})
 
 
-def unstored_lines(lines: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Those of the distinct clean lines that the Silver sales lack, fixed in a stored table.
-
-    Only the stored months in which the lines fall are read. These are first cut down to the lines
-    in question, for which Spark needs no shuffle of them if it finds the delivery small.
-    """
-    lines = materialize(lines)
-    if not lake.exists(*SALES):
-        return lines
-    months_by_year = lines.groupBy("year").agg(F.collect_set("month")).collect()
-    is_touched = F.lit(False)
-    for year, months in months_by_year:
-        is_touched |= (F.col("year") == year) & F.col("month").isin(months)
-    known = lake.read(*SALES).where(is_touched).join(lines, list(LINE_COLUMNS), "left_semi")
-    return materialize(lines.join(known, list(LINE_COLUMNS), "left_anti"))
-
-
-def merge_sales(
-    delivery: DataFrame, outlets: DataFrame, lake: Lakehouse, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add a delivery's clean lines to the Silver sales unless they are there; returns the table."""
-    lines = cleaning.clean_sales(delivery, outlets, settings.cleaning).rows()
-    if lake.exists(*SALES):
-        lines = unstored_lines(lines, lake)
-    lake.append(lines, *SALES)
-    return lake.read(*SALES)
-
-
-def merge_sales_and_features(
-    delivery: DataFrame, outlets: DataFrame, lake: Lakehouse, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Merge a delivery and recompute the volume features of just the outlets that it changes.
+def merge_delivery(delivery: DataFrame, lake: Lakehouse, settings: Settings = DEFAULTS) -> None:
+    """Add a delivery of raw sales to a lakehouse that has its Silver outlets.
 
-    Returns the stored features, whose `change_type` says what this refresh did to each row. The
-    lines are added last: until then a repeat finds them new and refreshes their outlets again.
+    Its rows go to Bronze, its new clean lines to Silver, and all others to the quarantine, copies
+    of earlier rows included. The features of the outlets that it changes are recomputed. A delivery
+    that has been merged before changes nothing.
     """
-    added = unstored_lines(cleaning.clean_sales(delivery, outlets, settings.cleaning).rows(), lake)
-    earlier = lake.read_or_empty(*SALES, schemas.SALES_LINE)
-    history = split_hot(earlier.unionByName(added), OUTLET)
-    lake.finish_rewrite(*FEATURES)
-    if lake.exists(*FEATURES):
-        history = history.join(materialize(added.select(*OUTLET).distinct()), "left_semi")
-
-    fresh = features.volume_features(history)
-    stored = lake.read_or_empty(*FEATURES, fresh.schema)
-    refreshed = lake.rewrite(_upserted(stored, fresh, F.lit(True)), *FEATURES)
-    lake.append(added, *SALES)
-    return refreshed
+    ledger, rules = Ledger.of(lake), settings.cleaning
+    batch = f"{ledger.run}-{content_id(delivery)}"
+    if batch in ledger.deliveries:
+        log.info("this delivery has been merged before, as %s", batch)
+        return
+
+    def keep() -> None:
+        added = cleaning.kept_sales(tally, rules)
+        lake.append(added, *SALES, batch)
+        refresh_features(added, lake, ledger, settings.features, batch)
+
+    def reject() -> None:
+        rejects = cleaning.sales_rejects(tally, _seasons(lake), rules)
+        lake.quarantine(rejects, "transactions", append=True, batch_id=batch)
+
+    def count() -> None:
+        lake.append(features.monthly_orders(tally), *ORDERS, batch)
+        ledger.deliveries[batch] = cleaning.count_faulty_rows(tally, rules)
+
+    with scope(lake.spark):
+        lake.append(delivery, "bronze", "transactions", batch)
+        raw = lake.read("bronze", batch_of("transactions", batch), schemas.SALES_LINE)
+        outlets = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
+        own = materialize(cleaning.tally_sales(raw, outlets).drop("earlier_copies"))
+        seen = _seen_before(own, lake, ledger, batch).withColumn("earlier_copies", F.lit(1))
+        tally = join_on_keys(own, seen, LINE_COLUMNS, "left", null_safe=True)
+        tally = materialize(tally.fillna(0, "earlier_copies"))
+        run_concurrently(lake.spark, keep, reject, count)
+    ledger.save(lake)
 
 
 def apply_corrections(
@@ -84,43 +81,98 @@ def apply_corrections(
 ) -> DataFrame:
     """Upsert each outlet's latest valid correction into the Silver outlets, and return these.
 
-    The invalid corrections are quarantined. A correction that is older than the one that an
-    outlet already has changes nothing, so corrections may arrive in any order.
+    All corrections are added to Bronze, and the invalid ones to their quarantine. One that is older
+    than that which an outlet already has changes nothing, so they may arrive in any order.
     """
-    lake.quarantine(cleaning.correction_rejects(corrections, settings.cleaning), "corrections")
-    new, old = (F.struct(f"{row}.corrected_at", f"{row}.correction_id") for row in ("new", "old"))
+    ledger, batch = Ledger.of(lake), content_id(corrections)
     stored = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
-    winners = cleaning.winning_corrections(corrections, settings.cleaning)
-    return lake.rewrite(_upserted(stored, winners, new >= old), *OUTLETS)
-
-
-def replay_orphans(lake: Lakehouse) -> DataFrame:
+    if batch in ledger.corrections:
+        return stored
+    lake.append(corrections, "bronze", "corrections", batch)
+    raw = lake.read("bronze", batch_of("corrections", batch), schemas.CORRECTIONS)
+    rejects = cleaning.correction_rejects(raw, settings.cleaning)
+    lake.quarantine(rejects, "corrections", append=True, batch_id=batch)
+    winners = cleaning.winning_corrections(raw, settings.cleaning)
+    corrected = lake.rewrite(_corrected(stored, winners), *OUTLETS)
+    ledger.corrections.append(batch)
+    ledger.save(lake)
+    return corrected
+
+
+def replay_orphans(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Move to Silver the quarantined orphans whose outlet is now listed there, and return them.
 
-    The lines enter Silver before they leave the quarantine, so a stop in between loses none.
+    The lines enter Silver and their outlets' features before they leave the quarantine, so a stop
+    in between loses none. One whose distributor has no season stays there, as a warning.
     """
-    records = lake.read_for_update(*QUARANTINE, schemas.REJECTED["transactions"])
-    outlets = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
-    marked = materialize(cleaning.mark_listed(records, outlets))
     is_freed = (F.col("reject_reason") == cleaning.ORPHAN) & F.col("listed")
-    freed = marked.where(is_freed).select(*LINE_COLUMNS).distinct()
-    if not freed.isEmpty():
-        lake.append(unstored_lines(freed, lake), *SALES)
-        lake.rewrite(marked.where(~is_freed).drop("listed"), *QUARANTINE)
-    return freed
+    reason = F.when(is_freed, cleaning.UNKNOWN_DISTRIBUTOR).otherwise(F.col("reject_reason"))
+
+    def replay() -> DataFrame:
+        ledger, outlets = Ledger.of(lake), lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
+        records = cleaning.mark_listed(materialize(present_rejects(lake, ledger)), outlets)
+        records = materialize(cleaning.mark_rated(records, _seasons(lake)))
+        freed = materialize(records.where(is_freed).select(*LINE_COLUMNS).distinct())
+        names = records.where(is_freed).agg(F.collect_set("quarantine")).first()[0]
+        if names:
+            known = _stored_months(freed, lake).join(freed, list(LINE_COLUMNS), "left_semi")
+            lake.append(materialize(freed.join(known, list(LINE_COLUMNS), "left_anti")), *SALES)
+            refresh_features(freed, lake, ledger, settings.features, uuid4().hex)
+            ledger.save(lake)
+        left = records.where(~is_freed | ~F.col("rated")).withColumn("reject_reason", reason)
+        for name in names:
+            own = left.where(F.col("quarantine") == name)
+            lake.rewrite(own.select(*schemas.REJECTED["transactions"].names), "rejected", name)
+        return freed
+
+    return materialize_only(lake.spark, replay)
+
+
+def present_rejects(lake: Lakehouse, ledger: Ledger) -> DataFrame:
+    """The quarantine records of the present sales, each with the name of its `quarantine` batch."""
+    schema = schemas.REJECTED["transactions"]
+    batches = [
+        lake.read_for_update("rejected", name, schema).withColumn("quarantine", F.lit(name))
+        for name in ledger.sales_quarantines()
+    ]
+    return reduce(DataFrame.union, batches)
+
+
+def _seasons(lake: Lakehouse) -> DataFrame | None:
+    return lake.read(*SEASONS) if lake.exists(*SEASONS) else None
+
+
+def _stored_months(lines: DataFrame, lake: Lakehouse) -> DataFrame:
+    """The Silver sales of the months in which the lines fall, with their batch."""
+    dated = lines.where(F.col("year").between(1, 9999) & F.col("month").between(1, 12))
+    is_touched = F.lit(False)
+    for month, years in dated.groupBy("month").agg(F.collect_set("year")).collect():
+        is_touched |= (F.col("month") == month) & F.col("year").isin(years)
+    return lake.read_or_empty(*SALES, _BATCHED_LINES).where(is_touched)
 
 
-def _upserted(stored: DataFrame, changes: DataFrame, new_wins: Column) -> DataFrame:
-    """The stored outlets with the changes applied, and each row's `change_type`.
+def _seen_before(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str) -> DataFrame:
+    """Those of the lines whose first copy, from another batch, is in Silver or in the quarantine.
 
-    `new_wins` decides between the structs `new` and `old` where an outlet is in both tables.
+    Both are first cut down to the lines in question, without a shuffle if the delivery is small.
     """
+    earlier = _stored_months(lines, lake).where(F.col(BATCH) != batch).select(*LINE_COLUMNS)
+    if ledger.deliveries:
+        firsts = present_rejects(lake, ledger).where(F.col("reject_reason") != cleaning.EXACT_COPY)
+        earlier = earlier.union(firsts.select(*LINE_COLUMNS))
+    wanted = lines.select(*LINE_COLUMNS)
+    return join_on_keys(earlier, wanted, LINE_COLUMNS, "left_semi", null_safe=True).distinct()
+
+
+def _corrected(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored outlets with the newer corrections applied, and each row's `change_type`."""
     values = stored.drop(*OUTLET, "change_type").columns
     old = stored.select(*OUTLET, F.struct(*values).alias("old"))
-    new = changes.select(*OUTLET, F.struct(*values).alias("new"))
+    new = winners.select(*OUTLET, F.struct(*values).alias("new"))
+    made, had = (F.struct(f"{row}.corrected_at", f"{row}.correction_id") for row in ("new", "old"))
     change = (
         F.when(F.col("old").isNull(), INSERTED)
-        .when(F.col("new").isNotNull() & new_wins, UPDATED)
+        .when(F.col("new").isNotNull() & (made >= had), UPDATED)
         .otherwise(KEPT)
     )
     row = F.when(change == KEPT, F.col("old")).otherwise(F.col("new"))

@@ -2,15 +2,24 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
+from pathlib import PurePosixPath
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapline.config import DEFAULTS, Settings
+from tapline.jobs.feature_store import SALES, read_features, write_features
+from tapline.jobs.ledger import Ledger
 from tapline.operators.radius import PLACE
 from tapline.plans import audits, cleaning, features, potential
 from tapline.plans.places import WALKING_RADIUS_M, with_poi_counts
 from tapline.session import map_concurrently, run_concurrently
 from tapline.sources import csv_files
+from tapline.sources.csv_records import Export
 from tapline.sources.inputs import CORE_DATASETS, Inputs
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.schemas import SALES_LINE
@@ -21,13 +30,15 @@ log = logging.getLogger(__name__)
 GOLD = "outlet_gold"
 PREDICTIONS = "predictions"
 HIGH_FREQUENCY = "high_frequency"
+ORDERS = ("silver", "monthly_orders")
 QUARANTINED_DATASETS = ("transactions", "outlet_master", "coordinates", "seasonality")
 
 
 def build_bronze(inputs: Inputs, lake: Lakehouse, datasets: Sequence[str] = CORE_DATASETS) -> None:
-    """Copy the inputs, uncleaned, into Parquet. Nothing is written if one of them is absent.
+    """Copy the inputs, uncleaned and with all their columns, into Parquet.
 
-    CSV lines with too many fields are kept in the layer `set_aside`.
+    Nothing is written if one of them is absent. CSV records with too many fields are kept in the
+    layer `set_aside`.
     """
     is_csv = {dataset: inputs.is_csv(dataset) for dataset in datasets}
 
@@ -35,22 +46,48 @@ def build_bronze(inputs: Inputs, lake: Lakehouse, datasets: Sequence[str] = CORE
         if is_csv[dataset]:
             _load_scanned(inputs.scan_csv(dataset), lake, dataset)
         else:
-            lake.write(inputs.read(dataset), "bronze", dataset)
+            lake.write(inputs.read_as_delivered(dataset), "bronze", dataset)
 
     map_concurrently(lake.spark, load, datasets)
 
 
+def load_sales_exports(exports: Sequence[Export], lake: Lakehouse) -> DataFrame:
+    """Load sales exports of any dialects and columns as one Bronze table, with `export_name`.
+
+    That is the name, without `.csv`, of a row's file or of the folder whose part that file is.
+    """
+    stem = F.regexp_extract("file_path", r"([^/]+)(?:\.csv(?:/|\z)|(?<!\.csv)\z)", 1)
+    name = F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))).alias("export_name")
+    scanned = csv_files.scan_exports(lake.spark, exports, SALES_LINE, reserved=["export_name"])
+    return _load_scanned(scanned, lake, "transactions", name)
+
+
+def load_any_csv(export: Export, lake: Lakehouse) -> DataFrame:
+    """Load a headed CSV as the Bronze table of its name, typing each column by all its values."""
+    scanned = csv_files.scan_exports(lake.spark, [export], StructType())
+    name = PurePosixPath(export.path).stem
+    return _load_scanned(csv_files.with_inferred_types(scanned), lake, name)
+
+
+def scan_sales_files(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None
+) -> DataFrame:
+    """A `csv_files.scan_exports` of plain sales files: one sale a line, with finite amounts."""
+    strictly = {"multiline": False, "keep_infinities": False}
+    return csv_files.scan_exports(
+        spark, [Export(folder)], SALES_LINE, reserved=["file_name"], only=only, **strictly
+    )
+
+
 def load_sales_files(folder: str, lake: Lakehouse) -> DataFrame:
-    """Load all the CSV files below the folder, each of the seven line columns, as Bronze sales."""
-    reader = lake.spark.read.option("recursiveFileLookup", "true")
-    scanned = csv_files.scan_deliveries(reader, folder, SALES_LINE)
-    return _load_scanned(scanned, lake, "transactions")
+    """Load all the plain sales files below the folder as Bronze sales."""
+    return _load_scanned(scan_sales_files(lake.spark, folder), lake, "transactions")
 
 
-def _load_scanned(scanned: DataFrame, lake: Lakehouse, dataset: str) -> DataFrame:
+def _load_scanned(scanned: DataFrame, lake: Lakehouse, dataset: str, *more: Column) -> DataFrame:
     """Store the parsed rows. The files are read again only if they have lines to set aside."""
     counted, count_set_aside = csv_files.counting_set_aside(scanned)
-    stored = lake.write(csv_files.parsed_rows(counted), "bronze", dataset)
+    stored = lake.write(csv_files.parsed_rows(counted, *more), "bronze", dataset)
     if count_set_aside() or lake.exists("set_aside", dataset):
         lake.write(csv_files.lines_set_aside(scanned), "set_aside", dataset)
     return stored
@@ -61,8 +98,12 @@ def build_silver(
     lake: Lakehouse,
     settings: Settings = DEFAULTS,
     append_rejects: bool = False,
+    run_id: str | None = None,
 ) -> None:
-    """Write the five Silver tables, the four quarantines and the high-frequency review list."""
+    """Write the five Silver tables, the four quarantines and the high-frequency review list.
+
+    Appended rejects are filed under `run_id`, so a repeat of the same run logs none twice.
+    """
     rules = settings.cleaning
     transactions, master, coordinates, seasonality, calendar = map(raw, CORE_DATASETS)
 
@@ -70,20 +111,20 @@ def build_silver(
         return lake.write(rows, "silver", name)
 
     def reject(rows: DataFrame, name: str) -> None:
-        lake.quarantine(rows, name, append_rejects)
+        lake.quarantine(rows, name, append_rejects, run_id)
 
     def from_master() -> None:
         outlets = keep(cleaning.clean_outlets(master, rules), "outlet_master")
         unlocated = audits.outlets_without_location(outlets, locations)
+        tables = transactions, outlets, seasons
         run_concurrently(
             lake.spark,
-            lambda: write_sales(transactions, outlets, seasons, lake, settings, append_rejects),
+            lambda: write_sales(*tables, lake, settings, append_rejects, run_id),
             lambda: log.info("clean outlets without a location: %d", unlocated.count()),
         )
 
     locations = cleaning.clean_locations(coordinates, rules)
     seasons = cleaning.clean_seasons(seasonality, rules)
-    for_review = cleaning.high_frequency_orders(transactions, rules)
     run_concurrently(
         lake.spark,
         from_master,
@@ -93,7 +134,6 @@ def build_silver(
         lambda: reject(cleaning.outlet_rejects(master, rules), "outlet_master"),
         lambda: reject(cleaning.location_rejects(coordinates, rules), "coordinates"),
         lambda: reject(cleaning.season_rejects(seasonality, rules), "seasonality"),
-        lambda: lake.quarantine(for_review, HIGH_FREQUENCY),
     )
 
 
@@ -104,26 +144,48 @@ def write_sales(
     lake: Lakehouse,
     settings: Settings = DEFAULTS,
     append_rejects: bool = False,
+    run_id: str | None = None,
 ) -> None:
-    """Write the Silver sales and their quarantine, both from one shuffle of the raw rows."""
+    """Write all that follows from the raw sales, from one probe and one shuffle of them.
 
-    def keep() -> None:
-        lake.write(cleaning.kept_sales(tally, settings.cleaning), "silver", "transactions")
+    That is Silver, its quarantine, the review list, and each outlet's order counts and features.
+    The ledger starts afresh.
+    """
+    ledger, rules = Ledger(run_id or uuid4().hex), settings.cleaning
 
     def reject() -> None:
-        rejects = cleaning.sales_rejects(tally, seasons, settings.cleaning)
-        lake.quarantine(rejects, "transactions", append_rejects)
-
-    with cached(cleaning.tally_sales(transactions, outlets)) as tally:
-        run_concurrently(lake.spark, keep, reject)
+        rejects = cleaning.sales_rejects(tally.rows(), seasons, rules)
+        lake.quarantine(rejects, "transactions", append_rejects, ledger.run)
+
+    def list_for_review() -> None:
+        frequent = partial(cleaning.high_frequency_orders, settings=rules, copies="copies")
+        lake.quarantine(tally.map(frequent).rows(), HIGH_FREQUENCY)
+
+    with ExitStack() as caches:
+        tally = cleaning.tally_by_outlet(transactions, outlets)
+        tally = tally.map(lambda part: caches.enter_context(cached(part)))
+        # This fills the cache, whose layout by outlet the following steps can then rely on.
+        ledger.deliveries[ledger.run] = cleaning.count_faulty_rows(tally.rows(), rules)
+        kept = tally.map(partial(cleaning.kept_sales, settings=rules))
+        run_concurrently(
+            lake.spark,
+            lambda: write_features(kept, lake, ledger, settings.features, ledger.run),
+            lambda: lake.write(kept.rows(), *SALES),
+            lambda: lake.write(tally.map(features.monthly_orders).rows(), *ORDERS),
+            reject,
+            list_for_review,
+        )
+    ledger.save(lake)
 
 
 def build_gold(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the Gold feature table from the stored Bronze and Silver tables."""
-    lines, outlets = lake.read("silver", "transactions"), lake.read("silver", "outlet_master")
-    locations, seasons = lake.read("silver", "coordinates"), lake.read("silver", "seasonality")
-    transactions = lake.read("bronze", "transactions")
-    own = features.own_features(lines, transactions, outlets, locations, settings.features)
+    """Write the Gold table from the stored features, order counts and small Silver tables."""
+    outlets, locations, seasons = (
+        lake.read("silver", name) for name in ("outlet_master", "coordinates", "seasonality")
+    )
+    history = read_features(lake, settings.features)
+    reorders = features.monthly_reorders(lake.read(*ORDERS), "copies")
+    own = features.own_features(history, reorders, outlets, locations, settings.features)
     return lake.write(features.gold_table(own, locations, seasons, settings.features), "gold", GOLD)
 
 

@@ -2,13 +2,16 @@
 
 import logging
 from functools import partial
+from uuid import uuid4
 
 from tapline.config import DEFAULTS, Settings
 from tapline.jobs import layers
+from tapline.jobs.feature_store import FEATURES
 from tapline.sources import files
 from tapline.sources.inputs import CORE_DATASETS, Inputs
-from tapline.sources.lakehouse import Lakehouse
-from tapline.sources.template import find_template
+from tapline.sources.lakehouse import Lakehouse, batch_of
+from tapline.sources.scratch import scope
+from tapline.sources.template import TEMPLATE_NAMES, find_template
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,9 @@ STAGE_OUTPUTS = {
     "predictions": [("output", layers.PREDICTIONS)],
 }
 
+# What a stage stores only for the later ones.
+WORKING_TABLES = {"silver": [FEATURES, layers.ORDERS]}
+
 
 def run(
     inputs: Inputs,
@@ -31,12 +37,14 @@ def run(
     template_folder: str | None = None,
     resume: bool = False,
     stop_after: str = "predictions",
+    append_rejects: bool = False,
 ) -> list[str]:
     """Run the stages up to `stop_after`, and return the names of those that ran.
 
-    A run replaces all outputs. With `resume`, it goes on from where the last run on this lakehouse
-    stopped, provided that had the same inputs and settings. If `template_folder` holds a delivery
-    template, only its outlets are delivered, in its order.
+    A run replaces all outputs; with `append_rejects`, it adds to the four quarantines instead.
+    With `resume`, it goes on from where the last run on this lakehouse stopped, provided that had
+    the same settings and no input file has changed. If `template_folder` holds a delivery template,
+    only its outlets are delivered, in its order.
     """
     if stop_after not in STAGE_OUTPUTS:
         raise ValueError(f"stop_after must be one of {list(STAGE_OUTPUTS)}, not {stop_after!r}")
@@ -45,22 +53,25 @@ def run(
         template = find_template(lake.spark, template_folder) if template_folder else None
         layers.build_predictions(lake, settings, template)
 
+    templates = [files.join(template_folder, name) for name in TEMPLATE_NAMES if template_folder]
+    versions = [*map(inputs.version, CORE_DATASETS), files.version(lake.spark, templates)]
+    progress = _Progress(lake, repr((versions, settings)), resume, append_rejects)
+    done = progress.finished_stages()
+    progress.record(done)
+
+    raw, run_id = partial(lake.read, "bronze"), progress.run_id
     stages = {
         "bronze": partial(layers.build_bronze, inputs, lake),
-        "silver": partial(layers.build_silver, partial(lake.read, "bronze"), lake, settings),
+        "silver": partial(layers.build_silver, raw, lake, settings, append_rejects, run_id),
         "gold": partial(layers.build_gold, lake, settings),
         "predictions": deliver,
     }
-    sources = [inputs.path(dataset) for dataset in CORE_DATASETS]
-    progress = _Progress(lake, repr((sources, template_folder, settings)))
-    done = progress.finished_stages() if resume else []
-    progress.record(done)
-
     names = list(stages)
     to_run = names[len(done) : names.index(stop_after) + 1]
     for name in to_run:
         log.info("stage %s", name)
-        stages[name]()
+        with scope(lake.spark):
+            stages[name]()
         done.append(name)
         progress.record(done)
     return to_run
@@ -72,24 +83,29 @@ class _Progress:
     The tables alone cannot tell: a complete one may be left from an earlier run on other inputs.
     """
 
-    def __init__(self, lake: Lakehouse, run_description: str) -> None:
-        self._lake, self._description = lake, run_description
+    def __init__(self, lake: Lakehouse, description: str, resume: bool, appends: bool) -> None:
+        self._lake, self._description, self._appends = lake, f"{description} {appends}", appends
         self._path = files.join(lake.root, "_progress")
+        earlier, *lines = files.read_note(lake.spark, self._path).split("\n")
+        goes_on = resume and earlier == self._description and lines
+        self.run_id, *self._noted = lines if goes_on else [uuid4().hex]
 
     def record(self, stages: list[str]) -> None:
-        files.write_note(self._lake.spark, self._path, "\n".join([self._description, *stages]))
+        lines = [self._description, self.run_id, *stages]
+        files.write_note(self._lake.spark, self._path, "\n".join(lines))
 
     def finished_stages(self) -> list[str]:
         """The leading stages that are noted as finished and whose tables are all still whole."""
-        description, *noted = files.read_note(self._lake.spark, self._path).split("\n")
         finished = []
-        if description == self._description:
-            for stage, outputs in STAGE_OUTPUTS.items():
-                if stage not in noted or not all(self._is_whole(*table) for table in outputs):
-                    break
-                finished.append(stage)
+        for stage, outputs in STAGE_OUTPUTS.items():
+            tables = [*outputs, *WORKING_TABLES.get(stage, [])]
+            if stage not in self._noted or not all(self._is_whole(*table) for table in tables):
+                break
+            finished.append(stage)
         return finished
 
     def _is_whole(self, layer: str, name: str) -> bool:
+        if layer == "rejected" and self._appends and name in layers.QUARANTINED_DATASETS:
+            name = batch_of(name, self.run_id)
         was_not_needed = layer == "rejected" and not self._lake.exists(layer, name)
         return was_not_needed or self._lake.is_complete(layer, name)

@@ -5,14 +5,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tapline.functions.parsing import finite_or_null
 from tapline.jobs import layers
+from tapline.jobs.incremental import present_rejects
+from tapline.jobs.ledger import Ledger
 from tapline.jobs.potential_run import STAGE_OUTPUTS
 from tapline.operators.aggregates import Quantiles, summarize
 from tapline.plans import cleaning
 from tapline.plans.potential import POTENTIAL
+from tapline.sources.csv_files import column_named
 from tapline.sources.inputs import CORE_DATASETS, FILE_STEMS
 from tapline.sources.lakehouse import Lakehouse
+from tapline.sources.schemas import TEXT
 from tapline.sources.scratch import materialize
 
 
@@ -38,25 +44,38 @@ def stored_outputs(lake: Lakehouse) -> DataFrame:
     return row_counts(tables, ["layer", "dataset"])
 
 
+def column_report(rows: DataFrame, dataset: str) -> DataFrame:
+    """Per column of a stored table: its place and type, its nulls, text length and finite range."""
+    entries = []
+    for position, column in enumerate(rows.schema, start=1):
+        values, kind = column_named(column.name), column.dataType
+        characters = F.zeroifnull(F.sum(F.length(values))) if kind == TEXT else F.lit(None)
+        number = (values if isinstance(kind, NumericType) else F.lit(None)).cast("double")
+        entries.append(
+            F.struct(
+                F.lit(dataset).alias("dataset"),
+                F.lit(column.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(kind.simpleString()).alias("stored_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(values.isNull()).alias("null_count"),
+                characters.cast("long").alias("char_count"),
+                F.min(finite_or_null(number)).alias("min_value"),
+                F.max(finite_or_null(number)).alias("max_value"),
+            )
+        )
+    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
 def bronze_columns(lake: Lakehouse, datasets: Sequence[str] = CORE_DATASETS) -> DataFrame:
     """What arrived in Bronze: the rows, nulls and length of text of each input and column."""
 
     def describe(dataset: str) -> DataFrame:
-        rows = lake.read("bronze", dataset)
-        entries = []
-        for name, kind in rows.dtypes:
-            characters = F.zeroifnull(F.sum(F.length(name))) if kind == "string" else F.lit(None)
-            entries.append(
-                F.struct(
-                    F.lit(FILE_STEMS[dataset]).alias("dataset"),
-                    F.lit(name).alias("column_name"),
-                    F.count("*").alias("row_count"),
-                    F.lit(len(rows.columns)).alias("column_count"),
-                    F.count_if(F.col(name).isNull()).alias("null_count"),
-                    characters.cast("long").alias("char_count"),
-                )
-            )
-        return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+        rows = lake.read_as_delivered(dataset)
+        n_columns = F.lit(len(rows.columns)).alias("column_count")
+        return column_report(rows, FILE_STEMS[dataset]).select(
+            "dataset", "column_name", "row_count", n_columns, "null_count", "char_count"
+        )
 
     return _stacked(map(describe, datasets))
 
@@ -83,13 +102,34 @@ def rule_failures(raw: Callable[[str], DataFrame], lake: Lakehouse) -> DataFrame
     return _stacked(map(count_failures, layers.QUARANTINED_DATASETS))
 
 
+def quarantine_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The records under each reason at the times of two stored results of `rule_failures`."""
+    keys = ["source_dataset", "reject_reason"]
+    earlier = before.select(*keys, F.col("failed_rows").alias("rows_before"))
+    later = after.select(*keys, F.col("failed_rows").alias("rows_after"), "clean_rows")
+    return earlier.join(later, keys)
+
+
+def refreshed_outlets(lake: Lakehouse, previous: DataFrame) -> DataFrame:
+    """Each stored prediction beside the previous one, its `gold_rows` count and its features."""
+    gold = lake.read("gold", layers.GOLD).drop("latitude", "longitude")
+    values = [F.first(name).alias(name) for name in gold.drop("outlet_id").columns]
+    per_outlet = gold.groupBy("outlet_id").agg(F.count("*").alias("gold_rows"), *values)
+    earlier = previous.select("outlet_id", F.col(POTENTIAL).alias("previous_liters"))
+    both = lake.read("output", layers.PREDICTIONS).join(earlier, "outlet_id", "left")
+    return both.join(per_outlet, "outlet_id").select(
+        "row_id", "outlet_id", "previous_liters", POTENTIAL, *per_outlet.columns[1:]
+    )
+
+
 def run_summary(lake: Lakehouse) -> DataFrame:
     """One row that closes a run: rows in, lost and kept per stage, and the delivered potential.
 
-    A raw row is either kept, an orphan, or quarantined by a row rule. The last are the remainder,
-    as the quarantine holds a record per broken rule rather than per row.
+    A raw row is either kept, an orphan, or quarantined by a row rule. Each kind is counted on its
+    own, the last when its delivery was cleaned, so the three add up only if no row has been lost.
     """
-    rejects, gold = lake.read("rejected", "transactions"), lake.read("gold", layers.GOLD)
+    ledger = Ledger.of(lake)
+    rejects, gold = present_rejects(lake, ledger), lake.read("gold", layers.GOLD)
     with_history = gold.where(F.col("jan_count").isNotNull()).select("outlet_id").distinct()
     sizes = {
         "raw_lines": lake.read("bronze", "transactions"),
@@ -109,7 +149,7 @@ def run_summary(lake: Lakehouse) -> DataFrame:
         F.max(POTENTIAL).alias("max_potential"),
     )
     counted = delivered.select(*[_size(rows).alias(name) for name, rows in sizes.items()], "*")
-    quarantined = F.col("raw_lines") - F.col("orphan_lines") - F.col("clean_lines")
+    quarantined = F.lit(sum(ledger.deliveries.values())).cast("long")
     return counted.select("raw_lines", quarantined.alias("quarantined_lines"), *counted.columns[1:])
 
 

@@ -28,6 +28,7 @@ ORDER_KEYS = ("outlet_id", "year", "month", "sku_id")
 NULL_FIELD = "null_mandatory_field"
 BAD_OUTLET_ID = "bad_outlet_id_format"
 DUPLICATE_OUTLET = "duplicate_outlet"
+EXACT_COPY = "exact_copy_duplicate"
 ORPHAN = "outlet_id_not_in_master"
 UNKNOWN_DISTRIBUTOR = "distributor_not_in_seasonality"
 
@@ -78,17 +79,35 @@ def clean_sales(
 def tally_sales(transactions: DataFrame, outlets: DataFrame) -> DataFrame:
     """Each distinct raw line with its number of `copies`, and whether its outlet is `listed`.
 
-    The kept lines and the rejects both follow from this table without another pass over the
-    input. `earlier_copies` is for feeds that arrive in parts; here it is 0.
+    The kept lines, the rejects and the order counts all follow from this table without another
+    pass over the input. `earlier_copies` is for feeds that arrive in parts; here it is 0.
     """
+    return tally_by_outlet(transactions, outlets).rows()
+
+
+def tally_by_outlet(transactions: DataFrame, outlets: DataFrame) -> KeySplit:
+    """The tally split by outlet, so that aggregates per outlet need no further probe or shuffle."""
     lines = split_hot(raw_lines(transactions), OUTLET).clustered().map(_count_copies)
-    return mark_listed(lines, outlets)
+    return _with_listed(lines, outlets)
 
 
-def mark_listed(lines: DataFrame | KeySplit, outlets: DataFrame) -> DataFrame:
+def mark_listed(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """The lines with `listed`: whether their outlet is among the clean ones."""
-    flags = outlets.select(*OUTLET, F.lit(True).alias("listed"))
-    return split_hot(lines, OUTLET).join(flags, "left").rows().fillna(False, "listed")
+    return _with_listed(split_hot(lines, OUTLET), outlets).rows()
+
+
+def mark_rated(lines: DataFrame, seasons: DataFrame | None) -> DataFrame:
+    """The lines with `rated`: whether their distributor has a clean season, if these are given."""
+    if seasons is None:
+        return lines.withColumn("rated", F.lit(True))
+    rated = seasons.select("distributor_id", F.lit(True).alias("rated")).distinct()
+    return small_lookup_join(lines, rated, ["distributor_id"]).fillna(False, "rated")
+
+
+def count_faulty_rows(tally: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning) -> int:
+    """The raw rows of a tally that break a line rule or are a surplus copy, each counted once."""
+    has_good_copy = ~checks.breaks_any(line_rules(settings)) & (F.col("earlier_copies") == 0)
+    return tally.agg(F.sum(F.col("copies") - has_good_copy.cast("long"))).first()[0] or 0
 
 
 def kept_sales(tally: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning) -> DataFrame:
@@ -107,15 +126,11 @@ def sales_rejects(
     """
     rules = _row_rules(settings)
     is_valid = ~checks.breaks_any(rules)
-    is_suspect = _has_row_fault(settings) | ~F.col("listed")
-    rules.append(Rule(ORPHAN, is_valid & ~F.col("listed")))
-    if seasons is not None:
-        rated = seasons.select("distributor_id", F.lit(True).alias("rated")).distinct()
-        tally = small_lookup_join(tally, rated, ["distributor_id"])
-        is_unrated = F.col("rated").isNull()
-        is_suspect |= is_unrated
-        rules.append(Rule(UNKNOWN_DISTRIBUTOR, is_valid & F.col("listed") & is_unrated))
-    suspects = _raw_rows(tally.where(is_suspect))
+    is_listed, is_rated = F.col("listed"), F.col("rated")
+    rules.append(Rule(ORPHAN, is_valid & ~is_listed))
+    rules.append(Rule(UNKNOWN_DISTRIBUTOR, is_valid & is_listed & ~is_rated))
+    is_suspect = _has_row_fault(settings) | ~is_listed | ~is_rated
+    suspects = _raw_rows(mark_rated(tally, seasons).where(is_suspect))
     return checks.reject_log(suspects, rules, "transactions", LINE_COLUMNS)
 
 
@@ -128,6 +143,11 @@ def rejected_lines(
     return rejected.select(*LINE_COLUMNS, "reasons")
 
 
+def _with_listed(lines: KeySplit, outlets: DataFrame) -> KeySplit:
+    flags = outlets.select(*OUTLET, F.lit(True).alias("listed"))
+    return lines.join(flags, "left").map(lambda part: part.fillna(False, "listed"))
+
+
 def _count_copies(lines: DataFrame) -> DataFrame:
     counted = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
     return counted.withColumn("earlier_copies", F.lit(0))
@@ -146,15 +166,20 @@ def _row_rules(settings: CleaningSettings) -> list[Rule]:
     """The line rules, and the rule against all but the first of equal rows."""
     completeness, *value_rules = line_rules(settings)
     is_surplus = F.col("earlier_copies") + F.col("copy") > 1
-    return [completeness, Rule("exact_copy_duplicate", is_surplus), *value_rules]
+    return [completeness, Rule(EXACT_COPY, is_surplus), *value_rules]
 
 
 def high_frequency_orders(
-    transactions: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning
+    transactions: DataFrame,
+    settings: CleaningSettings = DEFAULTS.cleaning,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Outlets that ordered one product suspiciously often in a month, counted on the raw rows."""
+    """Outlets that ordered one product suspiciously often in a month, counted on the raw rows.
+
+    `copies` names a column that says for how many raw rows each row stands.
+    """
     orders = transactions.dropna(subset=ORDER_KEYS).groupBy(*ORDER_KEYS)
-    counts = orders.agg(F.count("*").alias("order_count"))
+    counts = orders.agg(F.sum(copies or F.lit(1)).alias("order_count"))
     return counts.where(F.col("order_count") > settings.max_monthly_orders)
 
 

@@ -8,8 +8,9 @@ The features come in groups of measures, so that any choice of them is one aggre
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapline.config import DEFAULTS, FeatureSettings
 from tapline.functions.lookups import lookup
@@ -25,6 +26,7 @@ from tapline.operators.aggregates import (
 from tapline.operators.ordering import latest_per_key
 from tapline.operators.skew import KeySplit, lookup_join, small_lookup_join, split_hot
 from tapline.plans.cleaning import OUTLET
+from tapline.sources.schemas import SALES_LINE, no_rows
 from tapline.sources.scratch import materialize
 
 Sales = DataFrame | KeySplit
@@ -114,10 +116,18 @@ def focus_sku_features(sales: Sales, settings: FeatureSettings = DEFAULTS.featur
     return features.where(F.col("sku06_total_vol").isNotNull())
 
 
-def monthly_reorders(transactions: DataFrame) -> DataFrame:
-    """Orders per active month of each outlet. Raw rows count: a faulty line was still an order."""
+def monthly_orders(tally: DataFrame) -> DataFrame:
+    """The raw rows of each outlet and month in a tally, as `copies`."""
+    return tally.groupBy(*OUTLET, "year", "month").agg(F.sum("copies").alias("copies")).dropna()
+
+
+def monthly_reorders(transactions: DataFrame, copies: str | None = None) -> DataFrame:
+    """Orders per active month of each outlet. Raw rows count: a faulty line was still an order.
+
+    `copies` names a column that says for how many raw rows each row stands.
+    """
     dated = transactions.dropna(subset=["outlet_id", "year", "month"])
-    reorders = F.count("*") / F.count_distinct("year", "month")
+    reorders = F.sum(copies or F.lit(1)) / F.count_distinct("year", "month")
     return dated.groupBy(*OUTLET).agg(reorders.alias("avg_monthly_reorders"))
 
 
@@ -213,27 +223,32 @@ def focus_sku_peer_gap(
     return compared.drop("peer_weight").withColumnRenamed("sku06_peer_median", "peer_median")
 
 
+def sales_history(
+    sales: Sales, settings: FeatureSettings = DEFAULTS.features, more: Sequence[Measure] = ()
+) -> DataFrame:
+    """All features that an outlet has from its own sales lines, from one aggregation."""
+    by_settings = [*target_month_measures(settings), *focus_sku_measures(settings)]
+    return volume_features(sales, *by_settings, MAIN_DISTRIBUTOR, *more)
+
+
+def history_columns(spark: SparkSession, settings: FeatureSettings) -> StructType:
+    """The columns of `sales_history` under the settings."""
+    return sales_history(KeySplit(OUTLET, no_rows(spark, SALES_LINE)), settings).schema
+
+
 def own_features(
-    sales: Sales,
-    transactions: DataFrame,
+    history: DataFrame,
+    reorders: DataFrame,
     outlets: DataFrame,
     locations: DataFrame,
     settings: FeatureSettings = DEFAULTS.features,
-    more: Sequence[Measure] = (),
 ) -> DataFrame:
     """The features that need neither peers nor seasons, one row per clean outlet with sales.
 
-    The sales are aggregated once. They may still hold orphans, which drop out afterwards.
+    The `sales_history` may still hold orphans, which drop out here.
     """
-    history = volume_features(
-        sales,
-        *target_month_measures(settings),
-        *focus_sku_measures(settings),
-        MAIN_DISTRIBUTOR,
-        *more,
-    )
     described = with_outlet_attributes(history, with_capacity(outlets, settings), locations)
-    complete = described.join(monthly_reorders(transactions), "outlet_id", "left")
+    complete = described.join(reorders, "outlet_id", "left")
     return complete.fillna(1.0, "avg_monthly_reorders")
 
 

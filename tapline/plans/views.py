@@ -71,8 +71,10 @@ class Views:
 
     def features_with(self, more: Sequence[Measure]) -> DataFrame:
         """The features and further measures of the lines, all from one aggregation."""
-        tables = self.valid_sales, self.raw("transactions"), self.outlets, self.locations
-        return features.own_features(*tables, self.settings.features, more)
+        settings = self.settings.features
+        history = features.sales_history(self.valid_sales, settings, more)
+        reorders = features.monthly_reorders(self.raw("transactions"))
+        return features.own_features(history, reorders, self.outlets, self.locations, settings)
 
     @cached_property
     def gold(self) -> DataFrame:

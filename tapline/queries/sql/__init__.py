@@ -14,9 +14,12 @@ def definitions() -> dict[str, str]:
     return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in found}
 
 
-def standalone(text: str) -> str:
-    """The SQL text preceded by the definitions that it needs, so that it runs on the raw inputs."""
-    known, needed = definitions(), {}
+def standalone(text: str, **replaced: str) -> str:
+    """The SQL text preceded by the definitions that it needs, so that it runs on the raw inputs.
+
+    Tables can be `replaced` by standalone statements, to state a result over other inputs.
+    """
+    known, needed = definitions(), dict(replaced)
 
     def include_sources_of(sql: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):

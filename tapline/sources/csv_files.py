@@ -1,14 +1,16 @@
 """Headed CSV: messy deliveries coming in, and faithful exports going out."""
 
-from collections.abc import Callable, Mapping
+import csv
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from tapline.functions import parsing
-from tapline.sources.schemas import TEXT, schema_of
+from tapline.sources.csv_records import Export, read_records
+from tapline.sources.schemas import OPTIONAL_COLUMNS, TEXT, no_rows, schema_of
 
 SET_ASIDE = "set_aside_line"
 
@@ -21,39 +23,66 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+# Other headings under which a declared column is delivered, in lower case.
+HEADING_ALIASES = {"date": "holiday_date"}
+
 # With a null marker that no value equals, the reader tells an absent field from a quoted empty one.
 _UNUSED_NULL_MARKER = "\uffff<null>\uffff"
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*")++'
 
 
-def scan_deliveries(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: StructType,
-    keep_infinities: bool = False,
+def scan_exports(
+    spark: SparkSession,
+    exports: Sequence[Export],
+    declared: StructType,
+    multiline: bool = True,
+    keep_infinities: bool = True,
+    reserved: Sequence[str] = (),
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every data line of the delivered files, typed by position, as a batch or as a stream.
-
-    Null tokens, unreadable numbers and missing trailing fields become null. A line with too many
-    fields cannot be trusted: its text is given in `set_aside_line`, which is null for the others.
-    `file_path` tells where each line came from.
+    """Every record of the exports as a typed `row`, by the headings of its own file.
+
+    Headings match declared columns in any case and order, and a file that lacks one is an error.
+    Other columns follow as text, null in the files without them; a heading that is repeated or
+    `reserved` gets its position added. Null tokens, unreadable numbers and missing trailing fields
+    become null. A record with too many fields cannot be trusted: its text is given in
+    `set_aside_line`, which is null for the others. `file_path` tells where each came from. See
+    `read_records` for `multiline` and `only`.
     """
-    as_text = schema_of(**dict.fromkeys([*schema.names, SET_ASIDE], TEXT))
-    lines = reader.options(**DIALECT).csv(path, as_text, columnNameOfCorruptRecord=SET_ASIDE)
-    return lines.select(
-        *[_typed(column_named(c.name), c.dataType, keep_infinities).alias(c.name) for c in schema],
-        F.when(_has_surplus_fields(schema), F.col(SET_ASIDE)).alias(SET_ASIDE),
-        F.col("_metadata.file_path"),
-    )
-
-
-def parsed_rows(scanned: DataFrame) -> DataFrame:
-    """The usable rows of `scan_deliveries`."""
-    return scanned.where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE, "file_path")
+    groups = [
+        (export, _column_names(header, export, declared, reserved), records)
+        for export in exports
+        for header, records in read_records(spark, export, multiline, only)
+    ]
+    if not groups:
+        return no_rows(spark, schema_of(row=declared, **{SET_ASIDE: TEXT}, file_path=TEXT))
+    delivered = {name.lower(): name for _, names, _ in groups for name in names}
+    columns = {c.name: c.dataType for c in declared if c.name in delivered}
+    columns |= {name: TEXT for name in delivered.values() if name not in columns}
+
+    def parse(export: Export, names: list[str], records: DataFrame) -> DataFrame:
+        fields = {name.lower(): f"field_{position}" for position, name in enumerate(names)}
+        as_text = ", ".join(f"{field} string" for field in fields.values())
+        split = F.from_csv("record", as_text, {**DIALECT, "sep": export.separator})
+        texts = {name: F.col("fields")[field] for name, field in fields.items()}
+        values = [
+            _typed(texts.get(name.lower(), F.lit("")), kind, keep_infinities).alias(name)
+            for name, kind in columns.items()
+        ]
+        set_aside = F.when(_has_more_fields(export.separator, len(names)), F.col("record"))
+        return records.withColumn("fields", split).select(
+            F.struct(*values).alias("row"), set_aside.alias(SET_ASIDE), "file_path"
+        )
+
+    return reduce(DataFrame.union, (parse(*group) for group in groups))
+
+
+def parsed_rows(scanned: DataFrame, *more: Column) -> DataFrame:
+    """The usable rows of `scan_exports`, and any further columns made from their `file_path`."""
+    return scanned.where(F.col(SET_ASIDE).isNull()).select("row.*", *more)
 
 
 def lines_set_aside(scanned: DataFrame) -> DataFrame:
-    """The lines of `scan_deliveries` that have too many fields, with their files."""
+    """The records of `scan_exports` that have too many fields, with their files."""
     return scanned.where(F.col(SET_ASIDE).isNotNull()).select("file_path", SET_ASIDE)
 
 
@@ -64,27 +93,43 @@ def counting_set_aside(scanned: DataFrame) -> tuple[DataFrame, Callable[[], int]
 
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """A file's fields as text, under the names in its header."""
+    """A small file's fields as text, in file order, under the names in its header."""
     return spark.read.options(**DIALECT).csv(path, multiLine=True)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """An ad hoc file, in which a column is numeric if all its values other than null tokens are."""
-    rows = read_untyped(spark, path)
-    texts = [parsing.null_if_token(column_named(name)) for name in rows.columns]
-    readings = [(parsing.parse_integer(t, "long"), parsing.parse_double(t), t) for t in texts]
-    readable = rows.agg(*[F.array(*map(F.count, options)) for options in readings]).first()
-    narrowest = [options[counts.index(counts[-1])] for options, counts in zip(readings, readable)]
-    return rows.select(*narrowest).toDF(*rows.columns)
-
+def with_inferred_types(scanned: DataFrame) -> DataFrame:
+    """A scan without declared columns, each typed by all its values: long, else double, else text.
 
-def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
+    A column without any value stays text.
+    """
+    texts = {name: F.col("row")[name] for name in scanned.schema["row"].dataType.names}
+    if not texts:
+        raise ValueError("there is no header to take the columns from")
+    readings = [
+        (parsing.parse_integer(text, "long"), parsing.parse_double(text), text)
+        for text in texts.values()
+    ]
+    usable = scanned.where(F.col(SET_ASIDE).isNull())
+    readable = usable.agg(*[F.array(*map(F.count, options)) for options in readings]).first()
+    narrowest = [
+        options[counts.index(counts[-1]) if counts[-1] else -1].alias(name)
+        for name, options, counts in zip(texts, readings, readable)
+    ]
+    return scanned.withColumn("row", F.struct(*narrowest))
+
+
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    headings: Mapping[str, str] | None = None,
+    partitions: Sequence[str] = (),
+) -> None:
     """Write a folder of headed part files, whose names follow the order of sorted rows.
 
     Values are written as they are, padding included. `headings` renames columns in the header.
     """
     writer = rows.withColumnsRenamed(dict(headings or {})).write.options(**DIALECT)
-    writer.csv(path, mode="overwrite")
+    writer.partitionBy(*partitions).csv(path, mode="overwrite")
 
 
 def read_export(
@@ -102,6 +147,23 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _column_names(
+    header: str, export: Export, declared: StructType, reserved: Sequence[str]
+) -> list[str]:
+    """A distinct name for each heading: the declared one, or else the heading itself."""
+    names: dict[str, str] = {}
+    for position, heading in enumerate(next(csv.reader([header], delimiter=export.separator)), 1):
+        plain = heading.strip().lower()
+        known = [name for name in (plain, HEADING_ALIASES.get(plain)) if name in declared.names]
+        name = known[0] if known else heading or f"column_{position}"
+        while name.lower() in (*names, *reserved):
+            name = f"{name}_{position}"
+        names[name.lower()] = name
+    if missing := set(declared.names) - set(names) - set(OPTIONAL_COLUMNS):
+        raise ValueError(f"the header {header!r} in {export.path} lacks {sorted(missing)}")
+    return list(names.values())
+
+
 def _typed(text: Column, kind: DataType, keep_infinities: bool) -> Column:
     if isinstance(kind, StringType):
         return parsing.null_if_token(text)
@@ -113,12 +175,12 @@ def _typed(text: Column, kind: DataType, keep_infinities: bool) -> Column:
     return text.try_cast(kind)
 
 
-def _has_surplus_fields(schema: StructType) -> Column:
-    """Whether a line that the reader found irregular has too many fields rather than too few.
+def _has_more_fields(separator: str, n_fields: int) -> Column:
+    """Whether the `record` has too many separators, even without those inside quotes."""
 
-    The reader compares field counts only when a query needs every field. The length comparison
-    always holds; it makes each query need them all, whatever it selects later.
-    """
-    separators = F.regexp_count(F.regexp_replace(SET_ASIDE, _QUOTED_FIELD, ""), F.lit(","))
-    fields = F.concat_ws("", *map(column_named, schema.names))
-    return (separators >= len(schema)) & (F.length(fields) < F.length(SET_ASIDE))
+    def has_too_many(text: Column) -> Column:
+        return F.octet_length(F.substring_index(text, separator, n_fields)) < F.octet_length(text)
+
+    quoted_field = rf'(?<![^\x{{{ord(separator):x}}}])(?:"[^"]*")++'
+    unquoted = F.regexp_replace("record", quoted_field, "")
+    return has_too_many(F.col("record")) & has_too_many(unquoted)

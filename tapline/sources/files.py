@@ -1,5 +1,9 @@
 """Small file operations on any file system that Spark can reach."""
 
+import hashlib
+import re
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +19,31 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def resolve(folder: str, name: str) -> str:
+    """The name itself if it is an absolute path or a URI, or else its path below the folder."""
+    return name if re.match(r"(\w[\w+.-]*:)?/", name) else join(folder, name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of the files at or below the paths."""
+    entries = []
+    for file_system, location in (locate(spark, path) for path in paths if exists(spark, path)):
+        pending = [file_system.getFileStatus(location)]
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += file_system.listStatus(entry.getPath())
+            else:
+                entries.append((str(entry.getPath()), entry.getLen(), entry.getModificationTime()))
+    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()[:20]
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to the path."""
     file_system, location = locate(spark, path)

@@ -1,12 +1,15 @@
 """Finding and reading the delivered inputs."""
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tapline.sources import csv_files, files, schemas
+from tapline.sources import csv_files, files, schemas, scratch
+from tapline.sources.csv_records import Export
+
+log = logging.getLogger(__name__)
 
 # The name under which each dataset is delivered, before `.parquet` or `.csv`.
 FILE_STEMS = {
@@ -19,70 +22,74 @@ FILE_STEMS = {
     "pois": "poi_nodes",
 }
 
-# Other headings under which a column is delivered, in lower case.
-HEADING_ALIASES = {"date": "holiday_date"}
-
 # The datasets that the potential is estimated from.
 CORE_DATASETS = ("transactions", "outlet_master", "coordinates", "seasonality", "holidays")
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder of delivered datasets, each a Parquet or CSV file or a folder of such files.
 
     `file_names` gives the name, with its extension, of any dataset that is not under its usual one.
-    `splittable` lists those whose CSV has no line breaks inside fields, so that several tasks can
-    read one file. Any other CSV file is read by a single task.
+    `exports` lists the parts of any that comes in other CSV dialects or from several places. Both
+    may also name paths outside the folder. Where a dataset is read without passing through Bronze,
+    its CSV records with too many fields are stored below `set_aside_folder`, by default in the
+    session's shared folder.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    splittable: Collection[str] = ("transactions", "coordinates")
+    exports: Mapping[str, Sequence[Export]] = field(default_factory=dict)
+    set_aside_folder: str | None = None
 
-    def path(self, dataset: str) -> str:
+    def parts(self, dataset: str) -> list[Export]:
         """Where the dataset lies. Raises FileNotFoundError if it was not delivered."""
+        if dataset in self.exports:
+            return [replace(e, path=self._found(dataset, e.path)) for e in self.exports[dataset]]
         if dataset in self.file_names:
-            names = [self.file_names[dataset]]
-        else:
-            names = [FILE_STEMS[dataset] + extension for extension in (".parquet", ".csv")]
-        for name in names:
-            if files.exists(self.spark, path := files.join(self.folder, name)):
-                return path
-        raise FileNotFoundError(f"input '{dataset}': no {' or '.join(names)} in {self.folder}")
+            return [Export(self._found(dataset, self.file_names[dataset]))]
+        stem = FILE_STEMS[dataset]
+        return [Export(self._found(dataset, f"{stem}.parquet", f"{stem}.csv"))]
+
+    def version(self, dataset: str) -> str:
+        """A digest that changes when one of the dataset's files does."""
+        return files.version(self.spark, [part.path for part in self.parts(dataset)])
 
     def is_csv(self, dataset: str) -> bool:
         """Whether the dataset has to be parsed from text."""
-        return not self.path(dataset).endswith(".parquet")
+        return not self.parts(dataset)[0].path.endswith(".parquet")
 
     def read(self, dataset: str) -> DataFrame:
-        """The dataset's uncleaned rows, without any CSV lines that have too many fields."""
+        """The dataset's uncleaned rows, in the declared columns."""
         if self.is_csv(dataset):
-            return csv_files.parsed_rows(self.scan_csv(dataset))
-        return self.spark.read.schema(schemas.RAW[dataset]).parquet(self.path(dataset))
+            return self.read_as_delivered(dataset).to(schemas.RAW[dataset])
+        return self.spark.read.schema(schemas.RAW[dataset]).parquet(self.parts(dataset)[0].path)
+
+    def read_as_delivered(self, dataset: str) -> DataFrame:
+        """The dataset's uncleaned rows, with any undeclared columns after the declared ones."""
+        if self.is_csv(dataset):
+            scanned = self.scan_csv(dataset)
+            self._keep_set_aside(csv_files.lines_set_aside(scanned), dataset)
+            return csv_files.parsed_rows(scanned)
+        path, declared = self.parts(dataset)[0].path, schemas.RAW[dataset]
+        found = self.spark.read.parquet(path, mergeSchema=True).schema
+        others = {c.name: c.dataType for c in found if c.name.lower() not in declared.names}
+        return self.spark.read.schema(schemas.schema_of(declared, **others)).parquet(path)
 
     def scan_csv(self, dataset: str) -> DataFrame:
-        """A CSV dataset as `csv_files.scan_deliveries` gives it, matched up by its headings."""
-        path, declared = self.path(dataset), schemas.RAW[dataset]
-        layout = self._layout(path, declared)
-        reader = self.spark.read.option("multiLine", dataset not in self.splittable)
-        scanned = csv_files.scan_deliveries(reader, path, layout, keep_infinities=True)
-        extras = dict.fromkeys((csv_files.SET_ASIDE, "file_path"), schemas.TEXT)
-        return scanned.to(schemas.schema_of(declared, **extras))
-
-    def _layout(self, path: str, declared: StructType) -> StructType:
-        """The declared columns in the file's order, with a placeholder for any other column."""
-        layout = StructType()
-        for position, heading in enumerate(csv_files.read_untyped(self.spark, path).columns):
-            name = heading.removeprefix(_BYTE_ORDER_MARK).strip().lower()
-            name = HEADING_ALIASES.get(name, name)
-            if name in declared.names and name not in layout.names:
-                layout.add(declared[name])
-            else:
-                layout.add(f"unused_{position}", schemas.TEXT)
-        missing = set(declared.names) - set(layout.names) - set(schemas.OPTIONAL_COLUMNS)
-        if missing:
-            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-        return layout
+        """A CSV dataset as `csv_files.scan_exports` gives it."""
+        return csv_files.scan_exports(self.spark, self.parts(dataset), schemas.RAW[dataset])
+
+    def _found(self, dataset: str, *names: str) -> str:
+        for name in names:
+            if files.exists(self.spark, path := files.resolve(self.folder, name)):
+                return path
+        raise FileNotFoundError(f"input '{dataset}': no {' or '.join(names)} in {self.folder}")
+
+    def _keep_set_aside(self, lines: DataFrame, dataset: str) -> None:
+        if not lines.isEmpty():
+            folder = self.set_aside_folder or scratch.new_folder(self.spark, "set-aside")
+            path = files.join(folder, f"{dataset}-{self.version(dataset)}")
+            lines.write.parquet(path, mode="overwrite")
+            log.warning("input '%s': records with too many fields are kept in %s", dataset, path)

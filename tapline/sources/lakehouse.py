@@ -19,8 +19,12 @@ CSV_HEADINGS = {
     "output": {"outlet_id": "Outlet_ID", "maximum_monthly_liters": "Maximum_Monthly_Liters"},
 }
 
-# The tables that grow with the sales are laid out by year, so that updates touch only recent ones.
-PARTITIONING = {("silver", "transactions"): ("year",), ("gold", "outlet_months"): ("year",)}
+# The tables that grow with the sales are laid out so that an update touches only a part of them.
+PARTITIONING = {
+    ("silver", "transactions"): ("year",),
+    ("silver", "outlet_features"): ("bucket",),
+    ("gold", "outlet_months"): ("year", "month"),
+}
 
 _SCHEMAS = {
     "bronze": schemas.RAW,
@@ -31,8 +35,17 @@ _SCHEMAS = {
 _PENDING = "pending"
 
 # Each appended batch has its own folder. Tables that are first written whole need the same layout.
-_BATCH = "batch_id"
-_WRITTEN_THEN_APPENDED = {("silver", "transactions")}
+BATCH = "batch_id"
+_WRITTEN_THEN_APPENDED = {
+    ("silver", "transactions"),
+    ("silver", "monthly_orders"),
+    ("rejected", "transactions"),
+}
+
+
+def batch_of(name: str, batch_id: int | str) -> str:
+    """The name under which one batch of a table can be read or rewritten on its own."""
+    return f"{name}/{BATCH}={batch_id}"
 
 
 @dataclass(frozen=True)
@@ -64,60 +77,80 @@ class Lakehouse:
         path = self.path(layer, name)
         schema = schema or _SCHEMAS.get(layer, {}).get(name)
         if layer == "rejected" and not self.exists(layer, name):
-            return _no_rows(self.spark, schema)
+            return schemas.no_rows(self.spark, schema)
         if layer in CSV_HEADINGS:
             return csv_files.read_export(self.spark, path, schema, CSV_HEADINGS[layer])
         if schema is None:
             return self.spark.read.parquet(path)
-        stored = self.spark.read.schema(schema).parquet(path)
+        stored = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=layer == "bronze")
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
+    def read_as_delivered(self, name: str) -> DataFrame:
+        """A Bronze table with every column that any of its deliveries had."""
+        path = self.path("bronze", name)
+        return self.spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+
     def read_or_empty(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The table as stored, or no rows if it has not been written yet."""
         if not self.exists(layer, name):
-            return _no_rows(self.spark, schema)
+            return schemas.no_rows(self.spark, schema)
         return self.read(layer, name, schema)
 
-    def write(self, rows: DataFrame, layer: str, name: str, whole: bool = True) -> DataFrame:
+    def write(
+        self, rows: DataFrame, layer: str, name: str, whole: bool = True, batch_id: str = "first"
+    ) -> DataFrame:
         """Replace the whole table, or only the partitions that have rows, and return it."""
         laid_out, partitions = rows, []
         if (layer, name) in _WRITTEN_THEN_APPENDED:
-            laid_out, partitions = rows.withColumn(_BATCH, F.lit("first")), [_BATCH]
+            laid_out, partitions = rows.withColumn(BATCH, F.lit(batch_id)), [BATCH]
         n_rows = self._save(laid_out, layer, name, self.path(layer, name), partitions, whole)
         log.info("%s/%s: wrote %d rows of %d columns", layer, name, n_rows, len(rows.columns))
         if self._is_pending(layer, name):
             files.write_note(self.spark, self._staging(layer, name, "state"), "written")
         return self.read(layer, name, rows.schema)
 
-    def append(self, rows: DataFrame, layer: str, name: str, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, layer: str, name: str, batch_id: int | str | None = None
+    ) -> None:
         """Add the rows as one batch. A batch of the same number, from a replay, is replaced.
 
         As no two batches share a folder, what a killed writer leaves behind is never committed
         along with a later batch.
         """
-        folder = f"{_BATCH}={uuid4() if batch_id is None else batch_id}"
-        n_rows = self._save(rows, layer, name, files.join(self.path(layer, name), folder))
+        batch = batch_of(name, uuid4().hex if batch_id is None else batch_id)
+        n_rows = self._save(rows, layer, name, self.path(layer, batch))
         log.info("%s/%s: added %d rows", layer, name, n_rows)
 
     def quarantine(
-        self, rejects: DataFrame, name: str, append: bool = False, batch_id: int | None = None
+        self, rejects: DataFrame, name: str, append: bool = False, batch_id: int | str | None = None
     ) -> None:
         """Store a dataset's rejects in place of the last run's, or after them on request.
 
-        Without rejects nothing is written, unless those of an earlier run have to be replaced.
+        Without rejects nothing is written, unless those of an earlier attempt have to be replaced.
         """
+        batch_id = uuid4().hex if batch_id is None else batch_id
         with scratch.cached(rejects):
-            has_rejects = not rejects.isEmpty()
-            if append and has_rejects:
+            replaced = batch_of(name, batch_id) if append else name
+            if not self.exists("rejected", replaced) and rejects.isEmpty():
+                return
+            if append:
                 self.append(rejects, "rejected", name, batch_id)
-            elif not append and (has_rejects or self.exists("rejected", name)):
-                self.write(rejects, "rejected", name)
+            else:
+                self.write(rejects, "rejected", name, batch_id=str(batch_id))
 
     def read_for_update(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """The rows to base a `rewrite` on, after completing one that a stop cut short."""
         self.finish_rewrite(layer, name)
         return self.read_or_empty(layer, name, schema)
 
+    def read_touched(self, changes: DataFrame, layer: str, name: str) -> DataFrame:
+        """`read_for_update`, of only those partitions in which the changes fall."""
+        stored = self.read_for_update(layer, name, changes.schema)
+        if (layer, name) not in PARTITIONING:
+            return stored
+        partition = F.concat_ws("/", *PARTITIONING[layer, name])
+        return stored.where(partition.isin(changes.agg(F.collect_set(partition)).first()[0]))
+
     def rewrite(self, rows: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table, or those of its partitions that have rows, by rows derived from it.
 
@@ -125,7 +158,9 @@ class Lakehouse:
         The new rows are therefore staged, and noted as pending until they have been copied in.
         """
         self.finish_rewrite(layer, name)
-        rows.write.parquet(self._staging(layer, name, "rows"), mode="overwrite")
+        partitions = PARTITIONING.get((layer, name))
+        gathered = rows.hint("rebalance", *partitions) if partitions else rows
+        gathered.write.parquet(self._staging(layer, name, "rows"), mode="overwrite")
         files.write_note(self.spark, self._staging(layer, name, "state"), _PENDING)
         return self.read_for_update(layer, name, rows.schema)
 
@@ -148,7 +183,7 @@ class Lakehouse:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         if layer in CSV_HEADINGS:
-            csv_files.write_csv(counted, path, CSV_HEADINGS[layer])
+            csv_files.write_csv(counted, path, CSV_HEADINGS[layer], outer_partitions)
         else:
             partitions = [*outer_partitions, *PARTITIONING.get((layer, name), ())]
             extent = "static" if whole else "dynamic"
@@ -161,8 +196,3 @@ class Lakehouse:
 
     def _staging(self, layer: str, name: str, part: str) -> str:
         return files.join(self.root, "staging", layer, name, part)
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(*nulls).limit(0)

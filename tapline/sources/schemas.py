@@ -1,5 +1,7 @@
 """The declared columns of the delivered inputs and of the stored tables that jobs read back."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -22,6 +24,12 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the schema's columns."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 SALES_LINE = schema_of(
     outlet_id=TEXT,
     year=INT,
@@ -62,6 +70,7 @@ SILVER = {
     "coordinates": COORDINATES,
     "seasonality": schema_of(SEASONALITY, seasonality_score=DOUBLE),
     "holidays": schema_of(year=INT, month=INT, holiday_count=LONG),
+    "monthly_orders": schema_of(outlet_id=TEXT, year=INT, month=INT, copies=LONG),
 }
 
 _REJECT_TAGS = schema_of(reject_reason=TEXT, source_dataset=TEXT)

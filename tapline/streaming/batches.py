@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tapline.session import preferring
 from tapline.sources import schemas
-from tapline.sources.lakehouse import PARTITIONING, Lakehouse
+from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.scratch import cached
 
 # State that never expires belongs on the executors' disks, and is checkpointed as changes only.
@@ -96,10 +96,7 @@ def add_to_totals(
         return F.when(F.col("is_old"), F.col(name))
 
     with cached(deltas.withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
-        stored = lake.read_for_update(*table, new.schema)
-        for partition in PARTITIONING.get(table, ()):
-            touched = new.agg(F.collect_set(partition)).first()[0]
-            stored = stored.where(F.col(partition).isin(touched))
+        stored = lake.read_touched(new, *table)
         both = stored.withColumn("is_old", F.lit(True)).unionByName(new, allowMissingColumns=True)
         was_added = F.max(if_old("batch_id")) >= batch_id
         totals = [

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapline.jobs.layers import scan_sales_files
 from tapline.operators.checks import any_null
 from tapline.session import map_concurrently
 from tapline.sources import csv_files, files
@@ -28,29 +29,28 @@ def ingest_deliveries(
 ) -> StreamingQuery:
     """Append the rows of each CSV file that lands in the folder to Bronze, with its `file_name`.
 
-    Lines with too many fields go to the layer `set_aside`. Every file also gets a receipt, so
-    that one without any row is still known to have come.
+    The stream lists the files, and each batch reads its own by their headings. Lines with too many
+    fields go to the layer `set_aside`. Every file also gets a receipt, so that one without any row
+    is still known to have come.
     """
-    reader, lister = (batches.landing_reader(lake.spark, files_per_batch) for _ in range(2))
-    is_whole = F.col(SET_ASIDE).isNull()
-    lines = csv_files.scan_deliveries(reader, folder, SALES_LINE).withColumn(
-        "layer", F.when(is_whole, "bronze").otherwise("set_aside")
-    )
-    receipts = lister.load(folder, "binaryFile", _FILE_LISTING).select(
-        F.col("_metadata.file_path"), F.lit("receipts").alias("layer")
-    )
-    name = _delivery_name(F.col("file_path"), files.depth(lake.spark, folder))
-    stream = lines.unionByName(receipts, allowMissingColumns=True).withColumn("file_name", name)
+    lister = batches.landing_reader(lake.spark, files_per_batch)
+    landed = lister.load(folder, "binaryFile", _FILE_LISTING).select("path", "_metadata.file_path")
+    name = _delivery_name(F.col("file_path"), files.depth(lake.spark, folder)).alias("file_name")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_layer(layer: str) -> None:
-            own = rows.where(F.col("layer") == layer).select(*_LAYERS[layer].names)
-            lake.append(own, layer, DELIVERED_SALES, batch_id)
+            lake.append(tables[layer], layer, DELIVERED_SALES, batch_id)
 
-        with cached(batch.drop("file_path")) as rows:
-            map_concurrently(batch.sparkSession, store_layer, _LAYERS)
+        paths = [row["path"] for row in batch.collect()]
+        with cached(scan_sales_files(batch.sparkSession, folder, paths)) as scanned:
+            tables = {
+                "bronze": csv_files.parsed_rows(scanned, name),
+                "set_aside": csv_files.lines_set_aside(scanned).select(name, SET_ASIDE),
+                "receipts": batch.select(name),
+            }
+            map_concurrently(batch.sparkSession, store_layer, tables)
 
-    return batches.start(stream, store, lake, "ingest_deliveries", interval, "append")
+    return batches.start(landed, store, lake, "ingest_deliveries", interval, "append")
 
 
 def delivery_report(lake: Lakehouse) -> DataFrame:

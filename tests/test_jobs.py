@@ -6,21 +6,25 @@ import pytest
 
 from tapline import cli
 from tapline.config import FeatureSettings, Settings
-from tapline.jobs import incremental, layers, potential_run
+from tapline.jobs import incremental, layers, potential_run, run_reports
+from tapline.jobs.feature_store import FEATURES, SALES, read_features
+from tapline.jobs.ledger import Ledger
 from tapline.plans.views import Views
 from tapline.queries import sql
-from tapline.sources import schemas
+from tapline.sources import files, schemas
 from tapline.sources.inputs import Inputs
 from tapline.sources.lakehouse import Lakehouse
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     outlets_table,
+    recorded_tasks,
     rows_of,
     sale,
     sales_table,
     session_settings,
     table,
+    write_inputs,
 )
 
 STAGES = list(potential_run.STAGE_OUTPUTS)
@@ -34,10 +38,15 @@ class TestResuming:
     """Which stages run again. The stages are stand-ins that only mark their tables as written."""
 
     @pytest.fixture
-    def run(self, spark, lake, odd_folder, monkeypatch):
+    def folder(self, odd_folder, tmp_path):
+        return shutil.copytree(odd_folder, tmp_path / "in")
+
+    @pytest.fixture
+    def run(self, spark, lake, folder, monkeypatch):
         def stand_in(stage):
             def mark_written(*_):
-                for layer, name in potential_run.STAGE_OUTPUTS[stage]:
+                working = potential_run.WORKING_TABLES.get(stage, [])
+                for layer, name in potential_run.STAGE_OUTPUTS[stage] + working:
                     Path(lake.path(layer, name)).mkdir(parents=True, exist_ok=True)
                     Path(lake.path(layer, name), "_SUCCESS").touch()
 
@@ -45,7 +54,7 @@ class TestResuming:
 
         for stage in STAGES:
             monkeypatch.setattr(layers, f"build_{stage}", stand_in(stage))
-        return lambda **options: potential_run.run(Inputs(spark, odd_folder), lake, **options)
+        return lambda **options: potential_run.run(Inputs(spark, str(folder)), lake, **options)
 
     def test_finished_stages_are_skipped_only_on_request(self, run):
         assert run(stop_after="silver") == STAGES[:2]
@@ -71,6 +80,13 @@ class TestResuming:
             resume=True, settings=Settings(features=FeatureSettings(target_month=2))
         ) == STAGES
 
+    @pytest.mark.parametrize("name", ["transaction_history.parquet", "test.csv"])
+    def test_a_replaced_input_or_template_starts_afresh(self, run, folder, name):
+        (folder / "test.csv").write_text("Outlet\nOUT_00001\n")
+        run(stop_after="silver", template_folder=str(folder))
+        (folder / name).write_text("other content")
+        assert run(resume=True, template_folder=str(folder)) == STAGES
+
 
 def test_the_command_line_runs_updates_and_enriches(spark, lake, odd_folder, tmp_path):
     folder = shutil.copytree(odd_folder, tmp_path / "in")
@@ -94,19 +110,14 @@ def test_the_command_line_runs_updates_and_enriches(spark, lake, odd_folder, tmp
 
     cli.main(["correct", *places])
     assert incremental.replay_orphans(lake).count() == 0
+    corrected = sql.statement("outlet_master_upsert")
+    still_rejected = sql.standalone("FROM quarantine_transactions", silver_outlets=corrected)
+    assert_matches_sql(lake.read(*incremental.QUARANTINE), still_rejected, odd_folder)
     cli.main(["merge", *places])
     freed = "SELECT * FROM valid_lines SEMI JOIN outlet_master_upsert USING (outlet_id)"
-    assert_matches_sql(lake.read(*incremental.SALES), sql.standalone(freed), odd_folder)
-    still_rejected = """SELECT * FROM quarantine_transactions
-        WHERE reject_reason <> 'outlet_id_not_in_master'
-           OR outlet_id NOT IN (SELECT outlet_id FROM outlet_master_upsert)"""
-    assert_matches_sql(
-        lake.read(*incremental.QUARANTINE), sql.standalone(still_rejected), odd_folder
-    )
-    lines_per_outlet = lake.read(*incremental.SALES).groupBy("outlet_id").count()
-    assert_same_rows(
-        lake.read(*incremental.FEATURES)["outlet_id", "n_transactions"], lines_per_outlet
-    )
+    assert_matches_sql(lake.read(*SALES), sql.standalone(freed), odd_folder)
+    lines_per_outlet = lake.read(*SALES).groupBy("outlet_id").count()
+    assert_same_rows(read_features(lake)["outlet_id", "n_transactions"], lines_per_outlet)
 
     cli.main(["rescore", *places])
     assert_same_rows(
@@ -122,39 +133,120 @@ def test_many_shuffle_partitions_do_not_become_many_files(spark, lake, odd_folde
     views = Views.of(spark, odd_folder)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 64}):
         layers.write_sales(views.raw("transactions"), views.outlets, views.seasons, lake)
-    lines = lake.read(*incremental.SALES)
+    lines = lake.read(*SALES)
     assert len(lines.inputFiles()) == lines.select("year").distinct().count()
     assert len(lake.read(*incremental.QUARANTINE).inputFiles()) <= 2
 
 
+def test_a_run_reads_the_sales_three_times_and_releases_its_intermediates(spark, lake, tmp_path):
+    lines = [sale(outlet_id=f"OUT_0000{n % 5}", volume_liters=1.0 + n) for n in range(20_000)]
+    master = [(f"OUT_0000{n}", "Small", "1", "Kiosk") for n in range(5)]
+    folder = write_inputs(tmp_path / "in", transactions=lines, outlet_master=master)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("tapline-intermediate-*/*"))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        potential_run.run(Inputs(spark, folder), lake)
+
+    # Once into Bronze, once to probe for hot outlets, and once into their only shuffle.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 3.1 * len(lines)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 1.1 * len(lines)
+    assert set(shared.glob("tapline-intermediate-*/*")) == before
+
+
+def test_appending_runs_keep_earlier_rejects_and_a_resumed_one_doubles_none(spark, lake, tmp_path):
+    lines = [sale(), sale(month=13), sale(outlet_id="OUT_00002")]
+    master = [("OUT_00001", "Small", "1", "Kiosk")]
+    folder = write_inputs(tmp_path / "in", transactions=lines, outlet_master=master)
+    inputs = Inputs(spark, folder)
+    potential_run.run(inputs, lake, stop_after="silver")
+    potential_run.run(inputs, lake, stop_after="silver", append_rejects=True)
+    Path(lake.path("silver", "holidays"), "_SUCCESS").unlink()
+    cli.main(["run", "--input", folder, "--output", lake.root, "--resume", "--append-rejects"])
+
+    reasons = lake.read(*incremental.QUARANTINE).groupBy("reject_reason").count()
+    logged = ["distributor_not_in_seasonality", "month_out_of_range", "outlet_id_not_in_master"]
+    assert_same_rows(reasons, [(reason, 2) for reason in logged])
+    assert rows_of(run_reports.run_summary(lake))[0][:4] == (3, 1, 1, 1)
+
+
+def test_updates_end_like_one_run_over_all_rows_and_repeats_change_nothing(spark, lake, tmp_path):
+    orphan, faulty = sale(outlet_id="OUT_00002"), sale(sku_id=None, volume_liters=-1.0)
+    first = [sale(), orphan, faulty, sale(outlet_id="OUT_00003", volume_liters=50.0)]
+    second = [sale(), orphan, faulty, sale(year=2021), sale(year=2021), sale(outlet_id="OUT_00009")]
+    second += [sale(outlet_id="OUT_00002", distributor_id="DIST_S_02"), sale(volume_liters=-5.0)]
+    master = [(f"OUT_0000{n}", "Small", "1", "Kiosk") for n in (1, 3, 2)]
+    edits = [(1, *master[2], None), (2, "OUT_00009", None, "1", "Kiosk", None)]
+
+    def run(name, into, lines, outlets):
+        given = {"seasonality": [("DIST_W_01", 2025, 1, "Favorable")], "outlet_master": outlets}
+        folder = write_inputs(tmp_path / name, transactions=lines, **given)
+        potential_run.run(Inputs(spark, folder), into)
+
+    def update():
+        incremental.merge_delivery(sales_table(spark, second), lake)
+        incremental.apply_corrections(table(spark, schemas.CORRECTIONS, edits), lake)
+        incremental.replay_orphans(lake)
+
+    whole = Lakehouse(spark, str(tmp_path / "whole"))
+    run("all", whole, first + second, master)
+    run("first", lake, first, master[:2])
+    update()
+    layers.build_gold(lake)
+    layers.build_predictions(lake)
+    results = [("gold", layers.GOLD), ("output", layers.PREDICTIONS)]
+    for stored in [("bronze", "transactions"), SALES, incremental.QUARANTINE, *results]:
+        assert_same_rows(lake.read(*stored), whole.read(*stored))
+    assert rows_of(run_reports.run_summary(lake))[0][:4] == (12, 6, 1, 5)
+
+    version = files.version(spark, [lake.root])
+    update()
+    assert files.version(spark, [lake.root]) == version
+
+
 def test_a_merge_adds_only_new_lines_even_after_a_killed_writer(spark, lake):
-    outlets, late = outlets_table(spark, "OUT_00001"), sale(year=2021)
-    incremental.merge_sales(sales_table(spark, [sale()]), outlets, lake)
-    (batch,) = Path(lake.path(*incremental.SALES)).glob("batch_id=*")
+    lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
+    incremental.merge_delivery(sales_table(spark, [sale()]), lake)
+    before = run_reports.monthly_lines(lake.read(*SALES))
+    (batch,) = Path(lake.path(*SALES)).glob("batch_id=*")
     shutil.copytree(batch, batch.with_name("batch_id=killed") / "_temporary" / "0" / "task_0")
 
+    late = sale(year=2021)
     delivery = sales_table(spark, [sale(received_at=None), late, late, sale(month=13)])
     for _ in range(2):
-        assert_same_rows(incremental.merge_sales(delivery, outlets, lake), [sale()[:7], late[:7]])
+        incremental.merge_delivery(delivery, lake)
+        assert_same_rows(lake.read(*SALES), [sale()[:7], late[:7]])
+    growth = run_reports.monthly_growth(before, run_reports.monthly_lines(lake.read(*SALES)))
+    assert_same_rows(growth, [(2025, 1, 1, 0, 1, 10.0), (2021, 1, 0, 1, 1, 10.0)])
 
 
-def test_a_refresh_that_stops_before_adding_its_lines_can_be_repeated(spark, lake, monkeypatch):
-    outlets = outlets_table(spark, "OUT_00001", "OUT_00002")
-    first = [sale(), sale(outlet_id="OUT_00002")]
-    second = [sale(outlet_id="OUT_00002"), sale(year=2021, volume_liters=30.0)]
-    incremental.merge_sales_and_features(sales_table(spark, first), outlets, lake)
+@pytest.mark.parametrize("stopped", [(Lakehouse, "rewrite"), (Ledger, "save")])
+def test_a_stopped_merge_can_be_repeated_and_spares_other_files(spark, lake, monkeypatch, stopped):
+    others = [f"OUT_0000{n}" for n in range(3, 10)]
+    lake.write(outlets_table(spark, "OUT_00001", "OUT_00002", *others), *incremental.OUTLETS)
+    first = [sale(), *(sale(outlet_id=outlet) for outlet in others)]
+    second = [*first, sale(year=2021, volume_liters=30.0), sale(outlet_id="OUT_00002")]
+    incremental.merge_delivery(sales_table(spark, first), lake)
+    before = [set(lake.read(*stored).inputFiles()) for stored in (FEATURES, SALES)]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lakehouse, "append", stop)
-        incremental.merge_sales_and_features(sales_table(spark, second), outlets, lake)
-    assert lake.read(*incremental.SALES).count() == 2
-
-    refreshed = incremental.merge_sales_and_features(sales_table(spark, second), outlets, lake)
+        patch.setattr(*stopped, stop)
+        incremental.merge_delivery(sales_table(spark, second), lake)
+    incremental.merge_delivery(sales_table(spark, second), lake)
+    changed = [("OUT_00001", 40.0, "updated"), ("OUT_00002", 10.0, "inserted")]
     assert_same_rows(
-        refreshed.select("outlet_id", "total_volume", "change_type"),
-        [("OUT_00001", 40.0, "updated"), ("OUT_00002", 10.0, "kept")],
+        read_features(lake).select("outlet_id", "total_volume", "change_type"),
+        changed + [(outlet, 10.0, "kept") for outlet in others],
     )
-    assert lake.read(*incremental.SALES).count() == 3
+    assert lake.read(*SALES).count() == 10
+    after = [set(lake.read(*stored).inputFiles()) for stored in (FEATURES, SALES)]
+    assert len(before[0]) > 4 and len(before[0] - after[0]) <= 2 and before[1] < after[1]
+
+
+def test_stored_features_follow_changed_settings(spark, lake):
+    lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
+    incremental.merge_delivery(sales_table(spark, [sale(), sale(month=4, volume_liters=7.0)]), lake)
+    assert read_features(lake, FeatureSettings(target_month=4)).first()["jan_max_vol"] == 7.0
 
 
 def test_an_older_correction_that_arrives_later_changes_nothing(spark, lake):
@@ -165,6 +257,7 @@ def test_an_older_correction_that_arrives_later_changes_nothing(spark, lake):
 
     lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
     assert correct(1, "large", month=9) == [("Large", "updated", 1)]
-    assert correct(2, "medium", month=8) == [("Large", "kept", 1)]
-    assert correct(3, None, month=10) == [("Large", "kept", 1)]
-    assert lake.read("rejected", "corrections").first()["reject_reason"] == "null_mandatory_field"
+    assert correct(2, None, month=10) == [("Large", "kept", 1)]
+    assert correct(3, "medium", month=8) == [("Large", "kept", 1)]
+    rejects = lake.read("rejected", "corrections").select("correction_id", "reject_reason")
+    assert rows_of(rejects) == [(2, "null_mandatory_field")]

@@ -1,3 +1,5 @@
+import csv
+import random
 from datetime import UTC, datetime
 from math import inf
 from pathlib import Path
@@ -6,12 +8,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tapline import cli
 from tapline.jobs import layers, run_reports
-from tapline.sources import csv_files, schemas, scratch
+from tapline.session import map_concurrently
+from tapline.sources import csv_files, files, schemas, scratch
+from tapline.sources.csv_records import MAX_RECORD_LINES, Export
 from tapline.sources.inputs import Inputs
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.template import find_template
-from tests.support import assert_same_rows, rows_of, sale, sales_table, table
+from tests.support import (
+    assert_same_rows,
+    recorded_tasks,
+    rows_of,
+    sale,
+    sales_table,
+    session_settings,
+    table,
+)
 
 # A delivery that is corrupted on purpose; it is made up for the test.
 MESSY_LINES = [
@@ -50,7 +63,7 @@ def test_messy_sales_files_are_typed_and_overlong_lines_set_aside(lake, tmp_path
 
 def test_overlong_lines_are_found_whichever_columns_are_selected(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(MESSY_LINES))
-    scanned = csv_files.scan_deliveries(spark.read, str(tmp_path), schemas.SALES_LINE)
+    scanned = layers.scan_sales_files(spark, str(tmp_path))
     assert csv_files.parsed_rows(scanned).count() == len(MESSY_ROWS)
     assert_same_rows(
         csv_files.parsed_rows(scanned).select("year"), [row[1:2] for row in MESSY_ROWS]
@@ -70,11 +83,77 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert sorted(rows_of(read_back), key=repr) == sorted(rows_of(original), key=repr)
 
 
-def test_null_tokens_do_not_spoil_inferred_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,size.l,name\n1,2,3\nNA,2.5, x \n3,NULL,\n")
-    rows = csv_files.read_inferred(spark, str(tmp_path / "a.csv"))
-    assert rows.dtypes == [("n", "bigint"), ("size.l", "double"), ("name", "string")]
-    assert rows_of(rows) == [(1, 2.0, "3"), (None, 2.5, " x "), (3, None, None)]
+def test_any_csv_is_loaded_with_the_types_that_all_its_values_have(spark, lake, tmp_path):
+    lines = ["1;2;3;;1;1d", "NA;2.5; é ;;-Infinity;1", " 3;NULL;;;1e2;2"]
+    (tmp_path / "any.csv").write_text("\n".join(["n;size.l;name;none;big;N", *lines]), "latin-1")
+    places = ["--input", str(tmp_path / "any.csv"), "--output", lake.root]
+    cli.main(["ingest", *places, "--separator", ";", "--encoding", "latin-1"])
+    rows = lake.read("bronze", "any")
+    kinds = ["bigint", "double", "string", "string", "double", "string"]
+    assert rows.dtypes == list(zip(["n", "size.l", "name", "none", "big", "N_6"], kinds))
+    assert rows_of(rows) == [
+        (1, 2.0, "3", None, 1.0, "1d"),
+        (None, 2.5, " é ", None, -inf, "1"),
+        (3, None, None, None, 100.0, "2"),
+    ]
+
+
+def test_each_part_is_read_by_its_own_header_and_no_column_is_lost(spark, lake, tmp_path):
+    names = ",".join(schemas.LINE_COLUMNS[:5])
+    parts = {
+        "new/a.csv": f'{names},volume_liters,total_bill_value\nA,2024,1,D,"a\rb",10,2500\n',
+        "new/b.csv": f"{names},Total_Bill_Value,file_path,Volume_Liters\nB,2024,1,D,S,2500,x,10\n",
+        "old.csv": f"{names},volume_liters,total_bill_value,a.b `c\n".replace(",", ";")
+        + 'C;2024;1;D;"€;\né";10;2500;1,5\nD;2024;1;D;S;10;2500;too;many\n',
+    }
+    (tmp_path / "new").mkdir()
+    for name, text in parts.items():
+        (tmp_path / name).write_text(text, "cp1252", newline="")
+    exports = {"transactions": [Export("new"), Export("old.csv", ";", "cp1252")]}
+    inputs = Inputs(spark, str(tmp_path), exports=exports, set_aside_folder=str(tmp_path / "aside"))
+    expected = [
+        ("A", 2024, 1, "D", "a\rb", 10.0, 2500.0, None, None),
+        ("B", 2024, 1, "D", "S", 10.0, 2500.0, "x", None),
+        ("C", 2024, 1, "D", "€;\né", 10.0, 2500.0, None, "1,5"),
+    ]
+
+    layers.build_bronze(inputs, lake, ["transactions"])
+    assert lake.read_as_delivered("transactions").columns[7:] == ["file_path", "a.b `c"]
+    assert_same_rows(lake.read_as_delivered("transactions"), expected)
+    assert lake.read("set_aside", "transactions").count() == 1
+    assert_same_rows(inputs.read("transactions"), [(*row[:7], None) for row in expected])
+    assert spark.read.parquet(*map(str, (tmp_path / "aside").iterdir())).count() == 1
+    plain = layers.load_sales_files(str(tmp_path / "new"), lake)
+    assert_same_rows(plain, [row[:8] for row in expected[:2]])
+
+
+@pytest.mark.parametrize("pieces", ["ab", ["a", "\n", "\r\n", "\n\n", '"', '",', ',"', "\r"]])
+def test_one_file_is_read_by_many_tasks_whatever_its_fields_hold(spark, lake, tmp_path, pieces):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(1200)]
+    rows = [(texts[n], n, 1, "D", texts[-n], 1.0, 2.0) for n in range(1200)]
+    with (tmp_path / "transaction_history.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([schemas.LINE_COLUMNS, *rows])
+    small_blocks = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1500})
+    with small_blocks, recorded_tasks(spark, tmp_path) as tasks:
+        layers.build_bronze(Inputs(spark, str(tmp_path)), lake, ["transactions"])
+    assert_same_rows(lake.read_as_delivered("transactions"), rows)
+    assert sum(0 < task["Input Metrics"]["Records Read"] < 300 for task in tasks) > 40
+
+
+def test_stray_quotes_spoil_no_other_line(spark, tmp_path):
+    good = [f"OUT_{n},7,80" for n in range(2 * MAX_RECORD_LINES)]
+    opening, header = '"open,1,1', "outlet_id,latitude,longitude"
+    lines = ['5" wide,1,1', 'wide 5",1,1', opening, *good[:-1], 'shut",1,1', opening, good[-1]]
+    (tmp_path / "outlet_coordinates.csv").write_text("\n".join([header, *lines]))
+    rows = Inputs(spark, str(tmp_path)).read("coordinates")
+    assert (rows.count(), rows.where("latitude = 7").count()) == (len(lines), len(good))
+
+
+@pytest.mark.parametrize("dialect", [(",", "utf-16"), (",", "shift_jis"), ("", "utf-8")])
+def test_dialects_that_cannot_be_cut_into_lines_are_refused(dialect):
+    with pytest.raises(ValueError):
+        Export("any.csv", *dialect)
 
 
 def test_csv_inputs_are_matched_by_heading(spark, tmp_path):
@@ -171,6 +250,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_releases_its_tables_but_not_its_result(spark):
+    made = []
+
+    def compute():
+        made.extend(map_concurrently(spark, scratch.materialize, [spark.range(2), spark.range(3)]))
+        return made[0].union(made[1])
+
+    assert scratch.materialize_only(spark, compute).count() == 5
+    assert not any(files.exists(spark, path) for rows in made for path in rows.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

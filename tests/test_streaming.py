@@ -17,6 +17,7 @@ from tests.support import (
     sale,
     sales_table,
     session_settings,
+    table,
     write_parquet,
 )
 
@@ -97,6 +98,20 @@ def test_sales_without_any_clean_outlet_leave_no_totals(spark, lake, arrivals, r
     assert sales.outlet_months(lake).count() == 0
 
 
+def test_a_batch_rewrites_only_the_months_that_it_touches(spark, lake):
+    def add(batch_id, *months):
+        deltas = table(spark, "year int, month int, n_lines long", [(*m, 1) for m in months])
+        batches.add_to_totals(lake, sales.OUTLET_MONTHS, deltas, ["year", "month"], batch_id)
+        return set(lake.read(*sales.OUTLET_MONTHS).inputFiles())
+
+    before = add(0, (2024, 1), (2024, 12), (2025, 1), (2025, 12))
+    kept = sorted(before & add(1, (2024, 12), (2025, 1)))
+    assert [Path(path).parts[-3:-1] for path in kept] == [
+        ("year=2024", "month=1"),
+        ("year=2025", "month=12"),
+    ]
+
+
 def test_daily_counts_go_by_the_utc_day(lake, arrivals, run_with_a_stop):
     evening = received(3, 1, hour=23)
     stream = arrivals(

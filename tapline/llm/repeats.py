@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tapline.llm.anchors import PLACE, passages_of, suspect_passages
 from tapline.llm.arrays import flat_bytes, portions, whole_groups
 from tapline.llm.columns import texts_of
-from tapline.llm.suffix_array import repeat_occurrences
+from tapline.llm.suffix_array import Occurrences, outermost_later, repeat_occurrences
 from tapline.operators.skew import lookup_join, small_lookup_join
 from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize, materialize_only
@@ -78,7 +78,7 @@ def repeat_groups(
     one group, and is divided only where it runs into text that occurs in still more places. A run
     of one short pattern is reported in parts of less than twice `min_bytes`.
     """
-    passages, occurrences = _index(docs, min_bytes, shard_suffixes)
+    passages, occurrences = _index(docs, min_bytes, shard_suffixes, nested=True)
     placed = passages.select(*PLACE, *_PASSAGE_KEY).join(occurrences.drop(*PLACE), _PASSAGE_KEY)
     start = F.col("start") + F.col("offset")
     ends = {"start": start, "stop": start + F.col("length"), "shift": start - F.col("first_start")}
@@ -108,7 +108,7 @@ def _with_spans(docs: DataFrame, window: int, shard_suffixes: int, *carried: Col
 
 def _spans(docs: DataFrame, window: int, shard_suffixes: int) -> DataFrame:
     """Per document, the union of the occurrences that are not the first of their repeat."""
-    passages, occurrences = _index(docs, window, shard_suffixes)
+    passages, occurrences = _index(docs, window, shard_suffixes, nested=False)
     in_first_copies = occurrences.withColumn("start", F.col("start") + F.col("offset"))
 
     # In the other copies of a passage, its longest repeat covers all the shorter ones.
@@ -153,8 +153,14 @@ def _whole_characters(span: Column) -> Column:
     return F.struct(moved(span["start"], -1).alias("start"), moved(span["stop"], 1).alias("stop"))
 
 
-def _index(docs: DataFrame, window: int, shard_suffixes: int) -> tuple[DataFrame, DataFrame]:
-    """The passages that may hold repeats, and the occurrences in the first copy of each."""
+def _index(
+    docs: DataFrame, window: int, shard_suffixes: int, nested: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The passages that may hold repeats, and the occurrences in the first copy of each.
+
+    Periodic text has very many `nested` occurrences. Without them, the tasks give only those that
+    decide what is removed: the outermost later ones, and those that fill a passage with copies.
+    """
     if window < 1:
         raise ValueError("a repeat has at least one byte")
     anchor_bytes, *longer = (ceil(share * window) for share in _ANCHOR_SHARES)
@@ -176,8 +182,8 @@ def _index(docs: DataFrame, window: int, shard_suffixes: int) -> tuple[DataFrame
 
     shards = distinct.repartition(shuffle_width(docs.sparkSession), "anchor")
     schema = ", ".join(f"{name} long" for name in _OCCURRENCE) + ", is_whole boolean"
-    found = shards.sortWithinPartitions("anchor").mapInArrow(partial(_scan, window=window), schema)
-    return passages, materialize(found)
+    scan = partial(_scan, window=window, nested=nested)
+    return passages, materialize(shards.sortWithinPartitions("anchor").mapInArrow(scan, schema))
 
 
 def _distinct(passages: DataFrame) -> DataFrame:
@@ -188,7 +194,7 @@ def _distinct(passages: DataFrame) -> DataFrame:
     return merged.select("*", "place.*", F.octet_length("text").alias("n_bytes")).drop("place")
 
 
-def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], window: int, nested: bool) -> Iterator[pa.RecordBatch]:
     """The occurrences of maximal repeats in distinct passages; small shards share one array."""
     for rows, borders in whole_groups(batches, "anchor"):
         # A passage that shares its anchor only with its copies is left-diverse only at its start.
@@ -198,15 +204,20 @@ def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
         rows = rows.append_column("n_suffixes", pa.array(n_suffixes))
         for low, high in portions(np.add.reduceat(n_suffixes, borders[:-1]), _SUFFIXES_AT_ONCE):
             shards = rows.slice(borders[low], borders[high] - borders[low])
-            yield _occurrences(shards.sort_by([(name, "ascending") for name in PLACE]), window)
+            in_order = shards.sort_by([(name, "ascending") for name in PLACE])
+            yield _occurrences(in_order, window, nested)
 
 
-def _occurrences(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _occurrences(rows: pa.RecordBatch, window: int, nested: bool) -> pa.RecordBatch:
     copies, n_bytes, n_suffixes = (rows[n].to_numpy() for n in ("copies", "n_bytes", "n_suffixes"))
-    found = repeat_occurrences(*flat_bytes(rows["text"]), copies, n_suffixes, window)
+    data, borders = flat_bytes(rows["text"])
+    found = repeat_occurrences(data, borders, copies, n_suffixes, window)
+    is_whole = found.length == np.where(copies > 1, n_bytes, 0)[found.passage]
+    if not nested:
+        needed = np.flatnonzero(is_whole | outermost_later(found, borders))
+        found, is_whole = Occurrences(*(column[needed] for column in found)), is_whole[needed]
     own = [rows[name].to_numpy()[found.passage] for name in (*PLACE, *_PASSAGE_KEY)]
     first = [rows[name].to_numpy()[found.first_passage] for name in PLACE]
     first[-1] += found.first_offset
-    is_whole = (found.length == n_bytes[found.passage]) & (copies[found.passage] > 1)
     columns = [*own, found.offset, found.length, *first, found.n_occurrences, is_whole]
     return pa.record_batch(columns, names=[*_OCCURRENCE, "is_whole"])

@@ -67,6 +67,17 @@ def repeat_occurrences(
     )
 
 
+def outermost_later(found: Occurrences, borders: np.ndarray) -> np.ndarray:
+    """Whether an occurrence is not the first of its repeat, and lies inside no other such one."""
+    start = borders[found.passage] + found.offset
+    is_later = start != borders[found.first_passage] + found.first_offset
+    stop = (start + found.length) * is_later
+    reach = np.zeros(borders[-1] + 1, np.int64)
+    np.maximum.at(reach[1:], start, stop)
+    np.maximum.accumulate(reach, out=reach)
+    return (stop > reach[start]) & (stop == reach[1:][start])
+
+
 def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
     """The tree of intervals, bottom up: prefix length, first index and the index after the last.
 

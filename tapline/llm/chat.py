@@ -1,24 +1,29 @@
 """Formatting conversations for training, by a declarative template and a finite-state machine.
 
 The template says which role may speak in which state, what stands around each role's text, and
-what the loss is computed on. Turns are sorted by Spark and stream through the machine, so no
-conversation has to fit in memory.
+what the loss is computed on. Turns are sorted by Spark and stream through the machine.
+
+A conversation too long for one task is stored in sorted ranges. Each range first works out where it
+takes the machine from every state. From these few rows follows the state in which each range
+begins, and all ranges are then written at once.
 """
 
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapline.llm.columns import whole_text
+from tapline.operators.skew import small_lookup_join, split_hot
+from tapline.sources.scratch import materialize
 
 _ESCAPE = "&#"
 _ESCAPED = re.compile(r"&#(\d+);")
@@ -107,37 +112,28 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     `turn`, null last, and ties by role and text; repeated rows are each a turn. A null role or text
     is empty, and the rows without a `conv_id` are one conversation.
     """
-    role = F.coalesce("role", F.lit("")).alias("role")
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
-    in_order = _together(rows, F.asc_nulls_last("turn"), "role", "text").drop("turn")
+    whole, in_ranges = _segments(turns, template)
+    return whole if in_ranges is None else whole.union(in_ranges)
 
-    def write(conversations: Iterable) -> Iterator[tuple]:
-        codec = ChatCodec(template)
-        for conv_id, own_turns in conversations:
-            for position, segment in enumerate(codec.write(own_turns)):
-                yield conv_id, position, *segment
 
-    return _map_conversations(in_order, write, _SEGMENTS)
-
-
-def read_back(
-    segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, in_order: bool = False
-) -> DataFrame:
+def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Parse the formatted text again, and sum up each conversation, to verify a dataset.
 
     `n_turns` and `turns_sha256` (of role, line feed, text, line feed) come from the text alone.
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss. `formatted_chars`,
-    `is_valid` and `first_error` follow. Segments that come straight from `format_chats` are
-    `in_order`, which saves a shuffle.
+    `is_valid` and `first_error` follow. A digest cannot be made in parts, so each conversation
+    streams through one task, a turn at a time.
     """
+    return _summaries(_together(segments, ["conv_id"], ["position"]), template)
 
-    def summarize(conversations: Iterable) -> Iterator[tuple]:
-        codec = ChatCodec(template)
-        for conv_id, own_segments in conversations:
-            yield conv_id, *_summary(own_segments, codec)
 
-    rows = segments if in_order else _together(segments, "position")
-    return _map_conversations(rows.select("conv_id", "text", "loss", "error"), summarize, _SUMMARY)
+def format_and_read_back(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
+) -> DataFrame:
+    """`read_back` of `format_chats`, without shuffling the segments that are still in order."""
+    whole, in_ranges = _segments(turns, template)
+    summaries = _summaries(whole, template)
+    return summaries if in_ranges is None else summaries.union(read_back(in_ranges, template))
 
 
 class ChatCodec:
@@ -154,23 +150,37 @@ class ChatCodec:
         self._risky = re.compile(f"[{firsts}](?<=(?={'|'.join(risky)}).)", re.DOTALL)
         self._state_after = {role: state for (_, role), state in template.transitions.items()}
 
-    def write(self, turns: Iterable[tuple[str, str]]) -> Iterator[tuple]:
-        """The role, text, loss flag and error of each segment.
+    def step(self, state: str, role: str) -> tuple[str, bool]:
+        """The state after the role has spoken, and whether it was allowed to.
 
         After a turn out of order, the machine goes on from where that role usually leads.
         """
-        template, state = self._template, self._template.start
-        yield None, template.opening, False, None
-        for number, (role, text) in enumerate(turns, start=1):
-            allowed = template.transitions.get((state, role))
+        allowed = self._template.transitions.get((state, role))
+        return allowed or self._state_after.get(role, state), allowed is not None
+
+    def write(
+        self,
+        turns: Iterable[tuple[str, str]],
+        state: str | None = None,
+        turns_before: int = 0,
+        is_last: bool = True,
+    ) -> Iterator[tuple]:
+        """The position, role, text, loss flag and error of each segment.
+
+        The turns are a whole conversation, or a part of one that begins in the given state.
+        """
+        template, state, number = self._template, state or self._template.start, turns_before
+        if not turns_before:
+            yield 0, None, template.opening, False, None
+        for number, (role, text) in enumerate(turns, start=turns_before + 1):
+            after, allowed = self.step(state, role)
             error = None if allowed else f"turn {number}: {role!r} may not speak in state {state!r}"
-            state = allowed or self._state_after.get(role, state)
-            form = template.roles.get(role) or self._other_format(role)
-            yield role, form.prefix, False, error
-            yield role, self.escape(text), form.text_loss, None
-            yield role, form.suffix, form.suffix_loss, None
-        if state not in template.accepting:
-            yield None, "", False, f"the conversation stops in state {state!r}"
+            state, form = after, template.roles.get(role) or self._other_format(role)
+            yield 3 * number - 2, role, form.prefix, False, error
+            yield 3 * number - 1, role, self.escape(text), form.text_loss, None
+            yield 3 * number, role, form.suffix, form.suffix_loss, None
+        if is_last and state not in template.accepting:
+            yield 3 * number + 1, None, "", False, f"the conversation stops in state {state!r}"
 
     def read(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
         """The role and text of each turn, from formatted text that is whole or in segments."""
@@ -201,6 +211,68 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda found: chr(int(found[1])), text)
 
 
+def _segments(turns: DataFrame, template: ChatTemplate) -> tuple[DataFrame, DataFrame | None]:
+    """The segments of the usual conversations, each in order, and those of any very long ones."""
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    split, order = split_hot(rows, ["conv_id"]), [F.asc_nulls_last("turn"), "role", "text"]
+
+    def written(parts: DataFrame, keys: list[str]) -> DataFrame:
+        in_order = _together(parts, keys, order).select(*keys, "role", "text")
+        return _map_groups(in_order, len(keys), partial(_write, template=template), _SEGMENTS)
+
+    if split.hot is None:
+        return written(rows, ["conv_id"]), None
+    ranges = split.hot.repartitionByRange("conv_id", *order)
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    entries = materialize(_entries(ranges, order, template))
+    entered = small_lookup_join(ranges, entries, ["conv_id", "range"], null_safe=True)
+    part = ["conv_id", "state", "turns_before", "is_last"]
+    return written(split.regular, ["conv_id"]), written(entered, part)
+
+
+def _write(parts: Iterable, template: ChatTemplate) -> Iterator[tuple]:
+    codec = ChatCodec(template)
+    for (conv_id, *entry), turns in parts:
+        for segment in codec.write(turns, *entry):
+            yield conv_id, *segment
+
+
+def _entries(ranges: DataFrame, order: list[Column | str], template: ChatTemplate) -> DataFrame:
+    """Per range of a conversation: its first `state`, the `turns_before` it, and `is_last`."""
+    states = sorted({template.start, *template.transitions.values()})
+
+    def run_from_every_state(parts: Iterable) -> Iterator[tuple]:
+        codec = ChatCodec(template)
+        for key, roles in parts:
+            reached, n_turns = states, 0
+            for (role,) in roles:
+                reached, n_turns = [codec.step(state, role)[0] for state in reached], n_turns + 1
+            yield *key, n_turns, list(zip(states, reached))
+
+    roles = _together(ranges, ["conv_id", "range"], order).select("conv_id", "range", "role")
+    schema = "conv_id long, range int, n_turns long, moves map<string, string>"
+    in_order = Window.partitionBy("conv_id").orderBy("range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    moves, start = F.collect_list("moves").over(earlier), F.lit(template.start)
+    return _map_groups(roles, 2, run_from_every_state, schema).select(
+        "conv_id",
+        "range",
+        F.aggregate(moves, start, lambda state, move: move[state]).alias("state"),
+        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("turns_before"),
+        F.lead("range").over(in_order).isNull().alias("is_last"),
+    )
+
+
+def _summaries(segments: DataFrame, template: ChatTemplate) -> DataFrame:
+    def summarize(conversations: Iterable) -> Iterator[tuple]:
+        codec = ChatCodec(template)
+        for key, own_segments in conversations:
+            yield *key, *_summary(own_segments, codec)
+
+    return _map_groups(segments.select("conv_id", "text", "loss", "error"), 1, summarize, _SUMMARY)
+
+
 def _summary(segments: Iterable[tuple], codec: ChatCodec) -> tuple:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
@@ -223,19 +295,20 @@ def _summary(segments: Iterable[tuple], codec: ChatCodec) -> tuple:
     return n_turns, *digests, formatted_chars, first_error is None, first_error
 
 
-def _together(rows: DataFrame, *order: Column | str) -> DataFrame:
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+def _together(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
-def _map_conversations(
-    rows: DataFrame, convert: Callable[[Iterable], Iterator[tuple]], schema: str
+def _map_groups(
+    rows: DataFrame, n_keys: int, convert: Callable[[Iterable], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream sorted rows through `convert`, which takes each `conv_id` with its other values."""
+    """Stream sorted rows through `convert`, which takes the leading columns with the others."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        groups = ((key, (row[1:] for row in own)) for key, own in groupby(records, itemgetter(0)))
+        by_key = groupby(records, lambda row: row[:n_keys])
+        groups = ((key, (row[n_keys:] for row in own)) for key, own in by_key)
         ready, n_chars = [], 0
         for row in convert(groups):
             ready.append(row)

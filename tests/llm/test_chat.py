@@ -1,13 +1,16 @@
+import random
+from collections import Counter
 from dataclasses import replace
 from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tapline.llm import chat
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import as_if_huge, assert_same_rows, rows_of, session_settings, table
 
 # All chat turns in this file are made up.
 TEMPLATE = chat.INSTRUCTION_TEMPLATE
@@ -47,10 +50,10 @@ def test_the_machine_reports_each_fault_in_the_order_once(roles, errors):
 @settings(max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(list(TEMPLATE.roles)) | tricky, tricky | st.text())))
 def test_the_joined_text_reads_back_as_the_same_turns(turns):
-    assert list(CODEC.read(["".join(text for _, text, _, _ in CODEC.write(turns))])) == turns
+    assert list(CODEC.read(["".join(segment[2] for segment in CODEC.write(turns))])) == turns
 
 
-def test_odd_and_very_long_conversations_are_read_back(spark):
+def test_odd_and_very_long_conversations_are_read_back(spark, any_scale):
     conversations = {
         1: [(turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)],
         2: [(0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (1, None, "c"), (None, "x", "d")],
@@ -66,11 +69,21 @@ def test_odd_and_very_long_conversations_are_read_back(spark):
         expected.append((conv_id, len(turns), digests[0], len(learned), digests[1], is_valid))
 
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    segments = chat.format_chats(turns_table(spark, rows[::-1]))
-    for found in (chat.read_back(segments, in_order=True), chat.read_back(segments.repartition(5))):
+    turns = turns_table(spark, rows[::-1])
+    for found in (chat.format_and_read_back(turns), chat.read_back(chat.format_chats(turns))):
         assert_same_rows(found.drop("formatted_chars", "first_error"), expected)
 
 
+def test_a_huge_conversation_is_written_by_many_tasks_with_the_same_result(spark):
+    roles = random.Random(0).choices(["user", "assistant", "system", "tool"], [4, 4, 1, 9], k=3000)
+    rows = [(1, turn // 2, role, str(turn)) for turn, role in enumerate(roles)]
+    turns = turns_table(spark, [*rows, (1, None, "user", "last"), (2, 0, "user", "short")])
+    with as_if_huge(spark, 100), session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        shared = rows_of(chat.format_chats(turns).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in shared], chat.format_chats(turns))
+    assert max(Counter(row[-1] for row in shared).values()) < len(shared) / 2
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows_of(chat.read_back(chat.format_chats(turns_table(spark, [])))) == []
 

@@ -183,9 +183,9 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
     outlets, locations, seasons = (
         lake.read("silver", name) for name in ("outlet_master", "coordinates", "seasonality")
     )
-    history = read_features(lake, settings.features)
     reorders = features.monthly_reorders(lake.read(*ORDERS), "copies")
-    own = features.own_features(history, reorders, outlets, locations, settings.features)
+    history = read_features(lake, settings.features).join(reorders, "outlet_id", "left")
+    own = features.own_features(history, outlets, locations, settings.features)
     return lake.write(features.gold_table(own, locations, seasons, settings.features), "gold", GOLD)
 
 

@@ -87,8 +87,12 @@ def tally_sales(transactions: DataFrame, outlets: DataFrame) -> DataFrame:
 
 def tally_by_outlet(transactions: DataFrame, outlets: DataFrame) -> KeySplit:
     """The tally split by outlet, so that aggregates per outlet need no further probe or shuffle."""
-    lines = split_hot(raw_lines(transactions), OUTLET).clustered().map(_count_copies)
-    return _with_listed(lines, outlets)
+    return _with_listed(count_lines(transactions), outlets)
+
+
+def count_lines(transactions: DataFrame) -> KeySplit:
+    """The tally split by outlet, before the outlets are checked."""
+    return split_hot(raw_lines(transactions), OUTLET).clustered().map(_count_copies)
 
 
 def mark_listed(lines: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def volume_measures() -> list[Measure]:
         F.max(liters).alias("max_monthly_vol"),
         Quantiles("volume_liters", {"p90_vol": 0.9, "p95_vol": 0.95}),
         F.stddev(liters).alias("std_vol"),
-        F.count("*").alias("n_transactions"),
+        F.count(liters).alias("n_transactions"),
         count_distinct_small(F.col("month")).alias("n_distinct_months"),
         DistinctCount("sku_id", "n_distinct_skus"),
         F.avg(bill).alias("mean_bill_value"),
@@ -231,6 +231,30 @@ def sales_history(
     return volume_features(sales, *by_settings, MAIN_DISTRIBUTOR, *more)
 
 
+def history_with_reorders(
+    tally: KeySplit,
+    is_valid: Column,
+    settings: FeatureSettings = DEFAULTS.features,
+    more: Sequence[Measure] = (),
+) -> DataFrame:
+    """The `sales_history` of a tally's valid lines, with the `monthly_reorders` of all its rows.
+
+    An invalid line stays as an order without values, so one aggregation gives both.
+    """
+    is_dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+    period = F.shiftleft(F.col("year").cast("long"), 32) + F.col("month")
+    columns = [
+        *(F.when(F.col("is_valid"), F.col(name)).alias(name) for name in SALES_LINE.names[1:]),
+        F.when(is_dated, F.col("copies")).alias("orders"),
+        period.alias("period"),
+    ]
+    lines = tally.map(lambda part: part.withColumn("is_valid", is_valid).select(*OUTLET, *columns))
+    ordering = [F.sum("orders").alias("orders"), DistinctCount("period", "periods")]
+    history = sales_history(lines, settings, [*more, *ordering]).where("n_transactions > 0")
+    reorders = F.try_divide("orders", "periods")
+    return history.withColumn("avg_monthly_reorders", reorders).drop("orders", "periods")
+
+
 def history_columns(spark: SparkSession, settings: FeatureSettings) -> StructType:
     """The columns of `sales_history` under the settings."""
     return sales_history(KeySplit(OUTLET, no_rows(spark, SALES_LINE)), settings).schema
@@ -238,18 +262,15 @@ def history_columns(spark: SparkSession, settings: FeatureSettings) -> StructTyp
 
 def own_features(
     history: DataFrame,
-    reorders: DataFrame,
     outlets: DataFrame,
     locations: DataFrame,
     settings: FeatureSettings = DEFAULTS.features,
 ) -> DataFrame:
     """The features that need neither peers nor seasons, one row per clean outlet with sales.
 
-    The `sales_history` may still hold orphans, which drop out here.
+    The history, with its reorders, may still hold orphans, which drop out here.
     """
-    described = with_outlet_attributes(history, with_capacity(outlets, settings), locations)
-    complete = described.join(reorders, "outlet_id", "left")
-    return complete.fillna(1.0, "avg_monthly_reorders")
+    return with_outlet_attributes(history, with_capacity(outlets, settings), locations)
 
 
 def gold_table(

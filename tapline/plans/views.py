@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, Settings
 from tapline.operators.aggregates import Measure
+from tapline.operators.checks import breaks_any
 from tapline.operators.skew import KeySplit
 from tapline.plans import cleaning, features, potential
 from tapline.sources.inputs import Inputs
@@ -71,10 +72,10 @@ class Views:
 
     def features_with(self, more: Sequence[Measure]) -> DataFrame:
         """The features and further measures of the lines, all from one aggregation."""
-        settings = self.settings.features
-        history = features.sales_history(self.valid_sales, settings, more)
-        reorders = features.monthly_reorders(self.raw("transactions"))
-        return features.own_features(history, reorders, self.outlets, self.locations, settings)
+        tally, settings = cleaning.count_lines(self.raw("transactions")), self.settings.features
+        is_valid = ~breaks_any(cleaning.line_rules(self.settings.cleaning))
+        history = features.history_with_reorders(tally, is_valid, settings, more)
+        return features.own_features(history, self.outlets, self.locations, settings)
 
     @cached_property
     def gold(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, FeatureSettings
 from tapline.jobs.ledger import Ledger
-from tapline.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from tapline.operators.skew import lookup_join
 from tapline.plans import features
 from tapline.plans.cleaning import OUTLET
 from tapline.sources import schemas
@@ -18,6 +18,9 @@ FEATURES = ("silver", "outlet_features")
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 N_BUCKETS = 16
 
+# A batch keeps each outlet's lines together, so a scan for a few named ones skips most files.
+_MAX_NAMED_OUTLETS = 200
+
 _BOOKKEEPING = schemas.schema_of(change_type=schemas.TEXT, change=schemas.TEXT, bucket=schemas.INT)
 
 
@@ -43,10 +46,10 @@ def refresh_features(
         return
     ledger.last_change = change
     touched = materialize(added.select(*OUTLET).distinct())
-    if not (n_touched := touched.count()):
+    if not (named := [row["outlet_id"] for row in touched.take(_MAX_NAMED_OUTLETS + 1)]):
         return
-    if n_touched <= MAX_BROADCAST_ROWS:
-        lines = stored_sales.join(F.broadcast(touched), "outlet_id", "left_semi")
+    if len(named) <= _MAX_NAMED_OUTLETS:
+        lines = stored_sales.where(F.col("outlet_id").isin(named))
     else:
         lines = lookup_join(stored_sales, touched, OUTLET, "left_semi")
 

@@ -14,7 +14,7 @@ from tapline.operators.aggregates import (
     attach_summary,
     summarize,
 )
-from tests.support import as_if_huge, assert_same_rows, physical_plan, table
+from tests.support import as_if_huge, assert_same_rows, table
 
 LEVELS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1.0}
 SCHEMA = "key string, value double, label string, weight long"
@@ -76,8 +76,10 @@ def test_more_hot_keys_than_can_be_listed_still_give_exact_results(
 ):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     with as_if_huge(spark, hot_rows=50):
-        result = summarize(table(spark, SCHEMA, grouped_rows), ["key"], *all_measures())
-        assert "collect_list" not in physical_plan(result)
+        split = skew.split_hot(table(spark, SCHEMA, grouped_rows), ["key"])
+        assert split.hot_keys.stored.count() > 1
+        assert split.regular.groupBy("key").count().where("count > 50").isEmpty()
+        result = summarize(split, ["key"], *all_measures())
         assert_same_rows(result, list(brute_force(grouped_rows, weighted=False)))
 
 

@@ -243,6 +243,17 @@ def test_a_stopped_merge_can_be_repeated_and_spares_other_files(spark, lake, mon
     assert len(before[0]) > 4 and len(before[0] - after[0]) <= 2 and before[1] < after[1]
 
 
+def test_a_small_delivery_reads_little_of_the_stored_sales(spark, lake, tmp_path):
+    ids = [f"OUT_{n:05}" for n in range(80)]
+    lines = [sale(outlet_id=ids[n % 80], year=2024, volume_liters=1.0 + n) for n in range(20_000)]
+    outlets = lake.write(outlets_table(spark, *ids), *incremental.OUTLETS)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        layers.write_sales(sales_table(spark, lines), outlets, None, lake)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        incremental.merge_delivery(sales_table(spark, [sale()]), lake)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < len(lines) / 4
+
+
 def test_stored_features_follow_changed_settings(spark, lake):
     lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
     incremental.merge_delivery(sales_table(spark, [sale(), sale(month=4, volume_liters=7.0)]), lake)

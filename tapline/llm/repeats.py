@@ -26,7 +26,7 @@ from tapline.llm.anchors import PLACE, passages_of, suspect_passages
 from tapline.llm.arrays import flat_bytes, portions, whole_groups
 from tapline.llm.columns import texts_of
 from tapline.llm.suffix_array import Occurrences, outermost_later, repeat_occurrences
-from tapline.operators.skew import lookup_join, small_lookup_join
+from tapline.operators.skew import lookup_join, small_lookup_join, split_hot
 from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize, materialize_only
 
@@ -79,7 +79,8 @@ def repeat_groups(
     of one short pattern is reported in parts of less than twice `min_bytes`.
     """
     passages, occurrences = _index(docs, min_bytes, shard_suffixes, nested=True)
-    placed = passages.select(*PLACE, *_PASSAGE_KEY).join(occurrences.drop(*PLACE), _PASSAGE_KEY)
+    copies = split_hot(passages.select(*PLACE, *_PASSAGE_KEY), _PASSAGE_KEY)
+    placed = copies.join(occurrences.drop(*PLACE), "inner", is_lookup=False).rows()
     start = F.col("start") + F.col("offset")
     ends = {"start": start, "stop": start + F.col("length"), "shift": start - F.col("first_start")}
     placed = materialize(placed.withColumns(ends))

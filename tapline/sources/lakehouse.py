@@ -117,7 +117,7 @@ class Lakehouse:
         As no two batches share a folder, what a killed writer leaves behind is never committed
         along with a later batch.
         """
-        batch = batch_of(name, uuid4().hex if batch_id is None else batch_id)
+        batch = batch_of(name, str(uuid4()) if batch_id is None else batch_id)
         n_rows = self._save(rows, layer, name, self.path(layer, batch))
         log.info("%s/%s: added %d rows", layer, name, n_rows)
 

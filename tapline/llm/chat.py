@@ -111,6 +111,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     and a conversation that stops too early has one on a last, empty segment. Rows are ordered by
     `turn`, null last, and ties by role and text; repeated rows are each a turn. A null role or text
     is empty, and the rows without a `conv_id` are one conversation.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     whole, in_ranges = _segments(turns, template)
     return whole if in_ranges is None else whole.union(in_ranges)
@@ -213,7 +214,7 @@ def unescape(text: str) -> str:
 
 def _segments(turns: DataFrame, template: ChatTemplate) -> tuple[DataFrame, DataFrame | None]:
     """The segments of the usual conversations, each in order, and those of any very long ones."""
-    role = F.coalesce("role", F.lit("")).alias("role")
+    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
     split, order = split_hot(rows, ["conv_id"]), [F.asc_nulls_last("turn"), "role", "text"]
 

@@ -9,7 +9,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -39,6 +39,7 @@ def mix_sources(
     listed twice has the sum. Documents without words are never taken, and those whose quality is
     null or not positive come last. Tied keys go by ID. Each repeated row counts, as does one
     without an ID.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("need a share of at least 0 and at least one epoch")

@@ -52,6 +52,7 @@ def top_inner_products(
     Rows take no part if they have no ID, or a vector that is null, holds a null or non-finite
     component, or is too long for 64-bit scores (2^31 once scaled). Shorter and empty vectors are
     padded with zeros. Rows that share an ID count as one, which has the best of their scores.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1 or n_pivots < 1:
         raise ValueError("need k and n_pivots of at least 1")

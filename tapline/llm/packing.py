@@ -33,6 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     A piece has `doc_id`, its `start` in the document, `length`, `ids` (little-endian unsigned
     32-bit integers) and the document's `doc_tokens`. A null or empty text is the end ID alone.
     Every row is a document of its own, also if its ID is null or repeated.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     if not files.exists(spark, tokenizer_file):

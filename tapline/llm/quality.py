@@ -80,6 +80,7 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
 
     All statistics of a null or empty text are 0, and it is scored on these. Every row is scored,
     also if its ID is null or repeated, and equal texts get equal scores.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

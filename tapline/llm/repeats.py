@@ -49,6 +49,8 @@ def remove_repeats(
     Each row gives its `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, `stop`) and the
     `kept` bytes. Null, empty and short texts, and rows without an ID, have no spans. Overlapping
     occurrences count. `shard_suffixes` bounds a task's memory and does not affect the result.
+    Repeated rows get the same result, and neither is earlier than the other.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_spans(docs, min_bytes, shard_suffixes)
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")

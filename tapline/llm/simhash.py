@@ -50,6 +50,7 @@ def simhash_groups(
 
     A text that is null or has no words has the fingerprint 0 and is linked like any other. Repeated
     rows stay repeated. A row without an ID is linked too, but never names its group.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"need at least one word per shingle and a distance below {BITS}")

@@ -84,6 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     These are listed by `start` and `stop` in UTF-8 bytes with their own `score`: all that reach
     0.5 and, if the document does, always its worst ones, ties included. A null or empty text has
     the score of the leak. Every row is scored, also if its ID is null or repeated.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     judged = texts_of(docs).select("doc_id", _judgement(F.col("text"), model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")

@@ -6,6 +6,9 @@ Laarhoven, Razenshteyn and Schmidt, "Practical and optimal LSH for angular dista
 In each table a vector resides in its own bucket and visits the next likeliest ones. A resident and
 any other vector in the bucket are a candidate pair, which is verified in double precision.
 
+A vector is in many buckets, so at first only a short sketch of its direction goes there. The vector
+follows only to the few buckets in which its sketch has met a similar one.
+
 Pairs never leave a task. A link is counted in the one bucket where its ends meet first, and a
 tile reports only each vector's count and one edge towards its component.
 """
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import ceil, log, sqrt
+from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,13 @@ from tapline.sources.scratch import materialize
 _ROTATION_STEPS = 3
 _LEAST_WIDTH = 16
 _USUAL_RESIDENTS = 128
+_COMPONENTS_AT_ONCE = 100_000
 _CALIBRATION_PAIRS = 2000
 
+# Sketches count as similar up to this many standard deviations above the distance that is expected
+# at the threshold, which loses about one such pair in a million.
+_SKETCH_BITS, _SKETCH_MARGIN = 256, 5
+
 
 @dataclass(frozen=True)
 class PolytopeHash:
@@ -48,19 +56,28 @@ class PolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe; probe 0 is the vector's own bucket."""
+        columns = self._as_columns(vectors)
+        return np.stack([self._probes(columns, table) for table in range(self.n_tables)], axis=1)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Signs of rotated components, packed into longs; each differs by chance angle / pi."""
+        columns = self._as_columns(vectors)
+        random = np.random.default_rng([self.seed, self.n_tables])
+        signs = [_rotated(columns, random) > 0 for _ in range(0, _SKETCH_BITS, self.width)]
+        return np.packbits(np.vstack(signs)[:_SKETCH_BITS].T.copy(), axis=1).view(np.int64)
+
+    def _as_columns(self, vectors: np.ndarray) -> np.ndarray:
         columns = np.zeros((self.width, len(vectors)))
         columns[: vectors.shape[1]] = _rescaled(vectors).T
-        return np.stack([self._probes(columns, table) for table in range(self.n_tables)], axis=1)
+        return columns
 
     def _probes(self, columns: np.ndarray, table: int) -> np.ndarray:
         """The keys whose vertices fall least short of the nearest ones, by squared difference."""
         random, n = np.random.default_rng([self.seed, table]), columns.shape[1]
         keys, costs = np.full((n, 1), table), np.zeros((n, 1))
         for n_axes in self.axes:
-            rotated = columns
-            for signs in random.choice([-1.0, 1.0], (_ROTATION_STEPS, self.width, 1)):
-                rotated = hadamard(rotated * signs)
-            closeness = np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T
+            rotated = _rotated(columns, random)[:n_axes]
+            closeness = np.vstack([rotated, -rotated]).T
             vertices = np.argsort(-closeness, kind="stable")[:, : self.n_probes]
             closeness = np.take_along_axis(closeness, vertices, axis=1)
             shortfall = (closeness[:, :1] - closeness) ** 2
@@ -152,21 +169,60 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def _rotated(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    for signs in random.choice([-1.0, 1.0], (_ROTATION_STEPS, len(columns), 1)):
+        columns = hadamard(columns * signs)
+    return columns
+
+
 def _found_links(
     vectors: DataFrame, hasher: PolytopeHash, min_cosine: float, slice_rows: int
 ) -> DataFrame:
     """For each tile and each `node` linked there: its `n_links` to rows, and a `root` node."""
+    options = {"n_probes": hasher.n_probes, "min_cosine": min_cosine}
+    probes = F.posexplode("buckets").alias("slot", "cell")
+    index = materialize(_hashed(vectors, hasher))
+    sketched = into_tiles(index.select("node", "sketch", probes), slice_rows)
+    promising = sketched.mapInArrow(partial(_screen_tiles, **options), "node long, slot int")
+    slots = promising.groupBy("node").agg(F.collect_set("slot").alias("slots"))
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = hasher.buckets(as_matrix(batch["embedding"]))
-            yield batch.append_column("buckets", as_lists(keys.reshape(len(batch), -1)))
+    wanted = materialize(slots.join(index.drop("sketch"), "node").join(vectors, "node"))
+    members = wanted.select("*", probes).where(F.array_contains("slots", F.col("slot")))
+    tiles = into_tiles(members.drop("slots"), slice_rows)
+    return tiles.mapInArrow(partial(_link_tiles, **options), "node long, n_links long, root long")
 
-    schema = f"{vectors.schema.toDDL()}, buckets array<long>"
-    index = materialize(vectors.mapInArrow(add_buckets, schema))
-    tiles = into_tiles(index.select("*", F.posexplode("buckets").alias("slot", "cell")), slice_rows)
-    link = partial(_link_tiles, n_probes=hasher.n_probes, min_cosine=min_cosine)
-    return tiles.mapInArrow(link, "node long, n_links long, root long")
+
+def _hashed(vectors: DataFrame, hasher: PolytopeHash) -> DataFrame:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(_COMPONENTS_AT_ONCE // hasher.width, 1)
+        for rows in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
+            matrix = as_matrix(rows["embedding"])
+            hashes = hasher.buckets(matrix).reshape(len(rows), -1), hasher.sketches(matrix)
+            columns = [rows["node"], *map(as_lists, hashes)]
+            yield pa.record_batch(columns, names=["node", "buckets", "sketch"])
+
+    return vectors.mapInArrow(compute, "node long, buckets array<long>, sketch array<long>")
+
+
+def _screen_tiles(
+    batches: Iterator[pa.RecordBatch], n_probes: int, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    """The rows that are in a candidate pair of their tile whose sketches are similar."""
+    expected = _SKETCH_BITS * acos(min_cosine) / pi
+    limit = expected + _SKETCH_MARGIN * sqrt(expected * (1 - expected / _SKETCH_BITS) + 1)
+    for rows, borders in whole_tiles(batches):
+        sketches = np.ascontiguousarray(as_matrix(rows["sketch"]).T).view(np.uint64)
+        sides, resides = rows["side"].to_numpy(), rows["slot"].to_numpy() % n_probes == 0
+        is_promising = np.zeros(len(rows), bool)
+        for tile in (np.arange(*ends) for ends in pairwise(borders)):
+            hosts = tile[resides[tile], None]
+            distances = np.zeros((len(hosts), len(tile)), np.uint16)
+            for bits in sketches:
+                distances += np.bitwise_count(bits[hosts] ^ bits[tile])
+            similar = (distances <= int(limit)) & (sides[hosts] == -sides[tile]) & (hosts != tile)
+            is_promising[tile] = similar.any(axis=0)
+            is_promising[hosts] |= similar.any(axis=1, keepdims=True)
+        yield rows.select(["node", "slot"]).filter(is_promising)
 
 
 def _link_tiles(

@@ -50,7 +50,7 @@ def unigram_model(docs: DataFrame, is_training: Column, smoothing: float = 0.5)
 
     A token seen c times among N, of V distinct, has the probability (c + s) / (N + s (V + 1)).
     """
-    counts = materialize(count_units(docs, is_training, _word_tokens, "binary"))
+    counts = count_units(docs, is_training, _word_tokens, "binary")
     total, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     mass = (total or 0) + smoothing * (distinct + 1)
     log_p = F.log10((F.col("count") + smoothing) / mass)
@@ -64,7 +64,7 @@ def _gram_probabilities(grams: DataFrame, order: int) -> DataFrame:
     escaped from. A context's symbols include those of the longer ones, so only they are excluded.
     """
     count, parent = F.col("count"), F.shiftright("unit", 8)
-    levels = [materialize(grams)]
+    levels = [grams]
     for _ in range(order):
         shorter = levels[0].groupBy(parent.alias("unit")).agg(F.sum(count).alias("count"))
         levels.insert(0, materialize(shorter))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm.arrays import by_text_size, list_array
 from tapline.llm.columns import texts_of
+from tapline.session import preferring
 from tapline.sources.scratch import materialize
 
 # Gives the units of all texts in order, and how many each text has.
@@ -27,6 +28,9 @@ _CHUNK_BYTES = 2 << 20
 _COUNTS_IN_MEMORY = 600_000
 _LONGEST_BROADCAST_UNIT = 64
 
+# The tasks need their memory for tables, so they get the texts in small batches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 @dataclass(frozen=True)
 class UnitModel:
@@ -40,7 +44,7 @@ class UnitModel:
 
 
 def count_units(docs: DataFrame, is_training: Column, cutter: Cutter, unit_type: str) -> DataFrame:
-    """Every `unit` of the documents, its `count` in the training rows and its `uses` in all.
+    """A stored table of every `unit`, its `count` in the training rows and its `uses` in all.
 
     Tasks add up their own counts first. A row for which `is_training` is null is not trained on.
     """
@@ -58,7 +62,9 @@ def count_units(docs: DataFrame, is_training: Column, cutter: Cutter, unit_type:
 
     texts = texts_of(docs, F.coalesce(is_training, F.lit(False)).alias("is_training"))
     counts = texts.mapInArrow(count, f"unit {unit_type}, count long, uses long")
-    return counts.groupBy("unit").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    sums = [F.sum(name).alias(name) for name in ("count", "uses")]
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        return materialize(counts.groupBy("unit").agg(*sums))
 
 
 def score_documents(
@@ -70,7 +76,8 @@ def score_documents(
     The models must have been built for these documents; a unit that they lack is an error. Every
     row is scored, also if its ID is null or repeated. `broadcast_entries` affects only the speed.
     """
-    sums = materialize(_common_sums(docs, models, broadcast_entries))
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        sums = materialize(_common_sums(docs, models, broadcast_entries))
     scores = sums
     for name, model in models.items():
         rare = sums.select("row", F.explode(f"{name}_rare").alias("unit"))
@@ -98,6 +105,7 @@ def _counted(units: pa.Array, lengths: np.ndarray, is_training: pa.Array) -> pa.
 
 
 def _added_up(counts: list[pa.Table]) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     grouped = pa.concat_tables(counts).group_by("unit", use_threads=False)
     sums = grouped.aggregate([("count", "sum"), ("uses", "sum")])
     return pa.table({"unit": sums["unit"], "count": sums["count_sum"], "uses": sums["uses_sum"]})

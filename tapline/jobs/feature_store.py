@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapline.config import DEFAULTS, FeatureSettings
 from tapline.jobs.ledger import Ledger
 from tapline.operators.skew import lookup_join
-from tapline.plans import features
 from tapline.plans.cleaning import OUTLET
+from tapline.plans.features import sales_history
 from tapline.sources import schemas
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.scratch import materialize
@@ -25,12 +26,12 @@ _BOOKKEEPING = schemas.schema_of(change_type=schemas.TEXT, change=schemas.TEXT,
 
 
 def write_features(
-    sales: features.Sales, lake: Lakehouse, ledger: Ledger, settings: FeatureSettings, change: str
+    history: DataFrame, lake: Lakehouse, ledger: Ledger, settings: FeatureSettings, change: str
 ) -> None:
-    """Replace all features by those of the sales, and note that in the ledger."""
-    history = features.sales_history(sales, settings).withColumn("change_type", F.lit(INSERTED))
+    """Replace all features by a `sales_history`, and note that in the ledger."""
     lake.write(_filed(history, change), *FEATURES)
-    ledger.feature_settings, ledger.last_change = repr(settings), change
+    ledger.feature_settings, ledger.feature_columns = repr(settings), history.schema.toDDL()
+    ledger.last_change = change
 
 
 def refresh_features(
@@ -42,7 +43,7 @@ def refresh_features(
     """
     stored_sales = lake.read(*SALES)
     if ledger.feature_settings != repr(settings):
-        write_features(stored_sales, lake, ledger, settings, change)
+        write_features(sales_history(stored_sales, settings), lake, ledger, settings, change)
         return
     ledger.last_change = change
     touched = materialize(added.select(*OUTLET).distinct())
@@ -53,8 +54,7 @@ def refresh_features(
     else:
         lines = lookup_join(stored_sales, touched, OUTLET, "left_semi")
 
-    history = features.sales_history(materialize(lines), settings)
-    fresh = materialize(_filed(history.withColumn("change_type", F.lit(INSERTED)), change))
+    fresh = materialize(_filed(sales_history(materialize(lines), settings), change))
     stored = lake.read_touched(fresh, *FEATURES)
     # An outlet that a stopped attempt at this same change has inserted is still a new one.
     known = stored.where((F.col("change") != change) | (F.col("change_type") != INSERTED))
@@ -65,15 +65,16 @@ def refresh_features(
 
 
 def read_features(lake: Lakehouse, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
-    """Each outlet's `features.sales_history`, and as `change_type` what the last update did to it.
+    """Each outlet's `sales_history`, and as `change_type` what the last update did to it.
 
     If the stored ones follow other settings, they are first rebuilt from Silver.
     """
     ledger = Ledger.of(lake)
     if ledger.feature_settings != repr(settings):
-        write_features(lake.read(*SALES), lake, ledger, settings, "settings")
+        history = sales_history(lake.read(*SALES), settings)
+        write_features(history, lake, ledger, settings, "settings")
         ledger.save(lake)
-    columns = features.history_columns(lake.spark, settings)
+    columns = StructType.fromDDL(ledger.feature_columns)
     stored = lake.read_for_update(*FEATURES, schemas.schema_of(columns, _BOOKKEEPING))
     is_recent = F.col("change") == ledger.last_change
     change_type = F.when(is_recent, F.col("change_type")).otherwise(KEPT)
@@ -82,4 +83,5 @@ def read_features(lake: Lakehouse, settings: FeatureSettings = DEFAULTS.features
 
 def _filed(history: DataFrame, change: str) -> DataFrame:
     bucket = F.pmod(F.hash(*OUTLET), F.lit(N_BUCKETS))
-    return history.withColumns({"change": F.lit(change), "bucket": bucket})
+    marks = {"change_type": F.lit(INSERTED), "change": F.lit(change), "bucket": bucket}
+    return history.withColumns(marks)

@@ -152,28 +152,27 @@ def write_sales(
     The ledger starts afresh.
     """
     ledger, rules = Ledger(run_id or uuid4().hex), settings.cleaning
-
-    def reject() -> None:
-        rejects = cleaning.sales_rejects(tally.rows(), seasons, rules)
-        lake.quarantine(rejects, "transactions", append_rejects, ledger.run)
-
-    def list_for_review() -> None:
-        frequent = partial(cleaning.high_frequency_orders, settings=rules, copies="copies")
-        lake.quarantine(tally.map(frequent).rows(), HIGH_FREQUENCY)
+    frequent = partial(cleaning.high_frequency_orders, settings=rules, copies="copies")
 
     with ExitStack() as caches:
         tally = cleaning.tally_by_outlet(transactions, outlets)
         tally = tally.map(lambda part: caches.enter_context(cached(part)))
-        # This fills the cache, whose layout by outlet the following steps can then rely on.
-        ledger.deliveries[ledger.run] = cleaning.count_faulty_rows(tally.rows(), rules)
         kept = tally.map(partial(cleaning.kept_sales, settings=rules))
+        # The count fills the cache, on whose layout by outlet the writes can then rely. They are
+        # planned meanwhile, so that their small jobs do not queue behind each other's large ones.
+        ledger.deliveries[ledger.run], rejects, history = run_concurrently(
+            lake.spark,
+            lambda: cleaning.count_faulty_rows(tally.rows(), rules),
+            lambda: cleaning.sales_rejects(tally.rows(), seasons, rules),
+            lambda: features.sales_history(kept, settings.features),
+        )
         run_concurrently(
             lake.spark,
-            lambda: write_features(kept, lake, ledger, settings.features, ledger.run),
+            lambda: lake.quarantine(rejects, "transactions", append_rejects, ledger.run),
+            lambda: lake.quarantine(tally.map(frequent).rows(), HIGH_FREQUENCY),
+            lambda: write_features(history, lake, ledger, settings.features, ledger.run),
             lambda: lake.write(kept.rows(), *SALES),
             lambda: lake.write(tally.map(features.monthly_orders).rows(), *ORDERS),
-            reject,
-            list_for_review,
         )
     ledger.save(lake)
 

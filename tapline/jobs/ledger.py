@@ -15,14 +15,15 @@ from tapline.sources.lakehouse import Lakehouse, batch_of
 class Ledger:
     """A job enters its work here last, so what is listed is complete and need not be repeated.
 
-    `deliveries` gives each batch of sales with its number of faulty rows. `feature_settings` are
-    those of the stored outlet features, and `last_change` names what refreshed them last.
+    `deliveries` gives each batch of sales with its number of faulty rows. The `feature_` entries
+    describe the stored outlet features, and `last_change` names what refreshed them last.
     """
 
     run: str = "none"
     deliveries: dict[str, int] = field(default_factory=dict)
     corrections: list[str] = field(default_factory=list)
     feature_settings: str | None = None
+    feature_columns: str | None = None
     last_change: str | None = None
 
     @classmethod

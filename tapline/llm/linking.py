@@ -13,15 +13,22 @@ from tapline.operators.skew import lookup_join, small_lookup_join
 from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize
 
+_MOST_SMALL_SLICES = 8
 
-def into_tiles(rows: DataFrame, slice_rows: int) -> DataFrame:
+
+def into_tiles(rows: DataFrame, slice_rows: int, small_slice_rows: int | None = None) -> DataFrame:
     """Bring the rows of each `cell` together in tiles of bounded size, sorted by cell and `tile`.
 
     A cell of more than `slice_rows` rows is cut into slices by a hash of `node`, and every two
     slices meet in a tile of their own, so a crowded cell is shared among many tasks. Each pair of
     a cell's rows lies in exactly one tile in which its two `side` values add up to zero.
+
+    Where a few costly cells would leave most tasks idle, `small_slice_rows` cuts them finer. That
+    stops at eight slices, as each row is sent once per slice.
     """
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    size = F.count("*")
+    finer = F.least(F.ceil(size / (small_slice_rows or slice_rows)), F.lit(_MOST_SMALL_SLICES))
+    sizes = rows.groupBy("cell").agg(F.greatest(F.ceil(size / slice_rows), finer).alias("n_slices"))
     sized = small_lookup_join(rows, materialize(sizes.where("n_slices > 1")), ["cell"])
     n_slices = F.coalesce("n_slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other")

@@ -106,6 +106,7 @@ def embedding_groups(
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing.
     Shorter vectors are padded with zeros. Repeated rows stay repeated and link with each other. A
     row without an ID is linked too, but never names its component and is not kept.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 1 <= n_probes <= _LEAST_WIDTH):
         raise ValueError(f"need a positive cosine, a recall below 1 and 1-{_LEAST_WIDTH} probes")
@@ -188,7 +189,7 @@ def _found_links(
 
     wanted = materialize(slots.join(index.drop("sketch"), "node").join(vectors, "node"))
     members = wanted.select("*", probes).where(F.array_contains("slots", F.col("slot")))
-    tiles = into_tiles(members.drop("slots"), slice_rows)
+    tiles = into_tiles(members.drop("slots"), slice_rows, ceil(slice_rows / 4))
     return tiles.mapInArrow(partial(_link_tiles, **options), "node long, n_links long, root long")
 
 

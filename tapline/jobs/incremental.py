@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, Settings
 from tapline.jobs.feature_store import INSERTED, KEPT, SALES, UPDATED, refresh_features
-from tapline.jobs.layers import ORDERS
+from tapline.jobs.layers import HIGH_FREQUENCY, ORDERS
 from tapline.jobs.ledger import Ledger, content_id
-from tapline.operators.skew import join_on_keys
+from tapline.operators.skew import join_on_keys, small_lookup_join
 from tapline.plans import cleaning, features
-from tapline.plans.cleaning import OUTLET
+from tapline.plans.cleaning import ORDER_KEYS, OUTLET
 from tapline.session import run_concurrently
 from tapline.sources import schemas
 from tapline.sources.lakehouse import BATCH, Lakehouse, batch_of
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 OUTLETS = ("silver", "outlet_master")
 SEASONS = ("silver", "seasonality")
 QUARANTINE = ("rejected", "transactions")
+REVIEW_LIST = ("rejected", HIGH_FREQUENCY)
 
 # The Silver outlets with the correction that last set each. Other readers see the usual columns.
 _CORRECTED_OUTLETS = schemas.schema_of(
@@ -42,8 +43,9 @@ def merge_delivery(delivery: DataFrame, lake: Lakehouse, settings: Settings = DE
     """Add a delivery of raw sales to a lakehouse that has its Silver outlets.
 
     Its rows go to Bronze, its new clean lines to Silver, and all others to the quarantine, copies
-    of earlier rows included. The features of the outlets that it changes are recomputed. A delivery
-    that has been merged before changes nothing.
+    of earlier rows included. The features of the outlets that it changes are recomputed, and the
+    orders that it adds to are recounted for the review list. A delivery that has been merged before
+    changes nothing.
     """
     ledger, rules = Ledger.of(lake), settings.cleaning
     batch = f"{ledger.run}-{content_id(delivery)}"
@@ -64,15 +66,23 @@ def merge_delivery(delivery: DataFrame, lake: Lakehouse, settings: Settings = DE
         lake.append(features.monthly_orders(tally), *ORDERS, batch)
         ledger.deliveries[batch] = cleaning.count_faulty_rows(tally, rules)
 
+    def review() -> None:
+        rows = own.select(*ORDER_KEYS, "copies").union(seen.select(*ORDER_KEYS, "earlier_copies"))
+        recounted = materialize(cleaning.high_frequency_orders(rows, rules, "copies"))
+        if not recounted.isEmpty():
+            listed = lake.read_for_update(*REVIEW_LIST, recounted.schema)
+            others = listed.join(recounted, list(ORDER_KEYS), "left_anti")
+            lake.rewrite(others.unionByName(recounted), *REVIEW_LIST)
+
     with scope(lake.spark):
         lake.append(delivery, "bronze", "transactions", batch)
         raw = lake.read("bronze", batch_of("transactions", batch), schemas.SALES_LINE)
         outlets = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
         own = materialize(cleaning.tally_sales(raw, outlets).drop("earlier_copies"))
-        seen = _seen_before(own, lake, ledger, batch).withColumn("earlier_copies", F.lit(1))
+        seen = materialize(_earlier_lines(own, lake, ledger, batch))
         tally = join_on_keys(own, seen, LINE_COLUMNS, "left", null_safe=True)
         tally = materialize(tally.fillna(0, "earlier_copies"))
-        run_concurrently(lake.spark, keep, reject, count)
+        run_concurrently(lake.spark, keep, reject, count, review)
     ledger.save(lake)
 
 
@@ -151,17 +161,21 @@ def _stored_months(lines: DataFrame, lake: Lakehouse) -> DataFrame:
     return lake.read_or_empty(*SALES, _BATCHED_LINES).where(is_touched)
 
 
-def _seen_before(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str) -> DataFrame:
-    """Those of the lines whose first copy, from another batch, is in Silver or in the quarantine.
+def _earlier_lines(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str) -> DataFrame:
+    """Other batches' lines of the same outlet, month and product, with their `earlier_copies`.
 
-    Both are first cut down to the lines in question, without a shuffle if the delivery is small.
+    A line's first copy is in Silver or in the quarantine, and each further one is logged there as
+    such, so Bronze need not be read. If the delivery is small, both are cut down without a shuffle.
     """
-    earlier = _stored_months(lines, lake).where(F.col(BATCH) != batch).select(*LINE_COLUMNS)
+    stored = _stored_months(lines, lake).where(F.col(BATCH) != batch)
+    earlier = stored.select(*LINE_COLUMNS, F.lit(False).alias("is_surplus"))
     if ledger.deliveries:
-        firsts = present_rejects(lake, ledger).where(F.col("reject_reason") != cleaning.EXACT_COPY)
-        earlier = earlier.union(firsts.select(*LINE_COLUMNS))
-    wanted = lines.select(*LINE_COLUMNS)
-    return join_on_keys(earlier, wanted, LINE_COLUMNS, "left_semi", null_safe=True).distinct()
+        is_surplus = F.col("reject_reason") == cleaning.EXACT_COPY
+        earlier = earlier.union(present_rejects(lake, ledger).select(*LINE_COLUMNS, is_surplus))
+    orders = materialize(lines.select(*ORDER_KEYS, F.lit(True).alias("is_touched")).distinct())
+    touched = small_lookup_join(earlier, orders, ORDER_KEYS, null_safe=True).where("is_touched")
+    copies = (1 + F.count_if("is_surplus")).alias("earlier_copies")
+    return touched.groupBy(*LINE_COLUMNS).agg(copies)
 
 
 def _corrected(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -204,6 +204,29 @@ def test_updates_end_like_one_run_over_all_rows_and_repeats_change_nothing(spark
     assert files.version(spark, [lake.root]) == version
 
 
+def test_merges_recount_frequent_orders_from_all_raw_rows(spark, lake, monkeypatch):
+    def listed(**counts):
+        return [(outlet_id, 2025, 1, "SKU_01", n) for outlet_id, n in counts.items()]
+
+    # Kept lines, copies, lines that break two rules and orphans each count as one order.
+    faulty, orphan = sale(volume_liters=-1.0, distributor_id=None), sale(outlet_id="OUT_00002")
+    first = [sale(), sale(), faulty, faulty, *[orphan] * 6, *[sale(outlet_id="OUT_00003")] * 7]
+    outlets = lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
+    layers.write_sales(sales_table(spark, first), outlets, None, lake)
+
+    second = [sale(), sale(volume_liters=2.0), orphan, sale(month=2), *[sale(sku_id=None)] * 6]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Ledger, "save", stop)
+        incremental.merge_delivery(sales_table(spark, second), lake)
+    incremental.merge_delivery(sales_table(spark, second), lake)
+    expected = listed(OUT_00001=6, OUT_00002=7, OUT_00003=7)
+    assert_same_rows(lake.read(*incremental.REVIEW_LIST), expected)
+
+    incremental.merge_delivery(sales_table(spark, [faulty, sale(volume_liters=3.0)]), lake)
+    expected = listed(OUT_00001=8, OUT_00002=7, OUT_00003=7)
+    assert_same_rows(lake.read(*incremental.REVIEW_LIST), expected)
+
+
 def test_a_merge_adds_only_new_lines_even_after_a_killed_writer(spark, lake):
     lake.write(outlets_table(spark, "OUT_00001"), *incremental.OUTLETS)
     incremental.merge_delivery(sales_table(spark, [sale()]), lake)

@@ -1,8 +1,12 @@
+from contextlib import contextmanager
+
 import pytest
 
 from tapline.sources.lakehouse import Lakehouse
 from tests import odd_inputs, support
 
+UNMERGED = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,3 +31,17 @@ def any_scale(request, spark):
     else:
         with support.as_if_huge(spark, hot_rows=3):
             yield
+
+
+@pytest.fixture
+def no_task_reads_more_than(spark, tmp_path):
+    """Bounds the shuffled rows per task in a block, with no broadcast or merging left to Spark."""
+
+    @contextmanager
+    def watch(n_rows):
+        with support.as_if_huge(spark, hot_rows=2000), support.session_settings(spark, UNMERGED):
+            with support.recorded_tasks(spark, tmp_path) as tasks:
+                yield
+        assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= n_rows
+
+    return watch

@@ -13,18 +13,20 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.llm.arrays import by_text_size, cut_bytes, ranges, run_starts
 from tapline.llm.columns import texts_of
 from tapline.llm.tokens import ID_BYTES, TextEncoder
+from tapline.operators.skew import hot_row_limit, split_hot
 from tapline.sources import files
 from tapline.sources.scratch import materialize
 
 _CHUNK_BYTES = 12 << 20
 _RELIEF_SWEEPS = 3
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+_PIECE_KEY = ("doc_id", "start", "length")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -57,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, batch_pieces: int = 4096) -> D
     Pieces need `doc_id`, `start` and a `length` from 1 to `capacity`; other columns are carried
     along, except earlier ones of the two new names. Sequence IDs are unique but may have gaps.
     Ties in length are settled by ID and start, so the result does not depend on the partitioning.
-    Repeated pieces are each packed.
+    Repeated pieces are each packed. Only if one is repeated about `batch_pieces` times or more, as
+    where many rows lack an ID, does its copies' place in the input decide their batches.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     n_pieces, n_fitting = stored.agg(
@@ -68,16 +71,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, batch_pieces: int = 4096) -> D
     n_batches = max(ceil(n_pieces / batch_pieces), 1)
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
+        rows = rows.sort_by([(name, "ascending") for name in _PIECE_KEY])
         lengths = rows["length"].to_numpy().astype(np.int64)
         windows = fill_windows(lengths, capacity)
         sequence_ids = windows * n_batches + rows["sequence_id"].to_numpy()
         placed = rows.set_column(rows.num_columns - 1, "sequence_id", pa.array(sequence_ids))
         return placed.append_column("offset", pa.array(_offsets(windows, lengths)))
 
-    # A batch is known by the ID of its first sequence.
-    batch = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_batches))
-    batched = stored.withColumn("sequence_id", batch)
+    batched = _in_batches(stored, n_batches, batch_pieces)
     schema = f"{stored.schema.toDDL()}, sequence_id long, offset long"
     return batched.groupBy("sequence_id").applyInArrow(place, schema)
 
@@ -146,6 +147,23 @@ def balanced_parts(sizes: list[int], n_parts: int) -> np.ndarray:
     return np.unique(leader, return_inverse=True)[1]
 
 
+def _in_batches(pieces: DataFrame, n_batches: int, batch_pieces: int) -> DataFrame:
+    """The pieces with their batch, which is known by its first `sequence_id`.
+
+    Copies that would crowd a batch are dealt by row number, and stored so that no retry moves them.
+    """
+
+    def dealt(rows: DataFrame, *by: Column | str) -> DataFrame:
+        return rows.withColumn("sequence_id", F.pmod(F.xxhash64(*by), F.lit(n_batches)))
+
+    row_cost = ceil(hot_row_limit(pieces.sparkSession) / batch_pieces)
+    split = split_hot(pieces, _PIECE_KEY, row_cost)
+    regular = dealt(split.regular, *_PIECE_KEY)
+    if split.hot is None:
+        return regular
+    return regular.union(materialize(dealt(split.hot, F.monotonically_increasing_id())))
+
+
 def _relieve(parts: np.ndarray, sizes: np.ndarray, capacity: int) -> None:
     """Pair the overflowing parts with the lightest, and divide each pair anew, in place."""
     loads = np.bincount(parts, sizes)

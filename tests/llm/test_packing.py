@@ -88,6 +88,16 @@ def test_sequences_hold_every_token_once(spark):
     assert_same_rows(packing.pack_pieces(pieces.repartition(5), 128, batch_pieces=400), packed)
 
 
+def test_very_many_copies_of_a_piece_crowd_no_batch(spark, no_task_reads_more_than):
+    nameless = "if(id % 2 = 0, id, NULL) AS doc_id"
+    pieces = spark.range(20_000).selectExpr(nameless, "0L AS start", "4L AS length", "id AS tag")
+    with no_task_reads_more_than(3000):
+        packed = packing.pack_pieces(pieces, 16, batch_pieces=200).toPandas()
+    assert sorted(packed.tag) == list(range(20_000))
+    assert not packed.duplicated(["sequence_id", "offset"]).any() and packed.offset.max() == 12
+    assert packed.sequence_id.nunique() < 5100
+
+
 def test_nothing_to_pack_and_pieces_that_cannot_be_packed(spark):
     pieces = packing.token_pieces(documents(spark, []), tokenizer_file(), 8, end_id=0)
     assert rows_of(packing.pack_pieces(pieces, 8)) == []

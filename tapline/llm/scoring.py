@@ -2,7 +2,8 @@
 
 Such a model cuts a text into units, and the text's log probability is the sum of a table's entries
 for them. The most used entries, a fixed number at most, are broadcast and cover nearly all units.
-The remaining units are looked up by a join, so the table is never pruned.
+The remaining units are looked up by a join, so the table is never pruned. One of them can still be
+frequent, such as a very long word in a footer, and its uses then stay spread over the tasks.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm.arrays import by_text_size, list_array
 from tapline.llm.columns import texts_of
+from tapline.operators.skew import lookup_join
 from tapline.session import preferring
 from tapline.sources.scratch import materialize
 
@@ -83,7 +85,7 @@ def score_documents(
     for name, model in models.items():
         rare = sums.select("row", F.explode(f"{name}_rare").alias("unit"))
         lacking = F.raise_error(F.lit(f"the model {name} was built for other documents"))
-        by_row = rare.join(model.table, "unit", "left").groupBy("row")
+        by_row = lookup_join(rare, model.table, ["unit"]).groupBy("row")
         rest = by_row.agg(
             F.count_if(F.col("count") > 0).alias("known"),
             F.sum(F.coalesce("log_p", lacking)).alias("log_p"),

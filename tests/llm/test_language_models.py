@@ -66,6 +66,14 @@ def test_unigram_scores_equal_plain_counting(spark):
         score_documents(documents(spark, [(1, "novel")]), {"word": model}).collect()
 
 
+def test_a_frequent_word_that_is_too_long_to_broadcast_stays_spread(spark, no_task_reads_more_than):
+    docs = documents(spark, [(i, " ".join(["x" * 100] * 50)) for i in range(400)])
+    with no_task_reads_more_than(2000):
+        scores = score_documents(docs, {"word": unigram_model(docs, F.lit(True))})
+        log_p = 50 * log10(20_000.5 / 20_401.5) + log10(400.5 / 20_401.5)
+        assert_same_rows(scores, [(i, 51, 51, log_p) for i in range(400)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "ab")]])
 def test_without_training_all_symbols_are_equally_likely(spark, rows):
     docs, nothing = documents(spark, rows), F.lit(False)

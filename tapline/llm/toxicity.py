@@ -8,6 +8,10 @@ puts the blame on single sentences, which can then be pointed out.
 A sentence's hazard is -ln(1 - score), so the noisy-or is a sum of hazards. That of a sentence
 without any weighted term is taken as zero, so that length alone makes no document toxic, and a
 small `leak` per document accounts for the labels that no term explains.
+
+One sentence is enough to explain a label, so a plain fit never learns an insult that training shows
+only beside better known ones. Toxic documents are therefore seen several times, each time without a
+random part of their sentences.
 """
 
 from collections.abc import Iterator
@@ -31,6 +35,7 @@ THRESHOLD = 0.5
 _CHUNK_BYTES = 2 << 20
 _STEM_LETTERS = 4
 _BLANK_LOGIT = -6.0
+_VIEWS_PER_DOCUMENT = 8
 
 # Terms enter the fit if they tell the labels apart by this log-likelihood ratio and odds ratio.
 _LEAST_EVIDENCE = 3.0
@@ -60,7 +65,8 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_terms: int = 20_000,
     max_term_uses: int = 1_000_000,
-    penalty: float = 0.5,
+    penalty: float = 0.75,
+    dropout: float = 0.5,
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label` 0 or 1); nothing but the texts is an input.
 
@@ -68,12 +74,15 @@ def fit_toxicity(
     `max_terms` terms that point most to label 1. If the sample uses these more than `max_term_uses`
     times, whole documents are left out to about that number. `penalty` is the price of a unit of
     weight, and keeps only the terms that are needed. Without toxic examples, no term gets any.
+    `dropout` is the chance that a view of a toxic document hides a sentence; the draws are seeded.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError("the dropout must be at least 0 and below 1")
     with scope(docs.sparkSession):
         examples = labelled_texts(docs, labels, max_examples)
         terms = _telling_terms(examples, max_terms)
         bags = _collect_bags(examples, terms["term"].combine_chunks(), max_term_uses)
-    weights, leak = _fit_noisy_or(bags, terms["share"].to_numpy(), penalty)
+    weights, leak = _fit_noisy_or(bags, terms["share"].to_numpy(), penalty, dropout)
     weighted = zip(terms["term"].to_pylist(), weights.tolist())
     return ToxicityModel({term: weight for term, weight in weighted if weight > 0}, leak)
 
@@ -199,7 +208,16 @@ def _collect_bags(examples: DataFrame, terms: pa.Array, max_term_uses: int) -> _
     return _Bags(kept["label"].to_numpy(), document, sentence, term)
 
 
-def _fit_noisy_or(bags: _Bags, shares: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _views(owner: np.ndarray, labels: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of a sentence and of a view that shows it. Clean documents are shown whole."""
+    draws = np.random.default_rng(0).random((_VIEWS_PER_DOCUMENT, len(owner)), np.float32)
+    repeat, shown = np.nonzero(draws >= dropout * labels[owner])
+    return shown, repeat * len(labels) + owner[shown]
+
+
+def _fit_noisy_or(
+    bags: _Bags, shares: np.ndarray, penalty: float, dropout: float
+) -> tuple[np.ndarray, float]:
     """Non-negative weights and the leak of the highest penalised likelihood, by resilient steps.
 
     Each parameter moves against its gradient by a step that grows while the direction holds and
@@ -207,13 +225,15 @@ def _fit_noisy_or(bags: _Bags, shares: np.ndarray, penalty: float) -> tuple[np.n
     """
     starts = run_starts(bags.document, bags.sentence)
     sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(bags.term)))
-    owner, is_toxic = bags.document[starts], bags.labels == 1
+    shown, view = _views(bags.document[starts], bags.labels, dropout)
+    is_toxic = np.tile(bags.labels == 1, _VIEWS_PER_DOCUMENT)
 
     def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
         sums = np.bincount(sentence, weights[bags.term])
-        hazards = leak + np.bincount(owner, _hazard(sums), minlength=len(is_toxic))
+        hazards = leak + np.bincount(view, _hazard(sums)[shown], minlength=len(is_toxic))
         by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_sum = by_hazard[owner] * sigmoid(_BLANK_LOGIT + sums)
+        by_hazard /= _VIEWS_PER_DOCUMENT
+        by_sum = np.bincount(shown, by_hazard[view], len(sums)) * sigmoid(_BLANK_LOGIT + sums)
         by_weight = np.bincount(bags.term, by_sum[sentence], minlength=len(weights)) + penalty
         # As if there were also half a toxic and ten clean documents without any term.
         return np.append(by_weight, by_hazard.sum() + 10 - 0.5 / np.expm1(leak))

@@ -48,6 +48,16 @@ def test_toxicity_is_learned_from_documents_and_located_in_sentences(spark):
     assert_same_rows(kept.select("doc_id"), [(row[0],) for row in scored if row[1] < 0.5])
 
 
+@pytest.mark.parametrize(("dropout", "kept"), [(0.0, [1, 2]), (0.5, [2])])
+def test_dropout_teaches_an_insult_that_never_stands_alone(spark, dropout, kept):
+    endings = {0: INSULTS[0], 5: f"{INSULTS[0]} {INSULTS[1]}"}
+    docs = documents(spark, [(i, f"{prose(i, 30)}. {endings.get(i % 10, '')}") for i in range(300)])
+    labels = labels_of(spark, [(i, int(i % 5 == 0)) for i in range(300)])
+    model = toxicity.fit_toxicity(docs, labels, dropout=dropout)
+    unseen = documents(spark, [(1, INSULTS[1]), (2, prose(999, 300))])
+    assert sorted(row[0] for row in rows_of(toxicity.drop_toxic(unseen, model))) == kept
+
+
 def test_sentence_scores_combine_by_noisy_or(spark):
     model = toxicity.ToxicityModel({"meh": 5.5}, leak=0.0)
     docs = documents(spark, [(1, "Meh."), (2, "Meh. Fine. So meh\nmeh")])

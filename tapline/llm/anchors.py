@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.llm.arrays import by_text_size, flat_bytes, packed_grams, ranges
+from tapline.operators.skew import KeySplit
 from tapline.sources.scratch import materialize
 
 # A place in the corpus; `version` tells apart different texts that have the same ID.
@@ -39,16 +40,17 @@ class Passages(NamedTuple):
     periodic: np.ndarray
 
 
-def suspect_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def suspect_passages(texts: KeySplit, window: int, anchor_bytes: int) -> DataFrame:
     """Those `passages_of` the texts that share their anchor or are periodic, as repeats must.
 
-    Only anchors and positions are shuffled to find them; then their bytes are fetched.
+    Only anchors and positions are shuffled to find them; then their bytes are fetched. The texts
+    come split by `doc_id`. An ID's positions are a set, and so no more than its longest text has.
     """
-    anchors = _listed_anchors(texts, window, anchor_bytes)
+    anchors = _listed_anchors(texts.rows(), window, anchor_bytes)
     counted = anchors.withColumn("count", F.count("*").over(Window.partitionBy("anchor")))
     suspects = counted.where(F.col("known") | (F.col("count") > 1))
-    wanted = materialize(suspects.groupBy("doc_id").agg(F.collect_list("start").alias("wanted")))
-    marked = texts.join(wanted, "doc_id")
+    wanted = materialize(suspects.groupBy("doc_id").agg(F.collect_set("start").alias("wanted")))
+    marked = texts.join(wanted, "inner").rows()
     placed = marked.withColumns({"version": F.xxhash64("text"), "start": F.lit(0).cast("long")})
     return passages_of(placed, window, anchor_bytes)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm.columns import whole_text, words
 from tapline.operators.ordering import number_rows
-from tapline.operators.skew import join_on_keys, small_lookup_join
+from tapline.operators.skew import KeySplit, join_on_keys, small_lookup_join, split_hot
 from tapline.sources.scratch import materialize
 
 _DRAW_BITS = 52
@@ -60,15 +60,14 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as the result of `mix_sources` takes it.
 
-    Rows that share an ID take turns at its copies. Rows without an ID cannot be matched and go.
+    Rows that share an ID take turns at its copies, shorter texts first; those of a hot ID stay
+    spread over many tasks. Rows without an ID cannot be matched and go.
     """
     copies = mix.where("copies > 0").groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(materialize(copies), "doc_id")
-    in_turn = Window.partitionBy("doc_id").orderBy("row.text")
-    everyone = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbers = {"turn": F.row_number().over(in_turn), "n_rows": F.count("*").over(everyone)}
+    rows = split_hot(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"])
+    numbered = _in_turns(rows.join(materialize(copies), "inner"))
     turns = F.explode(F.sequence(F.col("turn").cast("long"), "copies", "n_rows"))
-    return rows.withColumns(numbers).where("turn <= copies").select("row", turns).select("row.*")
+    return numbered.where("turn <= copies").select("row", turns).select("row.*")
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -91,10 +90,12 @@ def with_total_before(
     """Add `<value>_before`: its sum over the rows of the same key that come earlier.
 
     The rows are stored in sorted ranges, so a huge key spans many tasks. Each sums its own range
-    and adds the totals of the key's earlier ranges, which are one row per range.
+    and adds the totals of the key's earlier ranges, which are one row per range. Tied rows go by
+    the partition that they come from, so they too can span many tasks.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
-    ranged, part = materialize(ranged), [*keys, "range"]
+    traced, part = rows.withColumn("origin", F.spark_partition_id()), [*keys, "range"]
+    ranged = traced.repartitionByRange(*keys, *order, "origin").drop("origin")
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
 
     def earlier(value: str, within: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
@@ -107,6 +108,23 @@ def with_total_before(
     return small_lookup_join(ranged, shifts, part, null_safe=True).select(*rows.columns, *sums)
 
 
+def _in_turns(rows: KeySplit) -> DataFrame:
+    """Add each `row`'s `turn`, from 1, among the `n_rows` that have its ID."""
+    text = F.col("row.text").cast("string")
+    order = {"n_bytes": F.octet_length(text), "digest": F.xxhash64(text)}
+    rows = rows.map(lambda part: part.withColumns(order))
+    in_turn = Window.partitionBy("doc_id").orderBy(*order)
+    everyone = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"turn": F.row_number().over(in_turn), "n_rows": F.count("*").over(everyone)}
+    regular = rows.regular.withColumns(numbers)
+    if rows.hot is None:
+        return regular
+    sizes = materialize(rows.hot.groupBy("doc_id").agg(F.count("*").alias("n_rows")))
+    hot = small_lookup_join(rows.hot, sizes, ["doc_id"]).withColumn("turn", F.lit(1))
+    hot = with_total_before(hot, ["doc_id"], list(order), "turn")
+    return regular.unionByName(hot.withColumn("turn", F.col("turn_before") + 1).drop("turn_before"))
+
+
 def _drawn(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
     """Each document's `size` and its `key`, an exponential draw with its quality as the rate."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)

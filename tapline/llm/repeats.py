@@ -14,6 +14,7 @@ different texts under one ID are ordered by a hash. Rows without an ID take no p
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from math import ceil
 
@@ -26,7 +27,7 @@ from tapline.llm.anchors import PLACE, passages_of, suspect_passages
 from tapline.llm.arrays import flat_bytes, portions, whole_groups
 from tapline.llm.columns import texts_of
 from tapline.llm.suffix_array import Occurrences, outermost_later, repeat_occurrences
-from tapline.operators.skew import lookup_join, small_lookup_join, split_hot
+from tapline.operators.skew import KeySplit, lookup_join, small_lookup_join, split_hot
 from tapline.session import shuffle_width
 from tapline.sources.scratch import materialize, materialize_only
 
@@ -37,6 +38,7 @@ _ANCHOR_SHARES = (0.36, 0.7, 1.0)
 _SUFFIXES_AT_ONCE = 20_000
 
 _FIRST_PLACE = ("first_doc_id", "first_version", "first_start")
+_DOCUMENT_KEY = ["doc_id", "version"]
 _PASSAGE_KEY = ["anchor", "digest"]
 _OCCURRENCE = (*PLACE, *_PASSAGE_KEY, "offset", "length", *_FIRST_PLACE, "n_occurrences")
 
@@ -80,7 +82,8 @@ def repeat_groups(
     one group, and is divided only where it runs into text that occurs in still more places. A run
     of one short pattern is reported in parts of less than twice `min_bytes`.
     """
-    passages, occurrences = _index(docs, min_bytes, shard_suffixes, nested=True)
+    texts = split_hot(materialize(texts_of(docs).distinct()), ["doc_id"])
+    passages, occurrences = _index(texts, min_bytes, shard_suffixes, nested=True)
     copies = split_hot(passages.select(*PLACE, *_PASSAGE_KEY), _PASSAGE_KEY)
     placed = copies.join(occurrences.drop(*PLACE), "inner", is_lookup=False).rows()
     start = F.col("start") + F.col("offset")
@@ -103,15 +106,22 @@ def repeat_groups(
 
 def _with_spans(docs: DataFrame, window: int, shard_suffixes: int, *carried: Column) -> DataFrame:
     """Each row's `doc_id`, `text` in bytes, sorted `spans` and the carried columns."""
-    spans = materialize_only(docs.sparkSession, lambda: _spans(docs, window, shard_suffixes))
-    rows = texts_of(docs, *carried).withColumn("version", F.xxhash64("text"))
-    joined = rows.join(spans, ["doc_id", "version"], "left")
+    versions = texts_of(docs, *carried).withColumn("version", F.xxhash64("text"))
+    rows = split_hot(versions, ["doc_id"])
+    spans = materialize_only(docs.sparkSession, lambda: _spans(rows, window, shard_suffixes))
+    joined = rows.regular.join(spans, _DOCUMENT_KEY, "left")
+    if rows.hot is not None:
+        joined = joined.unionByName(lookup_join(rows.hot, spans, _DOCUMENT_KEY))
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _spans(docs: DataFrame, window: int, shard_suffixes: int) -> DataFrame:
+def _spans(rows: KeySplit, window: int, shard_suffixes: int) -> DataFrame:
     """Per document, the union of the occurrences that are not the first of their repeat."""
-    passages, occurrences = _index(docs, window, shard_suffixes, nested=False)
+    texts = rows.map(lambda part: part.select("doc_id", "text"))
+    if texts.hot is not None:
+        # Repeated rows add no span, but would all meet where their document's spans are merged.
+        texts = replace(texts, hot=materialize(texts.hot.distinct()))
+    passages, occurrences = _index(texts, window, shard_suffixes, nested=False)
     in_first_copies = occurrences.withColumn("start", F.col("start") + F.col("offset"))
 
     # In the other copies of a passage, its longest repeat covers all the shorter ones.
@@ -122,9 +132,9 @@ def _spans(docs: DataFrame, window: int, shard_suffixes: int) -> DataFrame:
     found = in_all_copies.unionByName(in_first_copies.select(*in_all_copies.columns))
     later = found.where(F.array(*PLACE) != F.array(*_FIRST_PLACE))
     later = later.select(*PLACE, (F.col("start") + F.col("length")).alias("stop"))
-    merged = _merged(later, ["doc_id", "version"], min_overlap=0)
+    merged = _merged(later, _DOCUMENT_KEY, min_overlap=0)
     spans = F.array_sort(F.collect_list(F.struct("start", "stop")))
-    return merged.groupBy("doc_id", "version").agg(spans.alias("spans"))
+    return merged.groupBy(*_DOCUMENT_KEY).agg(spans.alias("spans"))
 
 
 def _merged(spans: DataFrame, keys: list[str], min_overlap: int) -> DataFrame:
@@ -157,7 +167,7 @@ def _whole_characters(span: Column) -> Column:
 
 
 def _index(
-    docs: DataFrame, window: int, shard_suffixes: int, nested: bool
+    texts: KeySplit, window: int, shard_suffixes: int, nested: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The passages that may hold repeats, and the occurrences in the first copy of each.
 
@@ -167,8 +177,8 @@ def _index(
     if window < 1:
         raise ValueError("a repeat has at least one byte")
     anchor_bytes, *longer = (ceil(share * window) for share in _ANCHOR_SHARES)
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    passages = materialize(suspect_passages(texts, window, anchor_bytes))
+    named = texts.map(lambda part: part.where(F.col("doc_id").isNotNull()))
+    passages = materialize(suspect_passages(named, window, anchor_bytes))
     distinct = materialize(_distinct(passages))
 
     for anchor_bytes in longer:
@@ -183,7 +193,7 @@ def _index(
         distinct = small_lookup_join(distinct, crowded, ["anchor"]).where("size IS NULL")
         distinct = distinct.drop("size").unionByName(materialize(_distinct(recut)))
 
-    shards = distinct.repartition(shuffle_width(docs.sparkSession), "anchor")
+    shards = distinct.repartition(shuffle_width(distinct.sparkSession), "anchor")
     schema = ", ".join(f"{name} long" for name in _OCCURRENCE) + ", is_whole boolean"
     scan = partial(_scan, window=window, nested=nested)
     return passages, materialize(shards.sortWithinPartitions("anchor").mapInArrow(scan, schema))

@@ -21,14 +21,20 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`doc_id`, `text` and `label` of the documents of at most `max_examples` labelled IDs.
+    """`doc_id`, `text` and `label` of one document for each of at most `max_examples` IDs.
 
     Labels other than 0 and 1, and those of absent documents, are ignored. An ID with both labels
-    counts as 1. The bound also holds for the labels that are broadcast, so no text is shuffled.
+    counts as 1, and one with several rows gives the first of their texts in byte order. The bound
+    also holds for the labels that are broadcast, so only the texts of such IDs are shuffled.
     """
     texts = texts_of(docs)
     known = labels.select("doc_id", F.col("label").cast("double")).where(F.col("label").isin(0, 1))
-    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
-    known = materialize(known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    known = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    known = materialize(known.join(texts.groupBy("doc_id").count(), "doc_id"))
     sample = materialize(bounded_sample(known, "doc_id", max_examples))
-    return texts.join(F.broadcast(sample), "doc_id")
+    single, shared = (sample.where(test).drop("count") for test in ("count = 1", "count > 1"))
+    examples = texts.join(F.broadcast(single), "doc_id")
+    if shared.isEmpty():
+        return examples
+    by_id = texts.join(F.broadcast(shared), "doc_id").groupBy("doc_id", "label")
+    return examples.unionByName(materialize(by_id.agg(F.min("text").alias("text"))))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tapline.llm.arrays import by_text_size, cut_bytes, flat_bytes
 from tapline.llm.columns import texts_of
 from tapline.llm.linking import into_tiles, local_roots, whole_tiles, with_component_id
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import lookup_join, split_hot
 from tapline.sources.scratch import materialize
 
 BITS = 64
@@ -73,9 +73,13 @@ def drop_near_duplicates(
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
+    rows = split_hot(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"])
+    kept = rows.join(keepers.distinct(), "left_semi")
+
+    # The rows of a hot ID are still spread out, and each task sends on only the first of its own.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    firsts = kept.map(lambda part: part.withColumn("copy", copy).where("copy = 1"))
+    return firsts.rows().select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -56,7 +56,9 @@ def load_sales_exports(exports: Sequence[Export], lake: Lakehouse) -> DataFrame:
 
     That is the name, without `.csv`, of a row's file or of the folder whose part that file is.
     """
-    stem = F.regexp_extract("file_path", r"([^/]+)(?:\.csv(?:/|\z)|(?<!\.csv)\z)", 1)
+    # This runs for every row, so the pattern passes over each name in the path only once.
+    own_name = F.regexp_extract("file_path", r"/([^/]++)(?:(?<=[^/]\.csv)|\z)", 1)
+    stem = F.regexp_replace(own_name, r"\.csv\z", "")
     name = F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))).alias("export_name")
     scanned = csv_files.scan_exports(lake.spark, exports, SALES_LINE, reserved=["export_name"])
     return _load_scanned(scanned, lake, "transactions", name)

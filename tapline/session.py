@@ -31,6 +31,9 @@ SESSION_OPTIONS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+TASK_ROWS_SETTING = "spark.tapline.taskRows"
+DEFAULT_TASK_ROWS = 450_000
+
 _options_lock = threading.Lock()
 _option_users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -69,6 +72,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_row_limit(spark: SparkSession) -> int:
+    """About how many rows a task may be given if it has to hold them all, as in finding copies."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

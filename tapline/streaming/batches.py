@@ -1,12 +1,14 @@
 """What the streams share: how they start, count across batches, and write each batch once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tapline.session import preferring
+from tapline.session import preferring, task_row_limit
 from tapline.sources import schemas
 from tapline.sources.lakehouse import Lakehouse
 from tapline.sources.scratch import cached
@@ -20,6 +22,12 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A reading task holds the distinct rows of its files, and each state partition has a write buffer.
+_SMALL_TASK_OPTIONS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+}
+
 
 def landing_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that takes at most `files_per_batch` of them at a time."""
@@ -34,6 +42,24 @@ def arriving_sales(
     return landing_reader(spark, files_per_batch).schema(schemas.TRANSACTIONS).parquet(folder)
 
 
+@contextmanager
+def sized_for(spark: SparkSession, rows_per_batch: int) -> Iterator[None]:
+    """Give the streams that first start in the block enough tasks for batches of that many rows.
+
+    Spark never splits or merges the partitions of a stream's state. So they are one per core, or
+    as many more as keep each task within the session's row limit.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    per_core = max(1, ceil(rows_per_batch / (cores * task_row_limit(spark))))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, cores * per_core)
+    try:
+        with preferring(spark, _SMALL_TASK_OPTIONS if per_core > 1 else {}):
+            yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

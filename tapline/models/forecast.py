@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.dates import month_number
 from tapline.models.regression import normal_equations
+from tapline.operators.skew import KeySplit
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
@@ -26,13 +27,15 @@ _JANUARY_WEIGHT = 12
 _PRIOR_WEIGHT = 5.0
 
 
-def forecast_january(months: DataFrame, year: int) -> DataFrame:
+def forecast_january(months: DataFrame | KeySplit, year: int) -> DataFrame:
     """Per outlet with earlier sales: January's previous, actual and forecast litres in `year`.
 
     `months` is `profiles.outlet_months`. One ridge regression serves any number of examples, and
     nothing from `year` on affects it. Its error and that of the previous January are logged.
+    Months that are split by outlet stay in their tasks.
     """
-    examples, age = materialize(_examples(months, year)), F.col("age")
+    split = months if isinstance(months, KeySplit) else KeySplit(OUTLET, months)
+    examples, age = materialize(split.map(lambda part: _examples(part, year)).rows()), F.col("age")
     weight = F.pow(_MONTHLY_DECAY, age) * F.when(age % 12 == 0, _JANUARY_WEIGHT).otherwise(1)
     terms = _terms()
     fit = normal_equations(examples.where(age > 0), terms, F.log1p("actual_liters"), weight)

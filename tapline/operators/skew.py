@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
-from tapline.session import shuffle_width
+from tapline.session import shuffle_width, task_row_limit
 from tapline.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
@@ -26,6 +26,9 @@ MAX_BROADCAST_ROWS = 10_000
 # unnoticed with a probability below 1e-14.
 _PROBES_AT_LIMIT = 100
 
+# Tasks come in multiples of this, so that each writes one file of a table with as many key buckets.
+_TASKS_STEP = 16
+
 
 def hot_row_limit(spark: SparkSession) -> int:
     """The number of rows of one key that a single task may be given."""
@@ -56,13 +59,17 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class KeySplit:
-    """A table in two parts: the rows of regular keys and, if there are any, those of hot keys."""
+    """A table in two parts: the rows of regular keys and, if there are any, those of hot keys.
+
+    `n_tasks` is how many tasks the regular rows need; None leaves a small table to Spark.
+    """
 
     keys: tuple[str, ...]
     regular: DataFrame
     hot: DataFrame | None = None
     hot_keys: HotKeys | None = None
     is_clustered: bool = False
+    n_tasks: int | None = None
 
     def rows(self) -> DataFrame:
         """Both parts as one table."""
@@ -77,7 +84,7 @@ class KeySplit:
         """Bring each regular key's rows together, so that steps by key share this one shuffle."""
         if self.is_clustered or not self.keys:
             return self
-        return replace(self, regular=self.regular.repartition(*self.keys), is_clustered=True)
+        return replace(self, regular=self._dealt(self.regular), is_clustered=True)
 
     def with_hot_part_stored(self) -> "KeySplit":
         """Compute the hot part once, ahead of steps that pass over it several times."""
@@ -87,7 +94,9 @@ class KeySplit:
         self, other: DataFrame, how: str, null_safe: bool = False, is_lookup: bool = True
     ) -> "KeySplit":
         """Inner, left, semi or anti join. A lookup has at most one row per key."""
-        regular = join_on_keys(self.regular, other, self.keys, how, null_safe)
+        # Unless both sides are dealt alike, Spark may shuffle the clustered rows a second time.
+        aligned = self._dealt(other) if self.is_clustered and self.n_tasks else other
+        regular = join_on_keys(self.regular, aligned, self.keys, how, null_safe)
         if self.hot is None:
             return replace(self, regular=regular)
         alike = [F.col(key).try_cast(self.hot.schema[key].dataType) for key in self.keys]
@@ -104,6 +113,12 @@ class KeySplit:
         n_salts = self.hot_keys.n_salts
         return spread_join(self.hot, materialize(partners), self.keys, how, null_safe, n_salts)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by key. Spark would size the tasks by compressed bytes, not by their memory."""
+        if self.n_tasks is None:
+            return rows.repartition(*self.keys)
+        return rows.repartition(self.n_tasks, *self.keys)
+
 
 def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1) -> KeySplit:
     """Split a table by key, unless it already is. This runs one light job on the key columns.
@@ -116,17 +131,22 @@ def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1
         return rows if rows.keys == keys else split_hot(rows.rows(), keys, row_cost)
     limit = ceil(hot_row_limit(rows.sparkSession) / row_cost)
     fraction = min(1.0, _PROBES_AT_LIMIT / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(_key_hash(keys).alias("_key_hash")).count()
-    heavy = sizes.where(F.col("count") > limit * fraction)
-    found = heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    probe = rows.sample(fraction, seed=0).select(_key_hash(keys).alias("_key_hash"))
+    sizes = probe.rollup("_key_hash").count()
+    is_total, is_heavy = F.isnull("_key_hash"), F.col("count") > limit * fraction
+    largest = sizes.where(is_total | is_heavy).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 2)
+    found = [row for row in largest if row["_key_hash"] is not None]
+    n_regular = largest[0]["count"] - sum(row["count"] for row in found) if largest else 0
+    n_tasks = _tasks_for(rows.sparkSession, n_regular / fraction)
     if not found:
-        return KeySplit(keys, rows)
+        return KeySplit(keys, rows, n_tasks=n_tasks)
     n_salts = min(ceil(found[0]["count"] / (limit * fraction)), shuffle_width(rows.sparkSession))
     if len(found) <= MAX_HOT_KEYS:
         hot_keys = HotKeys(n_salts, listed=tuple(row["_key_hash"] for row in found))
     else:
+        heavy = sizes.where(is_heavy & ~is_total)
         hot_keys = HotKeys(n_salts, stored=materialize(heavy.select("_key_hash")))
-    return KeySplit(keys, *hot_keys.divide(rows, keys), hot_keys)
+    return KeySplit(keys, *hot_keys.divide(rows, keys), hot_keys, n_tasks=n_tasks)
 
 
 def lookup_join(
@@ -207,5 +227,10 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    needed = n_rows / task_row_limit(spark)
+    return ceil(needed / _TASKS_STEP) * _TASKS_STEP if needed > 2 else None
+
+
 def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)

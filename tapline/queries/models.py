@@ -33,7 +33,7 @@ def january_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A forecast of each outlet's litres in the last allowed January, from the years before it."""
     views = Views.of(spark, folder)
     last_year = views.settings.cleaning.year_range[1]
-    return forecast_january(profiles.outlet_months(views.sales), last_year)
+    return forecast_january(views.sales.map(profiles.outlet_months), last_year)
 
 
 def censored_demand_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,24 @@
 """How much the jobs shuffle, write and give to one task. All sales here are made up."""
 
+import pytest
+
 from tapline.jobs import layers
+from tapline.queries import models
+from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
 from tapline.sources.schemas import LINE_COLUMNS
 from tests import support
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sale
+
+N_LINES = 20_000
+IDS = [f"OUT_{n:05}" for n in range(400)]
+LINES = [
+    sale(outlet_id=IDS[n % 400], year=2024, sku_id=f"SKU_{n // 400}", volume_liters=1.0 + n)
+    for n in range(N_LINES)
+]
+ON_CLEANED_SALES = [
+    models.january_volume_forecast,
+]
 
 
 def test_long_folder_names_do_not_slow_down_naming_the_exports(spark, lake, tmp_path):
@@ -21,3 +35,13 @@ def test_long_folder_names_do_not_slow_down_naming_the_exports(spark, lake, tmp_
         return sum(task["Executor CPU Time"] for task in tasks) / 1e9
 
     assert cpu_seconds("short") + 5 > cpu_seconds("long", *["x" * 250] * 12)
+
+
+@pytest.mark.parametrize("query", ON_CLEANED_SALES)
+def test_more_sales_are_cleaned_by_more_tasks(spark, tmp_path, query):
+    master = [(outlet_id, "Small", "1", "Kiosk") for outlet_id in IDS]
+    folder = support.write_inputs(tmp_path / "in", transactions=LINES, outlet_master=master)
+    small_tasks = support.session_settings(spark, {TASK_ROWS_SETTING: 2000})
+    with small_tasks, support.recorded_tasks(spark, tmp_path) as tasks:
+        query(spark, folder).toArrow()
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < N_LINES / 5

@@ -16,7 +16,7 @@ from tapline.config import DEFAULTS, Settings
 from tapline.jobs.feature_store import INSERTED, KEPT, SALES, UPDATED, refresh_features
 from tapline.jobs.layers import HIGH_FREQUENCY, ORDERS
 from tapline.jobs.ledger import Ledger, content_id
-from tapline.operators.skew import join_on_keys, small_lookup_join
+from tapline.operators.skew import join_on_keys, sieved, small_lookup_join
 from tapline.plans import cleaning, features
 from tapline.plans.cleaning import ORDER_KEYS, OUTLET
 from tapline.session import run_concurrently
@@ -165,7 +165,7 @@ def _earlier_lines(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str
     """Other batches' lines of the same outlet, month and product, with their `earlier_copies`.
 
     A line's first copy is in Silver or in the quarantine, and each further one is logged there as
-    such, so Bronze need not be read. If the delivery is small, both are cut down without a shuffle.
+    such, so Bronze need not be read. Both are cut down to the delivery's orders before any shuffle.
     """
     stored = _stored_months(lines, lake).where(F.col(BATCH) != batch)
     earlier = stored.select(*LINE_COLUMNS, F.lit(False).alias("is_surplus"))
@@ -173,6 +173,7 @@ def _earlier_lines(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str
         is_surplus = F.col("reject_reason") == cleaning.EXACT_COPY
         earlier = earlier.union(present_rejects(lake, ledger).select(*LINE_COLUMNS, is_surplus))
     orders = materialize(lines.select(*ORDER_KEYS, F.lit(True).alias("is_touched")).distinct())
+    earlier = materialize(sieved(earlier, orders, ORDER_KEYS))
     touched = small_lookup_join(earlier, orders, ORDER_KEYS, null_safe=True).where("is_touched")
     copies = (1 + F.count_if("is_surplus")).alias("earlier_copies")
     return touched.groupBy(*LINE_COLUMNS).agg(copies)

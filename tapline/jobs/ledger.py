@@ -6,8 +6,10 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from tapline.sources import files
+from tapline.sources.csv_files import column_named
 from tapline.sources.lakehouse import Lakehouse, batch_of
 
 
@@ -52,7 +54,14 @@ class Ledger:
 def content_id(rows: DataFrame) -> str:
     """A name that is the same for the same rows, whatever their order and files."""
     exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), exact_times))
+    parts = []
+    for column in rows.schema:
+        value = column_named(column.name)
+        is_plain = isinstance(column.dataType, AtomicType) and column.dataType != VariantType()
+        # The hash skips nulls, so each value follows its column's name. Only nested ones need text.
+        parts.append(F.when(value.isNotNull(), F.xxhash64(F.lit(column.name))))
+        parts.append(value if is_plain else F.to_json(F.struct(value), exact_times))
+    row_hash = F.xxhash64(*parts)
     n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
     return hashlib.sha256(f"{n_rows} {total}".encode()).hexdigest()[:20]
 

@@ -21,6 +21,7 @@ HOT_ROWS_SETTING = "spark.tapline.hotKeyRows"
 DEFAULT_HOT_ROWS = 150_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 10_000
+MAX_SIEVE_ROWS = 1_000_000
 
 # A key at the limit is expected this often in the probe. One of twice the limit then goes
 # unnoticed with a probability below 1e-14.
@@ -169,6 +170,23 @@ def small_lookup_join(
     return lookup_join(rows, lookup, keys, "left", null_safe)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in a stored table, and a few others: what a join has to shuffle.
+
+    Each wanted key sets three bits in one row of a broadcast table of bounded size. More keys than
+    that has room for only let more other rows pass. Nulls equal each other.
+    """
+    n_slots = min(wanted.count() // 4 + 1, MAX_SIEVE_ROWS)
+    hashed = _key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    slot, one = F.pmod(hashed, F.lit(n_slots)), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, n).bitwiseAND(63).cast("int") for n in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     other: DataFrame,

@@ -2,7 +2,10 @@
 
 import pytest
 
-from tapline.jobs import layers
+from tapline.jobs import incremental, layers
+from tapline.jobs.feature_store import SALES
+from tapline.jobs.ledger import content_id
+from tapline.operators import skew
 from tapline.queries import models
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
@@ -21,6 +24,15 @@ ON_CLEANED_SALES = [
 ]
 
 
+def shuffled(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def store_sales(lake, lines):
+    outlets = lake.write(support.outlets_table(lake.spark, *IDS), *incremental.OUTLETS)
+    layers.write_sales(support.sales_table(lake.spark, lines), outlets, None, lake)
+
+
 def test_long_folder_names_do_not_slow_down_naming_the_exports(spark, lake, tmp_path):
     def cpu_seconds(top, *folders):
         folder = tmp_path.joinpath(top, "in", *folders)
@@ -45,3 +57,32 @@ def test_more_sales_are_cleaned_by_more_tasks(spark, tmp_path, query):
     with small_tasks, support.recorded_tasks(spark, tmp_path) as tasks:
         query(spark, folder).toArrow()
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < N_LINES / 5
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_sales(
+    spark, lake, tmp_path, monkeypatch
+):
+    store_sales(lake, LINES)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with support.as_if_huge(spark, N_LINES), support.recorded_tasks(spark, tmp_path) as tasks:
+        incremental.merge_delivery(support.sales_table(spark, [LINES[7], sale(year=2024)]), lake)
+    assert lake.read(*SALES).count() == N_LINES + 1
+    assert shuffled(tasks) < N_LINES / 5
+
+
+@pytest.mark.parametrize("sieve_rows, most_kept", [(skew.MAX_SIEVE_ROWS, 700), (4, 10_000)])
+def test_a_sieve_loses_no_wanted_key_however_small_it_is(spark, monkeypatch, sieve_rows, most_kept):
+    monkeypatch.setattr(skew, "MAX_SIEVE_ROWS", sieve_rows)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(500).selectExpr("int(nullif(id, 0)) AS key")
+    kept = [key for (key,) in skew.sieved(rows, wanted, ["key"]).collect()]
+    assert {None, *range(1, 500)} <= set(kept) and len(set(kept)) == len(kept) <= most_kept
+
+
+def test_a_delivery_is_known_by_its_values_and_their_columns(spark):
+    def name(*rows):
+        return content_id(support.table(spark, "a string, `b.c` string, d map<string,int>", rows))
+
+    one, moved, nested = ("x", None, None), (None, "x", None), ("x", None, [("k", 1)])
+    assert name(one, moved) == name(moved, one)
+    assert len({name(one), name(moved), name(nested), name(one, one)}) == 4

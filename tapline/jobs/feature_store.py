@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tapline.config import DEFAULTS, FeatureSettings
 from tapline.jobs.ledger import Ledger
-from tapline.operators.skew import lookup_join
+from tapline.operators.skew import sieved, split_hot
 from tapline.plans.cleaning import OUTLET
 from tapline.plans.features import sales_history
 from tapline.sources import schemas
@@ -50,11 +50,12 @@ def refresh_features(
     if not (named := [row["outlet_id"] for row in touched.take(_MAX_NAMED_OUTLETS + 1)]):
         return
     if len(named) <= _MAX_NAMED_OUTLETS:
-        lines = stored_sales.where(F.col("outlet_id").isin(named))
+        lines = materialize(stored_sales.where(F.col("outlet_id").isin(named)))
     else:
-        lines = lookup_join(stored_sales, touched, OUTLET, "left_semi")
+        likely = split_hot(sieved(stored_sales, touched, OUTLET), OUTLET)
+        lines = likely.clustered().join(touched, "left_semi")
 
-    fresh = materialize(_filed(sales_history(materialize(lines), settings), change))
+    fresh = materialize(_filed(sales_history(lines, settings), change))
     stored = lake.read_touched(fresh, *FEATURES)
     # An outlet that a stopped attempt at this same change has inserted is still a new one.
     known = stored.where((F.col("change") != change) | (F.col("change_type") != INSERTED))

@@ -3,7 +3,7 @@
 import pytest
 
 from tapline.jobs import incremental, layers
-from tapline.jobs.feature_store import SALES
+from tapline.jobs.feature_store import SALES, read_features
 from tapline.jobs.ledger import content_id
 from tapline.operators import skew
 from tapline.queries import models
@@ -28,6 +28,10 @@ def shuffled(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def written(tasks):
+    return sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 def store_sales(lake, lines):
     outlets = lake.write(support.outlets_table(lake.spark, *IDS), *incremental.OUTLETS)
     layers.write_sales(support.sales_table(lake.spark, lines), outlets, None, lake)
@@ -86,3 +90,13 @@ def test_a_delivery_is_known_by_its_values_and_their_columns(spark):
     one, moved, nested = ("x", None, None), (None, "x", None), ("x", None, [("k", 1)])
     assert name(one, moved) == name(moved, one)
     assert len({name(one), name(moved), name(nested), name(one, one)}) == 4
+
+
+def test_refreshing_many_outlets_shuffles_their_sales_once_and_copies_none(spark, lake, tmp_path):
+    store_sales(lake, LINES)
+    delivery = support.sales_table(spark, [sale(outlet_id=outlet_id) for outlet_id in IDS[:210]])
+    with support.as_if_huge(spark, N_LINES), support.recorded_tasks(spark, tmp_path) as tasks:
+        incremental.merge_delivery(delivery, lake)
+    changes = read_features(lake).groupBy("change_type", "n_transactions").count()
+    assert_same_rows(changes, [("updated", 51, 210), ("kept", 50, 190)])
+    assert shuffled(tasks) < N_LINES and written(tasks) < N_LINES / 5

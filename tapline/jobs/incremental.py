@@ -6,24 +6,32 @@ and has its own batch in each table, and the other tables are replaced by `Lakeh
 """
 
 import logging
-from functools import reduce
+from contextlib import ExitStack
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.config import DEFAULTS, Settings
-from tapline.jobs.feature_store import INSERTED, KEPT, SALES, UPDATED, refresh_features
+from tapline.jobs.feature_store import (
+    INSERTED,
+    KEPT,
+    SALES,
+    UPDATED,
+    refresh_features,
+    write_features,
+)
 from tapline.jobs.layers import HIGH_FREQUENCY, ORDERS
 from tapline.jobs.ledger import Ledger, content_id
-from tapline.operators.skew import join_on_keys, sieved, small_lookup_join
+from tapline.operators.skew import KeySplit, join_on_keys, sieved, small_lookup_join
 from tapline.plans import cleaning, features
 from tapline.plans.cleaning import ORDER_KEYS, OUTLET
 from tapline.session import run_concurrently
 from tapline.sources import schemas
 from tapline.sources.lakehouse import BATCH, Lakehouse, batch_of
 from tapline.sources.schemas import LINE_COLUMNS, LONG, TEXT, TIMESTAMP
-from tapline.sources.scratch import materialize, materialize_only, scope
+from tapline.sources.scratch import cached, materialize, materialize_only, scope
 
 log = logging.getLogger(__name__)
 
@@ -54,34 +62,42 @@ def merge_delivery(delivery: DataFrame, lake: Lakehouse, settings: Settings = DE
         return
 
     def keep() -> None:
-        added = cleaning.kept_sales(tally, rules)
-        lake.append(added, *SALES, batch)
-        refresh_features(added, lake, ledger, settings.features, batch)
+        added = tally.map(partial(cleaning.kept_sales, settings=rules))
+        lake.append(added.rows(), *SALES, batch)
+        if is_first:
+            history = features.sales_history(added, settings.features)
+            write_features(history, lake, ledger, settings.features, batch)
+        else:
+            refresh_features(added.rows(), lake, ledger, settings.features, batch)
 
     def reject() -> None:
-        rejects = cleaning.sales_rejects(tally, _seasons(lake), rules)
+        rejects = cleaning.sales_rejects(tally.rows(), _seasons(lake), rules)
         lake.quarantine(rejects, "transactions", append=True, batch_id=batch)
 
     def count() -> None:
-        lake.append(features.monthly_orders(tally), *ORDERS, batch)
-        ledger.deliveries[batch] = cleaning.count_faulty_rows(tally, rules)
+        lake.append(tally.map(features.monthly_orders).rows(), *ORDERS, batch)
 
     def review() -> None:
-        rows = own.select(*ORDER_KEYS, "copies").union(seen.select(*ORDER_KEYS, "earlier_copies"))
-        recounted = materialize(cleaning.high_frequency_orders(rows, rules, "copies"))
+        frequent = partial(cleaning.high_frequency_orders, settings=rules, copies="copies")
+        recounted = materialize(orders.map(frequent).rows())
         if not recounted.isEmpty():
             listed = lake.read_for_update(*REVIEW_LIST, recounted.schema)
             others = listed.join(recounted, list(ORDER_KEYS), "left_anti")
             lake.rewrite(others.unionByName(recounted), *REVIEW_LIST)
 
-    with scope(lake.spark):
+    stored = lake.read_or_empty(*SALES, _BATCHED_LINES).where(F.col(BATCH) != batch)
+    is_first = not ledger.deliveries and stored.isEmpty()
+    with scope(lake.spark), ExitStack() as caches:
         lake.append(delivery, "bronze", "transactions", batch)
         raw = lake.read("bronze", batch_of("transactions", batch), schemas.SALES_LINE)
         outlets = lake.read_for_update(*OUTLETS, _CORRECTED_OUTLETS)
-        own = materialize(cleaning.tally_sales(raw, outlets).drop("earlier_copies"))
-        seen = materialize(_earlier_lines(own, lake, ledger, batch))
-        tally = join_on_keys(own, seen, LINE_COLUMNS, "left", null_safe=True)
-        tally = materialize(tally.fillna(0, "earlier_copies"))
+        tally = cleaning.tally_by_outlet(raw, outlets)
+        if is_first:
+            # With nothing to compare the lines with, all tables follow from their one shuffle.
+            tally = orders = tally.map(lambda part: caches.enter_context(cached(part)))
+        else:
+            tally, orders = _compared(tally.rows(), lake, ledger, batch)
+        ledger.deliveries[batch] = cleaning.count_faulty_rows(tally.rows(), rules)
         run_concurrently(lake.spark, keep, reject, count, review)
     ledger.save(lake)
 
@@ -161,6 +177,18 @@ def _stored_months(lines: DataFrame, lake: Lakehouse) -> DataFrame:
     return lake.read_or_empty(*SALES, _BATCHED_LINES).where(is_touched)
 
 
+def _compared(
+    tally: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str
+) -> tuple[KeySplit, KeySplit]:
+    """A delivery's tally with its `earlier_copies`, and the `copies` of all lines of its orders."""
+    own = materialize(tally.drop("earlier_copies"))
+    seen = materialize(_earlier_lines(own, lake, ledger, batch))
+    compared = join_on_keys(own, seen, LINE_COLUMNS, "left", null_safe=True)
+    compared = materialize(compared.fillna(0, "earlier_copies"))
+    orders = own.select(*ORDER_KEYS, "copies").union(seen.select(*ORDER_KEYS, "earlier_copies"))
+    return KeySplit(OUTLET, compared), KeySplit(OUTLET, orders)
+
+
 def _earlier_lines(lines: DataFrame, lake: Lakehouse, ledger: Ledger, batch: str) -> DataFrame:
     """Other batches' lines of the same outlet, month and product, with their `earlier_copies`.
 

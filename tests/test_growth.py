@@ -100,3 +100,14 @@ def test_refreshing_many_outlets_shuffles_their_sales_once_and_copies_none(spark
     changes = read_features(lake).groupBy("change_type", "n_transactions").count()
     assert_same_rows(changes, [("updated", 51, 210), ("kept", 50, 190)])
     assert shuffled(tasks) < N_LINES and written(tasks) < N_LINES / 5
+
+
+def test_a_first_delivery_is_shuffled_once_and_written_to_bronze_and_silver_only(
+    spark, lake, tmp_path
+):
+    lake.write(support.outlets_table(spark, *IDS), *incremental.OUTLETS)
+    with support.recorded_tasks(spark, tmp_path) as tasks:
+        incremental.merge_delivery(support.sales_table(spark, LINES), lake)
+    changes = read_features(lake).groupBy("change_type", "n_transactions").count()
+    assert_same_rows(changes, [("inserted", 50, 400)])
+    assert shuffled(tasks) < 1.2 * N_LINES and written(tasks) < 2.2 * N_LINES

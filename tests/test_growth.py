@@ -21,6 +21,7 @@ LINES = [
 ]
 ON_CLEANED_SALES = [
     models.january_volume_forecast,
+    models.multiplier_calibration,
 ]
 
 

@@ -141,7 +141,8 @@ def replay_orphans(lake: Lakehouse, settings: Settings = DEFAULTS) -> DataFrame:
         freed = materialize(records.where(is_freed).select(*LINE_COLUMNS).distinct())
         names = records.where(is_freed).agg(F.collect_set("quarantine")).first()[0]
         if names:
-            known = _stored_months(freed, lake).join(freed, list(LINE_COLUMNS), "left_semi")
+            likely = sieved(_stored_months(freed, lake), freed, ORDER_KEYS)
+            known = materialize(likely).join(freed, list(LINE_COLUMNS), "left_semi")
             lake.append(materialize(freed.join(known, list(LINE_COLUMNS), "left_anti")), *SALES)
             refresh_features(freed, lake, ledger, settings.features, uuid4().hex)
             ledger.save(lake)

@@ -113,3 +113,13 @@ def test_a_first_delivery_is_shuffled_once_and_written_to_bronze_and_silver_only
     changes = read_features(lake).groupBy("change_type", "n_transactions").count()
     assert_same_rows(changes, [("inserted", 50, 400)])
     assert shuffled(tasks) < 1.2 * N_LINES and written(tasks) < 2.2 * N_LINES
+
+
+def test_replaying_orphans_shuffles_few_stored_sales(spark, lake, tmp_path):
+    orphan = sale(outlet_id="OUT_99999", year=2024)
+    store_sales(lake, [*LINES, orphan])
+    lake.write(support.outlets_table(spark, *IDS, "OUT_99999"), *incremental.OUTLETS)
+    with support.as_if_huge(spark, N_LINES), support.recorded_tasks(spark, tmp_path) as tasks:
+        assert_same_rows(incremental.replay_orphans(lake), [orphan[:7]])
+    assert lake.read(*SALES).count() == N_LINES + 1
+    assert shuffled(tasks) < N_LINES / 5

@@ -23,6 +23,7 @@ ON_CLEANED_SALES = [
     models.january_volume_forecast,
     models.multiplier_calibration,
     silver.silver_transactions,
+    models.censored_demand_fit,
 ]
 
 

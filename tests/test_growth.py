@@ -6,7 +6,7 @@ from tapline.jobs import incremental, layers
 from tapline.jobs.feature_store import SALES, read_features
 from tapline.jobs.ledger import content_id
 from tapline.operators import skew
-from tapline.queries import models, silver
+from tapline.queries import models, profiles, silver
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
 from tapline.sources.schemas import LINE_COLUMNS
@@ -24,6 +24,7 @@ ON_CLEANED_SALES = [
     models.multiplier_calibration,
     silver.silver_transactions,
     models.censored_demand_fit,
+    profiles.outlet_monthly_volume,
 ]
 
 

@@ -26,6 +26,7 @@ ON_CLEANED_SALES = [
     models.censored_demand_fit,
     profiles.outlet_monthly_volume,
     silver.quarantine_transactions,
+    profiles.approx_active_outlets,
 ]
 
 

@@ -27,6 +27,7 @@ ON_CLEANED_SALES = [
     profiles.outlet_monthly_volume,
     silver.quarantine_transactions,
     profiles.approx_active_outlets,
+    profiles.approx_outlet_percentiles,
 ]
 
 

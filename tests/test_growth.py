@@ -28,6 +28,7 @@ ON_CLEANED_SALES = [
     silver.quarantine_transactions,
     profiles.approx_active_outlets,
     profiles.approx_outlet_percentiles,
+    profiles.approx_volume_quartiles,
 ]
 
 

@@ -29,6 +29,7 @@ ON_CLEANED_SALES = [
     profiles.approx_active_outlets,
     profiles.approx_outlet_percentiles,
     profiles.approx_volume_quartiles,
+    profiles.distributor_profile,
 ]
 
 

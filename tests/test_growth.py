@@ -30,6 +30,7 @@ ON_CLEANED_SALES = [
     profiles.approx_outlet_percentiles,
     profiles.approx_volume_quartiles,
     profiles.distributor_profile,
+    profiles.monthly_volume_trend,
 ]
 
 

@@ -6,7 +6,7 @@ from tapline.jobs import incremental, layers
 from tapline.jobs.feature_store import SALES, read_features
 from tapline.jobs.ledger import content_id
 from tapline.operators import skew
-from tapline.queries import features, models, profiles, silver
+from tapline.queries import features, models, profiles, quality, silver
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
 from tapline.sources.schemas import LINE_COLUMNS
@@ -32,6 +32,7 @@ ON_CLEANED_SALES = [
     profiles.distributor_profile,
     profiles.monthly_volume_trend,
     features.outlet_features,
+    quality.unit_price_outliers,
 ]
 
 

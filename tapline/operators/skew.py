@@ -150,6 +150,12 @@ def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1
     return KeySplit(keys, *hot_keys.divide(rows, keys), hot_keys, n_tasks=n_tasks)
 
 
+def deal_if_many(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle rows without hot keys over as many tasks as they need; few are left to Spark."""
+    n_tasks = _tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tapline.operators.skew import deal_if_many
 from tapline.session import preferring, task_row_limit
 from tapline.sources import schemas
 from tapline.sources.lakehouse import Lakehouse
@@ -22,9 +23,10 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A reading task holds the distinct rows of its files, and each state partition has a write buffer.
+# A reading task holds or sorts the rows of its files, and each state partition has a write buffer.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 _SMALL_TASK_OPTIONS = {
-    "spark.sql.files.maxPartitionBytes": "16m",
+    **_SMALL_SPLITS,
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
@@ -47,7 +49,8 @@ def sized_for(spark: SparkSession, rows_per_batch: int) -> Iterator[None]:
     """Give the streams that first start in the block enough tasks for batches of that many rows.
 
     Spark never splits or merges the partitions of a stream's state. So they are one per core, or
-    as many more as keep each task within the session's row limit.
+    as many more as keep each task within the session's row limit. The files of a batch are dealt
+    to tasks by the session's settings of that moment, so wait for the streams inside the block.
     """
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
     per_core = max(1, ceil(rows_per_batch / (cores * task_row_limit(spark))))
@@ -115,7 +118,8 @@ def add_to_totals(
     """Add a batch's deltas, one row per key, to the stored totals.
 
     Each stored row remembers the last batch added to it, so a replay adds nothing. Of a
-    partitioned table, only the partitions that have a delta are read and rewritten.
+    partitioned table, only the partitions that have a delta are read and rewritten. The totals
+    outgrow any batch, so the tasks that add them up follow their own number of rows.
     """
 
     def if_old(name: str) -> Column:
@@ -129,4 +133,6 @@ def add_to_totals(
             F.when(was_added, F.sum(if_old(name))).otherwise(F.sum(name)).alias(name)
             for name in deltas.drop(*keys).columns
         ]
-        lake.rewrite(both.groupBy(*keys).agg(*totals, F.max("batch_id").alias("batch_id")), *table)
+        by_key = deal_if_many(both, keys, stored.count() + new.count()).groupBy(*keys)
+        with preferring(lake.spark, _SMALL_SPLITS):
+            lake.rewrite(by_key.agg(*totals, F.max("batch_id").alias("batch_id")), *table)

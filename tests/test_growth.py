@@ -10,6 +10,7 @@ from tapline.queries import features, models, profiles, quality, silver
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
 from tapline.sources.schemas import LINE_COLUMNS
+from tapline.streaming import batches
 from tests import support
 from tests.support import assert_same_rows, sale
 
@@ -34,6 +35,7 @@ ON_CLEANED_SALES = [
     features.outlet_features,
     quality.unit_price_outliers,
 ]
+NARROW_SESSION = {TASK_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 2}
 
 
 def shuffled(tasks):
@@ -44,6 +46,10 @@ def written(tasks):
     return sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 
+def most_read(tasks):
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 def store_sales(lake, lines):
     outlets = lake.write(support.outlets_table(lake.spark, *IDS), *incremental.OUTLETS)
     layers.write_sales(support.sales_table(lake.spark, lines), outlets, None, lake)
@@ -133,3 +139,18 @@ def test_replaying_orphans_shuffles_few_stored_sales(spark, lake, tmp_path):
         assert_same_rows(incremental.replay_orphans(lake), [orphan[:7]])
     assert lake.read(*SALES).count() == N_LINES + 1
     assert shuffled(tasks) < N_LINES / 5
+
+
+def test_more_stored_totals_are_added_up_by_more_tasks(spark, lake, tmp_path):
+    def add(batch_id, n_keys):
+        deltas = spark.range(n_keys).selectExpr("id", "1L AS n_lines")
+        batches.add_to_totals(lake, ("gold", "totals"), deltas, ["id"], batch_id)
+
+    add(0, N_LINES)
+    narrow = support.session_settings(spark, NARROW_SESSION)
+    with narrow, support.recorded_tasks(spark, tmp_path) as tasks:
+        add(1, 10)
+        add(1, 10)
+    totals = lake.read("gold", "totals").groupBy("n_lines", "batch_id").count()
+    assert_same_rows(totals, [(2, 1, 10), (1, 0, N_LINES - 10)])
+    assert most_read(tasks) < N_LINES / 5

@@ -63,6 +63,7 @@ class KeySplit:
     """A table in two parts: the rows of regular keys and, if there are any, those of hot keys.
 
     `n_tasks` is how many tasks the regular rows need; None leaves a small table to Spark.
+    `has_large_hot_part` says whether the hot rows are too many to be left to it.
     """
 
     keys: tuple[str, ...]
@@ -71,6 +72,7 @@ class KeySplit:
     hot_keys: HotKeys | None = None
     is_clustered: bool = False
     n_tasks: int | None = None
+    has_large_hot_part: bool = False
 
     def rows(self) -> DataFrame:
         """Both parts as one table."""
@@ -87,6 +89,18 @@ class KeySplit:
             return self
         return replace(self, regular=self._dealt(self.regular), is_clustered=True)
 
+    def merge_copies(self, merge: Callable[[DataFrame], DataFrame]) -> "KeySplit":
+        """Cluster the rows and apply a step that makes one row of each group of equal ones.
+
+        A large hot part is split again by whole rows, so that it too gets tasks by its size,
+        while a flood of equal rows is still merged before it is shuffled.
+        """
+        merged = self.clustered().map(merge)
+        if not self.has_large_hot_part:
+            return merged
+        by_row = split_hot(self.hot, self.hot.columns).clustered()
+        return replace(merged, hot=by_row.map(merge).rows())
+
     def with_hot_part_stored(self) -> "KeySplit":
         """Compute the hot part once, ahead of steps that pass over it several times."""
         return self if self.hot is None else replace(self, hot=materialize(self.hot))
@@ -137,7 +151,8 @@ def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1
     is_total, is_heavy = F.isnull("_key_hash"), F.col("count") > limit * fraction
     largest = sizes.where(is_total | is_heavy).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 2)
     found = [row for row in largest if row["_key_hash"] is not None]
-    n_regular = largest[0]["count"] - sum(row["count"] for row in found) if largest else 0
+    n_hot = sum(row["count"] for row in found)
+    n_regular = largest[0]["count"] - n_hot if largest else 0
     n_tasks = _tasks_for(rows.sparkSession, n_regular / fraction)
     if not found:
         return KeySplit(keys, rows, n_tasks=n_tasks)
@@ -147,7 +162,9 @@ def split_hot(rows: DataFrame | KeySplit, keys: Sequence[str], row_cost: int = 1
     else:
         heavy = sizes.where(is_heavy & ~is_total)
         hot_keys = HotKeys(n_salts, stored=materialize(heavy.select("_key_hash")))
-    return KeySplit(keys, *hot_keys.divide(rows, keys), hot_keys, n_tasks=n_tasks)
+    regular, hot = hot_keys.divide(rows, keys)
+    is_large = _tasks_for(rows.sparkSession, n_hot / fraction) is not None
+    return KeySplit(keys, regular, hot, hot_keys, n_tasks=n_tasks, has_large_hot_part=is_large)
 
 
 def deal_if_many(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:

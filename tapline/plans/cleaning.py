@@ -66,7 +66,7 @@ def valid_sales(
     rules = line_rules(settings)
     lines = split_hot(transactions.select(*LINE_COLUMNS), OUTLET)
     passing = lines.map(lambda part: checks.accepted_rows(part, rules))
-    return passing.clustered().map(DataFrame.distinct)
+    return passing.merge_copies(DataFrame.distinct)
 
 
 def clean_sales(

@@ -35,6 +35,9 @@ ON_CLEANED_SALES = [
     features.outlet_features,
     quality.unit_price_outliers,
 ]
+ON_A_WHOLESALERS_SALES = [
+    silver.silver_transactions,
+]
 NARROW_SESSION = {TASK_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 2}
 
 
@@ -50,6 +53,17 @@ def most_read(tasks):
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def most_read_in_a_narrow_session(spark, tmp_path, query, lines):
+    """The rows of the busiest task. The result must be that of a run with the usual settings."""
+    master = [(name, "Small", str(n % 4), "Kiosk") for n, name in enumerate(IDS)]
+    folder = support.write_inputs(tmp_path / "in", transactions=lines, outlet_master=master)
+    with support.session_settings(spark, NARROW_SESSION), support.as_if_huge(spark, 1000):
+        with support.recorded_tasks(spark, tmp_path) as tasks:
+            result = support.rows_of(query(spark, folder))
+    assert_same_rows(result, query(spark, folder))
+    return most_read(tasks)
+
+
 def store_sales(lake, lines):
     outlets = lake.write(support.outlets_table(lake.spark, *IDS), *incremental.OUTLETS)
     layers.write_sales(support.sales_table(lake.spark, lines), outlets, None, lake)
@@ -154,3 +168,10 @@ def test_more_stored_totals_are_added_up_by_more_tasks(spark, lake, tmp_path):
     totals = lake.read("gold", "totals").groupBy("n_lines", "batch_id").count()
     assert_same_rows(totals, [(2, 1, 10), (1, 0, N_LINES - 10)])
     assert most_read(tasks) < N_LINES / 5
+
+
+@pytest.mark.parametrize("query", ON_A_WHOLESALERS_SALES)
+def test_more_sales_of_one_outlet_are_cleaned_by_more_tasks(spark, tmp_path, query):
+    lines = [sale(volume_liters=1.0 + n % 3, total_bill_value=1e6 + n) for n in range(N_LINES)]
+    lines += [*lines[:50], *LINES[:50]]
+    assert most_read_in_a_narrow_session(spark, tmp_path, query, lines) < N_LINES / 5

@@ -92,7 +92,7 @@ def tally_by_outlet(transactions: DataFrame, outlets: DataFrame) -> KeySplit:
 
 def count_lines(transactions: DataFrame) -> KeySplit:
     """The tally split by outlet, before the outlets are checked."""
-    return split_hot(raw_lines(transactions), OUTLET).clustered().map(_count_copies)
+    return split_hot(raw_lines(transactions), OUTLET).merge_copies(_count_copies)
 
 
 def mark_listed(lines: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tapline.jobs import incremental, layers
 from tapline.jobs.feature_store import SALES, read_features
 from tapline.jobs.ledger import content_id
 from tapline.operators import skew
+from tapline.plans import cleaning
 from tapline.queries import features, models, profiles, quality, silver
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
@@ -37,6 +38,7 @@ ON_CLEANED_SALES = [
 ]
 ON_A_WHOLESALERS_SALES = [
     silver.silver_transactions,
+    silver.quarantine_transactions,
 ]
 NARROW_SESSION = {TASK_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 2}
 
@@ -175,3 +177,14 @@ def test_more_sales_of_one_outlet_are_cleaned_by_more_tasks(spark, tmp_path, que
     lines = [sale(volume_liters=1.0 + n % 3, total_bill_value=1e6 + n) for n in range(N_LINES)]
     lines += [*lines[:50], *LINES[:50]]
     assert most_read_in_a_narrow_session(spark, tmp_path, query, lines) < N_LINES / 5
+
+
+def test_a_flood_of_one_line_among_a_wholesalers_sales_is_counted_by_many_tasks(spark, tmp_path):
+    lines = [sale(total_bill_value=1e6 + n) for n in range(N_LINES)]
+    lines += [sale(volume_liters=liters) for liters in (0.0, -0.0, None, float("nan"))] * 3000
+    lines += [sale(total_bill_value=bill) for bill in (0.0, -0.0, None, float("nan"))]
+    with support.session_settings(spark, NARROW_SESSION), support.as_if_huge(spark, 1000):
+        with support.recorded_tasks(spark, tmp_path) as tasks:
+            tally = cleaning.count_lines(support.sales_table(spark, lines)).rows()
+            assert_same_rows(tally.groupBy("copies").count(), [(1, N_LINES), (2, 2), (6000, 2)])
+    assert most_read(tasks) < N_LINES / 5

@@ -10,7 +10,7 @@ from tapline.config import DEFAULTS, Settings
 from tapline.functions.numbers import clamp
 from tapline.models.regression import normal_equations
 from tapline.operators.aggregates import summarize
-from tapline.operators.skew import lookup_join, small_lookup_join
+from tapline.operators.skew import small_lookup_join, split_hot
 from tapline.plans.cleaning import OUTLET
 from tapline.plans.features import Sales
 from tapline.sources.scratch import materialize
@@ -34,10 +34,12 @@ def calibrate_multipliers(
     """
     # The lines of one outlet, distributor and month share all terms, so their mean stands for them.
     measures = F.count("*").alias("n_lines"), F.avg(F.log("volume_liters")).alias("log_liters")
-    cells = materialize(summarize(sales, [*OUTLET, *_SEASON], *measures))
-    totals = cells.groupBy(*OUTLET).agg(F.sum("n_lines").alias("outlet_lines"))
+    by_outlet = split_hot(sales, OUTLET).clustered()
+    means = by_outlet.map(lambda part: summarize(part, [*OUTLET, *_SEASON], *measures))
+    weighed = means.with_hot_part_stored().with_key_total("n_lines", "outlet_lines")
+    capacities = outlets.select(*OUTLET, "outlet_size", "cooler_count")
+    cells = materialize(weighed.join(capacities, "left").rows().drop(*OUTLET))
     declared = seasons.groupBy(*_SEASON).agg(F.max("seasonality_score").alias("score"))
-    cells = lookup_join(cells, totals.join(outlets, "outlet_id"), OUTLET)
     cells = small_lookup_join(small_lookup_join(cells, declared, _SEASON), holidays, _MONTH)
 
     names, assumed, values = zip(*_terms(settings))

@@ -105,6 +105,15 @@ class KeySplit:
         """Compute the hot part once, ahead of steps that pass over it several times."""
         return self if self.hot is None else replace(self, hot=materialize(self.hot))
 
+    def with_key_total(self, column: str, name: str) -> "KeySplit":
+        """Add the sum of a column over the rows that share each row's key."""
+        split = self.clustered()
+        regular = split.regular.withColumn(name, F.sum(column).over(Window.partitionBy(*self.keys)))
+        if self.hot is None:
+            return replace(split, regular=regular)
+        totals = self.hot.groupBy(*self.keys).agg(F.sum(column).alias(name))
+        return replace(split, regular=regular, hot=self.join_hot(totals, "inner", null_safe=True))
+
     def join(
         self, other: DataFrame, how: str, null_safe: bool = False, is_lookup: bool = True
     ) -> "KeySplit":

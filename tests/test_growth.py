@@ -21,6 +21,10 @@ LINES = [
     sale(outlet_id=IDS[n % 400], year=2024, sku_id=f"SKU_{n // 400}", volume_liters=1.0 + n)
     for n in range(N_LINES)
 ]
+MONTHLY_LINES = [
+    sale(outlet_id=IDS[n // 50], year=2020 + n % 5, month=1 + n % 12, volume_liters=1.0 + n % 97)
+    for n in range(N_LINES)
+] + [sale(total_bill_value=1e6 + n) for n in range(3000)]
 ON_CLEANED_SALES = [
     models.january_volume_forecast,
     models.multiplier_calibration,
@@ -188,3 +192,8 @@ def test_a_flood_of_one_line_among_a_wholesalers_sales_is_counted_by_many_tasks(
             tally = cleaning.count_lines(support.sales_table(spark, lines)).rows()
             assert_same_rows(tally.groupBy("copies").count(), [(1, N_LINES), (2, 2), (6000, 2)])
     assert most_read(tasks) < N_LINES / 5
+
+
+def test_more_outlet_months_are_weighed_by_more_tasks(spark, tmp_path):
+    query = models.multiplier_calibration
+    assert most_read_in_a_narrow_session(spark, tmp_path, query, MONTHLY_LINES) < N_LINES / 5

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapline.operators.skew import KeySplit
 from tapline.plans.cleaning import OUTLET
 from tapline.sources.scratch import materialize
 
@@ -65,27 +66,16 @@ def mark_limited_months(months: DataFrame) -> DataFrame:
     return limited.select(*months.columns, limit, is_limited.alias("is_limited"))
 
 
-def fit_demand(months: DataFrame) -> DataFrame:
+def fit_demand(months: DataFrame | KeySplit) -> DataFrame:
     """Per outlet of `profiles.outlet_months`: what it sold and what it could have, per month.
 
     `log_level` and `log_sigma` are the fitted parameters. `mean_demand_liters` takes each limited
     month at its expected demand, and `unmet_share` is the part of that demand that went unserved.
     An outlet that sells the same in every month cannot be told from a steady one. `converged` says
-    whether an outlet's fit came to rest.
+    whether an outlet's fit came to rest. Months that come split by outlet stay in their tasks.
     """
-    by_volume = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
-    outlets = materialize(
-        mark_limited_months(months)
-        .groupBy(*OUTLET)
-        .agg(
-            F.count("*").alias("n_months"),
-            F.count_if("is_limited").alias("n_limited_months"),
-            F.max("supply_limit").alias("supply_limit"),
-            F.avg("total_liters").alias("mean_sold_liters"),
-            F.avg(F.log("total_liters")).alias("mean_log"),
-            by_volume.alias("series"),
-        )
-    )
+    split = months if isinstance(months, KeySplit) else KeySplit(OUTLET, months)
+    outlets = materialize(split.map(_outlet_series).rows())
     month_effects, usual_variance = _shared_effects(outlets.where(F.col("supply_limit").isNull()))
 
     @F.pandas_udf("log_level double, log_sigma double, unmet_liters double, converged boolean")
@@ -108,6 +98,23 @@ def fit_demand(months: DataFrame) -> DataFrame:
     )
 
 
+def _outlet_series(months: DataFrame) -> DataFrame:
+    """One row per outlet, with its marked months as a `series` in the order of their volume."""
+    by_volume = F.sort_array(F.collect_list(F.struct("total_liters", "month", "is_limited")))
+    return (
+        mark_limited_months(months)
+        .groupBy(*OUTLET)
+        .agg(
+            F.count("*").alias("n_months"),
+            F.count_if("is_limited").alias("n_limited_months"),
+            F.max("supply_limit").alias("supply_limit"),
+            F.avg("total_liters").alias("mean_sold_liters"),
+            F.avg(F.log("total_liters")).alias("mean_log"),
+            by_volume.alias("series"),
+        )
+    )
+
+
 def _crowding(in_band: Column, outlet: WindowSpec) -> Column:
     """The evidence that the band below a month holds more other months than chance would put there.
 

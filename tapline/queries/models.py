@@ -38,7 +38,7 @@ def january_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def censored_demand_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's true monthly demand, where a supply limit cuts its sales off."""
-    return fit_demand(profiles.outlet_months(Views.of(spark, folder).sales))
+    return fit_demand(Views.of(spark, folder).sales.map(profiles.outlet_months))
 
 
 def multiplier_calibration(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,3 +197,8 @@ def test_a_flood_of_one_line_among_a_wholesalers_sales_is_counted_by_many_tasks(
 def test_more_outlet_months_are_weighed_by_more_tasks(spark, tmp_path):
     query = models.multiplier_calibration
     assert most_read_in_a_narrow_session(spark, tmp_path, query, MONTHLY_LINES) < N_LINES / 5
+
+
+def test_more_outlet_months_are_searched_for_plateaus_by_more_tasks(spark, tmp_path):
+    query = models.censored_demand_fit
+    assert most_read_in_a_narrow_session(spark, tmp_path, query, MONTHLY_LINES) < N_LINES / 5

@@ -73,7 +73,8 @@ def clean_sales(
     transactions: DataFrame, outlets: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning
 ) -> KeySplit:
     """The valid lines of clean outlets, split by outlet; `.rows()` gives the Silver table."""
-    return valid_sales(transactions, settings).join(outlets.select(*OUTLET), "left_semi")
+    # Spark may move a semi join ahead of the merging of copies, and then resize their shuffle.
+    return valid_sales(transactions, settings).join(outlets.select(*OUTLET).distinct(), "inner")
 
 
 def tally_sales(transactions: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tapline.jobs.feature_store import SALES, read_features
 from tapline.jobs.ledger import content_id
 from tapline.operators import skew
 from tapline.plans import cleaning
+from tapline.plans.views import Views
 from tapline.queries import features, models, profiles, quality, silver
 from tapline.session import TASK_ROWS_SETTING
 from tapline.sources.csv_records import Export
@@ -50,6 +51,7 @@ ON_A_WHOLESALERS_SALES = [
     profiles.distributor_profile,
     profiles.monthly_volume_trend,
     features.outlet_features,
+    quality.unit_price_outliers,
 ]
 NARROW_SESSION = {TASK_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 2}
 
@@ -209,3 +211,16 @@ def test_more_outlet_months_are_weighed_by_more_tasks(spark, tmp_path):
 def test_more_outlet_months_are_searched_for_plateaus_by_more_tasks(spark, tmp_path):
     query = models.censored_demand_fit
     assert most_read_in_a_narrow_session(spark, tmp_path, query, MONTHLY_LINES) < N_LINES / 5
+
+
+def test_sales_keep_their_tasks_if_the_master_is_nearly_small_enough_to_broadcast(spark, tmp_path):
+    master = [(outlet_id, "Small", "1", "Kiosk") for outlet_id in IDS]
+    folder = support.write_inputs(tmp_path, transactions=LINES, outlet_master=master)
+    wide = {TASK_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 200}
+    with support.session_settings(spark, wide):
+        lines = Views.of(spark, folder).lines
+        for limit in (-1, 1000, 10_000_000):
+            with support.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+                plan = support.physical_plan(lines.select("*"))
+            assert plan.count("REPARTITION_BY_NUM") == 2
+            assert plan.index("Join") < plan.index("HashAggregate"), "copies are merged first"

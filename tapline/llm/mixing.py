@@ -105,7 +105,10 @@ def with_total_before(
     shifts = [earlier(value, keys, ["range"]).alias(f"{value}_shift") for value in values]
     shifts = materialize(totals.select(*part, *shifts))
     sums = [(F.col(f"{v}_shift") + earlier(v, part, order)).alias(f"{v}_before") for v in values]
-    return small_lookup_join(ranged, shifts, part, null_safe=True).select(*rows.columns, *sums)
+    shifted = small_lookup_join(ranged, shifts, part, null_safe=True)
+    # Dealt by their hashes, several ranges could meet in one task.
+    n_ranges = (shifts.agg(F.max("range")).first()[0] or 0) + 1
+    return shifted.repartitionById(n_ranges, "range").select(*rows.columns, *sums)
 
 
 def _in_turns(rows: KeySplit) -> DataFrame:

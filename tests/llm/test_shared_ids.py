@@ -60,3 +60,10 @@ def test_a_labelled_id_gives_one_example(spark, docs):
     labels = table(spark, "doc_id long, label int", [(2, 0), (7, 1), (8, 1), (None, 1)])
     examples = labelled_texts(docs, labels, max_examples=10)
     assert_same_rows(examples, [(2, b"short", 0), (7, PASSAGE.encode(), 1)])
+
+
+def test_each_range_of_a_huge_key_is_summed_by_its_own_task(spark, no_task_reads_more_than):
+    rows = spark.range(32_000).selectExpr("id", "7L AS doc_id", "2L AS size")
+    with no_task_reads_more_than(1600):
+        totals = rows_of(mixing.with_total_before(rows, ["doc_id"], ["id"], "size"))
+    assert sorted(totals) == [(n, 7, 2, 2 * n) for n in range(32_000)]
